@@ -1,0 +1,40 @@
+"""What all iterative graph algorithms share: edges that are laid out once and joined many times."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from colophon.operators.skew import SLICE, HotKeys
+from colophon.session import shuffle_partitions
+
+
+def both_ways(pairs: DataFrame, a: str, b: str, *carried: str) -> DataFrame:
+    """Each undirected pair as two rows (src, dst)."""
+    ends = [F.struct(F.col(x).alias("src"), F.col(y).alias("dst")) for x, y in ((a, b), (b, a))]
+    return pairs.select(F.inline(F.array(*ends)), *carried)
+
+
+@contextmanager
+def pinned(edges: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that joins ``edges`` on ``key`` with a table of nodes.
+
+    The edges are partitioned and sorted once, those of hubs in several slices, so that each step
+    of an algorithm shuffles only its nodes. ``edges`` should be a checkpoint: a partition that is
+    lost with its executor is then rebuilt from shared storage.
+    """
+    hot = HotKeys.of(edges, key)
+    keys = hot.keys(key)
+    laid_out = (
+        hot.scatter(edges, key)
+        .repartition(shuffle_partitions(edges.sparkSession), *keys)
+        .sortWithinPartitions(*keys)
+        .persist()
+    )
+    try:
+        # The planner relies on a cached layout only once it exists.
+        laid_out.count()
+        yield lambda nodes: laid_out.join(hot.replicate(nodes, key), keys).drop(SLICE)
+    finally:
+        laid_out.unpersist()
