@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.graph.messages import pinned
-from colophon.graph.network import LARGE_TEAM, Network, n_pairs
+from colophon.graph.network import Network, n_pairs
 from colophon.graph.traversal import connected_components, hops_from
 from colophon.operators.authors import mention_counts
 from colophon.operators.pairs import pairs_within
@@ -73,7 +73,7 @@ def core(articles: DataFrame, k: int = 5) -> DataFrame:
     Authors with too few are peeled off until none is left. A team of more than ``k`` keeps all its
     members in, so the pairs of large teams are never needed.
     """
-    network = Network.of(authorship(articles), large_team=max(k, LARGE_TEAM))
+    network = Network.of(authorship(articles), spell_out=k)
     is_short = F.col("n_core_coauthors") < k
     standing = network.degrees().select(
         "id", F.col("degree").alias("n_core_coauthors"), F.col("degree").alias("n_coauthors")

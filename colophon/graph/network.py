@@ -36,10 +36,13 @@ class Network:
     edges: DataFrame
 
     @classmethod
-    def of(cls, memberships: DataFrame, large_team: int | None = None) -> "Network":
-        """Build the network from distinct rows of two columns: the team, then the member."""
+    def of(cls, memberships: DataFrame, spell_out: int = 0) -> "Network":
+        """Build the network from distinct rows of two columns: the team, then the member.
+
+        Teams of up to ``spell_out`` members are never anyone's home, even if they are large.
+        """
         seats = checkpoint(memberships.toDF("team", "id"))
-        large = large_groups(seats, "team", large_team or LARGE_TEAM)
+        large = large_groups(seats, "team", max(spell_out, LARGE_TEAM))
         homes = Lookup.of(
             large.join_onto(seats, "team")
             .groupBy("id")
