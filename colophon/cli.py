@@ -34,7 +34,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     for listed in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(listed.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            if list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
+            parameters = list(inspect.signature(function).parameters)
+            if function.__module__ == listed.name and parameters == ["spark", "data_dir"]:
                 found[name] = function
     return found
 

@@ -1,8 +1,7 @@
 """Research groups by synchronous, weighted label propagation (Raghavan et al., 2007)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from colophon.functions.rows import or_zero
 from colophon.graph.messages import both_ways, pinned
@@ -14,6 +13,9 @@ from colophon.workspace import checkpoint, write_scratch
 # Teams beyond this size vote through one tally instead of through an edge per pair.
 TALLIED_TEAM = 256
 
+# Within one plan a step's labels are already partitioned for the next, which saves a shuffle.
+_STEPS_PER_CHECKPOINT = 2
+
 
 def communities(articles: DataFrame, n_steps: int = 10) -> DataFrame:
     """(id, community_id, community_size) per author.
@@ -33,7 +35,7 @@ def communities(articles: DataFrame, n_steps: int = 10) -> DataFrame:
     )
     arcs = both_ways(ties, "id_a", "id_b", "votes").union(labels.withColumn("votes", F.lit(1)))
     with pinned(checkpoint(arcs), "src") as along_ties:
-        for _ in range(n_steps):
+        for step in range(1, n_steps + 1):
             votes = (
                 along_ties(labels.toDF("src", "label"))
                 .groupBy(F.col("dst").alias("id"), "label")
@@ -42,7 +44,9 @@ def communities(articles: DataFrame, n_steps: int = 10) -> DataFrame:
             if tallies:
                 votes = tallies.add_to(votes, labels)
             winner = F.max(F.struct("votes", "label"))["label"]
-            labels = checkpoint(votes.groupBy("id").agg(winner.alias("label")))
+            labels = votes.groupBy("id").agg(winner.alias("label"))
+            if tallies or step == n_steps or step % _STEPS_PER_CHECKPOINT == 0:
+                labels = checkpoint(labels)
     sizes = labels.groupBy("label").agg(F.count("*").alias("community_size"))
     return salted_join(labels, sizes, "label").select(
         "id", F.col("label").alias("community_id"), "community_size"

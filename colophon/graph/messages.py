@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.operators.skew import SLICE, HotKeys
-from colophon.session import shuffle_partitions
+from colophon.session import partitions_for
+
+_MIN_PARTITION_EDGES = 50_000
 
 
 def both_ways(pairs: DataFrame, a: str, b: str, *carried: str) -> DataFrame:
@@ -24,17 +26,18 @@ def pinned(edges: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFra
     of an algorithm shuffles only its nodes. ``edges`` should be a checkpoint: a partition that is
     lost with its executor is then rebuilt from shared storage.
     """
-    hot = HotKeys.of(edges, key)
+    n_edges = edges.count()
+    hot = HotKeys.of(edges, key, n_edges)
     keys = hot.keys(key)
     laid_out = (
         hot.scatter(edges, key)
-        .repartition(shuffle_partitions(edges.sparkSession), *keys)
+        .repartition(partitions_for(edges.sparkSession, n_edges, _MIN_PARTITION_EDGES), *keys)
         .sortWithinPartitions(*keys)
         .persist()
     )
     try:
         # The planner relies on a cached layout only once it exists.
         laid_out.count()
-        yield lambda nodes: laid_out.join(hot.replicate(nodes, key), keys).drop(SLICE)
+        yield lambda nodes: laid_out.join(hot.replicate(nodes, key).hint("merge"), keys).drop(SLICE)
     finally:
         laid_out.unpersist()

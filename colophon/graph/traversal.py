@@ -2,13 +2,12 @@
 
 from collections.abc import Callable
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.graph.messages import both_ways
-from colophon.operators.skew import HotKeys, Lookup, salted_join
+from colophon.operators.skew import HotKeys, Lookup
 from colophon.workspace import checkpoint, checkpoint_counted, write_scratch
 
 # Search levels are merged into one checkpoint when there are this many, to keep plans small.
@@ -21,19 +20,17 @@ def hops_from(seeds: DataFrame, neighbours: Callable[[DataFrame], DataFrame]) ->
 
     ``neighbours`` maps a one-column table of nodes to one of their neighbours, repeats allowed.
     """
-    levels = []
-    reached = seeds.select("id")
-    for hops in count():
-        level, n_new = checkpoint_counted(reached.withColumn("hops", F.lit(hops)))
-        levels.append(level)
-        visited = reduce(DataFrame.union, levels)
-        if n_new == 0:
-            return visited
-        if len(levels) == _MAX_SEPARATE_LEVELS:
+    level, n_new = checkpoint_counted(seeds.select("id", F.lit(0).alias("hops")))
+    visited, hops = level, 0
+    while n_new:
+        hops += 1
+        nearby = neighbours(level.select("id")).withColumn("hops", F.lit(hops))
+        closest = visited.union(nearby).groupBy("id").agg(F.min("hops").alias("hops"))
+        level, n_new = checkpoint_counted(closest.where(F.col("hops") == hops))
+        visited = visited.union(level)
+        if hops % _MAX_SEPARATE_LEVELS == 0:
             visited = checkpoint(visited.repartition("id"))
-            levels = [visited]
-        nearby = neighbours(level.select("id")).toDF("id").distinct()
-        reached = nearby.join(visited, "id", "left_anti")
+    return visited
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -47,41 +44,41 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     even a long chain takes logarithmically many steps, and all steps together cost little more
     than the first.
     """
-    edges = checkpoint(pairs.toDF("a", "b"))
-    moves = []
-    for step in count():
+    edges, n_edges = checkpoint_counted(pairs.toDF("a", "b"))
+    steps = []
+    while n_edges or not steps:
+        arcs = both_ways(edges, "a", "b")
+        hubs = HotKeys.of(arcs, "src", n_edges)
         # Keeping an order for a few steps lets a node that has won absorb its new neighbours.
-        moves.append(checkpoint(_moves(edges, seed=step // _STEPS_PER_ORDER)))
-        edges = write_scratch(_contracted(edges, moves[-1]), "contracted")
-        if edges.isEmpty():
-            break
-    roots = reduce(lambda later, earlier: _followed(earlier, later), reversed(moves))
-    components = roots.groupBy("target").agg(
+        moves = write_scratch(_moves(arcs, seed=len(steps) // _STEPS_PER_ORDER), "moves")
+        edges, n_edges = checkpoint_counted(_contracted(edges, moves, hubs))
+        steps.append((moves, hubs))
+    roots, _ = steps.pop()
+    for moves, hubs in reversed(steps):
+        followed = hubs.join(moves, roots.toDF("target", "root"), "target", "left")
+        roots = followed.select("id", F.coalesce("root", "target"))
+    roots = checkpoint(roots.toDF("id", "root"))
+    components = roots.groupBy("root").agg(
         F.min("id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return Lookup.of(components).join_onto(roots, "target").drop("target")
+    return Lookup.of(components).join_onto(roots, "root").drop("root")
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    def place(node: str):
+def _moves(arcs: DataFrame, seed: int) -> DataFrame:
+    """(id, target): for each node, whichever of itself and its neighbours comes first."""
+
+    def place(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    nearest = both_ways(edges, "a", "b").groupBy("src").agg(F.min_by("dst", place("dst")).alias("dst"))
+    nearest = arcs.groupBy("src").agg(F.min_by("dst", place("dst")).alias("dst"))
     target = F.when(place("dst") < place("src"), F.col("dst")).otherwise(F.col("src"))
     return nearest.select(F.col("src").alias("id"), target.alias("target"))
 
 
-def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    hot = HotKeys.of(both_ways(edges, "a", "b"), "src")
-    moved = hot.join(hot.join(edges, moves.toDF("a", "x"), "a"), moves.toDF("b", "y"), "b")
+def _contracted(edges: DataFrame, moves: DataFrame, hubs: HotKeys) -> DataFrame:
+    moved = hubs.join(hubs.join(edges, moves.toDF("a", "x"), "a"), moves.toDF("b", "y"), "b")
     return (
         moved.where(F.col("x") != F.col("y"))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )
-
-
-def _followed(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Continue one step's moves with the moves of all later steps."""
-    continued = salted_join(earlier, later.toDF("target", "final"), "target", "left")
-    return checkpoint(continued.select("id", F.coalesce("final", "target").alias("target")))

@@ -1,19 +1,20 @@
 """Housekeeping for the loaded catalog: validation, keying and compaction."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.rows import list_length
 from colophon.operators import quality
+from colophon.operators.skew import Lookup
+from colophon.session import shuffle_partitions
 from colophon.sources.snapshots import SnapshotTable, publish
 from colophon.sources.stores import read_store
+from colophon.workspace import checkpoint_measured
 
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 1_000_000
 
-# Range borders come from a sample, so tasks aim below the file size to avoid tiny overflow files.
-_TARGET_FILL = 0.8
+# Hashing fills files only about evenly, so they aim below the limit to avoid tiny overflow files.
+_TARGET_FILL = 0.95
 
 
 def validate(articles: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
@@ -34,18 +35,22 @@ def compact_by_year(
 ) -> DataFrame:
     """Rewrite the catalog as large files in one folder per year, and describe each year.
 
-    Tasks get equal ranges of (year, id), so a busy year is written by many and quiet years share
-    one. The new table is published only if it has as many rows as the input.
+    A year gets as many files as its rows need, each written by a task of its own, so a busy year
+    holds up nothing. The new table is published only if it has as many rows as the input.
     """
     spark = articles.sparkSession
-    n_rows = articles.count()
-    n_tasks = max(1, math.ceil(n_rows / (rows_per_file * _TARGET_FILL)))
-    # The input partition comes last in the range key to split even the copies of a single id.
+    # A struct equals itself even where its field is null, so undated rows join like any others.
+    keyed = articles.withColumn("_year", F.struct("year"))
+    sizes, n_rows = checkpoint_measured(keyed.groupBy("_year").count(), F.sum("count"))
+    n_files = F.ceil(F.col("count") / (rows_per_file * _TARGET_FILL))
+    # The input partition is hashed too, so that even the copies of a single id are spread.
+    file_number = F.pmod(F.xxhash64("id", F.spark_partition_id()), n_files)
     arranged = (
-        articles.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(n_tasks, "year", "id", "_origin")
-        .drop("_origin")
-        .sortWithinPartitions("year", "id")
+        Lookup.of(sizes)
+        .join_onto(keyed, "_year")
+        .withColumn("_file", file_number)
+        .repartition(shuffle_partitions(spark), "year", "_file")
+        .select(*articles.columns)
     )
     with SnapshotTable(spark, table_path).drafting("compacted") as path:
         arranged.write.partitionBy("year").option("maxRecordsPerFile", rows_per_file).parquet(path)

@@ -1,6 +1,12 @@
-"""Research topics from titles, by latent Dirichlet allocation."""
+"""Research topics from titles.
 
-from pyspark.ml.clustering import LDA
+A title is too short to mix topics, so each is modelled as drawn from a single one. That mixture is
+fitted by expectation maximisation, whose two steps are fitting and applying naive Bayes (Nigam et
+al., 2000): every step is one pass over all titles and shuffles only word counts.
+"""
+
+import numpy as np
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -8,29 +14,47 @@ from pyspark.sql import functions as F
 
 from colophon.operators.ranking import top_ranks
 from colophon.operators.relations import article_facts, authorship, hot_ids
+from colophon.session import shuffle_partitions
 from colophon.workspace import checkpoint, checkpoint_counted
 
-# Words in more than this share of the titles ("of", "towards") say nothing about a topic.
+# Words in more than this share of the titles ("the", "towards") say nothing about a topic.
 MAX_TITLE_SHARE = 0.08
 # Bounds the topic-by-word matrix that every task holds.
 VOCABULARY_SIZE = 2**16
 N_TOP_WORDS = 8
 
-_N_STEPS = 20
-_MIN_TITLES_PER_STEP = 8_000
+_SMOOTHING = 0.1
+# Far below the smoothing, so that the random start only breaks the symmetry between topics.
+_START_WEIGHT = 0.003
+_NEGLIGIBLE = 1e-3
+
+
+def _fit_mixture(titles: DataFrame, n_topics: int, n_steps: int, seed: int) -> NaiveBayesModel:
+    """Start from topics dealt out by hash, and refit on the model's own beliefs again and again."""
+    estimator = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight", predictionCol="")
+    dealt = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n_topics))
+    model = estimator.fit(titles.withColumns({"label": dealt, "weight": F.lit(_START_WEIGHT)}))
+    for _ in range(n_steps):
+        beliefs = F.posexplode(vector_to_array("probability")).alias("label", "weight")
+        weighted = model.transform(titles).select("features", beliefs)
+        model = estimator.fit(weighted.where(F.col("weight") > _NEGLIGIBLE / n_topics))
+    return model
 
 
-def article_topics(articles: DataFrame, n_topics: int = 20, seed: int = 1) -> DataFrame:
-    """(id, topic, top_words, weight) per article: its main topic and that topic's share in it.
+def article_topics(
+    articles: DataFrame, n_topics: int = 20, n_steps: int = 10, seed: int = 1
+) -> DataFrame:
+    """(id, topic, top_words, confidence) per article: its likeliest topic and that one's chance.
 
     All three are null if the title has no word that says anything.
     """
     text = F.regexp_replace(F.lower("title"), r"</?\w+>", " ")
     words = F.coalesce(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0), F.array())
+    # Titles are small but costly to score, so they are not left to be coalesced by size.
     titles, n_titles = checkpoint_counted(
-        article_facts(articles, title=F.max("title")).select(
-            F.col("article_id").alias("id"), words.alias("words")
-        )
+        article_facts(articles, title=F.max("title"))
+        .repartition(shuffle_partitions(articles.sparkSession), "article_id")
+        .select(F.col("article_id").alias("id"), words.alias("words"))
     )
     vocabulary = CountVectorizer(
         inputCol="words",
@@ -42,25 +66,22 @@ def article_topics(articles: DataFrame, n_topics: int = 20, seed: int = 1) -> Da
     ).fit(titles)
     terms = vocabulary.vocabulary
     if not terms:
-        nothing = F.lit(None).cast("struct<topic:int,top_words:array<string>,weight:double>")
+        nothing = F.lit(None).cast("struct<topic:int,top_words:array<string>,confidence:double>")
         return titles.select("id", F.inline(F.array(nothing)))
     counted = vocabulary.transform(titles)
-    model = LDA(
-        k=n_topics,
-        maxIter=_N_STEPS,
-        subsamplingRate=min(1.0, max(1 / _N_STEPS, _MIN_TITLES_PER_STEP / n_titles)),
-        learningOffset=1.0,
-        docConcentration=[0.1],
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(counted)
-    described = sorted(model.describeTopics(N_TOP_WORDS).collect())
-    top_words = F.array(*(F.lit([terms[i] for i in topic.termIndices]) for topic in described))
-    mixed = model.transform(counted).select("id", vector_to_array("topicDistribution").alias("mix"))
-    weight = F.nullif(F.array_max("mix"), F.lit(0.0))
-    topic = (F.array_position("mix", weight) - 1).cast("int")
-    return mixed.select(
-        "id", topic.alias("topic"), F.get(top_words, topic).alias("top_words"), weight.alias("weight")
+    model = _fit_mixture(counted, n_topics, n_steps, seed)
+    likeliest = np.argsort(-model.theta.toArray(), axis=1)[:, :N_TOP_WORDS]
+    top_words = F.array(*(F.lit([terms[index] for index in topic]) for topic in likeliest))
+    scored = model.transform(counted).withColumn("chances", vector_to_array("probability"))
+    # Without a known word, a title's score is just the prior.
+    says_something = vector_to_array("rawPrediction")[0] != float(model.pi[0])
+    confidence = F.when(says_something, F.array_max("chances"))
+    topic = (F.array_position("chances", confidence) - 1).cast("int")
+    return scored.select(
+        "id",
+        topic.alias("topic"),
+        F.get(top_words, topic).alias("top_words"),
+        confidence.alias("confidence"),
     )
 
 

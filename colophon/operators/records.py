@@ -83,7 +83,10 @@ def failing_on_bad(classified: DataFrame) -> DataFrame:
     """The same rows, but the job that evaluates them fails at a bad one and shows it."""
     shown = F.to_json(F.struct(*bad_rows(classified).columns))
     message = F.concat(F.lit("Not a valid article record: "), shown)
-    return classified.where(F.assert_true(F.col("kind") != BAD, message).isNull())
+    # The check is part of the kind itself. A filter of its own could be moved behind the filter
+    # that drops the bad rows, and would then never fire.
+    checked = F.when(F.col("kind") == BAD, F.raise_error(message)).otherwise(F.col("kind"))
+    return classified.withColumn("kind", F.explode(F.array(checked)))
 
 
 def good_records(classified: DataFrame) -> DataFrame:

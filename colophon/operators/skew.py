@@ -43,11 +43,14 @@ class HotKeys:
     slices: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, on: Keys) -> "HotKeys":
+    def of(cls, rows: DataFrame, on: Keys, n_rows: int | None = None) -> "HotKeys":
         """Estimate the hot values of the key ``on``.
 
-        This runs a job, so ``rows`` should be cheap to evaluate: a scan or a checkpoint.
+        Unless ``n_rows`` says that all rows fit in one slice, this runs a job, so ``rows`` should
+        be cheap to evaluate: a scan or a checkpoint.
         """
+        if n_rows is not None and n_rows <= ROWS_PER_SLICE:
+            return cls()
         return cls.among(rows, F.array(F.xxhash64(*_as_list(on))))
 
     @classmethod

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from colophon.plans import shared_sql as sql
+from colophon.session import partitions_for
+from colophon.sources.filesystem import Location
 from colophon.sources.tables import read_articles, table_path
 from colophon.streaming.articles import LatestArticles, UpdateArchive
 from colophon.streaming.authors import CitationAlerts, Leaderboard, NewAuthors
@@ -10,9 +12,13 @@ from colophon.streaming.feed import FeedJob, read_feed
 from colophon.streaming.totals import CatalogTotals, HourlyProgress
 from colophon.workspace import scratch_path
 
+_MIN_PARTITION_BYTES = 256 * 1024
+
 
 def _run(job: FeedJob, data_dir: str) -> DataFrame:
-    return job.catch_up(read_feed(job.spark, table_path(data_dir, "article_feed")))
+    spark, path = job.spark, table_path(data_dir, "article_feed")
+    n_partitions = partitions_for(spark, Location(spark, path).size(), _MIN_PARTITION_BYTES)
+    return job.catch_up(read_feed(spark, path), n_partitions)
 
 
 def stream_append_once(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Session settings. The library runs on any session; these are the ones it is tuned for."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -42,3 +43,8 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle before adaptive coalescing."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, size: int, size_per_partition: int) -> int:
+    """The session's shuffle partitions, or fewer for small data that Spark will not coalesce."""
+    return max(1, min(shuffle_partitions(spark), math.ceil(size / size_per_partition)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from colophon.schemas import FEED_SCHEMA
-from colophon.session import temporary_settings
+from colophon.session import shuffle_partitions, temporary_settings
 from colophon.sources.filesystem import Location
 
 BATCH_BYTES = 8 * 1024**3
@@ -59,13 +59,19 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
-    def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the job, for example with ``processingTime="1 minute"``."""
+    def start(self, feed: DataFrame, n_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the job, for example with ``processingTime="1 minute"``.
+
+        ``n_partitions`` defaults to the session's shuffle partitions. State keeps the number that
+        it had at the job's first start.
+        """
+        n_partitions = n_partitions or shuffle_partitions(self.spark)
+        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(n_partitions)}
         writer = self.writer(feed).option("checkpointLocation", f"{self.path}/checkpoint")
-        with temporary_settings(self.spark, _STATE_SETTINGS):
+        with temporary_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
+    def catch_up(self, feed: DataFrame, n_partitions: int | None = None) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return the result."""
-        self.start(feed, availableNow=True).awaitTermination()
+        self.start(feed, n_partitions, availableNow=True).awaitTermination()
         return self.result()
