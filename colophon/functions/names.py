@@ -32,7 +32,8 @@ def name_words(name: Column | str) -> Column:
 def full_name(words: Column) -> Column:
     """Given name and surname, or null if the given name is missing or only an initial."""
     given, surname = F.get(words, 0), F.try_element_at(words, F.lit(-1))
-    return F.when((F.array_size(words) > 1) & (F.length(given) > 1), F.concat_ws(" ", given, surname))
+    is_spelled_out = (F.array_size(words) > 1) & (F.length(given) > 1)
+    return F.when(is_spelled_out, F.concat_ws(" ", given, surname))
 
 
 def short_name(words: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.graph.messages import pinned
+from colophon.graph.edges import pinned
 from colophon.graph.network import Network, n_pairs
 from colophon.graph.traversal import connected_components, hops_from
 from colophon.operators.authors import mention_counts
@@ -21,10 +21,10 @@ def coauthor_pairs(articles: DataFrame) -> DataFrame:
     built on it.
     """
     seats = hot_ids(articles, "authors.id").join(
-        authorship(articles), article_facts(articles), "article_id"
+        authorship(articles).toDF("article_id", "author"), article_facts(articles), "article_id"
     )
     return (
-        pairs_within(checkpoint(seats).withColumnRenamed("author_id", "author"), "article_id", "author")
+        pairs_within(checkpoint(seats), "article_id", "author")
         .groupBy("author_a", "author_b")
         .agg(
             F.count("*").alias("n_articles"),
@@ -38,7 +38,8 @@ def clustering(articles: DataFrame) -> DataFrame:
     """Per author: co-authors, triangles, and the share of co-author pairs who work together."""
     network = Network.of(authorship(articles))
     share = F.coalesce(F.try_divide("n_triangles", n_pairs(F.col("degree"))), F.lit(0.0))
-    return network.degrees().join(network.triangles(), "id").select(
+    counted = network.degrees().join(network.triangles(), "id")
+    return counted.select(
         "id", F.col("degree").alias("n_coauthors"), "n_triangles", share.alias("clustering")
     )
 
@@ -57,11 +58,11 @@ def distance_from_leaders(articles: DataFrame) -> DataFrame:
     """(id, distance): co-author steps to the most mentioned authors, null if there is no chain."""
     counts = checkpoint(mention_counts(articles))
     seats = checkpoint(authorship(articles))
-    with pinned(seats, "author_id") as articles_of, pinned(seats, "article_id") as authors_of:
+    with pinned(seats, "author_id") as by_author, pinned(seats, "article_id") as by_article:
 
         def coauthors(ids: DataFrame) -> DataFrame:
-            theirs = articles_of(ids.toDF("author_id")).select("article_id").distinct()
-            return authors_of(theirs).select("author_id")
+            theirs = by_author.join(ids.toDF("author_id")).select("article_id").distinct()
+            return by_article.join(theirs).select("author_id")
 
         reached = hops_from(tied_for_most(counts, "n_articles"), coauthors)
     return counts.join(reached, "id", "left").select("id", F.col("hops").alias("distance"))
@@ -78,13 +79,14 @@ def core(articles: DataFrame, k: int = 5) -> DataFrame:
     standing = network.degrees().select(
         "id", F.col("degree").alias("n_core_coauthors"), F.col("degree").alias("n_coauthors")
     )
-    with pinned(network.arcs(), "src") as coauthors_of:
+    with pinned(network.arcs(), "src") as arcs:
         while True:
             standing, n_short = checkpoint_measured(standing, F.count_if(is_short))
             if n_short == 0:
                 return standing
             leaving = standing.where(is_short).select(F.col("id").alias("src"))
-            losses = coauthors_of(leaving).select("dst", F.lit(-1), F.lit(None))
+            losses = arcs.join(leaving).groupBy("dst").agg(-F.count("*"), F.lit(None))
+            # Losses of authors who have already left sum to a null n_coauthors and are dropped.
             standing = (
                 standing.where(~is_short)
                 .union(losses)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.functions.rows import or_zero
-from colophon.graph.messages import both_ways, pinned
+from colophon.graph.edges import both_ways, pinned
 from colophon.operators.pairs import large_groups, pairs_in_small_groups
 from colophon.operators.relations import authorship
 from colophon.operators.skew import HotKeys, Lookup, salted_join
@@ -13,9 +13,6 @@ from colophon.workspace import checkpoint, write_scratch
 # Teams beyond this size vote through one tally instead of through an edge per pair.
 TALLIED_TEAM = 256
 
-# Within one plan a step's labels are already partitioned for the next, which saves a shuffle.
-_STEPS_PER_CHECKPOINT = 2
-
 
 def communities(articles: DataFrame, n_steps: int = 10) -> DataFrame:
     """(id, community_id, community_size) per author.
@@ -34,19 +31,17 @@ def communities(articles: DataFrame, n_steps: int = 10) -> DataFrame:
         .agg(F.count("*").alias("votes"))
     )
     arcs = both_ways(ties, "id_a", "id_b", "votes").union(labels.withColumn("votes", F.lit(1)))
-    with pinned(checkpoint(arcs), "src") as along_ties:
-        for step in range(1, n_steps + 1):
+    with pinned(checkpoint(arcs), "src") as voting:
+        for _ in range(n_steps):
             votes = (
-                along_ties(labels.toDF("src", "label"))
+                voting.join(labels.toDF("src", "label"))
                 .groupBy(F.col("dst").alias("id"), "label")
                 .agg(F.sum("votes").alias("votes"))
             )
             if tallies:
                 votes = tallies.add_to(votes, labels)
             winner = F.max(F.struct("votes", "label"))["label"]
-            labels = votes.groupBy("id").agg(winner.alias("label"))
-            if tallies or step == n_steps or step % _STEPS_PER_CHECKPOINT == 0:
-                labels = checkpoint(labels)
+            labels = checkpoint(votes.groupBy("id").agg(winner.alias("label")))
     sizes = labels.groupBy("label").agg(F.count("*").alias("community_size"))
     return salted_join(labels, sizes, "label").select(
         "id", F.col("label").alias("community_id"), "community_size"
@@ -69,7 +64,8 @@ class _TeamTallies:
             self._seats.groupBy("id").agg(cohort.alias("cohort"), F.count("*").alias("n_teams"))
         )
         delegates = self._members.groupBy("cohort").agg(F.min("id").alias("id"))
-        self._cohort_teams = Lookup.of(self._hot_authors.join(self._seats, delegates, "id").drop("id"))
+        delegates_seats = self._hot_authors.join(self._seats, delegates, "id")
+        self._cohort_teams = Lookup.of(delegates_seats.drop("id"))
 
     def add_to(self, votes: DataFrame, labels: DataFrame) -> DataFrame:
         """Complete the (id, label, votes) from small teams for every label that could win.

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.graph.messages import pinned
+from colophon.graph.edges import pinned
 from colophon.graph.traversal import hops_from
 from colophon.operators.ranking import tied_for_most
 from colophon.operators.relations import hot_ids, links
@@ -29,18 +29,18 @@ def pagerank(articles: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
     and not after a fixed number of steps.
     """
     hot = hot_ids(articles, "references")
-    ids = checkpoint(_article_ids(articles))
+    ids = _article_ids(articles)
     known = checkpoint(hot.join(links(articles), ids.toDF("cited_id"), "cited_id", "left_semi"))
     shares = known.groupBy("citing_id").agg((damping / F.count("*")).alias("share"))
-    credits = [ids.withColumn("credit", F.lit(1.0))]
-    allowance = tolerance / (1 + tolerance)
-    with pinned(checkpoint(hot.join(known, shares, "citing_id")), "citing_id") as along_links:
+    with pinned(checkpoint(hot.join(known, shares, "citing_id")), "citing_id") as out_links:
+        credits = [checkpoint(ids.withColumn("credit", F.lit(1.0)))]
+        allowance = tolerance / (1 + tolerance)
         for step in count(1):
             # Dropping crumbs thins out late steps; these floors add up to a tenth of the tolerance.
             floor = tolerance / (10 * step * (step + 1))
             allowance -= floor
             received = (
-                along_links(credits[-1].toDF("citing_id", "credit"))
+                out_links.join(credits[-1].toDF("citing_id", "credit"))
                 .groupBy(F.col("cited_id").alias("id"))
                 .agg(F.sum(F.col("credit") * F.col("share")).alias("credit"))
                 .where(F.col("credit") > floor)
@@ -49,8 +49,8 @@ def pagerank(articles: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
             credits.append(received)
             if largest <= allowance:
                 break
-    summed = reduce(DataFrame.union, credits).groupBy("id").agg(F.sum("credit").alias("credit"))
-    summed, total = checkpoint_measured(summed, F.sum("credit"))
+        summed = reduce(DataFrame.union, credits).groupBy("id").agg(F.sum("credit").alias("credit"))
+        summed, total = checkpoint_measured(summed, F.sum("credit"))
     return summed.select("id", F.try_divide("credit", F.lit(total)).alias("score"))
 
 
@@ -58,6 +58,10 @@ def reach_of_most_cited(articles: DataFrame) -> DataFrame:
     """(id, hops) for the most cited articles and all that lead to them by a chain of links."""
     all_links = checkpoint(links(articles))
     in_degrees = all_links.groupBy(F.col("cited_id").alias("id")).count()
-    seeds = tied_for_most(in_degrees.join(_article_ids(articles), "id", "left_semi"), "count")
-    with pinned(all_links, "cited_id") as citers_of:
-        return hops_from(seeds, lambda ids: citers_of(ids.toDF("cited_id")).select("citing_id"))
+    cited = checkpoint(in_degrees.join(_article_ids(articles), "id", "left_semi"))
+    with pinned(all_links, "cited_id") as in_links:
+
+        def citers(ids: DataFrame) -> DataFrame:
+            return in_links.join(ids.toDF("cited_id")).select("citing_id")
+
+        return hops_from(tied_for_most(cited, "count"), citers)

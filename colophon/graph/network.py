@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.graph.messages import both_ways
+from colophon.graph.edges import both_ways
 from colophon.operators.pairs import large_groups, pairs_in_small_groups, pairs_within
 from colophon.operators.records import with_parsed
 from colophon.operators.skew import HotKeys, Lookup, salted_join

@@ -1,12 +1,11 @@
 """Breadth-first search and connected components, for graphs of any depth."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.graph.messages import both_ways
+from colophon.graph.edges import both_ways
 from colophon.operators.skew import HotKeys, Lookup
 from colophon.workspace import checkpoint, checkpoint_counted, write_scratch
 
@@ -20,16 +19,16 @@ def hops_from(seeds: DataFrame, neighbours: Callable[[DataFrame], DataFrame]) ->
 
     ``neighbours`` maps a one-column table of nodes to one of their neighbours, repeats allowed.
     """
-    level, n_new = checkpoint_counted(seeds.select("id", F.lit(0).alias("hops")))
-    visited, hops = level, 0
+    visited, n_new = checkpoint_counted(seeds.select("id").distinct().withColumn("hops", F.lit(0)))
+    level, hops = visited, 0
     while n_new:
         hops += 1
-        nearby = neighbours(level.select("id")).withColumn("hops", F.lit(hops))
-        closest = visited.union(nearby).groupBy("id").agg(F.min("hops").alias("hops"))
-        level, n_new = checkpoint_counted(closest.where(F.col("hops") == hops))
+        nearby = neighbours(level.select("id")).toDF("id").distinct()
+        unvisited = nearby.join(visited.hint("merge"), "id", "left_anti")
+        level, n_new = checkpoint_counted(unvisited.withColumn("hops", F.lit(hops)))
         visited = visited.union(level)
         if hops % _MAX_SEPARATE_LEVELS == 0:
-            visited = checkpoint(visited.repartition("id"))
+            visited = checkpoint(visited)
     return visited
 
 

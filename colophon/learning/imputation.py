@@ -58,7 +58,9 @@ def predict_doc_types(articles: DataFrame) -> DataFrame:
             NaiveBayes(smoothing=0.3, probabilityCol=""),
         ]
         types, vocabulary, model = Pipeline(stages=stages).fit(described.where(is_train())).stages
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
+        naming = IndexToString(
+            inputCol="prediction", outputCol="predicted_type", labels=types.labels
+        )
         predicted = naming.transform(model.transform(vocabulary.transform(described)))
     return predicted.select("id", "role", "known_type", "predicted_type")
 

@@ -84,7 +84,7 @@ def _evidence(a: Column, b: Column) -> dict[str, Column]:
     """What two dossiers have in common and where they disagree. Null stands for unknown."""
 
     def resemblance(signature: str) -> Column:
-        agreeing = F.filter(F.zip_with(a[signature], b[signature], lambda x, y: x == y), lambda x: x)
+        agreeing = F.array_compact(F.array_intersect(a[signature], b[signature]))
         return F.array_size(agreeing) / F.array_size(a[signature])
 
     institutions, coauthors = resemblance("institutions"), resemblance("coauthors")

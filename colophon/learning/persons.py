@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.names import full_name, institution, name_words, short_name
-from colophon.functions.rows import commonest, or_zero
+from colophon.functions.rows import commonest
 from colophon.graph.aliases import verdict_margins
 from colophon.graph.traversal import connected_components
 from colophon.learning import matching
 from colophon.operators.ranking import tied_for_most
-from colophon.operators.skew import HotKeys, salted_join
+from colophon.operators.skew import HotKeys
 from colophon.workspace import checkpoint, write_scratch
 
 # Merges chain, so a merge needs better than even odds.
@@ -25,6 +25,8 @@ VERDICT_ODDS = 19.0
 # The share of a clue's identified mentions that makes a person its owner.
 MIN_OWNER_SHARE = 2 / 3
 
+_MENTION_COLUMNS = ["article_id", "author_position", "author_id", "name"]
+
 
 def _mentions_with_clues(articles: DataFrame) -> DataFrame:
     """The non-null mentions with ``clues``: hashes, most telling first, null where unknown."""
@@ -65,12 +67,18 @@ def _mentions_with_clues(articles: DataFrame) -> DataFrame:
         clue("full name", full),
         clue("short name", short),
     )
-    return described.select("article_id", "author_position", "author_id", "name", clues.alias("clues"))
+    return described.select(*_MENTION_COLUMNS, clues.alias("clues"))
 
 
-def _merged_ids(articles: DataFrame, labels: DataFrame, usage: DataFrame, hot: HotKeys) -> DataFrame:
+def _merged_ids(
+    articles: DataFrame, labels: DataFrame, usage: DataFrame, hot: HotKeys
+) -> DataFrame:
     """(author_id, person_id) for the ids that are merged with another."""
-    anchors = usage.groupBy("clue").agg(commonest("author_id", "count").alias("anchor"))
+    anchors = (
+        usage.groupBy("clue")
+        .agg(commonest("author_id", "count").alias("anchor"), F.count("*").alias("n_ids"))
+        .where(F.col("n_ids") > 1)
+    )
     proposed = (
         hot.join(usage, anchors, "clue")
         .where(F.col("author_id") != F.col("anchor"))
@@ -94,6 +102,32 @@ def _merged_ids(articles: DataFrame, labels: DataFrame, usage: DataFrame, hot: H
     return merged.select("id", "component_id").toDF("author_id", "person_id")
 
 
+def _placed_by_clues(unidentified: DataFrame, usage: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add ``person_id`` and ``basis`` to mentions without id, from (clue, person_id, count)."""
+    owners = (
+        usage.groupBy("clue", "person_id")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("clue")
+        .agg(
+            F.max_by("person_id", "count").alias("owner"),
+            (F.max("count") / F.sum("count")).alias("share"),
+        )
+        .where(F.col("share") >= MIN_OWNER_SHARE)
+    )
+    cases = unidentified.select("clues").distinct()
+    tried = cases.select("clues", F.posexplode("clues").alias("order", "clue")).dropna()
+    guesses = (
+        hot.join(tried, owners, "clue")
+        .groupBy("clues")
+        .agg(F.min_by("owner", "order").alias("owner"))
+    )
+    surrogate = -1 - F.shiftrightunsigned(F.get(F.array_compact("clues"), 0), 1)
+    basis = F.when(F.isnotnull("owner"), "inferred").when(surrogate.isNotNull(), "new_person")
+    return hot.join(unidentified, guesses, "clues", "left").withColumns(
+        {"person_id": F.coalesce("owner", surrogate), "basis": basis.otherwise("unknown")}
+    )
+
+
 def resolve_mentions(articles: DataFrame, labels: DataFrame) -> DataFrame:
     """One row (article_id, author_position, author_id, name, person_id, basis) per mention.
 
@@ -105,56 +139,30 @@ def resolve_mentions(articles: DataFrame, labels: DataFrame) -> DataFrame:
     mentions = write_scratch(_mentions_with_clues(articles), "mentions")
     identified = mentions.dropna(subset="author_id")
     unidentified = mentions.where(F.isnull("author_id"))
-    usage = checkpoint(
+    each_clue = F.transform(F.array_compact("clues"), lambda clue: F.xxhash64(clue))
+    hot = HotKeys.among(
+        mentions, F.concat(F.array(F.xxhash64("author_id"), F.xxhash64("clues")), each_clue)
+    )
+    usage = write_scratch(
         identified.select("author_id", F.explode("clues").alias("clue"))
         .dropna()
         .groupBy("clue", "author_id")
-        .count()
+        .count(),
+        "clue-usage",
     )
-    hot = HotKeys.among(
-        mentions,
-        F.concat(
-            F.array(F.xxhash64("author_id"), F.xxhash64("clues")),
-            F.transform(F.array_compact("clues"), lambda clue: F.xxhash64(clue)),
-        ),
-    )
-    merged = checkpoint(_merged_ids(articles, labels, usage, hot))
+    merged = write_scratch(_merged_ids(articles, labels, usage, hot), "merged-ids")
 
     def with_person(rows: DataFrame) -> DataFrame:
         joined = hot.join(rows, merged, "author_id", "left")
         return joined.withColumn("person_id", F.coalesce("person_id", "author_id"))
 
-    owners = (
-        with_person(usage)
-        .groupBy("clue", "person_id")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("clue")
-        .agg(
-            F.max_by("person_id", "count").alias("owner"),
-            (F.max("count") / F.sum("count")).alias("share"),
-        )
-        .where(F.col("share") >= MIN_OWNER_SHARE)
-    )
-    cases = unidentified.select("clues").distinct()
-    guesses = (
-        hot.join(cases.select("clues", F.posexplode("clues").alias("order", "clue")), owners, "clue")
-        .groupBy("clues")
-        .agg(F.min_by("owner", "order").alias("owner"))
-    )
-    surrogate = -1 - F.shiftrightunsigned(F.get(F.array_compact("clues"), 0), 1)
-    guessed = hot.join(unidentified, guesses, "clues", "left").withColumns(
-        {
-            "person_id": F.coalesce("owner", surrogate),
-            "basis": F.when(F.isnotnull("owner"), "inferred")
-            .when(surrogate.isNotNull(), "new_person")
-            .otherwise("unknown"),
-        }
-    )
-    known = with_person(identified.drop("clues")).withColumn(
-        "basis", F.when(F.col("person_id") == F.col("author_id"), "own_id").otherwise("merged_id")
-    )
-    columns = ["article_id", "author_position", "author_id", "name", "person_id", "basis"]
-    return known.select(*columns).union(guessed.select(*columns))
+    open_clues = unidentified.select(F.explode("clues").alias("clue")).distinct()
+    relevant = with_person(hot.join(usage, open_clues, "clue", "left_semi"))
+    basis = F.when(F.col("person_id") == F.col("author_id"), "own_id").otherwise("merged_id")
+    known = with_person(identified.drop("clues")).withColumn("basis", basis)
+    placed = _placed_by_clues(unidentified, relevant, hot)
+    columns = [*_MENTION_COLUMNS, "person_id", "basis"]
+    return known.select(*columns).union(placed.select(*columns))
 
 
 def person_report(resolved: DataFrame) -> DataFrame:

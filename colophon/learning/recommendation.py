@@ -70,7 +70,7 @@ def _memberships(seats: DataFrame, network: Network, hot: HotKeys) -> DataFrame:
 
 
 def _most_active(memberships: DataFrame, depth: int) -> DataFrame:
-    """The first ``depth`` members of every circle, cut off on each task before they are shuffled."""
+    """The first ``depth`` members of every circle, cut off in each task before the shuffle."""
     order = Window.partitionBy("circle").orderBy(F.desc("weight"), "author_id")
     heads = memberships.select(
         "circle",

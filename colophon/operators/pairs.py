@@ -81,7 +81,8 @@ def _join_sides(
     in_order = F.col(f"l.{member}") < F.col(f"r.{member}")
     apart = F.coalesce(F.col("l._clique") != F.col("r._clique"), F.lit(True))
     # The bulk is on the right only, so a pair with one of its members is met just once.
-    joined = left.alias("l").join(right.alias("r"), on).where((in_order | F.col("r._in_bulk")) & apart)
+    is_wanted = (in_order | F.col("r._in_bulk")) & apart
+    joined = left.alias("l").join(right.alias("r"), on).where(is_wanted)
 
     def pick(column: str, first: str, second: str) -> Column:
         return F.when(in_order, F.col(f"{first}.{column}")).otherwise(F.col(f"{second}.{column}"))

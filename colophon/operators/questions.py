@@ -7,12 +7,10 @@ on purpose in how they treat gaps and conflicts, as their docstrings say.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.functions.rows import or_zero
-from colophon.operators.authors import leaders, mention_counts, with_name_and_org
-from colophon.operators.ranking import tied_for_most
+from colophon.operators.authors import leaders, with_name_and_org
 from colophon.operators.relations import author_info, mentioned_ids
 from colophon.operators.skew import Lookup
-from colophon.workspace import checkpoint
+from colophon.workspace import checkpoint_observed
 
 ARTICLES_VIEW = "catalog_articles"
 MENTIONS_VIEW = "catalog_mentions"
@@ -96,21 +94,20 @@ def headline_report(articles: DataFrame) -> DataFrame:
     """
     # Each article adds a null in front of its author ids, so that group tallies the articles.
     entries = F.array_prepend(F.coalesce(F.array_compact("authors.id"), F.array()), F.lit(None))
-    tallies = checkpoint(
+    is_author, n = F.isnotnull("author_id"), F.col("n")
+    tallies, totals = checkpoint_observed(
         articles.select("id", F.explode(entries).alias("author_id"))
         .groupBy("author_id")
-        .agg(F.count("*").alias("n"), F.count("id").alias("n_with_id"))
+        .agg(F.count("*").alias("n"), F.count("id").alias("n_with_id")),
+        top_count=F.max(F.when(is_author, n)),
+        n_rows=F.max(F.when(~is_author, n)),
+        n_ids=F.max(F.when(~is_author, F.col("n_with_id"))),
+        n_authors=F.count("author_id"),
     )
-    is_author = F.col("author_id").isNotNull()
-    totals = tallies.agg(
-        F.max(F.when(is_author, F.col("n"))).alias("top_count"),
-        F.max(F.when(~is_author, F.col("n"))).alias("n_rows"),
-        F.max(F.when(~is_author, F.col("n_with_id"))).alias("n_ids"),
-        F.count("author_id").alias("n_authors"),
-    )
-    winners = tied_for_most(tallies.where(is_author), "n").select(
-        F.col("author_id").alias("top_author_id"), F.col("n").alias("top_count")
-    )
-    return totals.join(winners, "top_count", "left").select(
-        "top_author_id", "top_count", or_zero("n_rows"), or_zero("n_ids"), "n_authors"
+    if totals["n_authors"]:
+        top = tallies.where(is_author & (n == totals["top_count"])).select("author_id", "n")
+    else:
+        top = articles.sparkSession.sql("SELECT bigint(NULL), bigint(NULL)")
+    return top.toDF("top_author_id", "top_count").withColumns(
+        {name: F.lit(totals[name]).cast("bigint") for name in ("n_rows", "n_ids", "n_authors")}
     )

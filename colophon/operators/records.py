@@ -69,13 +69,13 @@ def classify_array_files(files: DataFrame, schema: StructType) -> DataFrame:
     """
     parsed = with_parsed(files, "records", parse_strict(F.col("body"), ArrayType(schema)))
     is_good = F.coalesce(F.forall("records", lambda record: record.isNotNull()), F.lit(False))
-    judged = parsed.select(
+    sorted_out = parsed.select(
         "file_name",
         F.when(~is_good, F.col("body")).alias("body"),
         F.when(is_good, F.col("records")).otherwise(F.array(F.lit(None))).alias("records"),
     )
     kind = F.when(F.col("record").isNotNull(), RECORD).otherwise(BAD)
-    exploded = judged.select("file_name", "body", F.explode("records").alias("record"))
+    exploded = sorted_out.select("file_name", "body", F.explode("records").alias("record"))
     return exploded.withColumn("kind", kind)
 
 
@@ -150,12 +150,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 def _conformed_fields(
     parent: DataFrame | Column, source: StructType, target: StructType
 ) -> list[Column]:
-    return [
-        _conformed(parent[field.name], source[field.name].dataType, field.dataType).alias(field.name)
-        if field.name in source.names
-        else F.lit(None).cast(field.dataType).alias(field.name)
-        for field in target
-    ]
+    def conformed(name: str, data_type: DataType) -> Column:
+        if name not in source.names:
+            return F.lit(None).cast(data_type)
+        return _conformed(parent[name], source[name].dataType, data_type)
+
+    return [conformed(field.name, field.dataType).alias(field.name) for field in target]
 
 
 def _conformed(value: Column, source: DataType, target: DataType) -> Column:

@@ -28,7 +28,7 @@ _SLICEABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 Keys = str | Sequence[str]
 
 
-def _as_list(on: Keys) -> list[str]:
+def as_list(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
@@ -51,7 +51,7 @@ class HotKeys:
         """
         if n_rows is not None and n_rows <= ROWS_PER_SLICE:
             return cls()
-        return cls.among(rows, F.array(F.xxhash64(*_as_list(on))))
+        return cls.among(rows, F.array(F.xxhash64(*as_list(on))))
 
     @classmethod
     def among(cls, rows: DataFrame, key_hashes: Column) -> "HotKeys":
@@ -71,7 +71,7 @@ class HotKeys:
 
     def keys(self, on: Keys) -> list[str]:
         """The columns on which scattered and replicated rows meet."""
-        return _as_list(on) if self.slices is None else [*_as_list(on), SLICE]
+        return as_list(on) if self.slices is None else [*as_list(on), SLICE]
 
     def scatter(self, facts: DataFrame, on: Keys) -> DataFrame:
         """Assign each row to one slice of its key.
@@ -99,7 +99,7 @@ class HotKeys:
         if self.slices is None:
             return rows
         return (
-            rows.withColumn("_key_hash", F.xxhash64(*_as_list(on)))
+            rows.withColumn("_key_hash", F.xxhash64(*as_list(on)))
             .join(F.broadcast(self.slices), "_key_hash", "left")
             .select(*rows.columns, slice_number.alias(SLICE))
         )
@@ -120,7 +120,9 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
         row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + 8 * len(rows.columns)
-        return cls(*checkpoint_measured(rows, F.sum(row_bytes)))
+        stored, n_bytes = checkpoint_measured(rows, F.sum(row_bytes))
+        # The optimizer removes a join with a side that it knows to be empty.
+        return cls(stored if n_bytes else stored.limit(0), n_bytes)
 
     @property
     def is_empty(self) -> bool:
@@ -132,5 +134,5 @@ class Lookup:
     def join_onto(self, facts: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
         """Broadcast the lookup, so that ``facts`` is not shuffled, or salt if it is too large."""
         if self.n_bytes <= MAX_BROADCAST_BYTES:
-            return facts.join(F.broadcast(self.rows), _as_list(on), how)
+            return facts.join(F.broadcast(self.rows), as_list(on), how)
         return salted_join(facts, self.rows, on, how)

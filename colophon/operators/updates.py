@@ -57,10 +57,11 @@ def refresh_counts(counts: DataFrame, articles: DataFrame, feed: DataFrame) -> D
         articles.select("id", F.col("authors.id").alias("author_ids")), "id", "left_semi"
     )
     removed = replaced.select(F.explode("author_ids").alias("id")).dropna()
+    added = mentioned_ids(latest)
     ledger = (
         counts.select("id", F.col("n_articles").alias("old_count"))
         .unionByName(removed.withColumn("n_removed", F.lit(1)), allowMissingColumns=True)
-        .unionByName(mentioned_ids(latest).withColumn("n_added", F.lit(1)), allowMissingColumns=True)
+        .unionByName(added.withColumn("n_added", F.lit(1)), allowMissingColumns=True)
     )
     parts = ["old_count", "n_removed", "n_added"]
     return (

@@ -58,7 +58,8 @@ def author_id_array(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.author_id_arrays(read_articles(spark, data_dir))
 
 
-AUTHOR_ID_ARRAYS_SQL = "SELECT id AS article_id, [a.id FOR a IN authors] AS author_ids FROM articles"
+AUTHOR_ID_ARRAYS_SQL = """
+SELECT id AS article_id, [a.id FOR a IN authors] AS author_ids FROM articles"""
 
 
 def distinct_author_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The reference lists: counts, impact, related works and influence."""
+"""Citations: counts, impact, related works and influence."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -61,8 +61,9 @@ def trimmed(text: str) -> str:
 
 def in_table_schema(records: str) -> str:
     """Select a relation that has the record schema under the table schema."""
-    authors = "[CASE WHEN a IS NOT NULL THEN {id: a.id, org: a.org, name: a.name} END FOR a IN authors]"
-    return f"SELECT {TABLE_FIELDS} FROM (SELECT * REPLACE ({authors} AS authors) FROM {records})"
+    return f"""SELECT {TABLE_FIELDS} FROM (SELECT * REPLACE (
+        [CASE WHEN a IS NOT NULL THEN {{id: a.id, org: a.org, name: a.name}} END
+         FOR a IN authors] AS authors) FROM {records})"""
 
 
 def with_zeros(records: str) -> str:

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +40,18 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def fixed_partitioning(spark: SparkSession, n_partitions: int) -> AbstractContextManager[None]:
+    """Give every shuffle planned in a block exactly ``n_partitions``.
+
+    Adaptive execution is off meanwhile: it would coalesce the partitions, and it hides a plan's
+    partitioning from the caches and checkpoints that are made of it.
+    """
+    return temporary_settings(
+        spark,
+        {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(n_partitions)},
+    )
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle before adaptive coalescing."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

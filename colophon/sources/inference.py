@@ -16,6 +16,8 @@ from colophon.workspace import checkpoint, scratch_path
 _REPORTED_TYPES = ("bigint", "double", "boolean")
 # An empty JSON string that is a value rather than a key.
 _EMPTY_TEXT = r'(?<!\\)""(?!\s*:)'
+# JSON keys may differ only in case, which Spark otherwise rejects as duplicate columns.
+_CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -28,8 +30,8 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     # Inference takes "" for null, and would pick a type that then cannot hold it.
     specimens = scratch_path(spark, "inference")
     objects.select(F.regexp_replace("line_text", _EMPTY_TEXT, '" "')).write.text(specimens)
-    with _case_sensitive(spark):
-        schema = read_store(spark, specimens, "json").schema if not objects.isEmpty() else StructType()
+    with temporary_settings(spark, _CASE_SENSITIVE):
+        schema = read_store(spark, specimens, "json").schema
         return objects.select(F.inline(F.array(F.from_json("line_text", schema, STRICT_OPTIONS))))
 
 
@@ -39,38 +41,25 @@ def field_report(rows: DataFrame) -> DataFrame:
     ``n_values`` counts non-null values, each list element separately. Integers too large for 64
     bits are reported as strings, the only way a catalog could hold them.
     """
-    spark = rows.sparkSession
-    with _case_sensitive(spark):
-        leaves = [
-            F.struct(F.lit(path), F.lit(_type_name(data_type)), list_length(F.array_compact(values)))
-            for field in rows.schema
-            for path, data_type, values in _leaves(field.name, field.dataType, _as_array(field.name))
-        ]
+    with temporary_settings(rows.sparkSession, _CASE_SENSITIVE):
+        leaves = []
+        for field in rows.schema:
+            column = F.col("`" + field.name.replace("`", "``") + "`")
+            leaves.extend(_leaf_counts(field.name, field.dataType, F.array(column)))
         entries = F.array(*leaves).cast("array<struct<field_path:string,field_type:string,n:int>>")
         report = rows.select(F.inline(entries)).groupBy("field_path", "field_type")
         return checkpoint(report.agg(F.sum("n").alias("n_values")))
 
 
-def _case_sensitive(spark: SparkSession):
-    """JSON keys may differ only in case, which Spark otherwise rejects as duplicate columns."""
-    return temporary_settings(spark, {"spark.sql.caseSensitive": "true"})
-
-
-def _as_array(name: str) -> Column:
-    return F.array(F.col("`" + name.replace("`", "``") + "`"))
-
-
-def _type_name(data_type: DataType) -> str:
-    name = data_type.simpleString()
-    return name if name in _REPORTED_TYPES else "string"
-
-
-def _leaves(path: str, data_type: DataType, values: Column) -> Iterator[tuple[str, DataType, Column]]:
+def _leaf_counts(path: str, data_type: DataType, values: Column) -> Iterator[Column]:
     """Walk down a type; ``values`` is always the flat array of one row's values at ``path``."""
     if isinstance(data_type, StructType):
         for field in data_type:
-            yield from _leaves(f"{path}.{field.name}", field.dataType, values[field.name])
+            yield from _leaf_counts(f"{path}.{field.name}", field.dataType, values[field.name])
     elif isinstance(data_type, ArrayType):
-        yield from _leaves(f"{path}[]", data_type.elementType, F.flatten(F.array_compact(values)))
+        elements = F.flatten(F.array_compact(values))
+        yield from _leaf_counts(f"{path}[]", data_type.elementType, elements)
     else:
-        yield path, data_type, values
+        name = data_type.simpleString()
+        reported = name if name in _REPORTED_TYPES else "string"
+        yield F.struct(F.lit(path), F.lit(reported), list_length(F.array_compact(values)))

@@ -6,7 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from colophon.operators.ranking import top_ranks
 from colophon.operators.relations import (
-    article_author_bridge,
+    authorship,
+    hot_ids,
+    links,
     listed_references,
     mentioned_ids,
     mentions,
@@ -35,7 +37,8 @@ class Leaderboard(FeedJob):
         self._board = MergedTable(spark, f"{path}/board", f"{count}, author_rank int")
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        bylines = feed.select("id", "changed_at", "update_id", F.col("authors.id").alias("author_ids"))
+        author_ids = F.col("authors.id").alias("author_ids")
+        bylines = feed.select("id", "changed_at", "update_id", author_ids)
         return bylines.writeStream.foreachBatch(self._apply)
 
     def _apply(self, bylines: DataFrame, batch_id: int) -> None:
@@ -63,7 +66,7 @@ def _first_appearances(appearances: DataFrame) -> DataFrame:
 
 
 class NewAuthors(FeedJob):
-    """Registers the authors whom the static catalog lacks, with the earliest update that has them."""
+    """Registers the authors whom the static catalog lacks, each with their earliest update."""
 
     _SCHEMA = (
         "author_id bigint, changed_at timestamp, update_id bigint, author_position int,"
@@ -72,16 +75,18 @@ class NewAuthors(FeedJob):
 
     def __init__(self, spark: SparkSession, path: str, catalog: DataFrame):
         super().__init__(spark, path)
-        self._known = mentioned_ids(catalog).toDF("author_id")
+        self._catalog = catalog
         self._authors = MergedTable(spark, f"{path}/authors", self._SCHEMA, _first_appearances)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        appearances = mentions(feed, "changed_at", "update_id").dropna(subset="author_id")
-        return appearances.writeStream.foreachBatch(self._apply)
+        known = self._pin(mentioned_ids(self._catalog).toDF("author_id").distinct(), "author_id")
 
-    def _apply(self, appearances: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(_first_appearances(appearances))
-        self._authors.upsert(_not_in_catalog(arrived, self._known), batch_id)
+        def register(appearances: DataFrame, batch_id: int) -> None:
+            arrived = checkpoint(_first_appearances(appearances))
+            self._authors.upsert(known.lacking(arrived), batch_id)
+
+        identified = mentions(feed, "changed_at", "update_id").dropna(subset="author_id")
+        return identified.writeStream.foreachBatch(register)
 
     def result(self) -> DataFrame:
         return self._authors.read().select(
@@ -98,31 +103,25 @@ class CitationAlerts(FeedJob):
 
     def __init__(self, spark: SparkSession, path: str, catalog: DataFrame):
         super().__init__(spark, path)
-        self._known = listed_references(catalog)
-        self._bylines = article_author_bridge(catalog).dropna().toDF("cited_id", "author_id")
+        self._catalog = catalog
         schema = "author_id bigint, cited_id bigint, citing_id bigint"
         self._alerts = MergedTable(spark, f"{path}/alerts", schema)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        citations = listed_references(feed).where(F.col("citing_id") != F.col("cited_id"))
-        return first_sightings(citations).writeStream.outputMode("update").foreachBatch(self._apply)
+        known = self._pin(links(self._catalog), ["citing_id", "cited_id"])
+        bylines = self._pin(
+            authorship(self._catalog).toDF("cited_id", "author_id"),
+            "cited_id",
+            hot_ids(self._catalog, "authors.id"),
+        )
 
-    def _apply(self, citations: DataFrame, batch_id: int) -> None:
-        new = checkpoint(_not_in_catalog(checkpoint(citations), self._known))
-        cited = Lookup.of(new.select("cited_id").distinct())
-        authors = cited.join_onto(self._bylines, "cited_id", "left_semi").distinct()
-        self._alerts.append(salted_join(new, authors, "cited_id"), batch_id)
+        def alert(citations: DataFrame, batch_id: int) -> None:
+            new = checkpoint(known.lacking(checkpoint(citations)))
+            authors = bylines.join(new.select("cited_id").distinct())
+            self._alerts.append(salted_join(new, authors, "cited_id"), batch_id)
+
+        listed = listed_references(feed).where(F.col("citing_id") != F.col("cited_id"))
+        return first_sightings(listed).writeStream.outputMode("update").foreachBatch(alert)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
-
-
-def _not_in_catalog(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of a batch whose key, the columns of ``known``, is not among those in the catalog.
-
-    A plain anti join would shuffle the catalog for every batch. This filters it by the batch's
-    keys first, so only the matches move.
-    """
-    keys = known.columns
-    matches = Lookup.of(arrived.select(*keys)).join_onto(known, keys, "left_semi").distinct()
-    return arrived.join(matches, keys, "left_anti")

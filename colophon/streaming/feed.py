@@ -6,13 +6,16 @@ retire state. State therefore lives in RocksDB, off the executors' heaps, and ho
 
 import re
 from abc import ABC, abstractmethod
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from colophon.operators.pinned import Pinned
+from colophon.operators.skew import HotKeys, Keys
 from colophon.schemas import FEED_SCHEMA
-from colophon.session import shuffle_partitions, temporary_settings
+from colophon.session import fixed_partitioning, shuffle_partitions, temporary_settings
 from colophon.sources.filesystem import Location
 
 BATCH_BYTES = 8 * 1024**3
@@ -30,7 +33,8 @@ def read_feed(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) ->
     if Location(spark, path).is_file():
         # A file stream takes folders and patterns only, so name the file by a pattern.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
-    return spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -50,6 +54,7 @@ class FeedJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._pinned: list[Pinned] = []
 
     @abstractmethod
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -63,15 +68,27 @@ class FeedJob(ABC):
         """Start or resume the job, for example with ``processingTime="1 minute"``.
 
         ``n_partitions`` defaults to the session's shuffle partitions. State keeps the number that
-        it had at the job's first start.
+        it had at the job's first start. Call ``close`` once the query has stopped.
         """
         n_partitions = n_partitions or shuffle_partitions(self.spark)
         settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(n_partitions)}
-        writer = self.writer(feed).option("checkpointLocation", f"{self.path}/checkpoint")
         with temporary_settings(self.spark, settings):
+            writer = self.writer(feed).option("checkpointLocation", f"{self.path}/checkpoint")
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: DataFrame, n_partitions: int | None = None) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return the result."""
-        self.start(feed, n_partitions, availableNow=True).awaitTermination()
+        with closing(self):
+            self.start(feed, n_partitions, availableNow=True).awaitTermination()
         return self.result()
+
+    def close(self) -> None:
+        """Release the static tables that the job has cached."""
+        while self._pinned:
+            self._pinned.pop().close()
+
+    def _pin(self, static: DataFrame, on: Keys, hot: HotKeys | None = None) -> Pinned:
+        """Lay out a static table once, so that a batch joined with it shuffles only itself."""
+        with fixed_partitioning(self.spark, shuffle_partitions(self.spark)):
+            self._pinned.append(Pinned(static, on, hot))
+        return self._pinned[-1]

@@ -23,7 +23,7 @@ class CatalogTotals(FeedJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = "level string, doc_type string, n_updates bigint, n_articles bigint, n_authors bigint"
+        schema = "level string, doc_type string, " + ", ".join(f"{n} bigint" for n in self._COUNTS)
         self._totals = MergedTable(spark, f"{path}/totals", schema, summed_by("level", "doc_type"))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -49,7 +49,7 @@ class CatalogTotals(FeedJob):
 
 
 class HourlyProgress(FeedJob):
-    """Updates, mentions and late arrivals per UTC hour of event time; late rows correct old hours."""
+    """Updates, mentions and late arrivals per UTC hour of event time, corrected by late rows."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)

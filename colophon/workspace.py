@@ -8,6 +8,7 @@ import shutil
 import tempfile
 import uuid
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +46,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, metric: Column) -> tuple[DataFrame, int | float]:
-    """Checkpoint ``rows`` and evaluate a numeric aggregate on the way; over no rows it is 0."""
+def checkpoint_observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``rows`` and evaluate numeric aggregates on the way; over no rows they are 0."""
     observation = Observation()
-    stored = checkpoint(rows.observe(observation, metric.alias("metric")))
-    return stored, observation.get["metric"] or 0
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    stored = checkpoint(rows.observe(observation, *named))
+    return stored, {name: value or 0 for name, value in observation.get.items()}
+
+
+def checkpoint_measured(rows: DataFrame, metric: Column) -> tuple[DataFrame, int | float]:
+    """``checkpoint_observed`` for a single aggregate."""
+    stored, values = checkpoint_observed(rows, metric=metric)
+    return stored, values["metric"]
 
 
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -54,8 +54,8 @@ def _random_article(rng: random.Random) -> dict:
     def some(pool, longest):
         return rng.choice([None, [], *([rng.choices(pool, k=rng.randint(1, longest))] * 8)])
 
-    neighbourhood = rng.randrange(1, 90)
-    people = [None, 1, rng.choice(EXTREME_IDS), *(3 * list(range(neighbourhood, neighbourhood + 5)))]
+    first = rng.randrange(1, 90)
+    people = [None, 1, rng.choice(EXTREME_IDS), *(3 * list(range(first, first + 5)))]
     team = some(people if rng.random() < 0.7 else [2, 3], 5)
     byline = team and [
         author(person, rng.choice(NAMES), rng.choice(ORGS)) if rng.random() < 0.95 else None
@@ -88,7 +88,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     articles += rng.choices(articles, k=30)
 
     def records(n: int) -> list[dict]:
-        return [_as_json(rng, rng.choice([rng.choice(articles), _random_article(rng)])) for _ in range(n)]
+        rows = (rng.choice([rng.choice(articles), _random_article(rng)]) for _ in range(n))
+        return [_as_json(rng, row) for row in rows]
 
     def lines(n: int) -> list[str]:
         return [json.dumps(record, ensure_ascii=rng.random() < 0.5) for record in records(n)]
@@ -145,5 +146,6 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write a data folder; tables that are not given are empty."""
     for name, schema in _SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)

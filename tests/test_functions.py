@@ -38,7 +38,8 @@ def test_strip_leading_commas(spark):
 
 
 def test_ascii_folding_works_on_code_points(spark):
-    check(spark, text.fold_to_ascii, {"café": "caf?", "a😀b": "a?b", "\x7f\x80": "\x7f?", None: None})
+    cases = {"café": "caf?", "a😀b": "a?b", "\x7f\x80": "\x7f?", None: None}
+    check(spark, text.fold_to_ascii, cases)
     check(spark, text.has_non_ascii, {"café": True, "😀": True, "\x7f": False, "": False})
 
 
@@ -57,7 +58,8 @@ def test_spellings_of_one_name_get_one_key(spark):
 
 
 def test_institution_drops_the_department(spark):
-    check(spark, names.institution, {"Dept. of X, Uni Ä#TAB#": "uniä", "X\tuni ä": "uniä", "": None})
+    cases = {"Dept. of X, Uni Ä#TAB#": "uniä", "X\tuni ä": "uniä", "": None}
+    check(spark, names.institution, cases)
 
 
 def test_profiles(spark):

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import islice
 from statistics import fmean
+from string import ascii_lowercase
 
 from pyspark.sql import functions as F
 
@@ -70,7 +71,8 @@ def test_author_matches(spark, large_sample_dir):
     for row in load_rows(large_sample_dir, "articles"):
         for entry in filter(None, row["authors"] or []):
             names[entry["id"]] |= {entry["name"]} - {None}
-    scored = {row.pair_id: row for row in models.learn_author_matches(spark, large_sample_dir).collect()}
+    result = models.learn_author_matches(spark, large_sample_dir)
+    scored = {row.pair_id: row for row in result.collect()}
     labels = load_rows(large_sample_dir, "author_pair_labels")
     test = [pair for pair in labels if scored[pair["pair_id"]].role == "test"]
     accuracy = fmean(scored[pair["pair_id"]].is_match == pair["same_person"] for pair in test)
@@ -148,13 +150,15 @@ def test_suggestions_reach_past_a_large_team(spark):
 def test_topics_separate_fields_with_their_own_vocabulary(spark):
     # Titles made up from three disjoint word lists; author n writes only in field n.
     rng = random.Random(3)
-    fields = [[stem + ending for ending in "abcdefghijklmnopqrstuvwxyz"] for stem in ("ga", "bo", "zu")]
+    fields = [[stem + ending for ending in ascii_lowercase] for stem in ("ga", "bo", "zu")]
     rows = [
         article(n, [n % 3], title="Towards " + " ".join(rng.sample(fields[n % 3], 4)))
         for n in range(900)
     ]
-    articles = catalog(spark, *rows, *rows[:9], article(1000, title="???"), article(1001), article(None))
-    report = topics.topic_report(articles, topics.article_topics(articles, n_topics=3), k=1).collect()
+    odd_rows = [*rows[:9], article(1000, title="???"), article(1001), article(None)]
+    articles = catalog(spark, *rows, *odd_rows)
+    assigned = topics.article_topics(articles, n_topics=3)
+    report = topics.topic_report(articles, assigned, k=1).collect()
     assert sum(row.n_articles for row in report) == 902
     assert [row.n_articles for row in report if row.topic is None] == [2]
     found = [row for row in report if row.topic is not None]
@@ -171,7 +175,8 @@ def test_hidden_ids_and_held_out_verdicts_are_recovered(spark, sample_dir):
             if row["id"] and entry and entry["id"] and (row["id"] + position) % 20 == 0:
                 hidden[row["id"], position], entry["id"] = entry["id"], None
     labels = read_table(spark, sample_dir, "author_pair_labels").dropna()
-    resolved = persons.resolve_mentions(catalog(spark, *rows), labels.where("pair_id % 3 > 0")).collect()
+    training = labels.where("pair_id % 3 > 0")
+    resolved = persons.resolve_mentions(catalog(spark, *rows), training).collect()
     assert len(resolved) == sum(entry is not None for row in rows for entry in row["authors"] or [])
     person_of = {row.author_id: row.person_id for row in resolved if row.author_id}
     answers = [

@@ -66,7 +66,7 @@ def test_tiled_pairs_leave_out_exactly_the_cliques(spark, any_size):
 
 def test_top_ranks_keeps_ties_and_the_null_group(spark, any_size):
     rows = spark.sql(
-        "SELECT * FROM VALUES (NULL, 5), (NULL, 5), (NULL, 4), (1, 9), (1, 3), (1, 3), (1, 2) t(g, n)"
+        "VALUES (NULL, 5), (NULL, 5), (NULL, 4), (1, 9), (1, 3), (1, 3), (1, 2) t(g, n)"
     )
     expected = [(None, 5, 1), (None, 5, 1), (1, 9, 1), (1, 3, 2), (1, 3, 2)]
     assert bag(top_ranks(rows, ["g"], "n", 2, "rank")) == bag(expected)
