@@ -1,5 +1,7 @@
 """All-or-nothing JSON parsing on top of ``from_json``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType
@@ -7,12 +9,18 @@ from pyspark.sql.types import DataType, MapType, StringType
 from colophon.schemas import struct_of
 
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+LOOSE_OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true"}
 
 _END_KEY = "colophon:end-of-text"
 
 
 def parse_strict(text: Column, data_type: DataType) -> Column:
-    """The text as one JSON value of the given type, or null if it is anything else.
+    """The text as one standard JSON value of the given type, or null if it is anything else."""
+    return parse_whole(text, data_type, STRICT_OPTIONS)
+
+
+def parse_whole(text: Column, data_type: DataType, options: Mapping[str, str]) -> Column:
+    """The text as one value of the given type under JSON reader ``options``, or else null.
 
     On its own ``from_json`` stops reading after the first value, so two records run together
     would load as one, and it keeps half-converted arrays without saying so. The text is therefore
@@ -21,7 +29,7 @@ def parse_strict(text: Column, data_type: DataType) -> Column:
     """
     envelope = F.concat(F.lit('{"content":{"value":'), text, F.lit(f',"{_END_KEY}":null}}}}'))
     schema = struct_of(content=MapType(StringType(), data_type), error=StringType())
-    parsed = F.from_json(envelope, schema, {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "error"})
+    parsed = F.from_json(envelope, schema, {**options, "columnNameOfCorruptRecord": "error"})
 
     def unwrap(result: Column) -> Column:
         is_whole = F.get(F.map_keys(result["content"]), 1) == _END_KEY

@@ -1,87 +1,119 @@
 """Research topics from titles.
 
-A title is too short to mix topics, so each is modelled as drawn from a single one. That mixture is
-fitted by expectation maximisation, whose two steps are fitting and applying naive Bayes (Nigam et
-al., 2000): every step is one pass over all titles and shuffles only word counts.
+A title is too short to mix topics, so each is modelled as drawn from a single one (the mixture of
+unigrams of Nigam et al., 2000). The model is fitted by expectation maximisation. Every step is one
+pass over all titles: tasks score them in NumPy batches, and Spark adds up the word counts.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.operators.ranking import top_ranks
 from colophon.operators.relations import article_facts, authorship, hot_ids
-from colophon.session import shuffle_partitions
-from colophon.workspace import checkpoint, checkpoint_counted
+from colophon.workspace import checkpoint, checkpoint_counted, write_scratch
 
 # Words in more than this share of the titles ("the", "towards") say nothing about a topic.
 MAX_TITLE_SHARE = 0.08
-# Bounds the topic-by-word matrix that every task holds.
+# Bounds the word-by-topic matrix that every task holds.
 VOCABULARY_SIZE = 2**16
 N_TOP_WORDS = 8
 
-_SMOOTHING = 0.1
-# Far below the smoothing, so that the random start only breaks the symmetry between topics.
-_START_WEIGHT = 0.003
-_NEGLIGIBLE = 1e-3
+_SMOOTHING = 0.2
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _vocabulary(titles: DataFrame, n_titles: int) -> pa.Array:
+    """The commonest words among those that occur in several titles but not in too many."""
+    counts = titles.select(F.explode("words").alias("word")).groupBy("word").count()
+    telling = counts.where(F.col("count").between(2, max(20, MAX_TITLE_SHARE * n_titles)))
+    chosen = telling.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
+    return chosen.toArrow()["word"].combine_chunks()
+
+
+def _scorer(vocabulary: pa.Array, counts: np.ndarray) -> Callable:
+    """A function from a batch of titles to each one's chances of each topic.
+
+    It also returns the title and the word of every occurrence of a known word. Being a closure, it
+    is shipped whole, so the executors do not need this package.
+    """
+    log_shares = np.log(counts / counts.sum(axis=0))
+
+    def score(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = pc.index_in(pc.list_flatten(batch["words"]), value_set=vocabulary)
+        title = pc.list_parent_indices(batch["words"]).filter(found.is_valid()).to_numpy()
+        word = found.drop_null().to_numpy()
+        logs = np.column_stack([np.bincount(title, row[word], len(batch)) for row in log_shares.T])
+        odds = np.exp(logs - logs.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True), title, word
+
+    return score
+
+
+def _recounted(titles: DataFrame, vocabulary: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """One step: credit every word of every title to the topics, by the title's chances."""
+    score, (n_words, n_topics) = _scorer(vocabulary, counts), counts.shape
+    topics = [f"topic_{number}" for number in range(n_topics)]
+
+    def count_partition(batches: Batches) -> Batches:
+        sums = np.zeros((n_topics, n_words))
+        for batch in batches:
+            chances, title, word = score(batch)
+            sums += [np.bincount(word, chance[title], n_words) for chance in chances.T]
+        seen = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([seen, *sums[:, seen]], names=["word", *topics])
+
+    schema = "word bigint, " + ", ".join(f"{topic} double" for topic in topics)
+    totals = titles.select("words").mapInArrow(count_partition, schema).groupBy("word").sum(*topics)
+    words, *columns = (column.to_numpy() for column in totals.toArrow().columns)
+    recounted = np.full(counts.shape, _SMOOTHING)
+    recounted[words] += np.column_stack(columns)
+    return recounted
+
 
+def _likeliest(titles: DataFrame, score: Callable) -> DataFrame:
+    def assign(batches: Batches) -> Batches:
+        for batch in batches:
+            chances, title, _ = score(batch)
+            is_silent = np.bincount(title, minlength=len(batch)) == 0
+            topic = pa.array(chances.argmax(axis=1), pa.int32(), mask=is_silent)
+            confidence = pa.array(chances.max(axis=1), mask=is_silent)
+            yield pa.record_batch({"id": batch["id"], "topic": topic, "confidence": confidence})
 
-def _fit_mixture(titles: DataFrame, n_topics: int, n_steps: int, seed: int) -> NaiveBayesModel:
-    """Start from topics dealt out by hash, and refit on the model's own beliefs again and again."""
-    estimator = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight", predictionCol="")
-    dealt = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n_topics))
-    model = estimator.fit(titles.withColumns({"label": dealt, "weight": F.lit(_START_WEIGHT)}))
-    for _ in range(n_steps):
-        beliefs = F.posexplode(vector_to_array("probability")).alias("label", "weight")
-        weighted = model.transform(titles).select("features", beliefs)
-        model = estimator.fit(weighted.where(F.col("weight") > _NEGLIGIBLE / n_topics))
-    return model
+    return titles.mapInArrow(assign, "id bigint, topic int, confidence double")
 
 
 def article_topics(
-    articles: DataFrame, n_topics: int = 20, n_steps: int = 10, seed: int = 1
+    articles: DataFrame, n_topics: int = 20, n_steps: int = 12, seed: int = 1
 ) -> DataFrame:
     """(id, topic, top_words, confidence) per article: its likeliest topic and that one's chance.
 
     All three are null if the title has no word that says anything.
     """
     text = F.regexp_replace(F.lower("title"), r"</?\w+>", " ")
-    words = F.coalesce(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0), F.array())
-    # Titles are small but costly to score, so they are not left to be coalesced by size.
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0))
     titles, n_titles = checkpoint_counted(
-        article_facts(articles, title=F.max("title"))
-        .repartition(shuffle_partitions(articles.sparkSession), "article_id")
-        .select(F.col("article_id").alias("id"), words.alias("words"))
+        article_facts(articles, title=F.max("title")).select(
+            F.col("article_id").alias("id"), F.coalesce(words, F.array()).alias("words")
+        )
     )
-    vocabulary = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        minDF=2,
-        maxDF=max(20, int(MAX_TITLE_SHARE * n_titles)),
-        vocabSize=VOCABULARY_SIZE,
-        binary=True,
-    ).fit(titles)
-    terms = vocabulary.vocabulary
-    if not terms:
-        nothing = F.lit(None).cast("struct<topic:int,top_words:array<string>,confidence:double>")
-        return titles.select("id", F.inline(F.array(nothing)))
-    counted = vocabulary.transform(titles)
-    model = _fit_mixture(counted, n_topics, n_steps, seed)
-    likeliest = np.argsort(-model.theta.toArray(), axis=1)[:, :N_TOP_WORDS]
-    top_words = F.array(*(F.lit([terms[index] for index in topic]) for topic in likeliest))
-    scored = model.transform(counted).withColumn("chances", vector_to_array("probability"))
-    # Without a known word, a title's score is just the prior.
-    says_something = vector_to_array("rawPrediction")[0] != float(model.pi[0])
-    confidence = F.when(says_something, F.array_max("chances"))
-    topic = (F.array_position("chances", confidence) - 1).cast("int")
-    return scored.select(
+    vocabulary = _vocabulary(titles, n_titles)
+    # Nearly equal topics to start with: the noise only has to break the symmetry between them.
+    counts = np.random.default_rng(seed).uniform(0.85, 1.15, (len(vocabulary), n_topics))
+    for _ in range(n_steps if len(vocabulary) else 0):
+        counts = _recounted(titles, vocabulary, counts)
+    commonest = np.argsort(-counts.T, axis=1)[:, :N_TOP_WORDS]
+    top_words = F.lit([vocabulary.take(indices).to_pylist() for indices in commonest])
+    return _likeliest(titles, _scorer(vocabulary, counts)).select(
         "id",
-        topic.alias("topic"),
-        F.get(top_words, topic).alias("top_words"),
-        confidence.alias("confidence"),
+        "topic",
+        F.get(top_words, "topic").cast("array<string>").alias("top_words"),
+        "confidence",
     )
 
 
@@ -91,16 +123,16 @@ def topic_report(articles: DataFrame, topics: DataFrame, k: int = 3) -> DataFram
     Ties are kept. Articles without a topic are reported under the topic null, and a topic without
     identified authors has one row with a null author.
     """
-    assigned = checkpoint(topics.select("id", F.struct("topic", "top_words").alias("topic")))
-    sizes = assigned.groupBy("topic").agg(F.count("*").alias("n_articles"))
-    numbers = assigned.select(F.col("id").alias("article_id"), F.col("topic.topic").alias("number"))
+    assigned = write_scratch(topics.select("id", "topic", "top_words"), "topics")
+    sizes = assigned.groupBy("topic", "top_words").agg(F.count("*").alias("n_articles"))
+    by_article = assigned.select(F.col("id").alias("article_id"), F.col("topic").alias("number"))
     counts = (
         hot_ids(articles, "authors.id")
-        .join(authorship(articles), numbers, "article_id")
+        .join(authorship(articles), by_article, "article_id")
         .groupBy("number", "author_id")
         .agg(F.count("*").alias("author_articles"))
     )
     leading = top_ranks(checkpoint(counts), ["number"], "author_articles", k, "author_rank")
-    return sizes.join(leading, F.col("topic.topic").eqNullSafe(F.col("number")), "left").select(
-        "topic.*", "n_articles", "author_rank", "author_id", "author_articles"
+    return sizes.join(leading, F.col("topic").eqNullSafe(F.col("number")), "left").select(
+        *sizes.columns, "author_rank", "author_id", "author_articles"
     )

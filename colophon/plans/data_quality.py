@@ -1,10 +1,12 @@
 """Checks on a new dump and on the loaded catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from colophon.jobs import maintenance
-from colophon.operators import dump_checks, quality
+from colophon.operators import dump_checks, quality, records, repair
 from colophon.plans import shared_sql as sql
+from colophon.schemas import RECORD_SCHEMA
 from colophon.sources.tables import read_articles, read_table
 from colophon.workspace import scratch_path
 
@@ -25,6 +27,14 @@ SELECT file_name, count(*) AS n_lines,
 FROM lines GROUP BY file_name"""
 
 
+def repair_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each dump line that loading rejects, and recover those whose meaning is clear."""
+    lines = records.classify_dump_lines(read_table(spark, data_dir, "dump_lines"), RECORD_SCHEMA)
+    return repair.repair_lines(records.bad_rows(lines)).select(
+        "line_id", "file_name", "problem", F.isnotnull("record").alias("is_repaired"), "record.*"
+    )
+
+
 def dump_dropped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the dump that the fixed schemas drop, as a warning of schema drift."""
     return dump_checks.dropped_keys(read_table(spark, data_dir, "dump_lines"))

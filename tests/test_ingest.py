@@ -4,9 +4,14 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from colophon.jobs import ingest, reports
+from colophon.operators.records import classify_dump_lines
+from colophon.operators.repair import repair_lines
+from colophon.schemas import RECORD_SCHEMA
 from colophon.sources import inference
+from colophon.sources.tables import read_table
 from colophon.streaming.batched_load import load_in_batches
 from tests.support import bag, load_rows, write_files
 
@@ -103,6 +108,35 @@ def test_strict_readers_fail_even_when_only_counting(spark, dirty_dump, outputs)
             rows.count()
 
 
+def test_repair_recovers_only_what_is_unambiguous(spark):
+    cases = {
+        ',{"id":"7","year":2001.0,"references":["2",null]}': ("wrong_type", 7, 2001, [2, None]),
+        " ,{id:7,'title':'x'}": ("loose_syntax", 7, None, None),
+        ',{"id":7,"year":2001.5}': ("wrong_type", None, None, None),
+        ',{"id":7,"n_citation":3000000000}': ("wrong_type", None, None, None),
+        ',{"id":7,"authors":[null,{"id":"n/a"}]}': ("wrong_type", None, None, None),
+        ',{"id":7,"authors":"Al"}': ("wrong_type", None, None, None),
+        ',{"id":7,"title":"cut': ("broken_syntax", None, None, None),
+        ",]": ("not_a_record", None, None, None),
+    }
+    lines = spark.range(1).select(F.explode(F.lit(list(cases))).alias("line_text"))
+    repaired = repair_lines(lines).select("*", "record.id", "record.year", "record.references")
+    assert bag(repaired.drop("record")) == bag((line, *rest) for line, rest in cases.items())
+
+
+def test_repair_agrees_with_loading_on_good_lines(spark, sample_dir):
+    lines = classify_dump_lines(read_table(spark, sample_dir, "dump_lines"), RECORD_SCHEMA)
+    good = lines.dropna(subset="record")
+    repaired = repair_lines(good.select("line_text"))
+    assert bag(repaired.select("record")) == bag(good.select("record"))
+
+
+def test_a_lone_carriage_return_does_not_end_a_line(spark, tmp_path):
+    store = write_files(tmp_path, lines='{"id":\r1}\r\n{"title":"a\rb"}\n')
+    rows = ingest.read_checked_jsonl(spark, store).select("id", "corrupt_record")
+    assert bag(rows) == bag([(1, None), (None, '{"title":"a\rb"}')])
+
+
 def test_batched_load_equals_a_single_load_across_a_stop(spark, tmp_path, outputs):
     files = {f"part{n}": DUMP for n in range(6)}
     dump = write_files(tmp_path / "dump", **files, damaged="\n".join(BAD_LINES))
