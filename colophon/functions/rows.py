@@ -14,6 +14,11 @@ def or_zero(count: str) -> Column:
     return F.coalesce(count, F.lit(0)).alias(count)
 
 
+def plausible_year(year: str) -> Column:
+    """The year, or null for a typing error such as 0 or 9999 that would dominate a model."""
+    return F.when(F.col(year).between(1800, 2100), F.col(year))
+
+
 def fingerprint(*columns: Column | str) -> Column:
     """A SHA-256 digest that stands in for wide values in a shuffle.
 

@@ -11,7 +11,7 @@ from colophon.operators.skew import HotKeys, Lookup, salted_join
 from colophon.workspace import checkpoint, write_scratch
 
 # Teams beyond this size vote through one tally instead of through an edge per pair.
-TALLIED_TEAM = 256
+TALLIED_TEAM = 500
 
 
 def communities(articles: DataFrame, n_steps: int = 10) -> DataFrame:
@@ -38,7 +38,7 @@ def communities(articles: DataFrame, n_steps: int = 10) -> DataFrame:
                 .groupBy(F.col("dst").alias("id"), "label")
                 .agg(F.sum("votes").alias("votes"))
             )
-            if tallies:
+            if tallies is not None:
                 votes = tallies.add_to(votes, labels)
             winner = F.max(F.struct("votes", "label"))["label"]
             labels = checkpoint(votes.groupBy("id").agg(winner.alias("label")))

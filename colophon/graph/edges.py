@@ -10,7 +10,7 @@ from colophon.operators.pinned import Pinned
 from colophon.operators.skew import HotKeys
 from colophon.session import fixed_partitioning, partitions_for
 
-_MIN_PARTITION_EDGES = 40_000
+MIN_PARTITION_EDGES = 40_000
 
 
 def both_ways(pairs: DataFrame, a: str, b: str, *carried: str) -> DataFrame:
@@ -28,7 +28,7 @@ def pinned(edges: DataFrame, key: str) -> Iterator[Pinned]:
     """
     spark, n_edges = edges.sparkSession, edges.count()
     with (
-        fixed_partitioning(spark, partitions_for(spark, n_edges, _MIN_PARTITION_EDGES)),
+        fixed_partitioning(spark, partitions_for(spark, n_edges, MIN_PARTITION_EDGES)),
         closing(Pinned(edges, key, HotKeys.of(edges, key, n_edges))) as laid_out,
     ):
         yield laid_out

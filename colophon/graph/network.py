@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.graph.edges import both_ways
+from colophon.operators.evaluation import with_column_once
 from colophon.operators.pairs import large_groups, pairs_in_small_groups, pairs_within
-from colophon.operators.records import with_parsed
 from colophon.operators.skew import HotKeys, Lookup, salted_join
 from colophon.workspace import checkpoint
 
@@ -108,7 +108,7 @@ class Network:
             ranked.where(upward).groupBy("src").agg(F.collect_list("dst").alias("above_src"))
         )
         bases = above.where(F.size("above_src") > 1).withColumn("dst", F.explode("above_src"))
-        closed = with_parsed(
+        closed = with_column_once(
             hot.join(bases, above.toDF("dst", "above_dst"), "dst"),
             "apexes",
             F.array_intersect("above_src", "above_dst"),

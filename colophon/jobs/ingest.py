@@ -1,13 +1,12 @@
 """Load raw deliveries into article stores.
 
 Input that is not a valid record never reaches a store. It goes, exactly as it was read, to a
-Parquet quarantine folder; with ``strict=True`` it fails the load instead, before any row is
-committed. Loads append by default and accept any Spark save ``mode``, such as ``overwrite``.
+Parquet quarantine folder; with ``strict=True`` it fails the load instead and the store stays as it
+was. Loads append by default and accept any Spark save ``mode``, such as ``overwrite``.
 """
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from colophon.operators.records import (
@@ -32,11 +31,13 @@ def _load(
     mode: str,
     strict: bool,
 ) -> DataFrame:
-    if strict:
-        return write(good_records(failing_on_bad(classified)))
-    classified.persist(StorageLevel.MEMORY_AND_DISK)
+    """Parse once for both outputs, and deal with bad input before the store is touched."""
+    classified.persist()
     try:
-        write_store(bad_rows(classified), quarantine_path, mode=mode)
+        if strict:
+            failing_on_bad(classified).count()
+        else:
+            write_store(bad_rows(classified), quarantine_path, mode=mode)
         return write(good_records(classified))
     finally:
         classified.unpersist()

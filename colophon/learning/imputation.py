@@ -7,15 +7,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.functions.rows import list_length, or_zero
+from colophon.functions.rows import list_length, or_zero, plausible_year
 from colophon.functions.text import blank_to_null
 from colophon.learning.splits import PREDICTION_DIGITS, is_train, role
 from colophon.operators.relations import article_facts, links
 from colophon.workspace import checkpoint_measured
 
-# Years outside this span are typing errors, which would otherwise dominate a linear model.
-PLAUSIBLE_YEARS = (1800, 2100)
-
+# Just above the logarithm of the greatest count that the catalog can hold.
 _MAX_LOG_COUNT = 22.0
 
 
@@ -78,7 +76,7 @@ def predict_citation_counts(articles: DataFrame) -> DataFrame:
         n_references=F.max(list_length("references")),
         n_authors=F.max(list_length("authors.id")),
     )
-    decades = F.when(F.col("year").between(*PLAUSIBLE_YEARS), (F.col("year") - 2000) / 10)
+    decades = (plausible_year("year") - 2000) / 10
     cited = F.log1p(or_zero("count"))
     evidence = {
         "cited": cited,

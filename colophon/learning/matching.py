@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.names import full_name, institution, name_words, short_name
-from colophon.functions.rows import commonest
-from colophon.learning.imputation import PLAUSIBLE_YEARS
+from colophon.functions.rows import commonest, plausible_year
 from colophon.learning.splits import PREDICTION_DIGITS, is_train, role
 from colophon.operators.relations import identified_authors, mentioned_ids
 from colophon.operators.skew import HotKeys, Lookup
@@ -26,7 +25,7 @@ def dossiers(articles: DataFrame, only: Lookup | None = None) -> DataFrame:
     """(id, dossier) for every mentioned author id, or for those in the look-up ``only``."""
 
     def chosen(rows: DataFrame) -> DataFrame:
-        return only.join_onto(rows, "id", "left_semi") if only else rows
+        return rows if only is None else only.join_onto(rows, "id", "left_semi")
 
     def smallest_per_place(hashes: str, n_hashes: int) -> Column:
         return F.array(*(F.min(F.col(hashes)[place]) for place in range(n_hashes))).alias(hashes)
@@ -64,7 +63,7 @@ def dossiers(articles: DataFrame, only: Lookup | None = None) -> DataFrame:
     bylines = articles.withColumn("team", F.array_compact("authors.id")).select(
         "authors",
         byline_signature.alias("coauthors"),
-        F.when(F.col("year").between(*PLAUSIBLE_YEARS), F.col("year")).alias("year"),
+        plausible_year("year").alias("year"),
     )
     work = (
         chosen(mentioned_ids(bylines, "coauthors", "year"))

@@ -115,7 +115,7 @@ def recommend_coauthors(articles: DataFrame, last_year: int, k: int = 5) -> Data
             .select("author_id", "candidate", _score().alias("score"))
         )
         best = checkpoint(
-            (offers.union(best.drop("rank")) if best else offers)
+            (offers if best is None else offers.union(best.drop("rank")))
             .groupBy("author_id", "candidate")
             .agg(F.max("score").alias("score"))
             .join(acquainted, acquainted.columns, "left_anti")

@@ -7,7 +7,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType, VariantType
 from colophon.functions.rows import fingerprint
 from colophon.functions.strict_json import parse_strict, variant_elements
 from colophon.functions.text import CLOSING_LINE, OPENING_LINE, has_non_ascii, strip_leading_commas
-from colophon.operators.records import BAD, BLANK, FRAMING, RECORD, classify_dump_lines, with_parsed
+from colophon.operators.evaluation import with_column_once
+from colophon.operators.records import BAD, BLANK, FRAMING, RECORD, classify_dump_lines
 from colophon.schemas import RECORD_SCHEMA, TABLE_SCHEMA, struct_of
 
 
@@ -31,31 +32,31 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _author_keys(payload: Column) -> Column:
-    """The keys of all author objects in a line, or null if the line is not a JSON object."""
+def _keys_of(objects: Column) -> Column:
+    return F.flatten(F.transform(F.array_compact(objects), F.map_keys))
 
-    def keys_of(parsed: Column, as_maps) -> Column:
-        def flattened(record: Column) -> Column:
-            keys = F.flatten(F.transform(F.array_compact(as_maps(record["authors"])), F.map_keys))
-            return F.when(record.isNotNull(), F.coalesce(keys, F.array()))
 
-        return F.transform(F.array(parsed), flattened)[0]
+def _objects_with_author_keys(lines: DataFrame, payload: Column) -> DataFrame:
+    """The lines that are a JSON object, with the keys of all their authors in ``author_keys``.
 
-    def variant_maps(authors: Column) -> Column:
-        return F.transform(variant_elements(authors), lambda a: a.try_cast("map<string,variant>"))
-
-    # The untyped parse runs only for lines whose authors are not a list of objects.
-    typed = struct_of(authors=ArrayType(MapType(StringType(), StringType())))
-    return F.coalesce(
-        keys_of(parse_strict(payload, typed), lambda authors: authors),
-        keys_of(parse_strict(payload, struct_of(authors=VariantType())), variant_maps),
+    Only lines whose authors are not a list of objects pay for the untyped parse.
+    """
+    as_maps = struct_of(authors=ArrayType(MapType(StringType(), StringType())))
+    untyped = F.when(F.isnull("typed"), parse_strict(payload, struct_of(authors=VariantType())))
+    parsed = with_column_once(lines, "typed", parse_strict(payload, as_maps))
+    parsed = with_column_once(parsed, "untyped", untyped)
+    untyped_authors = F.transform(
+        variant_elements(F.col("untyped.authors")),
+        lambda author: author.try_cast("map<string,variant>"),
     )
+    keys = F.coalesce(_keys_of(F.col("typed.authors")), _keys_of(untyped_authors), F.array())
+    return parsed.dropna("all", subset=["typed", "untyped"]).withColumn("author_keys", keys)
 
 
 def dropped_keys(lines: DataFrame) -> DataFrame:
     """The article and author keys outside the table schema, and how many lines have each."""
     payload = strip_leading_commas("line_text")
-    objects = with_parsed(lines, "author_keys", _author_keys(payload)).dropna(subset="author_keys")
+    objects = _objects_with_author_keys(lines, payload)
     author_fields = TABLE_SCHEMA["authors"].dataType.elementType.names
     unknown = F.create_map(
         F.lit("article"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from colophon.functions.rows import commonest, or_zero
 from colophon.functions.text import match_key
 from colophon.operators.authors import mention_counts
+from colophon.operators.evaluation import with_column_once
 from colophon.operators.ranking import top_ranks
-from colophon.operators.records import with_parsed
 from colophon.operators.relations import (
     hot_ids,
     identified_authors,
@@ -135,7 +135,7 @@ def cohorts(articles: DataFrame) -> DataFrame:
 def org_output(articles: DataFrame) -> DataFrame:
     """Per cleaned affiliation: mentions, authors, articles, and articles shared with another."""
     affiliated = checkpoint(
-        with_parsed(mentions(articles), "key", match_key("org"))
+        with_column_once(mentions(articles), "key", match_key("org"))
         .select(F.col("key").alias("org"), "article_id", "author_id")
         .dropna(subset="org")
     )
@@ -167,7 +167,7 @@ def affiliation_moves(articles: DataFrame) -> DataFrame:
     """The years in which an author's main affiliation differs from the one before."""
     dated = identified_authors(articles.dropna(subset="year"), "year")
     main = (
-        with_parsed(dated, "key", match_key("org"))
+        with_column_once(dated, "key", match_key("org"))
         .dropna(subset="key")
         .groupBy("id", "year", "key")
         .count()

@@ -1,15 +1,12 @@
-"""Rules that catalog rows should satisfy, and the duplicates that inflate article counts."""
+"""The rules that the catalog should satisfy, its primary key, and a preview."""
 
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from colophon.functions.rows import fingerprint, list_length, or_zero
-from colophon.functions.text import title_key
-from colophon.graph.network import Network
-from colophon.operators.records import with_parsed
-from colophon.operators.skew import HotKeys, Lookup, salted_join
+from colophon.functions.rows import list_length, or_zero
+from colophon.operators.skew import salted_join
 from colophon.workspace import checkpoint
 
 BLOCKING_RULES = ("null_id", "null_title")
@@ -81,46 +78,6 @@ def one_row_per_id(articles: DataFrame) -> DataFrame:
     return chosen.select("*", "best.*").select(*articles.columns, "n_rows", "n_versions")
 
 
-def same_works(articles: DataFrame) -> DataFrame:
-    """(id, work_id, n_matches) for each id that shares a signature with another id.
-
-    A signature is a row's title key with its set of author ids. Matches are counted from the
-    sizes of the signatures' groups, never listed, and they are not chained.
-    """
-    keyed = with_parsed(articles.dropna(subset="id"), "title_key", title_key("title"))
-    signed = checkpoint(
-        keyed.withColumn("team", F.sort_array(F.array_distinct(F.array_compact("authors.id"))))
-        .where(F.col("title_key").isNotNull() & (list_length("team") > 0))
-        .select("id", fingerprint("title_key", "team").alias("signature"))
-        .distinct()
-    )
-    groups = signed.groupBy("signature").agg(F.count("*").alias("size"), F.min("id").alias("first"))
-    hot = HotKeys.of(signed, "signature")
-    matched = checkpoint(hot.join(signed, groups.where(F.col("size") > 1), "signature"))
-    per_id = matched.groupBy("id").agg(
-        F.min("first").alias("work_id"),
-        F.sum(F.col("size") - 1).alias("n_matches"),
-        F.count("*").alias("n_signatures"),
-    )
-    versatile = Lookup.of(per_id.where(F.col("n_signatures") > 1).select("id"))
-    if versatile.is_empty:
-        return per_id.drop("n_signatures")
-    repeats = _repeated_matches(versatile.join_onto(matched, "id", "left_semi"), hot)
-    return per_id.join(repeats, "id", "left").select(
-        "id", "work_id", (F.col("n_matches") - or_zero("n_repeats")).alias("n_matches")
-    )
-
-
-def _repeated_matches(versatile: DataFrame, hot: HotKeys) -> DataFrame:
-    """By how much summing group sizes overcounts: only ids with several signatures meet twice."""
-    others = versatile.groupBy("signature").agg((F.count("*") - 1).alias("n_others"))
-    meetings = hot.join(versatile, others, "signature").groupBy("id").sum("n_others")
-    distinct = Network.of(versatile.select("signature", "id")).degrees()
-    return meetings.join(distinct, "id").select(
-        "id", (F.col("sum(n_others)") - F.col("degree")).alias("n_repeats")
-    )
-
-
 def preview(articles: DataFrame, n_rows: int = 20) -> DataFrame:
     """The first rows in a fixed order, numbered from 1, so that a preview can be repeated."""
     shown = ["id", "title", "year", "n_citation"]

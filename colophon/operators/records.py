@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from colophon.functions.strict_json import parse_strict, variant_as_id, variant_elements
 from colophon.functions.text import fold_to_ascii, is_blank, is_framing, strip_leading_commas
+from colophon.operators.evaluation import with_column_once
 from colophon.schemas import ALL_IDS_SCHEMA, TABLE_SCHEMA, struct_of
 
 FRAMING = "framing"
@@ -22,15 +23,6 @@ RECORD = "record"
 BAD = "bad"
 
 
-def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a costly column so that it is computed only once.
-
-    The optimizer copies a projected expression into every filter on it. It does not move filters
-    below a generator.
-    """
-    return rows.select("*", F.explode(F.array(parsed)).alias(name))
-
-
 def without_framing(lines: DataFrame) -> DataFrame:
     """Drop the dump lines that are exactly ``[`` or ``]``."""
     return lines.where(~is_framing(F.col("line_text")))
@@ -51,14 +43,15 @@ def classify_dump_lines(
         .when(is_blank(payload), BLANK)
         .otherwise(BAD)
     )
-    return with_parsed(lines, "record", parse_strict(payload, schema)).withColumn("kind", kind)
+    parsed = with_column_once(lines, "record", parse_strict(payload, schema))
+    return parsed.withColumn("kind", kind)
 
 
 def classify_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Classify the ``line_text`` of a JSON Lines store, which has neither framing nor commas."""
     line = F.col("line_text")
     kind = F.when(F.col("record").isNotNull(), RECORD).when(is_blank(line), BLANK).otherwise(BAD)
-    return with_parsed(lines, "record", parse_strict(line, schema)).withColumn("kind", kind)
+    return with_column_once(lines, "record", parse_strict(line, schema)).withColumn("kind", kind)
 
 
 def classify_array_files(files: DataFrame, schema: StructType) -> DataFrame:
@@ -67,7 +60,7 @@ def classify_array_files(files: DataFrame, schema: StructType) -> DataFrame:
     A good file gives one row per record. Any other gives one bad row and no records at all; only
     that row keeps the ``body``.
     """
-    parsed = with_parsed(files, "records", parse_strict(F.col("body"), ArrayType(schema)))
+    parsed = with_column_once(files, "records", parse_strict(F.col("body"), ArrayType(schema)))
     is_good = F.coalesce(F.forall("records", lambda record: record.isNotNull()), F.lit(False))
     sorted_out = parsed.select(
         "file_name",
@@ -86,7 +79,7 @@ def failing_on_bad(classified: DataFrame) -> DataFrame:
     # The check is part of the kind itself. A filter of its own could be moved behind the filter
     # that drops the bad rows, and would then never fire.
     checked = F.when(F.col("kind") == BAD, F.raise_error(message)).otherwise(F.col("kind"))
-    return classified.withColumn("kind", F.explode(F.array(checked)))
+    return with_column_once(classified, "kind", checked)
 
 
 def good_records(classified: DataFrame) -> DataFrame:
@@ -112,7 +105,8 @@ def salvage_ids(lines: DataFrame) -> DataFrame:
     JSON object has none. Only lines that fail the typed parse pay for the untyped one.
     """
     line = F.col("line_text")
-    typed = with_parsed(lines.where(~is_blank(line)), "typed", parse_strict(line, ALL_IDS_SCHEMA))
+    filled = lines.where(~is_blank(line))
+    typed = with_column_once(filled, "typed", parse_strict(line, ALL_IDS_SCHEMA))
     untyped = parse_strict(line, struct_of(id=VariantType(), authors=VariantType()))
     both = typed.select("typed", F.when(F.col("typed").isNull(), untyped).alias("untyped"))
     authors = F.transform(

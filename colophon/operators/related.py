@@ -10,7 +10,7 @@ from colophon.operators.skew import HotKeys, Lookup, salted_join
 from colophon.workspace import checkpoint
 
 # Reference lists beyond this length are searched rather than expanded into pairs.
-LONG_LIST = 256
+LONG_LIST = 500
 # Reference sets beyond this size are never gathered into one array.
 LARGE_SET = 10_000
 
@@ -26,18 +26,19 @@ def cocitation_pairs(articles: DataFrame, min_citers: int = 3) -> DataFrame:
     """
     all_links = checkpoint(links(articles))
     hot = HotKeys.of(all_links, "cited_id")
-    citers = all_links.groupBy("cited_id").agg(F.count("*").cast("double").alias("n_citers"))
-    entries = checkpoint(
-        hot.join(all_links, citers.where(F.col("n_citers") >= min_citers), "cited_id")
+    long_lists = large_groups(all_links, "citing_id", LONG_LIST)
+    marked = long_lists.join_onto(all_links, "citing_id", "left").select(
+        "citing_id", "cited_id", F.isnotnull("group_size").alias("is_long")
     )
-    long_lists = large_groups(entries, "citing_id", LONG_LIST)
-    short = long_lists.join_onto(entries, "citing_id", "left_anti")
-    meetings = pairs_in_small_groups(short, "citing_id", "cited_id")
+    works = marked.groupBy("cited_id").agg(
+        F.count("*").cast("double").alias("n_citers"), F.count_if("is_long").alias("n_long")
+    )
+    entries = checkpoint(hot.join(marked, works.where(F.col("n_citers") >= min_citers), "cited_id"))
+    meetings = pairs_in_small_groups(entries.where(~F.col("is_long")), "citing_id", "cited_id")
     if long_lists.is_empty:
         together = _count_meetings(meetings)
     else:
-        long = long_lists.join_onto(entries, "citing_id", "left_semi")
-        together = _count_with_long_lists(meetings, long, min_citers, hot)
+        together = _count_with_long_lists(meetings, entries.where("is_long"), min_citers, hot)
     return together.where(F.col("n_together") >= min_citers).select(
         "cited_a", "cited_b", "n_together", (F.col("n_together") / F.col("norm")).alias("strength")
     )
@@ -48,6 +49,7 @@ def _count_meetings(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy(*pair).agg(
         F.count("*").alias("n_together"),
         F.sqrt(F.max(F.col("n_citers_a") * F.col("n_citers_b"))).alias("norm"),
+        F.max(F.least("n_long_a", "n_long_b")).alias("max_long"),
     )
 
 
@@ -60,24 +62,25 @@ def _count_with_long_lists(
     ``min_citers`` of them, so only regulars are paired there. Any other pair must have met on a
     short list too; it is then looked up on the few long lists of its occasional work.
     """
-    regulars = long.groupBy("cited_id").count().where(F.col("count") >= min_citers)
-    marked = checkpoint(hot.join(long, regulars, "cited_id", "left"))
-    regular = marked.where(F.col("count").isNotNull()).drop("count")
-    occasional = marked.where(F.isnull("count")).select("cited_id", "citing_id")
-    counted = checkpoint(
-        _count_meetings(short_meetings.unionByName(pairs_within(regular, "citing_id", "cited_id")))
+    is_regular = F.col("n_long") >= min_citers
+    long_meetings = pairs_within(long.where(is_regular), "citing_id", "cited_id")
+    hopeful = checkpoint(
+        _count_meetings(short_meetings.unionByName(long_meetings)).where(
+            F.col("n_together") + F.col("max_long") >= min_citers
+        )
     )
     pair = ["cited_a", "cited_b"]
+    ends = hopeful.select(*pair, F.explode(F.array(*pair)).alias("cited_id"))
     partner = F.when(F.col("cited_id") == F.col("cited_a"), F.col("cited_b"))
-    probes = hot.join(
-        counted.select(*pair, F.explode(F.array(*pair)).alias("cited_id")), occasional, "cited_id"
-    ).withColumn("cited_id", partner.otherwise(F.col("cited_a")))
+    probes = hot.join(ends, long.where(~is_regular), "cited_id").select(
+        *pair, "citing_id", partner.otherwise(F.col("cited_a")).alias("cited_id")
+    )
     found = (
-        probes.join(marked, ["citing_id", "cited_id"], "left_semi")
+        probes.join(long, ["citing_id", "cited_id"], "left_semi")
         .groupBy(*pair)
         .agg(F.count_distinct("citing_id").alias("n_found"))
     )
-    return counted.join(found, pair, "left").withColumn(
+    return hopeful.join(found, pair, "left").withColumn(
         "n_together", F.col("n_together") + or_zero("n_found")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from colophon.functions.strict_json import LOOSE_OPTIONS, parse_strict, parse_whole
 from colophon.functions.text import strip_leading_commas
-from colophon.operators.records import with_parsed
+from colophon.operators.evaluation import with_column_once
 from colophon.schemas import RECORD_SCHEMA, struct_of
 
 
@@ -31,7 +31,8 @@ def repair_lines(bad_lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> Da
         .when(parse_whole(payload, StructType(), LOOSE_OPTIONS).isNotNull(), "loose_syntax")
         .otherwise("broken_syntax")
     )
-    as_text = with_parsed(bad_lines, "text", parse_whole(payload, _all_text(schema), LOOSE_OPTIONS))
+    loosely_parsed = parse_whole(payload, _all_text(schema), LOOSE_OPTIONS)
+    as_text = with_column_once(bad_lines, "text", loosely_parsed)
     record = F.when(_is_convertible(F.col("text"), schema), _converted(F.col("text"), schema))
     return as_text.select(*bad_lines.columns, problem.alias("problem"), record.alias("record"))
 

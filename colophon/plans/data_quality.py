@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.graph import duplicates
 from colophon.jobs import maintenance
-from colophon.operators import dump_checks, quality, records, repair
+from colophon.operators import dump_checks, records, repair
 from colophon.plans import shared_sql as sql
 from colophon.schemas import RECORD_SCHEMA
 from colophon.sources.tables import read_articles, read_table
@@ -98,7 +99,7 @@ def articles_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_work_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works that the catalog lists under more than one id."""
-    return quality.same_works(read_articles(spark, data_dir))
+    return duplicates.same_works(read_articles(spark, data_dir))
 
 
 SAME_WORKS_SQL = r"""

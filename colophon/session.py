@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
@@ -46,15 +48,19 @@ def fixed_partitioning(spark: SparkSession, n_partitions: int) -> AbstractContex
     Adaptive execution is off meanwhile: it would coalesce the partitions, and it hides a plan's
     partitioning from the caches and checkpoints that are made of it.
     """
-    return temporary_settings(
-        spark,
-        {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(n_partitions)},
-    )
+    settings = {"spark.sql.adaptive.enabled": "false", **partition_settings(n_partitions)}
+    return temporary_settings(spark, settings)
+
+
+def partition_settings(n_partitions: int) -> dict[str, str]:
+    """The settings that size a shuffle, with and without adaptive execution."""
+    return dict.fromkeys(["spark.sql.shuffle.partitions", _INITIAL_PARTITIONS], str(n_partitions))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle before adaptive coalescing."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def partitions_for(spark: SparkSession, size: int, size_per_partition: int) -> int:

@@ -15,7 +15,10 @@ class UpdateArchive(FeedJob):
     """Appends every update to a Parquet archive exactly once, however often it is delivered."""
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        fresh = feed.dropDuplicates(["update_id"])
+        # A storm of redeliveries is first cut down to one copy per input partition, by many tasks.
+        salted = feed.withColumn("_origin", F.spark_partition_id())
+        thinned = salted.dropDuplicates(["update_id", "_origin"]).drop("_origin")
+        fresh = thinned.dropDuplicates(["update_id"])
         return fresh.writeStream.format("parquet").option("path", f"{self.path}/archive")
 
     def result(self) -> DataFrame:

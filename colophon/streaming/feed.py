@@ -15,7 +15,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from colophon.operators.pinned import Pinned
 from colophon.operators.skew import HotKeys, Keys
 from colophon.schemas import FEED_SCHEMA
-from colophon.session import fixed_partitioning, shuffle_partitions, temporary_settings
+from colophon.session import (
+    fixed_partitioning,
+    partition_settings,
+    shuffle_partitions,
+    temporary_settings,
+)
 from colophon.sources.filesystem import Location
 
 BATCH_BYTES = 8 * 1024**3
@@ -71,7 +76,7 @@ class FeedJob(ABC):
         it had at the job's first start. Call ``close`` once the query has stopped.
         """
         n_partitions = n_partitions or shuffle_partitions(self.spark)
-        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(n_partitions)}
+        settings = {**_STATE_SETTINGS, **partition_settings(n_partitions)}
         with temporary_settings(self.spark, settings):
             writer = self.writer(feed).option("checkpointLocation", f"{self.path}/checkpoint")
             return (writer.trigger(**trigger) if trigger else writer).start()

@@ -69,8 +69,8 @@ class HourlyProgress(FeedJob):
             list_length("authors.id").cast("bigint").alias("n_mentions"),
             (delay > LATE_AFTER // timedelta(microseconds=1)).cast("bigint").alias("n_late"),
         )
-        fresh = tallies.dropDuplicates(["update_id"]).drop("update_id")
-        return fresh.writeStream.foreachBatch(self._hours.upsert)
+        fresh = first_sightings(tallies).drop("update_id")
+        return fresh.writeStream.outputMode("update").foreachBatch(self._hours.upsert)
 
     def result(self) -> DataFrame:
         return self._hours.read()

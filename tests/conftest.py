@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from colophon.graph import communities, network
+from colophon.graph import communities, edges, network
 from colophon.operators import citations, pairs, related, skew
 from colophon.session import build_session
 from tests import invented
@@ -16,6 +16,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         }
     )
     session.sparkContext.setLogLevel("OFF")
@@ -49,6 +51,7 @@ def as_if_huge(monkeypatch):
     """Lower every size threshold, so that small inputs take the paths meant for hot groups."""
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 4)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 30)
+    monkeypatch.setattr(edges, "MIN_PARTITION_EDGES", 200)
     monkeypatch.setattr(pairs, "TILE_SIDE", 3)
     monkeypatch.setattr(network, "LARGE_TEAM", 3)
     monkeypatch.setattr(communities, "TALLIED_TEAM", 3)

@@ -74,6 +74,12 @@ class TestEveryLoader:
             load(spark, dirty_dump, *outputs, strict=True)
         assert not list(Path(outputs[0]).glob("part-*"))
 
+    def test_a_failed_overwrite_keeps_the_store(self, spark, load, clean_dump, dirty_dump, outputs):
+        stored = load(spark, clean_dump, *outputs)
+        with pytest.raises(Exception, match="Not a valid article record"):
+            load(spark, dirty_dump, *outputs, mode="overwrite", strict=True)
+        assert stored.count() == 5
+
 
 def test_array_layout_does_not_matter_and_bad_files_are_set_aside_whole(spark, tmp_path, outputs):
     records = [{"id": 1, "authors": [{"name": "Al", "org": "Lab"}, None]}, {"title": "x"}]

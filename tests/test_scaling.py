@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from colophon import cli, workspace
-from colophon.graph import coauthors
-from colophon.operators import quality, related, skew
+from colophon.graph import coauthors, duplicates
+from colophon.operators import related, skew
 from colophon.operators.pairs import pairs_within
 from colophon.operators.ranking import top_ranks
 from colophon.operators.relations import hot_ids
@@ -89,7 +89,8 @@ class TestGroupsFarTooLargeToPairUp:
         articles = spark.range(2 * self.SIZE).selectExpr(
             "id DIV 2 AS id", "string(id % 2) AS title", "array(struct(1L AS id)) AS authors"
         )
-        assert bag(quality.same_works(articles).drop("id")) == {(0, self.SIZE - 1): self.SIZE}
+        result = duplicates.same_works(articles).drop("id")
+        assert bag(result) == {(0, self.SIZE - 1): self.SIZE}
 
     def test_a_bibliography_that_cites_everything(self, spark):
         articles = spark.range(3 * self.SIZE).selectExpr(
