@@ -38,7 +38,10 @@ BRIDGE_SQL = f"WITH {sql.MENTIONS} SELECT article_id, author_id FROM mentions"
 
 
 def split_author_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the bridge table and the author information table, and return them stacked."""
+    """Write the bridge table and the author information table, and return them stacked.
+
+    Tools that cannot read nested lists can join these instead. Both have one row per mention.
+    """
     articles = read_store(spark, table_path(data_dir, "articles"))
     bridge, info = exports.split_authors(articles, scratch_path(spark, "author-tables"))
     return bridge.select(F.lit("article_authors").alias("table_name"), "*").unionByName(
@@ -72,7 +75,10 @@ DISTINCT_AUTHOR_IDS_SQL = f"WITH {sql.MENTIONS} SELECT DISTINCT author_id AS id
 
 
 def articles_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's number of mentions and of distinct articles."""
+    """Each author's number of mentions and of distinct articles.
+
+    The gap between the two shows how much repeated loads have inflated an author's count.
+    """
     return authors.article_counts(read_articles(spark, data_dir))
 
 
@@ -122,7 +128,10 @@ AUTHOR_MASTER_SQL = f"WITH {sql.MASTER} SELECT id, name, org FROM master"
 
 
 def min_author_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author id's smallest name and smallest org."""
+    """Each author id's smallest name and smallest org.
+
+    Unlike the master table, this has a gap only where none of the id's mentions has a value.
+    """
     return authors.smallest_attributes(read_articles(spark, data_dir))
 
 

@@ -117,7 +117,10 @@ FROM master"""
 
 
 def author_json_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's stored profile, or a fresh one with count zero where none is stored."""
+    """Each author's stored profile, or a fresh one with count zero where none is stored.
+
+    A stored profile is passed on untouched, even an empty or broken one.
+    """
     responses = read_table(spark, data_dir, "author_responses")
     return profiles.stored_or_fresh_profiles(read_articles(spark, data_dir), responses)
 

@@ -43,7 +43,10 @@ SELECT *, n_declared - n_cited_by AS gap FROM (
 
 
 def author_h_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's total declared citations and h-index."""
+    """Each author's total declared citations and h-index.
+
+    This rates authors by impact rather than volume: h of their articles have h citations or more.
+    """
     return citations.h_index(read_articles(spark, data_dir))
 
 
@@ -72,7 +75,11 @@ GROUP BY 1"""
 
 
 def publisher_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each publisher's two-year impact factor, year by year."""
+    """Each publisher's two-year impact factor, year by year.
+
+    It is the mean number of links, from one year's articles, to the publisher's articles of the two
+    years before.
+    """
     return citations.publisher_impact(read_articles(spark, data_dir), window_years=2)
 
 
@@ -100,7 +107,10 @@ FROM facts WHERE year IS NOT NULL AND n_citation >= 0 QUALIFY year_rank <= 10"""
 
 
 def cocitation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of works that at least three articles cite together."""
+    """The pairs of works that at least three articles cite together.
+
+    Works that readers use together are related, even if they have no author or word in common.
+    """
     return related.cocitation_pairs(read_articles(spark, data_dir), min_citers=3)
 
 
@@ -113,7 +123,10 @@ WHERE cited_a < cited_b GROUP BY 1, 2 HAVING n_together >= 3"""
 
 
 def related_by_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of articles that share at least three references and half of all they have."""
+    """The pairs of articles that share at least three references and half of all they have.
+
+    This relates articles from the day they appear, before anyone has cited them.
+    """
     articles = read_articles(spark, data_dir)
     return related.related_by_references(articles, min_shared=3, min_overlap=0.5)
 
@@ -127,7 +140,10 @@ WHERE id_a < id_b GROUP BY 1, 2 HAVING n_shared >= 3 AND overlap >= 0.5"""
 
 
 def citation_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's PageRank in the citation graph, to within 0.1%."""
+    """Each article's PageRank in the citation graph, to within 0.1%.
+
+    Unlike a plain count, it weighs each citation by the influence of the citing article.
+    """
     return influence.pagerank(read_articles(spark, data_dir), damping=0.85, tolerance=1e-3)
 
 

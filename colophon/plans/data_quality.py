@@ -13,7 +13,10 @@ from colophon.workspace import scratch_path
 
 
 def dump_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each dump file is complete, and how many of its lines are usable."""
+    """Whether each dump file is complete, and how many of its lines are usable.
+
+    Run this before loading: a file without its closing bracket was cut off in transfer.
+    """
     return dump_checks.audit_files(read_table(spark, data_dir, "dump_lines"))
 
 
@@ -53,7 +56,10 @@ FROM found ANTI JOIN declared USING (level, key_name) GROUP BY level, key_name""
 
 
 def dump_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the new dump with the loaded catalog, id by id."""
+    """Compare the new dump with the loaded catalog, id by id.
+
+    Appending a release blindly would duplicate every article that it shares with the catalog.
+    """
     lines = read_table(spark, data_dir, "dump_lines")
     return dump_checks.release_diff(lines, read_articles(spark, data_dir))
 
@@ -98,7 +104,11 @@ def articles_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def same_work_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The works that the catalog lists under more than one id."""
+    """The works that the catalog lists under more than one id.
+
+    Rows are the same work if their titles agree in letters and digits and they have the same author
+    ids. Such copies inflate every article count.
+    """
     return duplicates.same_works(read_articles(spark, data_dir))
 
 

@@ -10,7 +10,10 @@ from colophon.workspace import scratch_path
 
 
 def articles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge new and corrected articles into a stored copy of the catalog."""
+    """Merge new and corrected articles into a stored copy of the catalog.
+
+    An id's latest version replaces all its rows, where appending would add yet another.
+    """
     output = scratch_path(spark, "upsert")
     publish(read_articles(spark, data_dir), f"{output}/articles")
     feed = read_table(spark, data_dir, "article_feed")
@@ -26,7 +29,11 @@ FROM ({sql.in_table_schema("latest")})"""
 
 
 def author_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the per-author counts, then bring them up to date from the delivery."""
+    """Store the per-author counts, then bring them up to date from the delivery.
+
+    Only the mentions that the delivery removes and adds are counted, yet the result equals a full
+    recount.
+    """
     counts, articles = scratch_path(spark, "author-counts"), read_articles(spark, data_dir)
     deliveries.store_author_counts(articles, counts)
     feed = read_table(spark, data_dir, "article_feed")
@@ -45,7 +52,11 @@ FROM entries WHERE author.id IS NOT NULL GROUP BY 1"""
 
 
 def author_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit newly delivered articles to a stored copy of the author profiles."""
+    """Credit newly delivered articles to a stored copy of the author profiles.
+
+    Known authors' counts are raised, the others get a profile, and corrections to articles that the
+    catalog already has earn no credit.
+    """
     profiles = scratch_path(spark, "profiles")
     publish(read_table(spark, data_dir, "author_responses"), profiles)
     feed, articles = read_table(spark, data_dir, "article_feed"), read_articles(spark, data_dir)

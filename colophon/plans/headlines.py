@@ -52,7 +52,11 @@ WITH {sql.MENTIONS} SELECT count(DISTINCT author_id) AS n_authors FROM mentions"
 
 
 def most_articles_api(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every author tied for the most articles, with a name and org that appeared together."""
+    """Every author tied for the most articles, with a name and org that appeared together.
+
+    Articles are counted as mentions, so a repeated row counts again. Authors without id take no
+    part, however many there are.
+    """
     return _ask(spark, data_dir, "most_articles", "api")
 
 
@@ -106,7 +110,10 @@ UNION ALL SELECT 'catalog_author_ids', count(author_id), count(DISTINCT author_i
 
 
 def query_mode_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the three questions in both modes, on the catalog and on a JSON Lines copy of it."""
+    """Answer the three questions in both modes, on the catalog and on a JSON Lines copy of it.
+
+    The formats must agree. Where the modes differ, the gap shows how many ids are missing.
+    """
     copy = scratch_path(spark, "json-copy")
     write_store(read_articles(spark, data_dir), copy, "json")
     return reports.answer_matrix(spark, {"parquet": table_path(data_dir, "articles"), "json": copy})
@@ -146,7 +153,11 @@ SELECT * FROM ({_report_sql("salvaged")})"""
 
 
 def dump_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dump into both kinds of store and answer the three questions from each."""
+    """Load the dump into both kinds of store and answer the three questions from each.
+
+    This is the whole application in one call. The JSON Lines store counts missing ids as the id 0,
+    so its answers may differ.
+    """
     dump = restore_dump(spark, data_dir)
     return reports.dump_to_report(spark, dump, scratch_path(spark, "stores"))
 

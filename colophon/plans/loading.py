@@ -17,7 +17,11 @@ from colophon.workspace import scratch_path
 
 
 def ingest_dump_to_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the raw dump as splittable JSON Lines and read them back."""
+    """Rewrite the raw dump as splittable JSON Lines and read them back.
+
+    A dump is one JSON array per file, which JSON readers cannot split; one object per line they
+    can. Missing numbers become 0 and bad lines are quarantined.
+    """
     output = scratch_path(spark, "jsonl-load")
     dump = restore_dump(spark, data_dir)
     return ingest.dump_to_jsonl(spark, dump, f"{output}/articles", f"{output}/quarantine")
@@ -27,7 +31,11 @@ NORMALIZED_DUMP_SQL = f"WITH {sql.DUMP} {sql.with_zeros('records')}"
 
 
 def ingest_json_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load whole JSON array files into a Parquet article table and read it back."""
+    """Load whole JSON array files into a Parquet article table and read it back.
+
+    This is the route for deliveries that are indented or all on one line. A file with any defect
+    gives no rows, because a partial delivery would pass for a complete one.
+    """
     output = scratch_path(spark, "array-load")
     files = restore_array_files(spark, data_dir)
     return ingest.arrays_to_parquet(spark, files, f"{output}/articles", f"{output}/quarantine")
@@ -48,7 +56,10 @@ records AS (
 
 
 def ingest_batched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw dump into Parquet in restartable batches, each under half of the dump."""
+    """Load the raw dump into Parquet in restartable batches, each under half of the dump.
+
+    A load of many hours then shows its progress, and a failure costs one batch instead of all.
+    """
     dump = restore_dump(spark, data_dir)
     batch_bytes = min(BATCH_BYTES, math.ceil(0.45 * Location(spark, dump).size()) + 1)
     return load_in_batches(spark, dump, scratch_path(spark, "batched-load"), batch_bytes)
@@ -71,7 +82,11 @@ def normalize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_ascii_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the raw dump after folding each line to ASCII."""
+    """Parse the raw dump after folding each line to ASCII.
+
+    This serves consumers that cannot take raw non-ASCII bytes. JSON escapes are decoded afterwards
+    and so survive.
+    """
     dump = restore_dump(spark, data_dir)
     return ingest.read_ascii_articles(spark, dump, scratch_path(spark, "quarantine"))
 

@@ -20,7 +20,11 @@ def learn_author_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disambiguate_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every author mention, with or without id, to a person."""
+    """Assign every author mention, with or without id, to a person.
+
+    Ids both split people and go missing, so counts per id overstate the number of authors and
+    understate what each has written.
+    """
     labels = read_table(spark, data_dir, "author_pair_labels")
     return persons.resolve_mentions(read_articles(spark, data_dir), labels)
 
@@ -41,7 +45,10 @@ def learn_citation_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_coauthors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest five new collaborators to each author, from the articles up to 2017."""
+    """Suggest five new collaborators to each author, from the articles up to 2017.
+
+    Later articles are left out so that they can show which suggestions came true.
+    """
     return recommendation.recommend_coauthors(read_articles(spark, data_dir), last_year=2017, k=5)
 
 

@@ -60,7 +60,10 @@ FROM counts WINDOW at_least AS (ORDER BY n_articles DESC)"""
 
 
 def author_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's span of years, sole-author work and fractional credit."""
+    """Each author's span of years, sole-author work and fractional credit.
+
+    Fractional credit splits each article evenly among its authors, so large teams do not dominate.
+    """
     return productivity.careers(read_articles(spark, data_dir))
 
 

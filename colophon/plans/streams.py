@@ -96,7 +96,10 @@ QUALIFY row_number() OVER (PARTITION BY author.id ORDER BY changed_at, update_id
 
 
 def stream_citation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell each catalog author once when an arriving article newly cites their work."""
+    """Tell each catalog author once when an arriving article newly cites their work.
+
+    A citation is new if the catalog lacks it. A later version that drops it withdraws no alert.
+    """
     catalog = read_articles(spark, data_dir)
     return _run(CitationAlerts(spark, scratch_path(spark, "alerts"), catalog), data_dir)
 

@@ -1,5 +1,8 @@
 """The headline questions, and the command line in front of them."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from colophon import cli
@@ -67,6 +70,11 @@ def test_load_then_query_from_the_command_line(spark, tmp_path):
     assert bag(spark.read.parquet(result)) == bag([(8,)])
 
 
+def test_every_named_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", page, re.MULTILINE)) == cli.named_queries().keys()
+
+
 def test_named_queries_are_listed_and_run(spark, odd_dir, capsys):
     cli.main(["list"])
     assert "count_articles_api                Count the catalog's rows." in capsys.readouterr().out
