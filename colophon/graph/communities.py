@@ -31,15 +31,12 @@ def communities(articles: DataFrame, n_steps: int = 10) -> DataFrame:
         .agg(F.count("*").alias("votes"))
     )
     arcs = both_ways(ties, "id_a", "id_b", "votes").union(labels.withColumn("votes", F.lit(1)))
-    with pinned(checkpoint(arcs), "src") as voting:
+    if tallies is not None:
+        arcs = tallies.annotate(checkpoint(arcs))
+    with pinned(checkpoint(arcs.withColumnRenamed("dst", "id")), "src") as voters:
         for _ in range(n_steps):
-            votes = (
-                voting.join(labels.toDF("src", "label"))
-                .groupBy(F.col("dst").alias("id"), "label")
-                .agg(F.sum("votes").alias("votes"))
-            )
-            if tallies is not None:
-                votes = tallies.add_to(votes, labels)
+            ballots = voters.join(labels.toDF("src", "label")).drop("src")
+            votes = _summed(ballots) if tallies is None else tallies.count(ballots, labels)
             winner = F.max(F.struct("votes", "label"))["label"]
             labels = checkpoint(votes.groupBy("id").agg(winner.alias("label")))
     sizes = labels.groupBy("label").agg(F.count("*").alias("community_size"))
@@ -48,6 +45,10 @@ def communities(articles: DataFrame, n_steps: int = 10) -> DataFrame:
     )
 
 
+def _summed(ballots: DataFrame) -> DataFrame:
+    return ballots.groupBy(*ballots.drop("votes").columns).agg(F.sum("votes").alias("votes"))
+
+
 class _TeamTallies:
     """The votes cast within large teams.
 
@@ -67,10 +68,16 @@ class _TeamTallies:
         delegates_seats = self._hot_authors.join(self._seats, delegates, "id")
         self._cohort_teams = Lookup.of(delegates_seats.drop("id"))
 
-    def add_to(self, votes: DataFrame, labels: DataFrame) -> DataFrame:
-        """Complete the (id, label, votes) from small teams for every label that could win.
+    def annotate(self, arcs: DataFrame) -> DataFrame:
+        """Add the receiver's ``cohort``, and take back their own votes that its tally will hold."""
+        marked = salted_join(arcs, self._members.withColumnRenamed("id", "dst"), "dst", "left")
+        own_votes = F.when(F.col("src") == F.col("dst"), or_zero("n_teams")).otherwise(0)
+        return marked.withColumn("votes", F.col("votes") - own_votes).drop("n_teams")
 
-        A label without such votes wins only by leading the cohort's tally, or by coming second to
+    def count(self, ballots: DataFrame, labels: DataFrame) -> DataFrame:
+        """(id, label, votes) from ballots and tallies together, for every label that could win.
+
+        A label without a ballot wins only by leading the cohort's tally, or by coming second to
         the author's own label, which the tally overstates.
         """
         by_team = self._hot_authors.join(self._seats, labels, "id").groupBy("team", "label").count()
@@ -85,16 +92,8 @@ class _TeamTallies:
         )
         leading = tally.withColumn("place", place).where(F.col("place") <= 2)
         nominated = Lookup.of(leading.select("cohort", "label")).join_onto(self._members, "cohort")
-        candidates = write_scratch(
-            votes.union(nominated.select("id", "label", F.lit(0)))
-            .groupBy("id", "label")
-            .agg(F.sum("votes").alias("votes")),
-            "votes",
-        )
-        voters = self._members.join(labels.toDF("id", "own_label"), "id")
-        ballots = checkpoint(salted_join(candidates, voters, "id", "left"))
-        own_votes = F.when(F.col("label") == F.col("own_label"), F.col("n_teams")).otherwise(0)
-        total = F.col("votes") + or_zero("tallied") - own_votes
-        return salted_join(ballots, tally, ["cohort", "label"], "left").select(
-            "id", "label", total.alias("votes")
+        blank = nominated.select("id", "cohort", "label", F.lit(0).alias("votes"))
+        candidates = checkpoint(_summed(ballots.unionByName(blank)))
+        return salted_join(candidates, tally, ["cohort", "label"], "left").select(
+            "id", "label", (F.col("votes") + or_zero("tallied")).alias("votes")
         )

@@ -98,7 +98,9 @@ def expected_communities(network, n_steps: int):
     return bag((node, label, sizes[label]) for node, label in labels.items())
 
 
-def test_communities(spark, sample_dir):
+@pytest.mark.parametrize("tallied_team", [8, 500])
+def test_communities(spark, sample_dir, monkeypatch, tallied_team):
+    monkeypatch.setattr("colophon.graph.communities.TALLIED_TEAM", tallied_team)
     network = brute_force.coauthors(brute_force.teams(load_rows(sample_dir, "articles")).values())
     result = collaboration.coauthor_communities(spark, sample_dir)
     assert bag(result) == expected_communities(network, 10)

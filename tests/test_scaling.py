@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from colophon import cli, workspace
 from colophon.graph import coauthors, duplicates
+from colophon.graph.communities import communities
 from colophon.operators import related, skew
 from colophon.operators.pairs import pairs_within
 from colophon.operators.ranking import top_ranks
@@ -77,13 +78,23 @@ class TestGroupsFarTooLargeToPairUp:
 
     SIZE = 50_000
 
-    def test_a_huge_team_entered_twice(self, spark):
-        articles = spark.range(2 * self.SIZE).selectExpr(
+    @pytest.fixture
+    def huge_team_entered_twice(self, spark):
+        return spark.range(2 * self.SIZE).selectExpr(
             "id % 2 AS id", "array(struct(id DIV 2 AS id)) AS authors"
         )
+
+    def test_the_community_of_a_huge_team(self, huge_team_entered_twice):
+        # The greatest id outvotes all others, but is itself outvoted by the next greatest.
+        result = communities(huge_team_entered_twice, n_steps=1).drop("id")
+        n_others = self.SIZE - 1
+        assert bag(result) == {(n_others, n_others): n_others, (n_others - 1, 1): 1}
+
+    def test_the_triangles_of_a_huge_team(self, huge_team_entered_twice):
         n_others = self.SIZE - 1
         expected = (n_others, n_others * (n_others - 1) // 2, 1.0)
-        assert bag(coauthors.clustering(articles).drop("id")) == {expected: self.SIZE}
+        result = coauthors.clustering(huge_team_entered_twice).drop("id")
+        assert bag(result) == {expected: self.SIZE}
 
     def test_one_work_under_very_many_ids(self, spark):
         articles = spark.range(2 * self.SIZE).selectExpr(
