@@ -1,4 +1,4 @@
-"""Author ids that were reviewed and found to be one person."""
+"""Author ids that human verdicts have confirmed to be one person."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -5,8 +5,6 @@ Parquet quarantine folder; with ``strict=True`` it fails the load instead and th
 was. Loads append by default and accept any Spark save ``mode``, such as ``overwrite``.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from colophon.operators.records import (
@@ -16,6 +14,7 @@ from colophon.operators.records import (
     classify_json_lines,
     failing_on_bad,
     good_records,
+    parsed_once,
     records_and_corrupt_lines,
     zero_missing_numbers,
 )
@@ -24,23 +23,13 @@ from colophon.sources.dumps import read_lines, read_whole_files
 from colophon.sources.stores import write_store
 
 
-def _load(
-    classified: DataFrame,
-    write: Callable[[DataFrame], DataFrame],
-    quarantine_path: str,
-    mode: str,
-    strict: bool,
-) -> DataFrame:
-    """Parse once for both outputs, and deal with bad input before the store is touched."""
-    classified.persist()
-    try:
-        if strict:
-            failing_on_bad(classified).count()
-        else:
-            write_store(bad_rows(classified), quarantine_path, mode=mode)
-        return write(good_records(classified))
-    finally:
-        classified.unpersist()
+def _screened(classified: DataFrame, quarantine_path: str, mode: str, strict: bool) -> DataFrame:
+    """Deal with the bad input now, before any store is touched, and return the good records."""
+    if strict:
+        failing_on_bad(classified).count()
+    else:
+        write_store(bad_rows(classified), quarantine_path, mode=mode)
+    return good_records(classified)
 
 
 def dump_to_jsonl(
@@ -52,13 +41,11 @@ def dump_to_jsonl(
     strict: bool = False,
 ) -> DataFrame:
     """Rewrite a dump as JSON Lines under the record schema, with 0 for missing numbers."""
-
-    def write(records: DataFrame) -> DataFrame:
+    lines = read_lines(spark, dump_path)
+    with parsed_once(classify_dump_lines(lines, RECORD_SCHEMA)) as classified:
+        records = _screened(classified, quarantine_path, mode, strict)
         return write_store(zero_missing_numbers(records), store_path, "json", mode)
 
-    classified = classify_dump_lines(read_lines(spark, dump_path), RECORD_SCHEMA)
-    return _load(classified, write, quarantine_path, mode, strict)
-
 
 def dump_to_parquet(
     spark: SparkSession,
@@ -69,13 +56,11 @@ def dump_to_parquet(
     strict: bool = False,
 ) -> DataFrame:
     """Load a dump with one record per line into a Parquet store under the table schema."""
-
-    def write(records: DataFrame) -> DataFrame:
+    lines = read_lines(spark, dump_path)
+    with parsed_once(classify_dump_lines(lines, TABLE_SCHEMA)) as classified:
+        records = _screened(classified, quarantine_path, mode, strict)
         return write_store(records, store_path, "parquet", mode)
 
-    classified = classify_dump_lines(read_lines(spark, dump_path), TABLE_SCHEMA)
-    return _load(classified, write, quarantine_path, mode, strict)
-
 
 def arrays_to_parquet(
     spark: SparkSession,
@@ -86,13 +71,11 @@ def arrays_to_parquet(
     strict: bool = False,
 ) -> DataFrame:
     """Load JSON array files of any layout into a Parquet store. A bad file is set aside whole."""
-
-    def write(records: DataFrame) -> DataFrame:
+    files = read_whole_files(spark, files_path)
+    with parsed_once(classify_array_files(files, TABLE_SCHEMA)) as classified:
+        records = _screened(classified, quarantine_path, mode, strict)
         return write_store(records, store_path, "parquet", mode)
 
-    classified = classify_array_files(read_whole_files(spark, files_path), TABLE_SCHEMA)
-    return _load(classified, write, quarantine_path, mode, strict)
-
 
 def read_ascii_articles(
     spark: SparkSession, dump_path: str, quarantine_path: str, strict: bool = False

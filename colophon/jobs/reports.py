@@ -14,6 +14,7 @@ from colophon.operators.records import (
     classify_dump_lines,
     conform,
     good_records,
+    parsed_once,
     salvage_ids,
     zero_missing_numbers,
 )
@@ -88,7 +89,7 @@ def dump_to_report(spark: SparkSession, dump_path: str, output_path: str) -> Dat
     the quarantine are snapshot tables below ``output_path``; running the same dump again writes
     only those that were not finished.
     """
-    classified = classify_dump_lines(read_lines(spark, dump_path), RECORD_SCHEMA).persist()
+    lines = read_lines(spark, dump_path)
     label = "dump_" + hashlib.sha256(dump_path.encode()).hexdigest()[:16]
 
     def load(name: str, rows: DataFrame, store_format: str) -> str:
@@ -98,15 +99,13 @@ def dump_to_report(spark: SparkSession, dump_path: str, output_path: str) -> Dat
                 write_store(rows, path, store_format)
         return table.labelled(label).path
 
-    try:
+    with parsed_once(classify_dump_lines(lines, RECORD_SCHEMA)) as classified:
         records = good_records(classified)
         load("quarantine", bad_rows(classified), "parquet")
         paths = {
             "parquet": load("parquet", conform(records, TABLE_SCHEMA), "parquet"),
             "json": load("json", zero_missing_numbers(records), "json"),
         }
-    finally:
-        classified.unpersist()
 
     def report(store_format: str) -> DataFrame:
         stored = read_store(spark, paths[store_format], store_format, ALL_IDS_SCHEMA)

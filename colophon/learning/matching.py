@@ -1,4 +1,4 @@
-"""Learn from reviewed pairs whether two author ids are one person.
+"""Learn from labelled pairs whether two author ids are one person.
 
 Each id is first reduced to a *dossier* of fixed size, however prolific the author: the usual
 names, the active years, and MinHash signatures of the institutions and of the co-authors.
@@ -136,7 +136,7 @@ def score(compared: DataFrame, verdicts: DataFrame) -> DataFrame:
     return scored.withColumn("score", F.round("prediction", PREDICTION_DIGITS))
 
 
-def score_reviewed_pairs(articles: DataFrame, labels: DataFrame) -> DataFrame:
+def score_labelled_pairs(articles: DataFrame, labels: DataFrame) -> DataFrame:
     """(pair_id, role, score, is_match) per row of ``labels``, learning from the train rows only."""
     ids = labels.select(F.explode(F.array("author_a", "author_b")).alias("id")).distinct()
     pairs = labels.withColumn("role", role("pair_id", F.col("same_person").isin(0, 1)))

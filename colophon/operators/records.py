@@ -6,6 +6,8 @@ have their type or are null or missing; ``"7"``, ``7.0`` and oversized numbers a
 Unknown keys vanish, and a number in a text field becomes text.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -82,6 +84,18 @@ def failing_on_bad(classified: DataFrame) -> DataFrame:
     return with_column_once(classified, "kind", checked)
 
 
+@contextmanager
+def parsed_once(classified: DataFrame) -> Iterator[DataFrame]:
+    """Cache classified rows for a block that writes several outputs. Only bad lines keep text."""
+    if "line_text" in classified.columns:
+        kept_text = F.when(F.col("kind") == BAD, F.col("line_text"))
+        classified = classified.withColumn("line_text", kept_text)
+    try:
+        yield classified.persist()
+    finally:
+        classified.unpersist()
+
+
 def good_records(classified: DataFrame) -> DataFrame:
     """The parsed records, one column per field."""
     return classified.where(F.col("kind") == RECORD).select("record.*")

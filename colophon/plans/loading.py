@@ -15,6 +15,8 @@ from colophon.sources.tables import read_table
 from colophon.streaming.batched_load import BATCH_BYTES, load_in_batches
 from colophon.workspace import scratch_path
 
+_MIN_BATCHES = 3
+
 
 def ingest_dump_to_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw dump as splittable JSON Lines and read them back.
@@ -56,12 +58,13 @@ records AS (
 
 
 def ingest_batched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw dump into Parquet in restartable batches, each under half of the dump.
+    """Load the raw dump into Parquet in several bounded, restartable batches.
 
     A load of many hours then shows its progress, and a failure costs one batch instead of all.
     """
-    dump = restore_dump(spark, data_dir)
-    batch_bytes = min(BATCH_BYTES, math.ceil(0.45 * Location(spark, dump).size()) + 1)
+    n_lines = read_table(spark, data_dir, "dump_lines").count()
+    dump = restore_dump(spark, data_dir, lines_per_part=math.ceil(n_lines / _MIN_BATCHES))
+    batch_bytes = min(BATCH_BYTES, Location(spark, dump).size() // _MIN_BATCHES + 1)
     return load_in_batches(spark, dump, scratch_path(spark, "batched-load"), batch_bytes)
 
 

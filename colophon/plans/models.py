@@ -16,7 +16,7 @@ def merge_author_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_author_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from labelled pairs whether two author ids are one person, and score every pair."""
     labels = read_table(spark, data_dir, "author_pair_labels")
-    return matching.score_reviewed_pairs(read_articles(spark, data_dir), labels)
+    return matching.score_labelled_pairs(read_articles(spark, data_dir), labels)
 
 
 def disambiguate_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

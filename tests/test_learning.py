@@ -83,7 +83,7 @@ def test_author_matches(spark, large_sample_dir):
     assert accuracy >= by_name + 0.15
     verdicts = read_table(spark, large_sample_dir, "author_pair_labels")
     flipped = with_test_rows_changed(verdicts, "pair_id", "same_person", 1 - F.col("same_person"))
-    again = matching.score_reviewed_pairs(read_articles(spark, large_sample_dir), flipped)
+    again = matching.score_labelled_pairs(read_articles(spark, large_sample_dir), flipped)
     assert bag(again) == bag(scored.values())
 
 
