@@ -14,18 +14,31 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from colophon import plans
-from colophon.jobs import ingest, reports
+from colophon.jobs import deliveries, ingest, maintenance, reports
 from colophon.operators.questions import run_sql
-from colophon.schemas import TABLE_SCHEMA
+from colophon.schemas import FEED_SCHEMA, TABLE_SCHEMA
 from colophon.session import build_session
+from colophon.sources.snapshots import current_path
 from colophon.sources.stores import FORMATS, read_store, write_store
+from colophon.streaming.articles import LatestArticles, UpdateArchive
+from colophon.streaming.authors import CitationAlerts, Leaderboard, NewAuthors
 from colophon.streaming.batched_load import BATCH_BYTES, load_in_batches
+from colophon.streaming.feed import read_feed
+from colophon.streaming.totals import CatalogTotals, HourlyProgress
 
 _LOADERS = {
     "dump-to-parquet": ingest.dump_to_parquet,
     "dump-to-jsonl": ingest.dump_to_jsonl,
     "arrays-to-parquet": ingest.arrays_to_parquet,
 }
+_FEED_JOBS = {
+    "archive": UpdateArchive,
+    "latest": LatestArticles,
+    "totals": CatalogTotals,
+    "progress": HourlyProgress,
+    "leaderboard": Leaderboard,
+}
+_FEED_JOBS_WITH_CATALOG = {"new-authors": NewAuthors, "alerts": CitationAlerts}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -40,12 +53,17 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
+def _articles(spark: SparkSession, path: str, store_format: str = "parquet") -> DataFrame:
+    return read_store(spark, current_path(spark, path), store_format, TABLE_SCHEMA)
+
+
 def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return reports.ask(spark, args.store, args.question, args.format, args.mode)
+    store = current_path(spark, args.store)
+    return reports.ask(spark, store, args.question, args.format, args.mode)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return run_sql(read_store(spark, args.store, args.format, TABLE_SCHEMA), args.statement)
+    return run_sql(_articles(spark, args.store, args.format), args.statement)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -61,6 +79,34 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reports.dump_to_report(spark, args.dump, args.folder)
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return maintenance.validate(_articles(spark, args.store), args.table, args.quarantine)
+
+
+def _primary_key(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    articles = _articles(spark, args.store)
+    return maintenance.enforce_primary_key(articles, args.table, args.quarantine)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return maintenance.compact_by_year(_articles(spark, args.store), args.table, args.rows_per_file)
+
+
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    delivery = read_store(spark, args.delivery, schema=FEED_SCHEMA)
+    return deliveries.upsert_articles(delivery, args.table, args.quarantine)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.job in _FEED_JOBS:
+        job = _FEED_JOBS[args.job](spark, args.folder)
+    elif args.catalog:
+        job = _FEED_JOBS_WITH_CATALOG[args.job](spark, args.folder, _articles(spark, args.catalog))
+    else:
+        raise SystemExit(f"The job {args.job} needs --catalog.")
+    return job.catch_up(read_feed(spark, args.feed))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return named_queries()[args.query](spark, args.data_dir)
 
@@ -70,43 +116,44 @@ def _parse(argv: Sequence[str]) -> argparse.Namespace:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the named queries")
 
-    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+    def command(usage: str, action: Callable, summary: str, **choices) -> argparse.ArgumentParser:
+        name, *positionals = usage.split()
         added = commands.add_parser(name, help=summary, description=summary)
+        for positional in positionals:
+            added.add_argument(positional, choices=choices.get(positional))
         added.add_argument("--output", help="save the result as Parquet instead of previewing it")
         added.set_defaults(action=action)
         return added
 
-    ask = command("ask", _ask, "answer a headline question from a store (the default)")
-    ask.add_argument("store")
+    ask = command("ask store", _ask, "answer a headline question from a store (the default)")
     ask.add_argument("--question", choices=reports.QUESTIONS, default="most_articles")
     ask.add_argument("--format", choices=FORMATS, default="parquet")
     ask.add_argument("--mode", choices=reports.MODES, default="api")
 
-    sql = command("sql", _sql, "query catalog_articles, catalog_mentions and catalog_author_ids")
-    sql.add_argument("store")
-    sql.add_argument("statement")
+    views = "catalog_articles, catalog_mentions and catalog_author_ids"
+    sql = command("sql store statement", _sql, f"query the views {views}")
     sql.add_argument("--format", choices=FORMATS, default="parquet")
 
-    load = command("load", _load, "load raw files into a store")
-    load.add_argument("route", choices=_LOADERS)
-    load.add_argument("source")
-    load.add_argument("store")
-    load.add_argument("quarantine")
+    load = command("load route source store quarantine", _load, "load raw files", route=_LOADERS)
     load.add_argument("--overwrite", action="store_true", help="replace instead of append")
     load.add_argument("--strict", action="store_true", help="fail on bad input")
 
-    batched = command("load-batched", _load_batched, "load a dump in restartable batches")
-    batched.add_argument("dump")
-    batched.add_argument("folder")
+    batched = command("load-batched dump folder", _load_batched, "load in restartable batches")
     batched.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
 
-    report = command("report", _report, "load a dump into both kinds of store and report on each")
-    report.add_argument("dump")
-    report.add_argument("folder")
+    command("report dump folder", _report, "load into both kinds of store and report on each")
+    command("validate store table quarantine", _validate, "publish the rows with id and title")
+    command("primary-key store table quarantine", _primary_key, "publish one row per article id")
+    command("upsert delivery table quarantine", _upsert, "merge updates into a published table")
+
+    compact = command("compact store table", _compact, "publish large files grouped by year")
+    compact.add_argument("--rows-per-file", type=int, default=maintenance.ROWS_PER_FILE)
+
+    jobs = _FEED_JOBS | _FEED_JOBS_WITH_CATALOG
+    stream = command("stream job feed folder", _stream, "catch up with the feed", job=jobs)
+    stream.add_argument("--catalog", help="the loaded articles, for new-authors and alerts")
 
-    run = command("run", _run, "run a named query on a data folder")
-    run.add_argument("query", choices=named_queries(), metavar="query")
-    run.add_argument("data_dir")
+    command("run query data_dir", _run, "run a named query on a data folder", query=named_queries())
 
     names_a_command = not argv or argv[0] in (*commands.choices, "-h", "--help")
     return parser.parse_args(argv if names_a_command else ["ask", *argv])

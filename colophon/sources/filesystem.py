@@ -25,12 +25,10 @@ class Location:
         """The number of bytes in the file, or in all files below the folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
-    def child_names(self) -> list[str]:
-        """The names directly inside the folder; none if it does not exist yet."""
-        if not self.exists():
-            return []
-        children = self._file_system.listStatus(self._hadoop_path)
-        return [child.getPath().getName() for child in children]
+    def child_names(self, pattern: str) -> list[str]:
+        """The names directly inside the folder that match a glob; none if there is no folder."""
+        children = self._file_system.globStatus((self / pattern)._hadoop_path)
+        return [child.getPath().getName() for child in children or []]
 
     def touch(self) -> None:
         """Create an empty file, failing if it exists."""

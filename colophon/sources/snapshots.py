@@ -41,7 +41,7 @@ class SnapshotTable:
 
     def versions(self) -> Iterator[Version]:
         """The published versions, newest first."""
-        for name in sorted(self._root.child_names(), reverse=True):
+        for name in sorted(self._root.child_names("v[0-9]*"), reverse=True):
             match = _FOLDER_NAME.fullmatch(name)
             if match and (self._root / f"{name}/{_MARKER}").exists():
                 yield Version(int(match["number"]), match["label"], f"{self._root.path}/{name}")
@@ -82,6 +82,12 @@ class SnapshotTable:
         return stored
 
 
+def current_path(spark: SparkSession, path: str) -> str:
+    """The folder in force if ``path`` is a snapshot table, and otherwise ``path`` itself."""
+    version = SnapshotTable(spark, path).current()
+    return version.path if version else path
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the snapshot table at ``path`` by ``rows`` and return them as stored."""
     return SnapshotTable(rows.sparkSession, path).publish(rows)

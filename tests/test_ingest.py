@@ -26,12 +26,14 @@ DUMP = """[
 ,{"id":5,"title":"e"}
 ]
 """
+# Without the doubled comma the dump is also one valid JSON array.
+VALID_ARRAY = DUMP.replace(",,", ",").replace("\n", "\r\n")
 BAD_LINES = [',{"id":6,"title":"cüt', ',{"id":"7"}', ' ,{"id":8}', ",]", ",null"]
 
 
 @pytest.fixture
 def clean_dump(tmp_path):
-    return write_files(tmp_path / "clean", release=DUMP.replace(",,", ",").replace("\n", "\r\n"))
+    return write_files(tmp_path / "clean", release=VALID_ARRAY)
 
 
 @pytest.fixture
@@ -64,6 +66,11 @@ def test_jsonl_has_zeros_and_doi_but_no_null_fields(spark, dirty_dump, outputs):
     "load", [ingest.dump_to_jsonl, ingest.dump_to_parquet, ingest.arrays_to_parquet]
 )
 class TestEveryLoader:
+    @pytest.fixture
+    def dirty_dump(self, tmp_path):
+        """Exactly one bad file, whether the files are read whole or by line."""
+        return write_files(tmp_path / "dirty", release=VALID_ARRAY, damaged="\n".join(BAD_LINES))
+
     def test_appends_unless_told_to_overwrite(self, spark, load, clean_dump, outputs):
         assert load(spark, clean_dump, *outputs, strict=True).count() == 5
         assert load(spark, clean_dump, *outputs).count() == 10

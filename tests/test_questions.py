@@ -9,7 +9,7 @@ from colophon import cli
 from colophon.jobs import reports
 from colophon.operators import questions
 from colophon.sources.stores import FORMATS, write_store
-from tests.support import article, author, bag, catalog, write_files
+from tests.support import article, author, bag, catalog, feed, update, write_files
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +70,27 @@ def test_load_then_query_from_the_command_line(spark, tmp_path):
     assert bag(spark.read.parquet(result)) == bag([(8,)])
 
 
+def test_maintenance_commands_read_each_others_tables(spark, stores, tmp_path):
+    def run(*words: str):
+        output = str(tmp_path / f"{words[0]}-result")
+        cli.main([*(word.format(tmp_path) for word in words), "--output", output])
+        return spark.read.parquet(output)
+
+    feed(spark, update(1, 2, [8], year=2020), update(2, 6, [8, 3])).write.save(f"{tmp_path}/feed")
+    assert run("validate", stores["parquet"], "{}/accepted", "{}/rejected").count() == 7
+    run("primary-key", stores["parquet"], "{}/keyed", "{}/unkeyed")
+    run("upsert", "{}/feed", "{}/keyed", "{}/unmerged")
+    run("compact", "{}/keyed", "{}/by_year")
+    assert bag(run("ask", "{}/by_year")) == bag([(8, "Bo", None, 3)])
+    newcomers = run("stream", "new-authors", "{}/feed", "{}/job", "--catalog", stores["parquet"])
+    assert bag(newcomers.select("id")) == bag([(3,)])
+
+
+def test_a_single_file_serves_as_a_store(spark, odd_dir, capsys):
+    cli.main([f"{odd_dir}/articles.parquet", "--question", "count_articles"])
+    assert "250|" in capsys.readouterr().out
+
+
 def test_every_named_query_is_documented():
     page = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8")
     assert set(re.findall(r"^\| `(\w+)` \|", page, re.MULTILINE)) == cli.named_queries().keys()
