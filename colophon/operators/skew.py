@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.workspace import checkpoint_measured
+from colophon.workspace import checkpoint_counted, checkpoint_measured
 
 ROWS_PER_SLICE = 50_000
 # Bounds the broadcast of hot keys. Any key beyond it holds under 1 / MAX_HOT_KEYS of the rows.
@@ -58,8 +58,8 @@ class HotKeys:
         """Estimate hot keys where each row stands for a whole array of ``xxhash64`` key hashes."""
         fraction = min(1.0, _SAMPLES_PER_SLICE / ROWS_PER_SLICE)
         hottest = (
-            rows.sample(fraction, seed=0)
-            .select(F.explode(key_hashes).alias("_key_hash"))
+            rows.select(F.explode(key_hashes).alias("_key_hash"))
+            .sample(fraction, seed=0)
             .groupBy("_key_hash")
             .agg(F.ceil(F.count("*") / (fraction * ROWS_PER_SLICE)).alias("_n_slices"))
             .where(F.col("_n_slices") > 1)
@@ -69,6 +69,18 @@ class HotKeys:
         )
         return cls(rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None)
 
+    @classmethod
+    def counted(cls, groups: DataFrame, on: Keys, size: str) -> "HotKeys":
+        """The hot keys of a stored table that has one row per key, with its number of rows."""
+        n_slices = F.ceil(F.col(size) / ROWS_PER_SLICE).alias("_n_slices")
+        hottest, n_hot = checkpoint_counted(
+            groups.where(F.col(size) > ROWS_PER_SLICE)
+            .select(F.xxhash64(*as_list(on)).alias("_key_hash"), n_slices)
+            .orderBy(F.desc("_n_slices"))
+            .limit(MAX_HOT_KEYS)
+        )
+        return cls(hottest if n_hot else None)
+
     def keys(self, on: Keys) -> list[str]:
         """The columns on which scattered and replicated rows meet."""
         return as_list(on) if self.slices is None else [*as_list(on), SLICE]
