@@ -14,9 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from colophon.llm.annuli import NO_SCORE, Annuli, as_matrix, distances, search_shard
 from colophon.llm.groups import bounded_sample, store
@@ -114,7 +113,7 @@ class PivotIndex:
             .withColumn("shard", F.explode(shards))
             .withColumn("block", F.pmod(F.hash("query_id"), F.lit(n_blocks)))
         )
-        meetings = probes.select("pivot", "shard", "block").distinct()
+        meetings = store(probes.select("pivot", "shard", "block").distinct(), "meetings")
         sharded = self.rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), n_shards))
         hosts = sharded.join(meetings, ["pivot", "shard"])
 
