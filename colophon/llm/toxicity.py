@@ -12,6 +12,7 @@
 Steps 3 and 4 are fitted on training texts that were scored with a lexicon learnt without them.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -33,7 +34,8 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 N_SLOTS = 2**24
 # The Dirichlet prior: pseudo-occurrences of each feature, shared between the classes by their size.
 PRIOR_COUNT = 1.0
-MIN_LOG_ODDS = 3.5
+# A feature is toxic if its log-odds reach this even after one standard error is taken off.
+MIN_LOG_ODDS = math.log(10)
 SIGNIFICANCE = 0.05
 
 _N_FOLDS = 4
@@ -192,26 +194,28 @@ def _lexicons(sample: DataFrame) -> list[Lexicon]:
         folds = [fold for fold in range(_N_FOLDS) if fold != left_out]
         return [sum(in_cells[2 * fold + label] for fold in folds) for label in (0, 1)]
 
-    def odds(in_cells, left_out: int):
+    def odds(in_cells, left_out: int) -> tuple:
+        """A feature's odds and whether they make it toxic, from a column or an array of counts."""
         n_clean, n_toxic = by_class(totals, left_out)
         clean, toxic = by_class(in_cells, left_out)
         if not n_clean or not n_toxic:
-            return 0 * toxic
-        prior = PRIOR_COUNT / (n_clean + n_toxic)
-        return (toxic / n_toxic + prior) / (clean / n_clean + prior)
-
-    variants, min_odds = range(_N_FOLDS + 1), float(np.exp(MIN_LOG_ODDS))
-    strongest = F.greatest(*(odds(F.col("n"), left_out) for left_out in variants))
-    strong = counts.where(strongest >= min_odds).toArrow().sort_by("slot")
+            return toxic, toxic < 0
+        clean = clean + PRIOR_COUNT * n_clean / (n_clean + n_toxic)
+        toxic = toxic + PRIOR_COUNT * n_toxic / (n_clean + n_toxic)
+        ratio, error = (toxic / n_toxic) / (clean / n_clean), (1 / toxic + 1 / clean) ** 0.5
+        return ratio, ratio >= math.e ** (MIN_LOG_ODDS + error)
+
+    variants = range(_N_FOLDS + 1)
+    in_lexicons = F.array(*(odds(F.col("n"), left_out)[1] for left_out in variants))
+    strong = counts.where(F.array_max(in_lexicons)).toArrow().sort_by("slot")
     slots = strong["slot"].to_numpy()
     tallies = strong["n"].combine_chunks().flatten().to_numpy().reshape(-1, len(cells)).T
 
     def lexicon(left_out: int) -> Lexicon:
-        all_odds = odds(tallies, left_out)
-        listed = all_odds >= min_odds
+        ratios, listed = odds(tallies, left_out)
         sizes = np.array(by_class(totals, left_out)) + PRIOR_COUNT
         clean, toxic = 1 - np.array(by_class(tallies[:, listed].sum(axis=1), left_out)) / sizes
-        return Lexicon(slots[listed], np.log(all_odds[listed]), float(np.log(toxic / clean)))
+        return Lexicon(slots[listed], np.log(ratios[listed]), float(np.log(toxic / clean)))
 
     return [lexicon(left_out) for left_out in variants]
 
