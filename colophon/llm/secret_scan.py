@@ -119,7 +119,7 @@ def corpus_samples(documents: DataFrame) -> DataFrame:
     identifiers = [
         F.concat(head, F.initcap(tail)),
         F.concat(F.initcap(head), F.initcap(tail)),
-        *(F.concat_ws(separator, head, tail) for separator in "_-/"),
+        *(F.concat_ws(separator, head, tail) for separator in ("_", "-", "/", "__", "---")),
         F.upper(F.concat_ws("_", head, tail)),
         F.concat_ws("_", word, F.pmod(F.crc32(word), F.lit(10_000)).cast("string")),
     ]
