@@ -1,8 +1,8 @@
 """Toxic passages, as the maximal-scoring segments of a text's token log-odds.
 
 1. Words and their stems get the log-odds of occurring in a toxic rather than a clean document,
-   under a Dirichlet prior. The strong ones form the lexicon. All other tokens share the slightly
-   negative log-odds of "not in the lexicon".
+   under a Dirichlet prior. A token is judged by its longest feature that the training texts attest.
+   Unless that one is clearly toxic, the token has the slightly negative log-odds of "not toxic".
 2. A linear scan finds every maximal-scoring segment of a text.
 3. In clean text, the best of these scores follows an extreme-value law (Karlin and Altschul, 1990)
    that depends on the text's length. It gives each segment a p-value, so a long document is not
@@ -36,18 +36,20 @@ N_SLOTS = 2**24
 PRIOR_COUNT = 1.0
 # A feature is toxic if its log-odds reach this even after one standard error is taken off.
 MIN_LOG_ODDS = math.log(10)
+# A feature in this many clean texts is attested even if it is not toxic.
+MIN_CLEAN_TEXTS = 3
 SIGNIFICANCE = 0.05
 
 _N_FOLDS = 4
-# A weak prior on the intercept and slope of the logistic curve, for tiny or one-sided samples.
-_PRIOR_CURVE = (-3.0, 1.5)
-_PRIOR_PRECISION = 0.5
+# A weak prior on the base, step and slope of the logistic curve, for tiny or one-sided samples.
+_PRIOR_CURVE = (-3.0, 0.0, 1.5)
+_PRIOR_PRECISION = 0.05
 _SCAN_TYPE = "struct<n_tokens: long, segments: array<struct<start: long, end: long, nats: double>>>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The sorted ``slots`` of the toxic features, their ``log_odds``, and those of other tokens."""
+    """The sorted ``slots`` of attested features, their ``log_odds``, and those of other tokens."""
 
     slots: np.ndarray
     log_odds: np.ndarray
@@ -73,12 +75,15 @@ class Lexicon:
         return pa.StructArray.from_arrays(columns, ["n_tokens", "segments"])
 
     def _token_scores(self, words: Words) -> np.ndarray:
-        """The log-odds of each token's strongest feature."""
         scores = np.full(len(words.owner), self.otherwise)
-        tokens, slots = _features(words)
-        listed = np.isin(slots, self.slots, kind="table")
-        log_odds = self.log_odds[np.searchsorted(self.slots, slots[listed])]
-        np.maximum.at(scores, tokens[listed], log_odds)
+        toxic = self.slots[self.log_odds > 0]
+        for tokens, slots in _features(words):
+            # Only a toxic feature, or a longer one that overrules it, can change a score.
+            matters = (scores[tokens] > 0) | np.isin(slots, toxic, kind="table")
+            tokens, slots = tokens[matters], slots[matters]
+            entries = np.searchsorted(self.slots, slots, side="right") - 1
+            is_attested = self.slots[entries] == slots
+            scores[tokens[is_attested]] = self.log_odds[entries[is_attested]]
         return scores
 
 
@@ -86,11 +91,10 @@ def _folded_letter(character: str) -> str:
     return character.lower() if character.isalnum() else ""
 
 
-def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """(token, slot) for each whole word and each of its stems, which cover unseen inflections."""
-    whole = (np.arange(len(words.owner)), mixed(words.hashes()))
-    tokens, hashes = zip(whole, *map(words.stems, STEM_LENGTHS), strict=True)
-    return np.concatenate(tokens), (np.concatenate(hashes) & (N_SLOTS - 1)).astype(np.int32)
+def _features(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(tokens, slots) for ever longer stems, which cover unseen inflections, then whole words."""
+    levels = [*map(words.stems, STEM_LENGTHS), (np.arange(len(words.owner)), mixed(words.hashes()))]
+    return [(tokens, (hashes & (N_SLOTS - 1)).astype(np.int32)) for tokens, hashes in levels]
 
 
 @dataclass(frozen=True)
@@ -119,9 +123,16 @@ def _evidence(passages: Column) -> Column:
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """A text without passages has the log-odds ``base``. Passages add ``step + slope * evidence``.
+
+    The step lets the curve be steep where weak passages turn into strong ones, even if some toxic
+    training texts have no passage at all.
+    """
+
     lexicon: Lexicon
     law: ExtremeValueLaw
-    intercept: float
+    base: float
+    step: float
     slope: float
 
     @classmethod
@@ -164,7 +175,8 @@ class ToxicityModel:
             return map(lexicon.scan, sliced_texts(columns))
 
         def outcome(passages: Column) -> Column:
-            score = 1 / (1 + F.exp(-self.intercept - self.slope * _evidence(passages)))
+            gain = F.when(F.size(passages) > 0, self.step + self.slope * _evidence(passages))
+            score = 1 / (1 + F.exp(-self.base - F.greatest(gain, F.lit(0.0))))
             return F.struct(score.alias("score"), passages.alias("passages"))
 
         return with_fields(documents, let(let(scanned("text"), self.law.passages), outcome))
@@ -174,7 +186,7 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """(slot, cell, n): the number of texts with a feature, in each cell 2 * fold + label."""
     for batch in sliced_batches(batches):
         words = Words(batch["text"], _folded_letter)
-        tokens, slots = _features(words)
+        tokens, slots = map(np.concatenate, zip(*_features(words), strict=True))
         in_texts, _ = np.unique(words.owner[tokens] * N_SLOTS + slots, return_counts=True)
         texts, slots = np.divmod(in_texts, N_SLOTS)
         cells = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
@@ -207,15 +219,18 @@ def _lexicons(sample: DataFrame) -> list[Lexicon]:
 
     variants = range(_N_FOLDS + 1)
     in_lexicons = F.array(*(odds(F.col("n"), left_out)[1] for left_out in variants))
-    strong = counts.where(F.array_max(in_lexicons)).toArrow().sort_by("slot")
-    slots = strong["slot"].to_numpy()
-    tallies = strong["n"].combine_chunks().flatten().to_numpy().reshape(-1, len(cells)).T
+    is_familiar = by_class(F.col("n"), _N_FOLDS)[0] >= MIN_CLEAN_TEXTS
+    attested = counts.where(F.array_max(in_lexicons) | is_familiar).toArrow().sort_by("slot")
+    slots = attested["slot"].to_numpy().astype(np.int32)
+    tallies = attested["n"].combine_chunks().flatten().to_numpy().reshape(-1, len(cells)).T
 
     def lexicon(left_out: int) -> Lexicon:
         ratios, listed = odds(tallies, left_out)
         sizes = np.array(by_class(totals, left_out)) + PRIOR_COUNT
         clean, toxic = 1 - np.array(by_class(tallies[:, listed].sum(axis=1), left_out)) / sizes
-        return Lexicon(slots[listed], np.log(ratios[listed]), float(np.log(toxic / clean)))
+        log_odds = np.log(np.where(listed, ratios, toxic / clean)).astype(np.float32)
+        kept = listed | (by_class(tallies, left_out)[0] >= MIN_CLEAN_TEXTS)
+        return Lexicon(slots[kept], log_odds[kept], float(np.log(toxic / clean)))
 
     return [lexicon(left_out) for left_out in variants]
 
@@ -245,12 +260,12 @@ def _fit_curve(tallies: np.ndarray) -> list[float]:
     The steps use Böhning's bound on the curvature, so each improves the fit.
     """
     evidence, labels, weights = tallies.T
-    design = np.column_stack([np.ones(len(evidence)), evidence])
+    design = np.column_stack([np.ones(len(evidence)), evidence > 0, evidence])
     prior = curve = np.array(_PRIOR_CURVE)
-    inverse = np.linalg.inv((design.T * weights) @ design / 4 + _PRIOR_PRECISION * np.eye(2))
+    inverse = np.linalg.inv((design.T * weights) @ design / 4 + _PRIOR_PRECISION * np.eye(3))
     while True:
         residuals = weights * (labels - probability(design @ curve))
         step = inverse @ (design.T @ residuals - _PRIOR_PRECISION * (curve - prior))
         curve = curve + step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-5:
             return curve.tolist()
