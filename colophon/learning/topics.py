@@ -1,120 +1,127 @@
 """Research topics from titles.
 
-A title is too short to mix topics, so each is modelled as drawn from a single one (the mixture of
-unigrams of Nigam et al., 2000). The model is fitted by expectation maximisation. Every step is one
-pass over all titles: tasks score them in NumPy batches, and Spark adds up the word counts.
+A title is too short to mix topics, so each is modelled as drawn from a single one. The model is
+fitted by expectation maximisation. Every step is one pass over all titles: tasks score them in
+NumPy batches, and Spark adds up the word counts. No word is left out. Words are hashed into a fixed
+number of slots, which bounds the model, and those that say little are weighted down.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from colophon.learning.mixture import Mixture, Titles, starting_point
 from colophon.operators.ranking import top_ranks
 from colophon.operators.relations import article_facts, authorship, hot_ids
-from colophon.workspace import checkpoint, checkpoint_counted, write_scratch
+from colophon.operators.skew import Lookup
+from colophon.workspace import checkpoint, checkpoint_measured, write_scratch
 
-# Words in more than this share of the titles ("the", "towards") say nothing about a topic.
-MAX_TITLE_SHARE = 0.08
-# Bounds the word-by-topic matrix that every task holds.
-VOCABULARY_SIZE = 2**16
+N_SLOTS = 2**18
 N_TOP_WORDS = 8
+# Only the starting point is fitted on a sample, of at most this many titles.
+START_TITLES = 10_000
+# Fitting stops once a step gains less than this many nats per title.
+TOLERANCE = 0.01
 
-_SMOOTHING = 0.2
+# A word in this share of the titles has half the weight of a rare one.
+_COMMON_SHARE = 0.01
+# Every title counts as this many words, so that long ones do not dominate.
+_TITLE_WEIGHT = 5.0
 
 Batches = Iterator[pa.RecordBatch]
+Reader = Callable[[pa.ListArray], Titles]
 
 
-def _vocabulary(titles: DataFrame, n_titles: int) -> pa.Array:
-    """The commonest words among those that occur in several titles but not in too many."""
-    counts = titles.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(2, max(20, MAX_TITLE_SHARE * n_titles)))
-    chosen = telling.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
-    return chosen.toArrow()["word"].combine_chunks()
+def _word_weights(titles: DataFrame, n_titles: int) -> np.ndarray:
+    """A positive weight per slot, low for a word that is everywhere or that joins no two titles."""
+    counted = titles.select(F.explode("slots").alias("slot")).groupBy("slot").count().toArrow()
+    counts = np.ones(N_SLOTS)
+    counts[counted["slot"].to_numpy()] = counted["count"].to_numpy()
+    return (1.001 - 1 / counts) * _COMMON_SHARE / (_COMMON_SHARE + counts / max(n_titles, 1))
 
 
-def _scorer(vocabulary: pa.Array, counts: np.ndarray) -> Callable:
-    """A function from a batch of titles to each one's chances of each topic.
+def _refitted(titles: DataFrame, read: Reader, model: Mixture) -> tuple[Mixture, float]:
+    """One step over all titles. Also returns how well the old model fitted them."""
+    topics = [f"topic_{number}" for number in range(len(model.counts))]
 
-    It also returns the title and the word of every occurrence of a known word. Being a closure, it
-    is shipped whole, so the executors do not need this package.
-    """
-    log_shares = np.log(counts / counts.sum(axis=0))
-
-    def score(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = pc.index_in(pc.list_flatten(batch["words"]), value_set=vocabulary)
-        title = pc.list_parent_indices(batch["words"]).filter(found.is_valid()).to_numpy()
-        word = found.drop_null().to_numpy()
-        logs = np.column_stack([np.bincount(title, row[word], len(batch)) for row in log_shares.T])
-        odds = np.exp(logs - logs.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True), title, word
-
-    return score
-
-
-def _recounted(titles: DataFrame, vocabulary: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """One step: credit every word of every title to the topics, by the title's chances."""
-    score, (n_words, n_topics) = _scorer(vocabulary, counts), counts.shape
-    topics = [f"topic_{number}" for number in range(n_topics)]
-
-    def count_partition(batches: Batches) -> Batches:
-        sums = np.zeros((n_topics, n_words))
+    def count(batches: Batches) -> Batches:
         for batch in batches:
-            chances, title, word = score(batch)
-            sums += [np.bincount(word, chance[title], n_words) for chance in chances.T]
-        seen = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([seen, *sums[:, seen]], names=["word", *topics])
-
-    schema = "word bigint, " + ", ".join(f"{topic} double" for topic in topics)
-    totals = titles.select("words").mapInArrow(count_partition, schema).groupBy("word").sum(*topics)
-    words, *columns = (column.to_numpy() for column in totals.toArrow().columns)
-    recounted = np.full(counts.shape, _SMOOTHING)
-    recounted[words] += np.column_stack(columns)
-    return recounted
-
-
-def _likeliest(titles: DataFrame, score: Callable) -> DataFrame:
+            some = read(batch["slots"])
+            chances, fit = model.chances(some)
+            own = some.credited(chances)
+            fits = np.full(len(own.slots), fit / max(len(own.slots), 1))
+            yield pa.record_batch([own.slots, fits, *own.counts], ["slot", "fit", *topics])
+
+    schema = "slot int, fit double, " + ", ".join(f"{topic} double" for topic in topics)
+    totals = titles.select("slots").mapInArrow(count, schema).groupBy("slot").sum("fit", *topics)
+    slots, fits, *counts = (each.to_numpy() for each in totals.toArrow().sort_by("slot").columns)
+    return Mixture(slots, np.array(counts)), fits.sum()
+
+
+def _fitted(titles: DataFrame, n_titles: int, read: Reader, n_topics: int, seed: int) -> Mixture:
+    ticket = F.pmod(F.xxhash64("id"), F.lit(max(n_titles, 1)))
+    drawn = titles.where(ticket < 2 * START_TITLES).orderBy(ticket, "id").limit(START_TITLES)
+    sample = drawn.select("slots").toArrow()["slots"].combine_chunks()
+    model, fit, earlier_fit = starting_point(read(sample), n_topics, seed), -np.inf, -np.inf
+    while n_titles and (fit == -np.inf or fit - earlier_fit > TOLERANCE * n_titles):
+        earlier_fit = fit
+        model, fit = _refitted(titles, read, model)
+    return model
+
+
+def _likeliest(titles: DataFrame, read: Reader, model: Mixture) -> DataFrame:
     def assign(batches: Batches) -> Batches:
         for batch in batches:
-            chances, title, _ = score(batch)
-            is_silent = np.bincount(title, minlength=len(batch)) == 0
-            topic = pa.array(chances.argmax(axis=1), pa.int32(), mask=is_silent)
-            confidence = pa.array(chances.max(axis=1), mask=is_silent)
-            yield pa.record_batch({"id": batch["id"], "topic": topic, "confidence": confidence})
-
-    return titles.mapInArrow(assign, "id bigint, topic int, confidence double")
+            chances, _ = model.chances(read(batch["slots"]))
+            is_silent = batch["slots"].value_lengths().to_numpy() == 0
+            topic = pa.array(chances.argmax(axis=0), pa.int32(), mask=is_silent)
+            confidence = pa.array(chances.max(axis=0), mask=is_silent)
+            columns = [batch["id"], batch["words"], topic, confidence]
+            yield pa.record_batch(columns, ["id", "words", "topic", "confidence"])
+
+    return titles.mapInArrow(assign, "id bigint, words array<string>, topic int, confidence double")
+
+
+def _top_words(assigned: DataFrame) -> Lookup:
+    """(topic, top_words): the words that are both frequent in a topic and peculiar to it."""
+    counts = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word")
+    typicality = F.col("count") ** 3 / F.sum("count").over(Window.partitionBy("word")) ** 2
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("typicality"), "word"))
+    return Lookup.of(
+        counts.count()
+        .withColumn("typicality", typicality)
+        .withColumn("place", place)
+        .where(F.col("place") <= N_TOP_WORDS)
+        .groupBy("topic")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("top_words"))
+    )
 
 
-def article_topics(
-    articles: DataFrame, n_topics: int = 20, n_steps: int = 12, seed: int = 1
-) -> DataFrame:
+def article_topics(articles: DataFrame, n_topics: int = 20, seed: int = 1) -> DataFrame:
     """(id, topic, top_words, confidence) per article: its likeliest topic and that one's chance.
 
-    All three are null if the title has no word that says anything.
+    All three are null only if the title has no letter or digit.
     """
     text = F.regexp_replace(F.lower("title"), r"</?\w+>", " ")
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0))
-    titles, n_titles = checkpoint_counted(
-        article_facts(articles, title=F.max("title")).select(
-            F.col("article_id").alias("id"), F.coalesce(words, F.array()).alias("words")
-        )
-    )
-    vocabulary = _vocabulary(titles, n_titles)
-    # Nearly equal topics to start with: the noise only has to break the symmetry between them.
-    counts = np.random.default_rng(seed).uniform(0.85, 1.15, (len(vocabulary), n_topics))
-    for _ in range(n_steps if len(vocabulary) else 0):
-        counts = _recounted(titles, vocabulary, counts)
-    commonest = np.argsort(-counts.T, axis=1)[:, :N_TOP_WORDS]
-    top_words = F.lit([vocabulary.take(indices).to_pylist() for indices in commonest])
-    return _likeliest(titles, _scorer(vocabulary, counts)).select(
-        "id",
-        "topic",
-        F.get(top_words, "topic").cast("array<string>").alias("top_words"),
-        "confidence",
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
+    slots = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(N_SLOTS)))
+    has_words = F.size("words") > 0
+    titles, n_worded = checkpoint_measured(
+        article_facts(articles, title=F.max("title"))
+        .select(F.col("article_id").alias("id"), F.coalesce(words, F.array()).alias("words"))
+        .withColumn("slots", slots),
+        F.count_if(has_words),
     )
+    weights = _word_weights(titles, n_worded)
+    read = partial(Titles.of, word_weights=weights, title_weight=_TITLE_WEIGHT)
+    model = _fitted(titles.where(has_words), n_worded, read, n_topics, seed)
+    assigned = write_scratch(_likeliest(titles, read, model), "assigned-titles")
+    described = _top_words(assigned).join_onto(assigned, "topic", "left")
+    return described.select("id", "topic", "top_words", "confidence")
 
 
 def topic_report(articles: DataFrame, topics: DataFrame, k: int = 3) -> DataFrame:
