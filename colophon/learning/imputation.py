@@ -1,20 +1,23 @@
 """Predict the document types and citation counts that articles lack."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from colophon.functions.rows import list_length, or_zero, plausible_year
+from colophon.functions.rows import commonest, list_length, or_zero, plausible_year
 from colophon.functions.text import blank_to_null
 from colophon.learning.splits import PREDICTION_DIGITS, is_train, role
 from colophon.operators.relations import article_facts, links
-from colophon.workspace import checkpoint_measured
+from colophon.operators.skew import Lookup
+from colophon.workspace import checkpoint, checkpoint_measured
 
 # Just above the logarithm of the greatest count that the catalog can hold.
 _MAX_LOG_COUNT = 22.0
+# The share of a token's probability under a type that comes from its frequency under all types.
+_SMOOTHING = 0.01
+# Every article has this token. It carries the prior, and makes every type a candidate.
+_ANY = "any"
 
 
 def _shape(text: str) -> Column:
@@ -31,13 +34,32 @@ def _type_evidence() -> Column:
         "numbering": F.concat_ws("/", _shape("volume"), _shape("issue"), _shape("page_start")),
         "length": F.round(2 * F.log2(n_pages)).cast("string"),
     }
-    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))
+    tokens = (F.concat_ws("=", F.lit(name), value) for name, value in traits.items())
+    return F.array(F.lit(_ANY), *tokens)
+
+
+def _type_weights(training: DataFrame, n_train: int) -> Lookup:
+    """(token, type, weight): what a token adds to a type's log-probability, where they co-occur.
+
+    Weights are relative to a type that never had the token, so all other pairs need no row. They
+    are whole numbers, so that their sums do not depend on the order of the rows.
+    """
+    tokens = training.select(F.explode("tokens").alias("token"), F.col("known_type").alias("type"))
+    counts = checkpoint(tokens.groupBy("token", "type").count())
+    is_prior = F.col("token") == _ANY
+    types = Lookup.of(counts.where(is_prior).select("type", F.col("count").alias("of_type")))
+    overall = F.sum("count").over(Window.partitionBy("token")) / n_train
+    lift = F.col("count") / F.col("of_type") / overall
+    nats = F.when(is_prior, F.log("of_type")).otherwise(F.log1p(lift * (1 / _SMOOTHING - 1)))
+    weight = F.round(nats * 10**PREDICTION_DIGITS).cast("bigint").alias("weight")
+    return Lookup.of(types.join_onto(counts, "type").select("token", "type", weight))
 
 
 def predict_doc_types(articles: DataFrame) -> DataFrame:
     """(id, role, known_type, predicted_type) per article, by naive Bayes on its imprint.
 
-    The model needs one pass over the training articles, and a missing field is just another token.
+    The model is a table of counts with a row for every token, however many there are. A missing
+    field is just another token, and ties go to the smallest type.
     """
     fields = ("doc_type", "publisher", "volume", "issue", "page_start", "page_end")
     described = article_facts(articles, **{f: F.min(blank_to_null(f)) for f in fields}).select(
@@ -47,20 +69,14 @@ def predict_doc_types(articles: DataFrame) -> DataFrame:
         _type_evidence().alias("tokens"),
     )
     described, n_train = checkpoint_measured(described, F.count_if(is_train()))
-    if n_train == 0:
-        predicted = described.withColumn("predicted_type", F.lit(None).cast("string"))
-    else:
-        stages = [
-            StringIndexer(inputCol="known_type", outputCol="label"),
-            CountVectorizer(inputCol="tokens", outputCol="features"),
-            NaiveBayes(smoothing=0.3, probabilityCol=""),
-        ]
-        types, vocabulary, model = Pipeline(stages=stages).fit(described.where(is_train())).stages
-        naming = IndexToString(
-            inputCol="prediction", outputCol="predicted_type", labels=types.labels
-        )
-        predicted = naming.transform(model.transform(vocabulary.transform(described)))
-    return predicted.select("id", "role", "known_type", "predicted_type")
+    weights = _type_weights(described.where(is_train()), n_train)
+    return (
+        weights.join_onto(described.withColumn("token", F.explode("tokens")), "token", "left")
+        .groupBy("id", "role", "known_type", "type")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("id", "role", "known_type")
+        .agg(commonest("type", "weight").alias("predicted_type"))
+    )
 
 
 def predict_citation_counts(articles: DataFrame) -> DataFrame:

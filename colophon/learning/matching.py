@@ -33,7 +33,12 @@ def dossiers(articles: DataFrame, only: Lookup | None = None) -> DataFrame:
     def seeds(n_hashes: int) -> Column:
         return F.sequence(F.lit(1), F.lit(n_hashes))
 
-    place = F.col("institution")
+    place, absent = F.col("institution"), F.lit(None).cast("string")
+    # Each form of a name is summed on its own, over all the spellings and orgs that come with it.
+    name_forms = F.array(
+        F.struct("full_name", absent.alias("short_name")),
+        F.struct(absent.alias("full_name"), "short_name"),
+    )
     spellings = (
         chosen(identified_authors(articles))
         .groupBy("id", "name", "org")
@@ -49,6 +54,11 @@ def dossiers(articles: DataFrame, only: Lookup | None = None) -> DataFrame:
                 F.transform(seeds(N_INSTITUTION_HASHES), lambda seed: F.xxhash64(seed, place)),
             ).alias("institutions"),
         )
+        .withColumn("name", F.explode(name_forms))
+        .groupBy("id", "name.full_name", "name.short_name")
+        .agg(
+            F.sum("count").alias("count"), smallest_per_place("institutions", N_INSTITUTION_HASHES)
+        )
         .groupBy("id")
         .agg(
             commonest("full_name", "count").alias("full_name"),
