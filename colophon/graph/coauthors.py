@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from colophon.graph.edges import pinned
 from colophon.graph.network import Network, n_pairs
 from colophon.graph.traversal import connected_components, hops_from
+from colophon.graph.triangles import triangles
 from colophon.operators.authors import mention_counts
 from colophon.operators.pairs import pairs_within
 from colophon.operators.ranking import tied_for_most
@@ -38,7 +39,7 @@ def clustering(articles: DataFrame) -> DataFrame:
     """Per author: co-authors, triangles, and the share of co-author pairs who work together."""
     network = Network.of(authorship(articles))
     share = F.coalesce(F.try_divide("n_triangles", n_pairs(F.col("degree"))), F.lit(0.0))
-    counted = network.degrees().join(network.triangles(), "id")
+    counted = network.degrees().join(triangles(network), "id")
     return counted.select(
         "id", F.col("degree").alias("n_coauthors"), "n_triangles", share.alias("clustering")
     )

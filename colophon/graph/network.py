@@ -1,9 +1,10 @@
 """The network of members who share a team, without spelling out the pairs of large teams.
 
 A team of n members has n²/2 pairs and n³/6 triangles, so one consortium paper can outweigh the
-rest of a catalog. Each member of a large team is therefore given a *home*: the largest team it is
-on. Members with the same home all know each other, which a count says as well as edges would.
-Only the remaining pairs become edges.
+rest of a catalog. Members who are on exactly the same large teams therefore form a *cohort*, which
+acts as one node with a size. A cohort's *home* is its largest team. Cohorts with the same home all
+know each other, which a count says as well as edges would. Only two kinds of edge are listed:
+*bridges* between cohorts, and *ties* between members who share a small team and no large one.
 """
 
 from dataclasses import dataclass
@@ -12,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.graph.edges import both_ways
-from colophon.operators.evaluation import with_column_once
 from colophon.operators.pairs import large_groups, pairs_in_small_groups, pairs_within
-from colophon.operators.skew import HotKeys, Lookup, salted_join
+from colophon.operators.skew import Lookup
 from colophon.workspace import checkpoint
 
 LARGE_TEAM = 32
@@ -27,93 +27,62 @@ def n_pairs(n: Column) -> Column:
 
 @dataclass(frozen=True)
 class Network:
-    """``members`` has (id, home, n_housemates); housemates are the others with the same home.
+    """``members`` has (id, cohort), ``bridges`` (src, dst) both ways, ``ties`` two members a and b.
 
-    ``edges`` has (id_a, home_a, id_b, home_b) for the pairs who share a team but not a home.
+    A cohort is a struct of ``key``, ``size`` and ``home``, or null for members of no large team.
     """
 
     members: DataFrame
-    edges: DataFrame
+    bridges: Lookup
+    ties: DataFrame
 
     @classmethod
     def of(cls, memberships: DataFrame, spell_out: int = 0) -> "Network":
         """Build the network from distinct rows of two columns: the team, then the member.
 
-        Teams of up to ``spell_out`` members are never anyone's home, even if they are large.
+        Teams of up to ``spell_out`` members count as small, even if they are large.
         """
-        seats = checkpoint(memberships.toDF("team", "id"))
+        seats = checkpoint(memberships.toDF("team", "id").withColumn("team", F.xxhash64("team")))
         large = large_groups(seats, "team", max(spell_out, LARGE_TEAM))
-        homes = Lookup.of(
-            large.join_onto(seats, "team")
-            .groupBy("id")
-            .agg(F.max(F.struct("group_size", "team"))["team"].alias("home"))
-        )
-        placed = homes.join_onto(seats, "id", "left")
-        if homes.is_empty:
-            pairs = pairs_in_small_groups(placed, "team", "id")
-        else:
-            pairs = pairs_within(placed, "team", "id", clique="home")
-        households = homes.rows.groupBy("home").agg((F.count("*") - 1).alias("n_housemates"))
-        housed = Lookup.of(households).join_onto(homes.rows, "home")
-        members = seats.select("id").distinct().join(housed, "id", "left").fillna(0, "n_housemates")
-        return cls(members, checkpoint(pairs.drop("team").distinct()))
+        large_seats = large.join_onto(seats, "team")
+        cohorts = _cohorts(large_seats)
+        in_teams = cohorts.join_onto(large_seats, "id").select("team", "cohort", "cohort.home")
+        neighbours = pairs_within(checkpoint(in_teams.distinct()), "team", "cohort", clique="home")
+        bridges = Lookup.of(both_ways(neighbours, "cohort_a", "cohort_b").distinct())
+
+        small_seats = cohorts.join_onto(large.join_onto(seats, "team", "left_anti"), "id", "left")
+        same_home = F.col("cohort_a.home") == F.col("cohort_b.home")
+        pairs = pairs_in_small_groups(small_seats, "team", "id").where(~same_home.eqNullSafe(True))
+        ends = ["cohort_a", "cohort_b"]
+        ties = bridges.renamed(*ends).join_onto(pairs.drop("team").distinct(), ends, "left_anti")
+        members = seats.select("id").distinct().join(cohorts.rows, "id", "left")
+        return cls(members, bridges, checkpoint(ties))
 
     def arcs(self) -> DataFrame:
-        """The edges in both directions, as (src, dst)."""
-        return both_ways(self.edges, "id_a", "id_b")
+        """The ties in both directions, as (src, dst)."""
+        return both_ways(self.ties, "id_a", "id_b")
 
     def degrees(self) -> DataFrame:
         """(id, degree): each member's number of distinct team mates."""
-        mates = self.members.select("id", "n_housemates").union(self.arcs().select("src", F.lit(1)))
-        return mates.groupBy("id").agg(F.sum("n_housemates").alias("degree"))
-
-    def triangles(self) -> DataFrame:
-        """(id, n_triangles): the pairs of each member's team mates who are team mates too.
-
-        Three, two or none of a triangle's corners share a home. Only the last kind is listed.
-        """
-        at_home = self.members.select("id", n_pairs(F.col("n_housemates")).alias("n"))
-        credits = at_home.union(self._visiting_triangles()).union(self._listed_triangles())
-        return credits.groupBy("id").agg(F.sum("n").alias("n_triangles"))
-
-    def _visiting_triangles(self) -> DataFrame:
-        """An outsider with edges to several housemates closes a triangle with any two of them."""
-        visits = (
-            self.edges.select("id_a", "id_b", "home_b")
-            .union(self.edges.select("id_b", "id_a", "home_a"))
-            .toDF("outsider", "host", "home")
-            .dropna()
-        )
-        n_hosts = visits.groupBy("outsider", "home").count()
-        hosts = salted_join(visits, n_hosts, ["outsider", "home"])
-        return n_hosts.select("outsider", n_pairs(F.col("count"))).union(
-            hosts.select("host", F.col("count") - 1)
-        )
-
-    def _listed_triangles(self) -> DataFrame:
-        """Find each triangle of edges once, from its corner with the fewest edges.
-
-        Edges point to the end with more edges. Of E edges at most sqrt(2E) then leave any member,
-        however well connected, which bounds the arrays gathered here.
-        """
-        arcs = self.arcs()
-        hot = HotKeys.of(arcs, "src")
-        n_edges = arcs.groupBy("src").count()
-        ranked = hot.join(arcs, n_edges.toDF("dst", "dst_edges"), "dst")
-        ranked = hot.join(ranked, n_edges.toDF("src", "src_edges"), "src")
-        upward = (F.col("src_edges") < F.col("dst_edges")) | (
-            (F.col("src_edges") == F.col("dst_edges")) & (F.col("src") < F.col("dst"))
-        )
-        above = checkpoint(
-            ranked.where(upward).groupBy("src").agg(F.collect_list("dst").alias("above_src"))
+        housed = self.members.select("id", "cohort", "cohort.home")
+        households = Lookup.of(housed.dropna(subset="home").groupBy("home").count())
+        by_cohort = self.bridges.rows.groupBy(F.col("src").alias("cohort"))
+        bridged = Lookup.of(by_cohort.agg(F.sum("dst.size").alias("n")))
+        counted = bridged.join_onto(households.join_onto(housed, "home", "left"), "cohort", "left")
+        in_large_teams = F.coalesce(F.col("count") - 1, F.lit(0)) + F.coalesce("n", F.lit(0))
+        mates = counted.select("id", in_large_teams.alias("n"))
+        mates = mates.union(self.arcs().select("src", F.lit(1)))
+        return mates.groupBy("id").agg(F.sum("n").alias("degree"))
+
+
+def _cohorts(large_seats: DataFrame) -> Lookup:
+    """(id, cohort) for the members of large teams. A cohort's key is a hash of its set of teams."""
+    placed = checkpoint(
+        large_seats.groupBy("id").agg(
+            F.xxhash64(F.bit_xor("team")).alias("key"),
+            F.max(F.struct("group_size", "team"))["team"].alias("home"),
         )
-        bases = above.where(F.size("above_src") > 1).withColumn("dst", F.explode("above_src"))
-        closed = with_column_once(
-            hot.join(bases, above.toDF("dst", "above_dst"), "dst"),
-            "apexes",
-            F.array_intersect("above_src", "above_dst"),
-        ).where(F.size("apexes") > 0)
-        corners = closed.select(
-            F.size("apexes").alias("n"), F.concat(F.array("src", "dst"), "apexes").alias("corners")
-        ).select("n", F.posexplode("corners"))
-        return corners.select("col", F.when(F.col("pos") < 2, F.col("n")).otherwise(1))
+    )
+    sizes = Lookup.of(placed.groupBy("key").agg(F.count("*").alias("size")))
+    cohort = F.struct("key", "size", "home").alias("cohort")
+    return Lookup.of(sizes.join_onto(placed, "key").select("id", cohort))

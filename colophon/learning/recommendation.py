@@ -4,9 +4,11 @@ Authors meet through *circles*: the teams around a senior co-author, an institut
 as a whole. A candidate's score through a circle is the author's share of recent work in it times
 the candidate's share of the circle, and the best circle counts.
 
-The top candidates are found exactly, yet without pairing up the members of a circle: circles are
-read from their most active member down, and only as deep as someone's list could still change
-(the threshold algorithm of Fagin, Lotem and Naor, 2001).
+The top candidates are found exactly, yet without pairing up the members of a circle. Only a
+fixed number of its most active members are offered. Where an unread member could still change
+someone's list, the circle is dealt into smaller ones, and only those readers go on to them (after
+the threshold algorithm of Fagin, Lotem and Naor, 2001). Team mates from large teams are struck from
+the offers once per cohort of ``graph.network``, not once per author.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +17,7 @@ from pyspark.sql import functions as F
 from colophon.functions.names import institution
 from colophon.graph.network import Network
 from colophon.operators.relations import article_facts, hot_ids, mentions
-from colophon.operators.skew import HotKeys
-from colophon.session import temporary_settings
+from colophon.operators.skew import HotKeys, Lookup
 from colophon.workspace import checkpoint, checkpoint_counted
 
 HALF_LIFE_YEARS = 5
@@ -25,7 +26,7 @@ PULL = {"field": 3.0, "institution": 0.7, "senior": 0.7}
 
 # Weights are whole numbers, so that sums, and with them ties, never depend on the order of rows.
 _FRESH_WEIGHT = 1024
-_DEEPENING = 8
+_FAN_OUT = 8
 
 
 def _past_seats(articles: DataFrame, last_year: int, hot: HotKeys) -> DataFrame:
@@ -45,11 +46,11 @@ def _past_seats(articles: DataFrame, last_year: int, hot: HotKeys) -> DataFrame:
 
 
 def _memberships(seats: DataFrame, network: Network, hot: HotKeys) -> DataFrame:
-    """(circle, author_id, home, weight, affinity) for each author in each of their circles."""
+    """(circle, author_id, cohort, weight, affinity) for each author in each of their circles."""
     authors = checkpoint(
         seats.groupBy("author_id")
         .agg(F.sum("weight").alias("activity"))
-        .join(network.members.select(F.col("id").alias("author_id"), "home"), "author_id")
+        .join(network.members.select(F.col("id").alias("author_id"), "cohort"), "author_id")
     )
     described = checkpoint(hot.join(seats, authors, "author_id"))
     seniors = described.groupBy("article_id").agg(
@@ -59,9 +60,9 @@ def _memberships(seats: DataFrame, network: Network, hot: HotKeys) -> DataFrame:
     return (
         hot.join(described, seniors, "article_id")
         .withColumn("field", F.lit(0))
-        .unpivot(["author_id", "home", "activity", "weight"], list(PULL), "kind", "key")
+        .unpivot(["author_id", "cohort", "activity", "weight"], list(PULL), "kind", "key")
         .dropna(subset="key")
-        .groupBy(F.xxhash64("kind", "key").alias("circle"), "author_id", "home")
+        .groupBy(F.xxhash64("kind", "key").alias("circle"), "author_id", "cohort")
         .agg(
             F.sum("weight").alias("weight"),
             (F.max(pull) * F.sum("weight") / F.max("activity")).alias("affinity"),
@@ -69,19 +70,56 @@ def _memberships(seats: DataFrame, network: Network, hot: HotKeys) -> DataFrame:
     )
 
 
-def _most_active(memberships: DataFrame, depth: int) -> DataFrame:
-    """The first ``depth`` members of every circle, cut off in each task before the shuffle."""
-    order = Window.partitionBy("circle").orderBy(F.desc("weight"), "author_id")
-    heads = memberships.select(
+def _heads(memberships: DataFrame, depth: int) -> DataFrame:
+    """The most active members of each circle, with only a few from any one cohort or home.
+
+    Every limit is fixed and applied in each task before the shuffle. ``ends_home`` and
+    ``ends_circle`` mark the last member before a limit: nobody cut off there ranks higher.
+    """
+
+    def leading(rows: DataFrame, within: list[str], limit: int, mark: str) -> DataFrame:
+        order = Window.partitionBy(*within).orderBy(F.desc("weight"), "author_id")
+        placed = rows.withColumn(mark, F.row_number().over(order)).where(F.col(mark) <= limit)
+        return placed.withColumn(mark, F.col(mark) == limit)
+
+    members = memberships.withColumn("home", F.col("cohort.home"))
+    members = leading(members, ["circle", "cohort"], depth, "ends_cohort")
+    members = leading(members, ["circle", "home"], 2 * depth, "ends_home")
+    return leading(members, ["circle"], 8 * depth, "ends_circle").select(
         "circle",
         F.col("author_id").alias("candidate"),
-        F.col("home").alias("candidate_home"),
+        F.col("cohort").alias("candidate_cohort"),
         F.col("weight").alias("candidate_weight"),
-        F.row_number().over(order).alias("place"),
+        "ends_home",
+        "ends_circle",
+    )
+
+
+def _shortlists(
+    readers: DataFrame, heads: DataFrame, network: Network, hot: HotKeys, depth: int
+) -> DataFrame:
+    """For each ``audience``, a cohort in a circle, its first ``depth`` heads off its large teams.
+
+    A row with ``bounds_rest`` ranks above members who were not read. It is listed for that reason
+    even if the cohort knows it, but is then no ``is_stranger``.
+    """
+    ends = ["cohort", "candidate_cohort"]
+    bridges = network.bridges.rows.toDF(*ends).withColumn("is_bridged", F.lit(True))
+    bridged = Lookup(bridges, network.bridges.n_bytes)
+    offered = hot.join(readers.select("audience", "circle", "cohort").distinct(), heads, "circle")
+    same_home = (F.col("cohort.home") == F.col("candidate_cohort.home")).eqNullSafe(True)
+    order = Window.partitionBy("audience").orderBy(F.desc("candidate_weight"), "candidate")
+    is_last = F.col("place") == depth
+    return (
+        bridged.join_onto(offered, ends, "left")
+        .withColumn("is_stranger", ~same_home & F.isnull("is_bridged"))
+        .withColumn("bounds_rest", F.col("ends_circle") | (F.col("ends_home") & ~same_home))
+        .where(F.col("is_stranger") | F.col("bounds_rest"))
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= depth)
+        .withColumn("bounds_rest", F.col("bounds_rest") | is_last)
+        .select("audience", "candidate", "candidate_weight", "is_stranger", "bounds_rest")
     )
-    limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(depth)}
-    with temporary_settings(memberships.sparkSession, limit):
-        return checkpoint(heads.where(F.col("place") <= depth))
 
 
 def _score() -> Column:
@@ -97,21 +135,26 @@ def recommend_coauthors(articles: DataFrame, last_year: int, k: int = 5) -> Data
     seats = checkpoint(_past_seats(articles, last_year, hot_authors))
     network = Network.of(seats.select("article_id", "author_id"))
     acquainted = network.arcs().toDF("author_id", "candidate")
-    memberships = checkpoint(_memberships(seats, network, hot_authors))
-    hot_circles = HotKeys.of(memberships, "circle")
+    memberships, n_readers = checkpoint_counted(_memberships(seats, network, hot_authors))
     # One article's worth of extra weight keeps a circle of two from looking like a certainty.
     totals = memberships.groupBy("circle").agg((F.sum("weight") + _FRESH_WEIGHT).alias("total"))
-    readers = hot_circles.join(memberships, totals, "circle").select(
-        "circle", "author_id", "home", (F.col("affinity") / F.col("total")).alias("rate")
+    readers = checkpoint(
+        HotKeys.of(memberships, "circle", n_readers)
+        .join(memberships, totals, "circle")
+        .select("circle", "author_id", "cohort", (F.col("affinity") / F.col("total")).alias("rate"))
     )
     best_first = Window.partitionBy("author_id").orderBy(F.desc("score"), "candidate")
-    best, depth = None, 2 * k
+    best, depth = None, 3 * k
     while True:
-        heads = _most_active(memberships, depth)
+        audiences = readers.withColumn("audience", F.xxhash64("circle", "cohort"))
+        # Every reader meets `depth` offers, so it weighs that much in a slice.
+        hot_keys = F.array(F.xxhash64("circle"), F.xxhash64("audience"))
+        hot = HotKeys.among(audiences, F.flatten(F.array_repeat(hot_keys, depth)))
+        heads = _heads(memberships, depth)
+        shortlists = checkpoint(_shortlists(audiences, heads, network, hot, depth))
         offers = (
-            hot_circles.join(readers, heads, "circle")
+            hot.join(audiences, shortlists.where("is_stranger"), "audience")
             .where(F.col("author_id") != F.col("candidate"))
-            .where(F.coalesce(F.col("home") != F.col("candidate_home"), F.lit(True)))
             .select("author_id", "candidate", _score().alias("score"))
         )
         best = checkpoint(
@@ -122,18 +165,32 @@ def recommend_coauthors(articles: DataFrame, last_year: int, k: int = 5) -> Data
             .withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= k)
         )
-        # An author reads on in a circle while its last member read still beats their k-th best.
+        # An author reads on in a circle while its unread members could beat their k-th best.
         bar = F.struct("score", F.bitwise_not("candidate").alias("earliness"))
         kth = best.where(F.col("rank") == k).select("author_id", bar.alias("bar"))
-        unfinished = hot_circles.join(readers, heads.where(F.col("place") == depth), "circle")
-        hopeful = (
+        unfinished = hot.join(audiences, shortlists.where("bounds_rest"), "audience")
+        hopeful, n_readers = checkpoint_counted(
             hot_authors.join(unfinished, kth, "author_id", "left")
             .withColumn("score", _score())
             .where(F.isnull("bar") | (bar > F.col("bar")))
+            .select(*readers.columns)
+            .distinct()
         )
-        readers, n_readers = checkpoint_counted(hopeful.select(*readers.columns))
         if n_readers == 0:
             return best.select("author_id", "rank", "candidate").toDF(
                 "author_id", "suggestion_rank", "suggested_id"
             )
-        depth *= _DEEPENING
+        readers, memberships = _dealt_out(hopeful, memberships)
+
+
+def _dealt_out(readers: DataFrame, memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the circles that still have readers: a member goes to one part, a reader to all."""
+    still_read = Lookup.of(readers.select("circle").distinct())
+    own_part = F.pmod(F.hash("circle", "author_id"), F.lit(_FAN_OUT))
+    members = still_read.join_onto(memberships, "circle", "left_semi").withColumn("part", own_part)
+    visitors = readers.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_FAN_OUT - 1))))
+
+    def in_parts(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("circle", F.xxhash64("circle", "part")).drop("part")
+
+    return in_parts(visitors), checkpoint(in_parts(members))

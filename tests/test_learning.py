@@ -9,8 +9,11 @@ from string import ascii_lowercase
 
 from pyspark.sql import functions as F
 
+from colophon.graph import network
 from colophon.learning import imputation, matching, persons, recommendation, topics
+from colophon.operators.records import conform
 from colophon.plans import models
+from colophon.schemas import TABLE_SCHEMA
 from colophon.sources.tables import SCHEMAS, read_articles, read_table
 from tests import brute_force
 from tests.support import article, author, bag, catalog, load_rows
@@ -31,6 +34,23 @@ def test_doc_types(spark, sample_dir):
     assert bag(again.select("id", "predicted_type")) == bag(result.select("id", "predicted_type"))
 
 
+def test_every_publisher_is_evidence_however_many_there_are(spark):
+    articles = spark.range(600_000).selectExpr(
+        "5 * (id DIV 2) + id % 2 AS id",
+        "string(id DIV 2) AS publisher",
+        "if(id DIV 2 % 3 = 0, 'Book', 'Journal') AS doc_type",
+        *(f"NULL AS {name}" for name in ("year", "volume", "issue", "page_start", "page_end")),
+    )
+    predicted = imputation.predict_doc_types(conform(articles, TABLE_SCHEMA))
+    assert predicted.where("role = 'test' AND predicted_type = known_type").count() == 300_000
+
+
+def test_the_usual_name_is_counted_over_all_affiliations(spark):
+    mentions = [author(1, "Al Bo", org) for org in "ABC"] + [author(1, "Cy Do", "A")] * 2
+    [row] = matching.dossiers(catalog(spark, article(1, mentions))).collect()
+    assert "bo" in row.dossier.full_name and "bo" in row.dossier.short_name
+
+
 def test_citation_counts(spark, sample_dir):
     result = models.learn_citation_count(spark, sample_dir)
     train, test = (result.where(F.col("role") == role).collect() for role in ("train", "test"))
@@ -141,6 +161,14 @@ def test_stopping_early_gives_the_top_of_the_full_ranking(spark, odd_dir):
     assert bag(top) == bag(everyone.where("suggestion_rank <= 5"))
 
 
+def test_cohorts_and_dealt_out_circles_change_no_suggestion(spark, odd_dir, monkeypatch):
+    articles = read_articles(spark, odd_dir)
+    everyone = recommendation.recommend_coauthors(articles, 2017, k=500)
+    monkeypatch.setattr(network, "LARGE_TEAM", 2)
+    top = recommendation.recommend_coauthors(articles, 2017, k=1)
+    assert bag(top) == bag(everyone.where("suggestion_rank = 1"))
+
+
 def test_suggestions_reach_past_a_large_team(spark):
     past = [set(range(40)), set(range(40)), {50, 51}]
     articles = catalog(spark, *(article(n, team, year=2010) for n, team in enumerate(past)))
@@ -168,6 +196,32 @@ def test_topics_separate_fields_with_their_own_vocabulary(spark):
         assert row.author_articles >= 0.9 * row.n_articles
 
 
+def test_topics_are_found_although_their_vocabularies_overlap(spark):
+    # Made-up titles: neighbouring fields share a third of their words, and all share a few.
+    rng = random.Random(4)
+
+    def title(field: int) -> str:
+        own = rng.sample(range(20 * field, 20 * field + 30), 5)
+        return " ".join([*(f"w{word}" for word in own), *rng.sample(["a", "of", "on", "new"], 2)])
+
+    articles = catalog(spark, *(article(n, title=title(n % 6)) for n in range(1800)))
+    found = bag(topics.article_topics(articles, n_topics=6).selectExpr("id % 6", "topic"))
+    largest = dict(found.most_common(6))
+    assert len({topic for _, topic in largest}) == 6 and min(largest.values()) >= 285
+
+
+def test_short_words_in_a_third_of_the_titles_still_define_topics(spark):
+    titles = ["AI ML", "5G RF", "DB IO"]
+    articles = catalog(spark, *(article(n, title=titles[n % 3]) for n in range(63)))
+    found = bag(topics.article_topics(articles, n_topics=3).select("top_words"))
+    assert found == {(("ai", "ml"),): 21, (("5g", "rf"),): 21, (("db", "io"),): 21}
+
+
+def test_every_title_gets_a_topic_however_many_words_there_are(spark):
+    articles = spark.range(160_000).selectExpr("id", "concat('w', id DIV 2) AS title", "0 AS year")
+    assert topics.article_topics(articles, n_topics=4).dropna().count() == 160_000
+
+
 def test_hidden_ids_and_held_out_verdicts_are_recovered(spark, sample_dir):
     rows, hidden = load_rows(sample_dir, "articles"), {}
     for row in rows:

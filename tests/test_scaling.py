@@ -1,6 +1,7 @@
 """The tools for hot groups, and the shape of the plans that matter most on large inputs."""
 
 from itertools import combinations
+from math import comb
 from types import SimpleNamespace
 
 import pytest
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from colophon import cli, workspace
 from colophon.graph import coauthors, duplicates
 from colophon.graph.communities import communities
+from colophon.learning.recommendation import recommend_coauthors
 from colophon.operators import related, skew
 from colophon.operators.pairs import pairs_within
 from colophon.operators.ranking import top_ranks
+from colophon.operators.records import conform
 from colophon.operators.relations import hot_ids
 from colophon.plans import author_tables, headlines, loading
+from colophon.schemas import TABLE_SCHEMA
 from colophon.session import temporary_settings
 from tests.support import bag, physical_plan
 from tests.test_queries_match_sql import STATEMENTS
@@ -46,6 +50,14 @@ def test_hot_authors_and_hot_article_ids_are_found_together(spark):
     assert {row.id for row in copies.where(F.col(skew.SLICE) > 0).collect()} == {-5, -7}
 
 
+def test_an_id_that_is_hot_through_one_giant_list_is_found(spark):
+    giant = f"sequence(1L, if(id = 0, {4 * skew.ROWS_PER_SLICE}, 1)) AS references"
+    copies = hot_ids(spark.range(9).selectExpr("id", giant), "references").replicate(
+        spark.range(9), "id"
+    )
+    assert {row.id for row in copies.where(F.col(skew.SLICE) > 0).collect()} == {0}
+
+
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, capsys, as_if_huge):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for n_rows, is_broadcast in ((2, True), (200, False)):
@@ -96,6 +108,35 @@ class TestGroupsFarTooLargeToPairUp:
         result = coauthors.clustering(huge_team_entered_twice).drop("id")
         assert bag(result) == {expected: self.SIZE}
 
+    @pytest.fixture
+    def teams_sharing_half(self, spark):
+        """Authors 0 to 19,999 and 10,000 to 29,999. Each n below 10,000 also knows n + 20,000."""
+        teams = spark.range(40_000).selectExpr(
+            "id DIV 20000", "array(struct(id - id DIV 20000 * 10000 AS id))"
+        )
+        couples = spark.range(10_000).selectExpr(
+            "id + 2", "array(struct(id), struct(id + 20000 AS id))"
+        )
+        articles = teams.union(couples).toDF("id", "authors").withColumn("year", F.lit(2000))
+        return conform(articles, TABLE_SCHEMA)
+
+    def test_the_triangles_of_huge_teams_that_overlap(self, teams_sharing_half):
+        result = coauthors.clustering(teams_sharing_half)
+        in_one_team = (20_000, comb(19_999, 2) + 10_000)
+        in_both = (29_999, comb(29_999, 2) - 10_000**2 + 10_000)
+        expected = dict.fromkeys([(0, *in_one_team), (1, *in_both), (2, *in_one_team)], 10_000)
+        assert bag(result.selectExpr("id DIV 10000", "n_coauthors", "n_triangles")) == expected
+
+    def test_the_core_of_huge_teams_that_overlap(self, teams_sharing_half):
+        result = coauthors.core(teams_sharing_half).drop("id")
+        assert bag(result) == {(20_000, 20_000): 20_000, (29_999, 29_999): 10_000}
+
+    def test_suggestions_for_huge_teams_that_overlap(self, teams_sharing_half):
+        result = recommend_coauthors(teams_sharing_half, 2017).selectExpr(
+            "author_id DIV 10000", "suggested_id DIV 10000", "abs(author_id - suggested_id) = 20000"
+        )
+        assert bag(result) == {(0, 2, False): 50_000, (2, 0, False): 50_000}
+
     def test_one_work_under_very_many_ids(self, spark):
         articles = spark.range(2 * self.SIZE).selectExpr(
             "id DIV 2 AS id", "string(id % 2) AS title", "array(struct(1L AS id)) AS authors"
