@@ -20,15 +20,19 @@ def both_ways(pairs: DataFrame, a: str, b: str, *carried: str) -> DataFrame:
 
 
 @contextmanager
-def pinned(edges: DataFrame, key: str) -> Iterator[Pinned]:
-    """Pin ``edges``, which should be a checkpoint, for a loop that joins them with nodes.
+def pinned(
+    edges: DataFrame, key: str, n_edges: int | None = None, hot: HotKeys | None = None
+) -> Iterator[Pinned]:
+    """Pin ``edges`` for a loop that joins them with nodes.
+
+    Unless their number and their hot keys are given, ``edges`` should be a checkpoint.
 
     Inside the block every shuffle has the edges' partitioning and checkpoints remember it, so the
     nodes that one step aggregates are already in place for the join of the next.
     """
-    spark, n_edges = edges.sparkSession, edges.count()
+    spark, n_edges = edges.sparkSession, edges.count() if n_edges is None else n_edges
     with (
         fixed_partitioning(spark, partitions_for(spark, n_edges, MIN_PARTITION_EDGES)),
-        closing(Pinned(edges, key, HotKeys.of(edges, key, n_edges))) as laid_out,
+        closing(Pinned(edges, key, hot or HotKeys.of(edges, key, n_edges))) as laid_out,
     ):
         yield laid_out

@@ -10,13 +10,20 @@ from colophon.graph.edges import pinned
 from colophon.graph.traversal import hops_from
 from colophon.operators.ranking import tied_for_most
 from colophon.operators.relations import hot_ids, links
-from colophon.workspace import checkpoint, checkpoint_measured
+from colophon.workspace import checkpoint, checkpoint_counted, checkpoint_measured
+
+# Finished steps are folded into one table when there are this many, which frees their checkpoints.
+_MAX_SEPARATE_STEPS = 8
 
 
 def _article_ids(articles: DataFrame) -> DataFrame:
     return articles.select("id").dropna().distinct()
 
 
+def _summed(credits: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, credits).groupBy("id").agg(F.sum("credit").alias("credit"))
+
+
 def pagerank(articles: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """(id, score) per article; every score is within the fraction ``tolerance`` of the true one.
 
@@ -30,9 +37,11 @@ def pagerank(articles: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
     """
     hot = hot_ids(articles, "references")
     ids = _article_ids(articles)
-    known = checkpoint(hot.join(links(articles), ids.toDF("cited_id"), "cited_id", "left_semi"))
+    known, n_links = checkpoint_counted(
+        hot.join(links(articles), ids.toDF("cited_id"), "cited_id", "left_semi")
+    )
     shares = known.groupBy("citing_id").agg((damping / F.count("*")).alias("share"))
-    with pinned(checkpoint(hot.join(known, shares, "citing_id")), "citing_id") as out_links:
+    with pinned(hot.join(known, shares, "citing_id"), "citing_id", n_links, hot) as out_links:
         credits = [checkpoint(ids.withColumn("credit", F.lit(1.0)))]
         allowance = tolerance / (1 + tolerance)
         for step in count(1):
@@ -46,11 +55,12 @@ def pagerank(articles: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
                 .where(F.col("credit") > floor)
             )
             received, largest = checkpoint_measured(received, F.max("credit"))
+            if len(credits) == _MAX_SEPARATE_STEPS:
+                credits = [checkpoint(_summed(credits))]
             credits.append(received)
             if largest <= allowance:
                 break
-        summed = reduce(DataFrame.union, credits).groupBy("id").agg(F.sum("credit").alias("credit"))
-        summed, total = checkpoint_measured(summed, F.sum("credit"))
+        summed, total = checkpoint_measured(_summed(credits), F.sum("credit"))
     return summed.select("id", F.try_divide("credit", F.lit(total)).alias("score"))
 
 

@@ -7,7 +7,7 @@ from colophon.functions.rows import or_zero
 from colophon.operators.pairs import large_groups, pairs_in_small_groups, pairs_within
 from colophon.operators.relations import links
 from colophon.operators.skew import HotKeys, Lookup, salted_join
-from colophon.workspace import checkpoint
+from colophon.workspace import checkpoint, checkpoint_counted
 
 # Reference lists beyond this length are searched rather than expanded into pairs.
 LONG_LIST = 500
@@ -137,21 +137,20 @@ def _compare_by_prefix(some_links: DataFrame, min_shared: int, min_overlap: floa
         .select(F.col("col").alias("cited_id"), "id", size, n_left, is_late.alias("is_late"))
     )
     enough = needed_together(F.col("size_a") + F.col("size_b"))
-    candidates = (
+    candidates, n_candidates = checkpoint_counted(
         pairs_within(prefixes, "cited_id", "id", clique="is_late")
         .where(F.least("n_left_a", "n_left_b") >= enough)
         .select("id_a", "id_b")
         .distinct()
     )
-    return (
-        candidates.join(sets.select("id", "cited").toDF("id_a", "cited_a"), "id_a")
-        .join(sets.select("id", "cited").toDF("id_b", "cited_b"), "id_b")
-        .select(
-            "id_a",
-            "id_b",
-            F.size(F.array_intersect("cited_a", "cited_b")).cast("bigint").alias("n_shared"),
-            (F.size("cited_a") + F.size("cited_b")).alias("total_size"),
-        )
+    ends = candidates.select(F.explode(F.array("id_a", "id_b")).alias("id"))
+    hot, lists = HotKeys.of(ends, "id", n_candidates), sets.select("id", "cited")
+    with_first = hot.join(candidates, lists.toDF("id_a", "cited_a"), "id_a")
+    return hot.join(with_first, lists.toDF("id_b", "cited_b"), "id_b").select(
+        "id_a",
+        "id_b",
+        F.size(F.array_intersect("cited_a", "cited_b")).cast("bigint").alias("n_shared"),
+        (F.size("cited_a") + F.size("cited_b")).alias("total_size"),
     )
 
 
