@@ -13,18 +13,23 @@ from colophon.operators.relations import (
     mentioned_ids,
     mentions,
 )
-from colophon.operators.skew import Lookup, salted_join
+from colophon.operators.skew import salted_join
 from colophon.operators.updates import latest_versions
 from colophon.streaming.feed import FeedJob, first_sightings
 from colophon.streaming.tables import MergedTable, summed_by
-from colophon.workspace import checkpoint
+from colophon.workspace import checkpoint, checkpoint_counted
+
+# The leaderboard follows this many times as many places as it shows.
+_RESERVE = 4
 
 
 class Leaderboard(FeedJob):
     """The authors ranked up to ``k`` by mentions in the latest version of each article.
 
     A batch takes back the mentions of the versions that it replaces and adds those of the new
-    ones, so no other article is counted again.
+    ones. It looks up only its own articles and authors. Ranks are kept for the *contenders*, all
+    authors from some count upwards, and only changed authors can join or leave those. All counts
+    are read again only if corrections leave fewer than ``k`` contenders.
     """
 
     def __init__(self, spark: SparkSession, path: str, k: int = 10):
@@ -32,8 +37,8 @@ class Leaderboard(FeedJob):
         self._k = k
         byline = "id bigint, changed_at timestamp, update_id bigint, author_ids array<bigint>"
         count = "id bigint, n_articles bigint"
-        self._bylines = MergedTable(spark, f"{path}/bylines", byline, latest_versions)
-        self._counts = MergedTable(spark, f"{path}/counts", count, summed_by("id"))
+        self._bylines = MergedTable(spark, f"{path}/bylines", byline, latest_versions, key="id")
+        self._counts = MergedTable(spark, f"{path}/counts", count, summed_by("id"), key="id")
         self._board = MergedTable(spark, f"{path}/board", f"{count}, author_rank int")
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -47,16 +52,32 @@ class Leaderboard(FeedJob):
             return ids.withColumn("n_articles", F.lit(amount).cast("bigint"))
 
         arrived = checkpoint(latest_versions(bylines))
-        stored = self._bylines.read_unmerged(before=batch_id)
-        old = latest_versions(Lookup.of(arrived.select("id")).join_onto(stored, "id", "left_semi"))
+        old = self._bylines.look_up(arrived, before=batch_id)
         new = latest_versions(old.unionByName(arrived))
-        self._counts.upsert(credited(new, 1).union(credited(old, -1)), batch_id)
+        changes = checkpoint(summed_by("id")(credited(new, 1).union(credited(old, -1))))
+        self._counts.upsert(changes, batch_id)
         self._bylines.upsert(arrived, batch_id)
-        counts = self._counts.read().where(F.col("n_articles") > 0)
-        self._board.replace(top_ranks(counts, [], "n_articles", self._k, "author_rank"), batch_id)
+        contenders = self._contenders(changes, batch_id)
+        ranked = top_ranks(contenders, [], "n_articles", _RESERVE * self._k, "author_rank")
+        # The last place may be shared by most authors, so it is kept only if it is shown.
+        rank = F.col("author_rank")
+        is_kept = (rank <= self._k) | (rank < ranked.agg(F.max(rank)).scalar())
+        self._board.replace(ranked.where(is_kept), batch_id)
+
+    def _contenders(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """(id, n_articles) of all authors from some count upwards: ``k`` or more, or everyone."""
+        n_articles = F.col("n_articles")
+        former = self._board.read_unmerged(before=batch_id).drop("author_rank")
+        if lowest := former.agg(F.min(n_articles)).first()[0]:
+            changed = self._counts.look_up(changes).where(n_articles >= lowest)
+            unchanged = former.join(changes, "id", "left_anti")
+            contenders, n_contenders = checkpoint_counted(unchanged.union(changed))
+            if n_contenders >= self._k:
+                return contenders
+        return self._counts.read().where(n_articles > 0)
 
     def result(self) -> DataFrame:
-        return self._board.read()
+        return self._board.read().where(F.col("author_rank") <= self._k)
 
 
 def _first_appearances(appearances: DataFrame) -> DataFrame:

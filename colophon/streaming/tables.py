@@ -2,10 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from colophon.operators.skew import Lookup
+from colophon.session import temporary_settings
 from colophon.sources.filesystem import Location
 from colophon.sources.snapshots import SnapshotTable, Version
 
@@ -13,6 +15,10 @@ Merge = Callable[[DataFrame], DataFrame]
 
 _FULL = "full"
 _CHANGES = "changes"
+_BUCKET = "key_bucket"
+_N_BUCKETS = 4096
+# Small pages, so that reading one bucket of a sorted file reads little else.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 def summed_by(*keys: str) -> Merge:
@@ -31,7 +37,8 @@ class MergedTable:
     ``merge`` reduces rows to one per key, and must give the same result however they are grouped
     or ordered. A batch writes only its changes; the table is rewritten once those outweigh it, so
     the cost per row stays constant as it grows. Versions carry their batch's number, which makes
-    replaying a batch harmless.
+    replaying a batch harmless. With a ``key``, files are sorted by a hash bucket of that column,
+    which lets ``look_up`` skip the rest; ``schema`` must then be given as text.
     """
 
     def __init__(
@@ -40,10 +47,12 @@ class MergedTable:
         path: str,
         schema: StructType | str,
         merge: Merge = lambda rows: rows,
+        key: str | None = None,
     ):
         self._spark = spark
         self._schema = schema
         self._merge = merge
+        self._key = key
         self._snapshots = SnapshotTable(spark, path)
 
     def read(self) -> DataFrame:
@@ -52,24 +61,41 @@ class MergedTable:
 
     def read_unmerged(self, before: int | None = None) -> DataFrame:
         """The stored rows, or those of the batches before one, for filtering ahead of a merge."""
-        return self._scan(self._live(before))
+        return self._scan(self._live(before)).drop(_BUCKET)
+
+    def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The merged rows of the given keys, reading only the Parquet pages of their buckets."""
+        wanted = Lookup.of(keys.select(self._key).distinct())
+        buckets = wanted.rows.agg(F.collect_set(self._bucket())).first()[0]
+        in_buckets = f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})"
+        stored = self._scan(self._live(before)).where(in_buckets).drop(_BUCKET)
+        return self._merge(wanted.join_onto(stored, self._key, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch's rows into the table."""
         live = self._live(batch_id)
         sizes = [Location(self._spark, version.path).size() for version in live]
         if not live or sum(sizes[:-1]) >= sizes[-1]:
-            self.replace(self._merge(self._scan(live).unionByName(rows)), batch_id)
+            self.replace(self._merge(self._scan(live).drop(_BUCKET).unionByName(rows)), batch_id)
         else:
             self.append(self._merge(rows), batch_id)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows as they are."""
-        self._snapshots.publish(rows, _CHANGES, batch_id)
+        self._publish(rows, _CHANGES, batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table as of this batch."""
-        self._snapshots.publish(rows, _FULL, batch_id)
+        self._publish(rows, _FULL, batch_id)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(_N_BUCKETS)).cast("int")
+
+    def _publish(self, rows: DataFrame, label: str, batch_id: int) -> None:
+        if self._key:
+            rows = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
+        with temporary_settings(rows.sparkSession, _SMALL_PAGES if self._key else {}):
+            self._snapshots.publish(rows, label, batch_id)
 
     def _live(self, before: int | None) -> list[Version]:
         """One version per batch, from the newest back to the last full one."""
@@ -82,7 +108,8 @@ class MergedTable:
         return list(live.values())
 
     def _scan(self, versions: list[Version]) -> DataFrame:
+        schema = f"{self._schema}, {_BUCKET} int" if self._key else self._schema
         if not versions:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return self._spark.createDataFrame([], schema).limit(0)
         paths = [version.path for version in versions]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(schema).parquet(*paths)

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from colophon.session import temporary_settings
 from colophon.sources.tables import read_articles, table_path
 from colophon.streaming.articles import LatestArticles, UpdateArchive
 from colophon.streaming.authors import CitationAlerts, Leaderboard, NewAuthors
@@ -53,6 +54,30 @@ def test_the_leaderboard_follows_corrections(spark, tmp_path, deliver):
     assert bag(board.catch_up(deliver([correction, outdated]))) == bag([(7, 2, 1), (8, 2, 1)])
 
 
+def test_a_batch_reads_all_counts_only_if_it_unseats_the_contenders(
+    spark, tmp_path, deliver, monkeypatch
+):
+    board = Leaderboard(spark, str(tmp_path / "board"), k=1)
+    board.catch_up(deliver([update(n, n, [n] * n) for n in range(1, 10)]))
+    full_reads, read = [], board._counts.read
+    monkeypatch.setattr(board._counts, "read", lambda: full_reads.append(1) or read())
+    assert bag(board.catch_up(deliver([update(20, 20, [2] * 8)]))) == bag([(2, 10, 1)])
+    assert not full_reads
+    emptied = [update(30 + n, n, [], minute=1) for n in (6, 7, 8, 9, 20)]
+    assert bag(board.catch_up(deliver(emptied))) == bag([(5, 5, 1)])
+    assert full_reads
+
+
+def test_a_look_up_reads_few_of_the_stored_rows(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id bigint, n bigint", key="id")
+    table.replace(spark.range(0, 400_000, 1, 1).selectExpr("id", "id * 2 AS n"), 0)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.look_up(spark.range(77, 78))
+        assert bag(found) == bag([(77, 154)])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 10_000
+
+
 def test_updates_without_id_are_quarantined_once(spark, tmp_path, deliver):
     job = LatestArticles(spark, str(tmp_path / "latest"))
     deliver([update(1, None), update(2, 5)])
