@@ -38,14 +38,21 @@ def _apply_once(
 
 
 def upsert_articles(feed: DataFrame, catalog_path: str, quarantine_path: str) -> DataFrame:
-    """Merge a delivery into the catalog published at ``catalog_path``; return the merged table.
+    """Merge a delivery into the catalog published at ``catalog_path``.
 
-    Updates without an article id cannot be merged. Those of each delivery become one version of
-    the quarantine table.
+    Returns the merged table with ``action``, which is not stored: whether this delivery kept,
+    updated or inserted the row. Updates without an article id cannot be merged. The quarantine
+    table collects those of all deliveries, each update once.
     """
-    publish(feed.where(F.isnull("id")).dropDuplicates(["update_id"]), quarantine_path)
-    catalog = SnapshotTable(feed.sparkSession, catalog_path)
-    return catalog.publish(updates.merge_articles(catalog.read(), feed), "merged")
+    spark = feed.sparkSession
+    quarantine, catalog = SnapshotTable(spark, quarantine_path), SnapshotTable(spark, catalog_path)
+    rejected = feed.where(F.isnull("id"))
+    if quarantine.current():
+        rejected = quarantine.read().unionByName(rejected)
+    quarantine.publish(rejected.dropDuplicates(["update_id"]))
+    merged, actions = updates.merge_articles(catalog.read(), feed)
+    stored = catalog.publish(merged, "merged")
+    return actions.join_onto(stored, "id", "left").fillna("kept", "action")
 
 
 def store_author_counts(articles: DataFrame, counts_path: str) -> DataFrame:

@@ -31,20 +31,17 @@ def latest_bylines(feed: DataFrame) -> DataFrame:
     return latest_versions(feed.select("id", "changed_at", "update_id", "authors"))
 
 
-def merge_articles(articles: DataFrame, feed: DataFrame) -> DataFrame:
+def merge_articles(articles: DataFrame, feed: DataFrame) -> tuple[DataFrame, Lookup]:
     """The catalog with each id's rows replaced by its latest version in the feed, if it has one.
 
-    ``action`` says whether a row was kept, updated or inserted. Kept rows, the bulk of a catalog,
-    are not shuffled as long as the delivery's ids are few enough to broadcast.
+    With it comes (id, action), which says of each delivered id whether it was updated or inserted.
+    The other rows, the bulk of a catalog, are not shuffled as long as that can be broadcast.
     """
     latest = checkpoint(conform(latest_versions(feed), TABLE_SCHEMA))
-    delivered = Lookup.of(latest.select("id"))
-    kept = delivered.join_onto(articles.select(*TABLE_SCHEMA.names), "id", "left_anti")
-    replaced = delivered.join_onto(articles.select("id"), "id", "left_semi").distinct()
-    arrived = latest.join(replaced.withColumn("action", F.lit("updated")), "id", "left")
-    return kept.withColumn("action", F.lit("kept")).unionByName(
-        arrived.fillna("inserted", "action")
-    )
+    known = articles.select("id", F.lit("updated").alias("action")).distinct()
+    actions = Lookup.of(latest.select("id").join(known, "id", "left").fillna("inserted", "action"))
+    kept = actions.join_onto(articles.select(*TABLE_SCHEMA.names), "id", "left_anti")
+    return kept.unionByName(latest), actions
 
 
 def refresh_counts(counts: DataFrame, articles: DataFrame, feed: DataFrame) -> DataFrame:

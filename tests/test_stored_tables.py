@@ -129,6 +129,15 @@ def test_merging_a_delivery_again_changes_no_article(spark, tmp_path, articles,
     assert bag(SnapshotTable(spark, paths[1]).read().select("update_id")) == bag([(4,)])
 
 
+def test_later_deliveries_add_to_the_quarantine(spark, tmp_path, articles, updates):
+    paths = f"{tmp_path}/catalog", f"{tmp_path}/quarantine"
+    publish(articles, paths[0])
+    for delivered in (updates, [update(8, None)], [update(9, 1)]):
+        deliveries.upsert_articles(feed(spark, *delivered), *paths)
+    assert bag(SnapshotTable(spark, paths[1]).read().select("update_id")) == bag([(4,), (8,)])
+    assert SnapshotTable(spark, paths[0]).read().columns == articles.columns
+
+
 def test_counts_follow_each_delivery_once(spark, tmp_path, articles, updates):
     counts, stored_catalog = f"{tmp_path}/counts", f"{tmp_path}/catalog"
     deliveries.store_author_counts(articles, counts)
