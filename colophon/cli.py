@@ -10,11 +10,12 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from colophon import plans
-from colophon.jobs import deliveries, ingest, maintenance, reports
+from colophon.jobs import deliveries, exports, history, ingest, maintenance, replay, reports
 from colophon.operators.questions import run_sql
 from colophon.schemas import FEED_SCHEMA, TABLE_SCHEMA
 from colophon.session import build_session
@@ -75,6 +76,23 @@ def _load_batched(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_in_batches(spark, args.dump, args.folder, args.batch_bytes)
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    replay.replay_quarantine(spark, args.quarantine, args.store, args.format)
+    return replay.remaining_lines(spark, args.quarantine)
+
+
+def _split(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return exports.split_store(spark, args.store, args.format, args.folder)
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return history.record_delivery(read_store(spark, args.delivery, schema=FEED_SCHEMA), args.table)
+
+
+def _as_of(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return history.articles_as_of(spark, args.table, datetime.fromisoformat(args.time))
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reports.dump_to_report(spark, args.dump, args.folder)
 
@@ -141,6 +159,14 @@ def _parse(argv: Sequence[str]) -> argparse.Namespace:
     batched = command("load-batched dump folder", _load_batched, "load in restartable batches")
     batched.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
 
+    mend = command("replay quarantine store", _replay, "load the lines that can be mended")
+    mend.add_argument("--format", choices=FORMATS, default="json")
+
+    split = command("split store folder", _split, "write a store's two author tables")
+    split.add_argument("--format", choices=FORMATS, default="parquet")
+
+    command("history delivery table", _history, "add updates to the history of article versions")
+    command("as-of table time", _as_of, "read a history's articles as they stood at an ISO time")
     command("report dump folder", _report, "load into both kinds of store and report on each")
     command("validate store table quarantine", _validate, "publish the rows with id and title")
     command("primary-key store table quarantine", _primary_key, "publish one row per article id")

@@ -1,16 +1,20 @@
 """All-or-nothing JSON parsing on top of ``from_json``."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from colophon.schemas import struct_of
 
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 LOOSE_OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true"}
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
 _END_KEY = "colophon:end-of-text"
 
 
@@ -27,6 +31,7 @@ def parse_whole(text: Column, data_type: DataType, options: Mapping[str, str]) -
     parsed inside an envelope, whose end key comes second only if the text was exactly one value
     and whose error field reports a mismatch at any depth.
     """
+    text = _with_numbers_as_written(text, data_type)
     envelope = F.concat(F.lit('{"content":{"value":'), text, F.lit(f',"{_END_KEY}":null}}}}'))
     schema = struct_of(content=MapType(StringType(), data_type), error=StringType())
     parsed = F.from_json(envelope, schema, {**options, "columnNameOfCorruptRecord": "error"})
@@ -39,6 +44,33 @@ def parse_whole(text: Column, data_type: DataType, options: Mapping[str, str]) -
     return F.transform(F.array(parsed), unwrap)[0]
 
 
+def _text_keys(data_type: DataType) -> Iterator[str]:
+    if isinstance(data_type, ArrayType):
+        yield from _text_keys(data_type.elementType)
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            is_text = isinstance(field.dataType, StringType)
+            yield from [field.name] if is_text else _text_keys(field.dataType)
+
+
+def _with_numbers_as_written(text: Column, data_type: DataType) -> Column:
+    """Quote bare numbers in text fields, or ``from_json`` would turn volume 12.10 into 12.1."""
+    keys = "|".join(sorted(map(re.escape, set(_text_keys(data_type)))))
+    bare_number = rf'"((?:{keys})"\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])'
+    return F.regexp_replace(text, bare_number, '"$1"$2"') if keys else text
+
+
+def variant_field(value: Column, name: str) -> Column:
+    """A field of a variant, or null if the variant is no object or lacks it."""
+    return F.try_variant_get(value, f"$.{name}", "variant")
+
+
+def variant_as_text(value: Column) -> Column:
+    """A variant as text if it was written as a string and is not empty."""
+    is_string = F.schema_of_variant(value) == "STRING"
+    return F.when(is_string & (value.try_cast("string") != ""), value.try_cast("string"))
+
+
 def variant_as_id(value: Column) -> Column:
     """A variant as bigint if it was written as a 64-bit integer; ``"7"`` and ``7.0`` give null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))

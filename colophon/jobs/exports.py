@@ -1,9 +1,14 @@
 """Write the tables that are derived from the catalog. Each is published atomically."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from colophon.functions.rows import or_zero
+from colophon.jobs.ingest import read_screened_jsonl
 from colophon.operators import authors, citations, profiles, relations, sketches
-from colophon.sources.snapshots import SnapshotTable, publish
+from colophon.schemas import TABLE_SCHEMA
+from colophon.sources.snapshots import SnapshotTable, current_path, publish
+from colophon.sources.stores import read_store
 from colophon.workspace import checkpoint
 
 
@@ -15,6 +20,33 @@ def split_authors(articles: DataFrame, output_path: str) -> tuple[DataFrame, Dat
     )
 
 
+def split_store(
+    spark: SparkSession, store_path: str, store_format: str, output_path: str
+) -> DataFrame:
+    """``split_authors`` for a store in either format, with one row of counts per table written.
+
+    The corrupt lines of a JSON Lines store go to the table ``quarantine`` beside the other two.
+    """
+    source = current_path(spark, store_path)
+    if store_format == "json":
+        articles = read_screened_jsonl(spark, source, f"{output_path}/quarantine")
+    else:
+        articles = read_store(spark, source, store_format, TABLE_SCHEMA)
+    bridge, info = split_authors(articles, output_path)
+    return _counts(bridge, "article_authors", "author_id").union(_counts(info, "author_info", "id"))
+
+
+def _counts(table: DataFrame, name: str, author_id: str) -> DataFrame:
+    distinct = table.groupBy(*table.columns).count()
+    totals = distinct.agg(
+        F.sum("count").alias("n_rows"),
+        F.count("*").alias("n_distinct_rows"),
+        F.count_distinct(author_id).alias("n_authors"),
+        F.sum(F.when(F.isnull(author_id), F.col("count"))).alias("n_unidentified"),
+    )
+    return totals.select(F.lit(name).alias("table_name"), *map(or_zero, totals.columns))
+
+
 def write_author_master(articles: DataFrame, table_path: str) -> DataFrame:
     """Write the author table (id, name, org), keyed by id and sorted by it within each file."""
     master = authors.author_master(articles).select("id", "name", "org")

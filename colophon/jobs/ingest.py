@@ -15,16 +15,18 @@ from colophon.operators.records import (
     failing_on_bad,
     good_records,
     parsed_once,
-    records_and_corrupt_lines,
+    records_and_corrupt_text,
     zero_missing_numbers,
 )
 from colophon.schemas import RECORD_SCHEMA, TABLE_SCHEMA
 from colophon.sources.dumps import read_lines, read_whole_files
+from colophon.sources.snapshots import publish
 from colophon.sources.stores import write_store
 
 
 def _screened(classified: DataFrame, quarantine_path: str, mode: str, strict: bool) -> DataFrame:
     """Deal with the bad input now, before any store is touched, and return the good records."""
+    classified = parsed_once(classified)
     if strict:
         failing_on_bad(classified).count()
     else:
@@ -41,10 +43,9 @@ def dump_to_jsonl(
     strict: bool = False,
 ) -> DataFrame:
     """Rewrite a dump as JSON Lines under the record schema, with 0 for missing numbers."""
-    lines = read_lines(spark, dump_path)
-    with parsed_once(classify_dump_lines(lines, RECORD_SCHEMA)) as classified:
-        records = _screened(classified, quarantine_path, mode, strict)
-        return write_store(zero_missing_numbers(records), store_path, "json", mode)
+    classified = classify_dump_lines(read_lines(spark, dump_path), RECORD_SCHEMA)
+    records = _screened(classified, quarantine_path, mode, strict)
+    return write_store(zero_missing_numbers(records), store_path, "json", mode)
 
 
 def dump_to_parquet(
@@ -56,10 +57,9 @@ def dump_to_parquet(
     strict: bool = False,
 ) -> DataFrame:
     """Load a dump with one record per line into a Parquet store under the table schema."""
-    lines = read_lines(spark, dump_path)
-    with parsed_once(classify_dump_lines(lines, TABLE_SCHEMA)) as classified:
-        records = _screened(classified, quarantine_path, mode, strict)
-        return write_store(records, store_path, "parquet", mode)
+    classified = classify_dump_lines(read_lines(spark, dump_path), TABLE_SCHEMA)
+    records = _screened(classified, quarantine_path, mode, strict)
+    return write_store(records, store_path, "parquet", mode)
 
 
 def arrays_to_parquet(
@@ -71,10 +71,9 @@ def arrays_to_parquet(
     strict: bool = False,
 ) -> DataFrame:
     """Load JSON array files of any layout into a Parquet store. A bad file is set aside whole."""
-    files = read_whole_files(spark, files_path)
-    with parsed_once(classify_array_files(files, TABLE_SCHEMA)) as classified:
-        records = _screened(classified, quarantine_path, mode, strict)
-        return write_store(records, store_path, "parquet", mode)
+    classified = classify_array_files(read_whole_files(spark, files_path), TABLE_SCHEMA)
+    records = _screened(classified, quarantine_path, mode, strict)
+    return write_store(records, store_path, "parquet", mode)
 
 
 def read_ascii_articles(
@@ -90,12 +89,19 @@ def read_ascii_articles(
 
 
 def read_array_files(spark: SparkSession, files_path: str, strict: bool = False) -> DataFrame:
-    """The records of the valid JSON array files below a path, under the table schema."""
+    """JSON array files under the table schema, with each bad file whole in ``corrupt_record``."""
     classified = classify_array_files(read_whole_files(spark, files_path), TABLE_SCHEMA)
-    return good_records(failing_on_bad(classified) if strict else classified)
+    return records_and_corrupt_text(failing_on_bad(classified) if strict else classified, "body")
 
 
 def read_checked_jsonl(spark: SparkSession, store_path: str, strict: bool = False) -> DataFrame:
     """A JSON Lines store under the table schema, with each bad line in ``corrupt_record``."""
     classified = classify_json_lines(read_lines(spark, store_path), TABLE_SCHEMA)
-    return records_and_corrupt_lines(failing_on_bad(classified) if strict else classified)
+    return records_and_corrupt_text(failing_on_bad(classified) if strict else classified)
+
+
+def read_screened_jsonl(spark: SparkSession, store_path: str, quarantine_path: str) -> DataFrame:
+    """The records of a JSON Lines store. Its corrupt lines replace the table at the other path."""
+    classified = parsed_once(classify_json_lines(read_lines(spark, store_path), TABLE_SCHEMA))
+    publish(bad_rows(classified), quarantine_path)
+    return good_records(classified)

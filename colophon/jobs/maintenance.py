@@ -1,15 +1,16 @@
-"""Housekeeping for the loaded catalog: validation, keying and compaction."""
+"""Housekeeping for the loaded catalog: validation, keying, consolidation and compaction."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.rows import list_length
-from colophon.operators import quality
+from colophon.operators import quality, records
 from colophon.operators.skew import Lookup
+from colophon.schemas import RECORD_SCHEMA, TABLE_WITH_DOI_SCHEMA
 from colophon.session import shuffle_partitions
 from colophon.sources.snapshots import SnapshotTable, publish
 from colophon.sources.stores import read_store
-from colophon.workspace import checkpoint_measured
+from colophon.workspace import checkpoint_measured, write_scratch
 
 ROWS_PER_FILE = 1_000_000
 
@@ -30,6 +31,32 @@ def enforce_primary_key(articles: DataFrame, table_path: str, quarantine_path: s
     return publish(quality.one_row_per_id(articles), table_path)
 
 
+def consolidate(
+    articles: DataFrame, lines: DataFrame, table_path: str, quarantine_path: str
+) -> DataFrame:
+    """Merge the catalog with the (line_id, line_text) of a JSON Lines store, keeping ``doi``.
+
+    Of the store's records with one id, the last counts. It gives its ``doi`` to the catalog's rows
+    with that id, which are otherwise unchanged, or becomes a new row if there are none. Placeholder
+    zeros become null again. Corrupt lines and records without an id are quarantined.
+    """
+    kind = F.col("kind")
+    lacks_id = (kind == records.RECORD) & (F.coalesce("record.id", F.lit(0)) == 0)
+    classified = records.parsed_once(
+        records.classify_json_lines(lines, RECORD_SCHEMA).withColumns(
+            {"kind": F.when(lacks_id, records.BAD).otherwise(kind), "lacks_id": lacks_id}
+        )
+    )
+    publish(records.bad_rows(classified), quarantine_path)
+    last = classified.where(kind == records.RECORD).groupBy("record.id")
+    last = last.agg(F.max_by("record", "line_id").alias("record")).select("record.*")
+    counting = write_scratch(records.without_placeholders(last), "last-records")
+    dois = Lookup.of(counting.select("id", "doi").dropna())
+    added = counting.join(articles.select("id").distinct(), "id", "left_anti")
+    enriched = dois.join_onto(articles, "id", "left")
+    return publish(records.union_batches(enriched, added, schema=TABLE_WITH_DOI_SCHEMA), table_path)
+
+
 def compact_by_year(
     articles: DataFrame, table_path: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:

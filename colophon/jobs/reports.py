@@ -1,8 +1,7 @@
 """Answer the headline questions from stored articles, or straight from a dump."""
 
-import hashlib
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import cache, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from colophon.schemas import (
     RECORD_SCHEMA,
     TABLE_SCHEMA,
 )
-from colophon.sources.dumps import read_lines
+from colophon.sources.dumps import delivery_digest, read_lines
 from colophon.sources.snapshots import SnapshotTable
 from colophon.sources.stores import FORMATS, read_store, write_store
 
@@ -87,25 +86,27 @@ def dump_to_report(spark: SparkSession, dump_path: str, output_path: str) -> Dat
 
     The reports can differ, because the JSON Lines store puts 0 for a missing id. The stores and
     the quarantine are snapshot tables below ``output_path``; running the same dump again writes
-    only those that were not finished.
+    only those that were not finished. A dump with a new or changed file is loaded anew.
     """
-    lines = read_lines(spark, dump_path)
-    label = "dump_" + hashlib.sha256(dump_path.encode()).hexdigest()[:16]
+    label = f"dump_{delivery_digest(spark, dump_path)}"
 
-    def load(name: str, rows: DataFrame, store_format: str) -> str:
+    @cache
+    def classified() -> DataFrame:
+        return parsed_once(classify_dump_lines(read_lines(spark, dump_path), RECORD_SCHEMA))
+
+    def load(name: str, store_format: str, choose: Callable[[DataFrame], DataFrame]) -> str:
         table = SnapshotTable(spark, f"{output_path}/{name}")
-        if table.labelled(label) is None:
+        if table.current() is None or table.current().label != label:
             with table.drafting(label) as path:
-                write_store(rows, path, store_format)
-        return table.labelled(label).path
-
-    with parsed_once(classify_dump_lines(lines, RECORD_SCHEMA)) as classified:
-        records = good_records(classified)
-        load("quarantine", bad_rows(classified), "parquet")
-        paths = {
-            "parquet": load("parquet", conform(records, TABLE_SCHEMA), "parquet"),
-            "json": load("json", zero_missing_numbers(records), "json"),
-        }
+                write_store(choose(classified()), path, store_format)
+        return table.current().path
+
+    load("quarantine", "parquet", bad_rows)
+    shapes = {
+        "parquet": lambda lines: conform(good_records(lines), TABLE_SCHEMA),
+        "json": lambda lines: zero_missing_numbers(good_records(lines)),
+    }
+    paths = {name: load(name, name, choose) for name, choose in shapes.items()}
 
     def report(store_format: str) -> DataFrame:
         stored = read_store(spark, paths[store_format], store_format, ALL_IDS_SCHEMA)

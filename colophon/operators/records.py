@@ -3,11 +3,9 @@
 Classifying adds two columns to raw text: ``kind``, and the parsed ``record`` where the kind is
 ``record``. A record is one strict JSON object whose declared integers, lists and author entries
 have their type or are null or missing; ``"7"``, ``7.0`` and oversized numbers are not integers.
-Unknown keys vanish, and a number in a text field becomes text.
+Unknown keys vanish, and a number in a text field becomes text as it was written.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +16,7 @@ from colophon.functions.strict_json import parse_strict, variant_as_id, variant_
 from colophon.functions.text import fold_to_ascii, is_blank, is_framing, strip_leading_commas
 from colophon.operators.evaluation import with_column_once
 from colophon.schemas import ALL_IDS_SCHEMA, TABLE_SCHEMA, struct_of
+from colophon.workspace import write_scratch
 
 FRAMING = "framing"
 BLANK = "blank"
@@ -84,16 +83,12 @@ def failing_on_bad(classified: DataFrame) -> DataFrame:
     return with_column_once(classified, "kind", checked)
 
 
-@contextmanager
-def parsed_once(classified: DataFrame) -> Iterator[DataFrame]:
-    """Cache classified rows for a block that writes several outputs. Only bad lines keep text."""
+def parsed_once(classified: DataFrame) -> DataFrame:
+    """Put classified rows on shared storage, for several outputs. Only bad lines keep text."""
     if "line_text" in classified.columns:
         kept_text = F.when(F.col("kind") == BAD, F.col("line_text"))
         classified = classified.withColumn("line_text", kept_text)
-    try:
-        yield classified.persist()
-    finally:
-        classified.unpersist()
+    return write_scratch(classified, "parsed")
 
 
 def good_records(classified: DataFrame) -> DataFrame:
@@ -106,9 +101,9 @@ def bad_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == BAD).drop("kind", "record")
 
 
-def records_and_corrupt_lines(classified: DataFrame) -> DataFrame:
-    """One row per record or bad line. A bad line has only its text, in ``corrupt_record``."""
-    corrupt = F.when(F.col("kind") == BAD, F.col("line_text")).alias("corrupt_record")
+def records_and_corrupt_text(classified: DataFrame, text: str = "line_text") -> DataFrame:
+    """One row per record, bad line or bad file. A bad one has only ``corrupt_record``, its text."""
+    corrupt = F.when(F.col("kind") == BAD, F.col(text)).alias("corrupt_record")
     return classified.where(F.col("kind").isin(RECORD, BAD)).select("record.*", corrupt)
 
 
@@ -138,12 +133,29 @@ def salvage_ids(lines: DataFrame) -> DataFrame:
 def zero_missing_numbers(records: DataFrame) -> DataFrame:
     """Put 0 for a missing id, year, citation count or author id, as JSON Lines stores do.
 
-    Other gaps stay null, and so do null elements of the lists.
+    Other gaps stay null, and so do null elements of the lists and rows with a ``corrupt_record``.
     """
     authors = F.transform(
         "authors", lambda author: author.withField("id", F.coalesce(author["id"], F.lit(0)))
     )
-    return records.fillna(0, ["id", "year", "n_citation"]).withColumn("authors", authors)
+    has_corrupt_rows = "corrupt_record" in records.columns
+    zero = F.when(F.isnull("corrupt_record"), 0) if has_corrupt_rows else F.lit(0)
+    numbers = {name: F.coalesce(name, zero) for name in ("id", "year", "n_citation")}
+    return records.withColumns({**numbers, "authors": authors})
+
+
+def without_placeholders(records: DataFrame) -> DataFrame:
+    """Make null again the 0 that stands for a missing id, year or author id.
+
+    A citation count of 0 may be real, so it stays.
+    """
+
+    def known(number: Column) -> Column:
+        return F.when(number != 0, number)
+
+    authors = F.transform("authors", lambda author: author.withField("id", known(author["id"])))
+    numbers = {name: known(F.col(name)) for name in ("id", "year")}
+    return records.withColumns({**numbers, "authors": authors})
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -11,11 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from colophon.functions.strict_json import LOOSE_OPTIONS, parse_strict, parse_whole
+from colophon.functions.strict_json import (
+    JSON_NUMBER,
+    JSON_STRING,
+    LOOSE_OPTIONS,
+    parse_strict,
+    parse_whole,
+)
 from colophon.functions.text import strip_leading_commas
 from colophon.operators.evaluation import with_column_once
 from colophon.schemas import RECORD_SCHEMA, struct_of
 
+_BARE_TOKEN = rf"\w++(?=\s*:)|{JSON_NUMBER}(?=\s*[,}}\]])"
+_MAX_DIGITS = 19
+
 
 def repair_lines(bad_lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
     """Say what is wrong with each ``line_text``, and recover its record if nothing is lost by it.
@@ -37,6 +46,45 @@ def repair_lines(bad_lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> Da
     return as_text.select(*bad_lines.columns, problem.alias("problem"), record.alias("record"))
 
 
+def mend_lines(bad_lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
+    """Add the ``record`` of each dump line whose only faults are safe to mend without review.
+
+    Those are keys without quotes, and whole numbers in range that are quoted or written with a
+    fraction or an exponent. For any other line ``record`` is null.
+    """
+    # Each token is a bare key or number, which gets quotes, or anything else, which stays.
+    payload = strip_leading_commas("line_text")
+    token = F.lit(rf"(?s)({_BARE_TOKEN})|({JSON_STRING}|\w+|.)")
+    quoted = F.zip_with(
+        F.regexp_extract_all(payload, token, 1),
+        F.regexp_extract_all(payload, token, 2),
+        lambda bare, other: F.when(bare == "", other).otherwise(F.format_string('"%s"', bare)),
+    )
+    parsed = parse_strict(F.array_join(quoted, ""), _all_text(schema))
+    record = F.when(_is_convertible(F.col("text"), schema), _converted(F.col("text"), schema))
+    as_text = with_column_once(bad_lines, "text", parsed)
+    return with_column_once(as_text, "record", record).drop("text")
+
+
+def _whole_number(text: Column) -> Column:
+    """The digits of a JSON number that is exactly whole, or null. Nothing is rounded."""
+    mantissa = F.regexp_extract(text, r"[\d.]+", 0)
+    digits = F.replace(mantissa, F.lit("."))
+    significant = F.rtrim(digits, F.lit("0"))
+    exponent = F.regexp_replace(F.concat(text, F.lit("e0")), r"^[^eE]*[eE]([^e]*).*", "$1")
+    n_zeros = exponent.try_cast("double") + F.length(F.substring_index(mantissa, ".", 1))
+    n_zeros -= F.length(significant)
+    sign = F.regexp_extract(text, "^-", 0)
+    return (
+        F.when(~text.rlike(rf"^{JSON_NUMBER}\z"), None)
+        .when(significant == "", "0")
+        .when(
+            n_zeros.between(0, _MAX_DIGITS),
+            F.concat(sign, significant, F.repeat(F.lit("0"), n_zeros.cast("int"))),
+        )
+    )
+
+
 def _all_text(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
         return struct_of(**{field.name: _all_text(field.dataType) for field in data_type})
@@ -53,7 +101,7 @@ def _converted(text: Column, data_type: DataType) -> Column:
         return F.transform(text, lambda element: _converted(element, data_type.elementType))
     if isinstance(data_type, StringType):
         return text
-    return F.regexp_extract(text, r"^(-?\d+)(\.0*)?$", 1).try_cast(data_type)
+    return _whole_number(text).try_cast(data_type)
 
 
 def _is_convertible(text: Column, data_type: DataType) -> Column:

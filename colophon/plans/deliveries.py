@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colophon.jobs import deliveries
+from colophon.jobs import deliveries, history
 from colophon.plans import shared_sql as sql
+from colophon.schemas import RECORD_SCHEMA
 from colophon.sources.snapshots import publish
 from colophon.sources.tables import read_articles, read_table
 from colophon.workspace import scratch_path
@@ -75,3 +76,34 @@ SELECT author_id,
        CASE WHEN s.author_id IS NULL THEN 'inserted' WHEN n > 0 THEN 'updated' ELSE 'kept' END
            AS action
 FROM author_responses s FULL JOIN added USING (author_id)"""
+
+
+def article_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each delivered article, and list when it held and what it changed.
+
+    An upsert forgets what it replaces. From the history, any past state can be read again.
+    """
+    feed = read_table(spark, data_dir, "article_feed")
+    return history.record_delivery(feed, scratch_path(spark, "history")).select(
+        "id", "version_no", "update_id", "valid_from", "valid_to", "changed_fields"
+    )
+
+
+_CHANGED_FIELDS = ", ".join(
+    f"""CASE WHEN "{name}" IS DISTINCT FROM lag("{name}") OVER in_time THEN '{name}' END"""
+    for name in sorted(RECORD_SCHEMA.names)
+)
+
+ARTICLE_VERSIONS_SQL = f"""
+WITH effective AS (
+    SELECT * FROM article_feed WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id, changed_at ORDER BY update_id DESC) = 1),
+compared AS (
+    SELECT id, update_id, changed_at, row_number() OVER in_time = 1 AS is_first,
+           [{_CHANGED_FIELDS}] AS fields
+    FROM effective WINDOW in_time AS (PARTITION BY id ORDER BY changed_at))
+SELECT id, (row_number() OVER changes)::INT AS version_no, update_id, changed_at AS valid_from,
+       lead(changed_at) OVER changes AS valid_to,
+       [name FOR name IN fields IF name IS NOT NULL AND NOT is_first] AS changed_fields
+FROM compared WHERE is_first OR list_count(fields) > 0
+WINDOW changes AS (PARTITION BY id ORDER BY changed_at)"""

@@ -1,11 +1,9 @@
 """Loading raw dumps, and each step of it on its own."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from colophon.functions import text
-from colophon.jobs import ingest
+from colophon.jobs import ingest, replay
 from colophon.operators import records
 from colophon.plans import shared_sql as sql
 from colophon.schemas import RECORD_SCHEMA, TABLE_SCHEMA
@@ -44,7 +42,7 @@ def ingest_json_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the records of the valid JSON array files without storing them."""
+    """Read JSON array files without storing them, and surface each corrupt file whole."""
     return ingest.read_array_files(spark, restore_array_files(spark, data_dir))
 
 
@@ -56,34 +54,64 @@ records AS (
     WHERE file_id NOT IN (SELECT file_id FROM elements WHERE NOT ({sql.IS_RECORD})))
 {sql.in_table_schema("records")}"""
 
+CHECKED_ARRAY_FILES_SQL = f"""{ARRAY_FILE_RECORDS_SQL}
+UNION ALL BY NAME
+SELECT body || chr(10) AS corrupt_record FROM dump_arrays
+WHERE json_type(try_cast(body AS JSON)) IS DISTINCT FROM 'ARRAY'
+   OR file_id IN (SELECT file_id FROM elements WHERE NOT ({sql.IS_RECORD}))"""
+
 
 def ingest_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw dump into Parquet in several bounded, restartable batches.
 
     A load of many hours then shows its progress, and a failure costs one batch instead of all.
     """
-    n_lines = read_table(spark, data_dir, "dump_lines").count()
-    dump = restore_dump(spark, data_dir, lines_per_part=math.ceil(n_lines / _MIN_BATCHES))
+    dump = restore_dump(spark, data_dir)
     batch_bytes = min(BATCH_BYTES, Location(spark, dump).size() // _MIN_BATCHES + 1)
     return load_in_batches(spark, dump, scratch_path(spark, "batched-load"), batch_bytes)
 
 
+DUMP_RECORDS_SQL = f"WITH {sql.DUMP} {sql.in_table_schema('records')}"
+
+
+def load_repaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dump, then add the quarantined lines that can be mended; list the others too.
+
+    The quarantine is replayed twice, as a scheduler might do, which adds nothing the second time.
+    """
+    output = scratch_path(spark, "repaired-load")
+    store, quarantine = f"{output}/articles", f"{output}/quarantine"
+    ingest.dump_to_jsonl(spark, restore_dump(spark, data_dir), store, quarantine)
+    replay.replay_quarantine(spark, quarantine, store)
+    stored = replay.replay_quarantine(spark, quarantine, store)
+    remaining = replay.remaining_lines(spark, quarantine).select("line_text").toDF("bad_line")
+    return stored.unionByName(remaining, allowMissingColumns=True)
+
+
 def parse_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the dump's lines into typed rows under the table schema."""
+    """Turn the dump's lines into typed rows under the table schema, and surface the bad ones."""
     lines = read_table(spark, data_dir, "dump_lines")
-    return records.good_records(records.classify_dump_lines(lines, TABLE_SCHEMA))
+    return records.records_and_corrupt_text(records.classify_dump_lines(lines, TABLE_SCHEMA))
 
 
-DUMP_RECORDS_SQL = f"WITH {sql.DUMP} {sql.in_table_schema('records')}"
+_PLUS_BAD_LINES = """
+UNION ALL BY NAME
+SELECT line_text AS corrupt_record FROM lines
+WHERE NOT is_record AND NOT is_blank AND line_text NOT IN ('[', ']')"""
+
+CHECKED_DUMP_SQL = DUMP_RECORDS_SQL + _PLUS_BAD_LINES
 
 
 def normalize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dump's records under the record schema, with 0 for missing numbers."""
+    """The dump under the record schema, with 0 for missing numbers and its bad lines surfaced."""
     lines = read_table(spark, data_dir, "dump_lines")
-    parsed = records.good_records(records.classify_dump_lines(lines, RECORD_SCHEMA))
+    parsed = records.records_and_corrupt_text(records.classify_dump_lines(lines, RECORD_SCHEMA))
     return records.zero_missing_numbers(parsed)
 
 
+CHECKED_NORMALIZED_DUMP_SQL = NORMALIZED_DUMP_SQL + _PLUS_BAD_LINES
+
+
 def ingest_ascii_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw dump after folding each line to ASCII.
 

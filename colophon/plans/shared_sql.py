@@ -82,6 +82,11 @@ def as_integer(value: str, sql_type: str = "BIGINT") -> str:
     )
 
 
+def as_text(value: str) -> str:
+    """A JSON value as text, or null if it is no string or is empty."""
+    return f"CASE WHEN json_type({value}) = 'VARCHAR' THEN nullif(({value})->>'$', '') END"
+
+
 def _absent_or(value: str, condition: str) -> str:
     return f"(coalesce(json_type({value}), 'NULL') = 'NULL' OR {condition})"
 

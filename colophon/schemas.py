@@ -53,6 +53,8 @@ RECORD_SCHEMA = struct_of(
     references=ArrayType(LongType()),
 )
 
+TABLE_WITH_DOI_SCHEMA = StructType([*TABLE_SCHEMA, RECORD_SCHEMA["doi"]])
+
 FEED_SCHEMA = StructType(
     struct_of(update_id=LongType(), changed_at=TimestampType(), received_at=TimestampType()).fields
     + RECORD_SCHEMA.fields

@@ -1,6 +1,7 @@
 """The few file operations that PySpark has no API for, on any storage that Spark can read."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -33,3 +34,22 @@ class Location:
     def touch(self) -> None:
         """Create an empty file, failing if it exists."""
         self._file_system.create(self._hadoop_path, False).close()
+
+    def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename the file within its file system."""
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Could not move {self.path} to {target.path}.")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The paths in the listing that Spark has made for a scan, without copying them to Python."""
+    spark = scan.sparkSession
+    jvm = spark._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    # A listing spells a URI without host as scheme:///path, a scan as scheme:/path.
+    return DataFrame(table.toDF(), spark).select(F.regexp_replace("value", r"^(\w+):///", "$1:/"))

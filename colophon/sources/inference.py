@@ -1,32 +1,35 @@
 """Read a JSON Lines store whose schema is unknown, and report what it holds."""
 
-from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import StructType
 
-from colophon.functions.rows import list_length
-from colophon.functions.strict_json import STRICT_OPTIONS, parse_strict
+from colophon.functions.strict_json import JSON_STRING, STRICT_OPTIONS, parse_strict
 from colophon.session import temporary_settings
 from colophon.sources.dumps import read_lines
 from colophon.sources.stores import read_store
-from colophon.workspace import checkpoint, scratch_path
+from colophon.workspace import checkpoint, scratch_path, write_scratch
 
-_REPORTED_TYPES = ("bigint", "double", "boolean")
+_CONTAINERS = ["object", "list"]
 # An empty JSON string that is a value rather than a key.
 _EMPTY_TEXT = r'(?<!\\)""(?!\s*:)'
 # JSON keys may differ only in case, which Spark otherwise rejects as duplicate columns.
 _CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
 
+def _object_lines(spark: SparkSession, path: str) -> DataFrame:
+    is_object = parse_strict(F.col("line_text"), StructType()).isNotNull()
+    return read_lines(spark, path).where(is_object).select("line_text")
+
+
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """The lines that are JSON objects, under the schema that Spark infers from all of them.
 
     A field that mixes objects, lists and plain values is a string holding its JSON text.
     """
-    is_object = parse_strict(F.col("line_text"), StructType()).isNotNull()
-    objects = read_lines(spark, path).where(is_object).select("line_text")
+    objects = _object_lines(spark, path)
     # Inference takes "" for null, and would pick a type that then cannot hold it.
     specimens = scratch_path(spark, "inference")
     objects.select(F.regexp_replace("line_text", _EMPTY_TEXT, '" "')).write.text(specimens)
@@ -35,31 +38,80 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
         return objects.select(F.inline(F.array(F.from_json("line_text", schema, STRICT_OPTIONS))))
 
 
-def field_report(rows: DataFrame) -> DataFrame:
+def register_inferred(spark: SparkSession, path: str, view: str) -> None:
+    """Make the rows of ``read_inferred`` available to SQL under the name ``view``."""
+    with temporary_settings(spark, _CASE_SENSITIVE):
+        read_inferred(spark, path).createOrReplaceTempView(view)
+
+
+def field_report(spark: SparkSession, path: str) -> DataFrame:
     """One row (field_path, field_type, n_values) per leaf field, such as ``authors[].id``.
 
-    ``n_values`` counts non-null values, each list element separately. Integers too large for 64
-    bits are reported as strings, the only way a catalog could hold them.
+    Types are taken from the values, and ``n_values`` counts the non-null ones, each list element
+    separately. Integers too large for 64 bits are reported as strings, the only way a catalog could
+    hold them, and so is a path that mixes objects, lists and plain values.
+    """
+    found = checkpoint(_kinds_by_path(_object_lines(spark, path)))
+    kinds = F.col("kinds")
+    fields = found.groupBy("path").agg(
+        F.collect_set("kind").alias("kinds"),
+        F.sum(F.when(F.isnull("kind"), 0).otherwise(F.col("n"))).alias("n_values"),
+    )
+    has_containers = F.arrays_overlap(kinds, F.lit(_CONTAINERS))
+    mixed = fields.where(has_containers & (F.size(kinds) > 1)).select(F.col("path").alias("mixed"))
+    visible = (
+        found.select("path", "parents", F.explode_outer("parents").alias("parent"))
+        .join(mixed, F.col("parent") == F.col("mixed"), "left")
+        .groupBy("path", "parents")
+        .agg(F.count("mixed").alias("n_mixed"))
+        .where(F.col("n_mixed") == 0)
+    )
+    all_numbers = F.forall(kinds, lambda kind: kind.isin("bigint", "oversized", "double"))
+    field_type = (
+        F.when(all_numbers & F.array_contains(kinds, "double"), "double")
+        .when((F.size(kinds) == 1) & F.get(kinds, 0).isin("bigint", "boolean"), F.get(kinds, 0))
+        .otherwise("string")
+    )
+    leaves = fields.where(~has_containers | (F.size(kinds) > 1)).join(visible, "path", "left_semi")
+    report = leaves.select("path", field_type, "n_values")
+    return report.toDF("field_path", "field_type", "n_values")
+
+
+def _kinds_by_path(objects: DataFrame) -> DataFrame:
+    """(path, parents, kind, n), from opening the values one level of nesting at a time.
+
+    String values are emptied first. Every value's text then shows its kind, even without quotes.
     """
-    with temporary_settings(rows.sparkSession, _CASE_SENSITIVE):
-        leaves = []
-        for field in rows.schema:
-            column = F.col("`" + field.name.replace("`", "``") + "`")
-            leaves.extend(_leaf_counts(field.name, field.dataType, F.array(column)))
-        entries = F.array(*leaves).cast("array<struct<field_path:string,field_type:string,n:int>>")
-        report = rows.select(F.inline(entries)).groupBy("field_path", "field_type")
-        return checkpoint(report.agg(F.sum("n").alias("n_values")))
-
-
-def _leaf_counts(path: str, data_type: DataType, values: Column) -> Iterator[Column]:
-    """Walk down a type; ``values`` is always the flat array of one row's values at ``path``."""
-    if isinstance(data_type, StructType):
-        for field in data_type:
-            yield from _leaf_counts(f"{path}.{field.name}", field.dataType, values[field.name])
-    elif isinstance(data_type, ArrayType):
-        elements = F.flatten(F.array_compact(values))
-        yield from _leaf_counts(f"{path}[]", data_type.elementType, elements)
-    else:
-        name = data_type.simpleString()
-        reported = name if name in _REPORTED_TYPES else "string"
-        yield F.struct(F.lit(path), F.lit(reported), list_length(F.array_compact(values)))
+    value, path = F.col("value"), F.col("path")
+    emptied = F.regexp_replace("line_text", rf'({JSON_STRING}\s*:)|(?=(")){JSON_STRING}', "$1$2$2")
+    kind = (
+        F.when(value == "", "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "list")
+        .when(value.isin("true", "false"), "boolean")
+        .when(~value.rlike(r"^-?\d+$"), "double")
+        .when(value.try_cast("bigint").isNotNull(), "bigint")
+        .when(value.isNotNull(), "oversized")
+    )
+    members = F.transform(
+        F.map_entries(F.from_json(value, "map<string,string>")),
+        lambda entry: entry.withField("key", F.concat_ws(".", path, entry["key"])),
+    )
+    elements = F.transform(
+        F.from_json(value, "array<string>"),
+        lambda element: F.struct(F.concat(path, F.lit("[]")).alias("key"), element.alias("value")),
+    )
+    children = F.inline(F.when(value.startswith("{"), members).otherwise(elements))
+    lineage = F.array_compact(F.array_append("parents", path))
+    containers = objects.select(
+        F.lit(None).cast("string").alias("path"),
+        F.array().cast("array<string>").alias("parents"),
+        emptied.alias("value"),
+    )
+    levels = []
+    while not levels or not containers.isEmpty():
+        opened = containers.select(lineage, children).toDF("parents", "path", "value")
+        tallies = opened.groupBy("path", "parents", kind.alias("kind")).agg(F.count("*").alias("n"))
+        levels.append(tallies)
+        containers = write_scratch(opened.where(kind.isin(_CONTAINERS)), "nested-values")
+    return reduce(DataFrame.union, levels)

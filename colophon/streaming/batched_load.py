@@ -2,21 +2,25 @@
 
 import logging
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from colophon.operators.records import bad_rows, classify_dump_lines, good_records
+from colophon.operators.records import bad_rows, classify_dump_lines, good_records, parsed_once
 from colophon.schemas import TABLE_SCHEMA
+from colophon.session import temporary_settings
+from colophon.sources.appends import Append, append_once
 from colophon.sources.dumps import stream_lines
+from colophon.sources.filesystem import Location
 from colophon.sources.stores import read_store
 
 BATCH_BYTES = 64 * 1024**3
 
 _POLL_SECONDS = 1
+_MIN_PART_BYTES = 1024
+_MAX_PART_BYTES = 128 * 1024**2
 
 logger = logging.getLogger(__name__)
 
@@ -43,24 +47,51 @@ def load_in_batches(
 ) -> DataFrame:
     """Append the dump files not loaded so far to ``articles`` below ``output_path``; return it.
 
-    Bad lines go to ``quarantine`` beside it. Both are file sinks that commit each batch together
-    with their checkpoint, so a rerun continues where the last one stopped and a finished load adds
-    nothing. Only this job should write to them: readers see just the files that it has committed.
+    Bad lines go to ``quarantine`` beside it. A batch holds the lines that begin in at most
+    ``batch_bytes`` of the dump (a kilobyte at least), however large its files are, unless they are
+    compressed in a way that cannot be split. Each batch is parsed once and appended exactly once,
+    so a rerun continues where the last one stopped, even within a file, and a finished load adds
+    nothing.
     """
-    classified = classify_dump_lines(stream_lines(spark, dump_path, batch_bytes), TABLE_SCHEMA)
+    part_bytes = min(max(batch_bytes, _MIN_PART_BYTES), _MAX_PART_BYTES)
+    articles_path, parts_path = f"{output_path}/articles", f"{output_path}/parts"
+    lines = stream_lines(spark, dump_path, BATCH_BYTES)
+    _cut_into_parts(lines, parts_path, f"{output_path}/checkpoints/parts", part_bytes)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        def outputs() -> list[Append]:
+            classified = parsed_once(classify_dump_lines(batch, TABLE_SCHEMA))
+            return [Append(good_records(classified)), Append(bad_rows(classified))]
+
+        targets = [articles_path, f"{output_path}/quarantine"]
+        append_once(spark, f"{output_path}/journal", batch_id, targets, outputs)
+
+    Location(spark, articles_path).make_folder()
+    loading = (
+        spark.readStream.schema(lines.schema)
+        .option("maxFilesPerTrigger", max(1, batch_bytes // part_bytes))
+        .parquet(parts_path)
+        .writeStream.foreachBatch(load)
+        .trigger(availableNow=True)
+        .start(checkpointLocation=f"{output_path}/checkpoints/batches")
+    )
+    try:
+        _follow(loading, on_batch)
+    finally:
+        loading.stop()
+    return read_store(spark, articles_path, schema=TABLE_SCHEMA)
 
-    def start(rows: DataFrame, name: str) -> StreamingQuery:
-        writer = rows.writeStream.option("checkpointLocation", f"{output_path}/checkpoints/{name}")
-        query = writer.trigger(availableNow=True).start(f"{output_path}/{name}", "parquet")
-        cleanup.callback(query.stop)
-        return query
 
-    with ExitStack() as cleanup:
-        loading = start(good_records(classified), "articles")
-        quarantining = start(bad_rows(classified), "quarantine")
-        _follow(loading, on_batch)
-        quarantining.awaitTermination()
-    return read_store(spark, f"{output_path}/articles", schema=TABLE_SCHEMA)
+def _cut_into_parts(lines: DataFrame, path: str, checkpoint_path: str, part_bytes: int) -> None:
+    """Copy new dump files, unparsed, into one file for each split of ``part_bytes``.
+
+    A stream takes whole files, so this is what lets a batch end in the middle of a dump file. The
+    copy is a stream too, with a transactional sink: it shuffles nothing and can be resumed.
+    """
+    split_size = {"spark.sql.files.maxPartitionBytes": str(part_bytes)}
+    with temporary_settings(lines.sparkSession, split_size):
+        writer = lines.writeStream.trigger(availableNow=True)
+        writer.start(path, "parquet", checkpointLocation=checkpoint_path).awaitTermination()
 
 
 def _follow(query: StreamingQuery, on_batch: Callable[[FinishedBatch], None]) -> None:

@@ -6,14 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from colophon.jobs import ingest, reports
+from colophon import cli
+from colophon.jobs import exports, ingest, maintenance, replay, reports
 from colophon.operators.records import classify_dump_lines
-from colophon.operators.repair import repair_lines
+from colophon.operators.repair import mend_lines, repair_lines
+from colophon.plans import loading
 from colophon.schemas import RECORD_SCHEMA
 from colophon.sources import inference
+from colophon.sources.filesystem import Location
+from colophon.sources.snapshots import SnapshotTable
 from colophon.sources.tables import read_table
 from colophon.streaming.batched_load import load_in_batches
-from tests.support import bag, load_rows, write_files
+from tests.support import article, bag, catalog, load_rows, write_files
 
 DUMP = """[
 {"id":1,"title":"a","year":2000,"doi":"10.0/1","extra":1,"references":[2,null],"authors":[\
@@ -170,6 +174,143 @@ def test_batched_load_equals_a_single_load_across_a_stop(spark, tmp_path, output
     assert quarantined(spark, f"{folder}/quarantine") == sorted(BAD_LINES)
 
 
+@pytest.fixture
+def fail_once(monkeypatch):
+    """Arrange that the n-th move of a committed file fails, as if the job had died there."""
+
+    def arrange(n: int) -> None:
+        move, attempts = Location.move_to, []
+
+        def failing(source, target):
+            attempts.append(source)
+            if len(attempts) == n:
+                raise OSError("stopped")
+            move(source, target)
+
+        monkeypatch.setattr(Location, "move_to", failing)
+
+    return arrange
+
+
+def test_one_large_file_loads_in_batches_and_resumes_in_its_middle(spark, tmp_path, fail_once):
+    lines = [f',{{"id":{n}}}' if n % 100 else ",cut off 1" for n in range(1000, 5000)]
+    dump = write_files(tmp_path / "dump", release="\n".join(lines))
+    folder, batches = str(tmp_path / "batched"), []
+    fail_once(4)
+    with pytest.raises(Exception, match="stopped"):
+        load_in_batches(spark, dump, folder, batch_bytes=10_000)
+    assert 0 < spark.read.parquet(f"{folder}/articles").count() < 2000
+    loaded = load_in_batches(spark, dump, folder, batch_bytes=10_000, on_batch=batches.append)
+    assert bag(loaded.select("id")) == bag((n,) for n in range(1000, 5000) if n % 100)
+    assert quarantined(spark, f"{folder}/quarantine") == [",cut off 1"] * 40
+    assert [batch.number for batch in batches] == [1, 2, 3, 4, 5]
+    assert all(0 < batch.n_lines <= 10_000 / 12 for batch in batches[1:])
+
+
+def test_numbers_in_text_fields_stay_as_written(spark, tmp_path, outputs):
+    record = (
+        '{"volume":12.10,"issue" : 1e3,"page_end":12345678.5,"page_start":-0,'
+        '"title":"\\"volume\\":1.10,","authors":[{"name":1.50}]}'
+    )
+    dump = write_files(tmp_path / "dump", release=f"[\n{record}\n]")
+    fields = ["volume", "issue", "page_end", "page_start", "title", "authors.name"]
+    expected = bag([("12.10", "1e3", "12345678.5", "-0", '"volume":1.10,', ["1.50"])])
+    assert bag(ingest.dump_to_jsonl(spark, dump, *outputs).select(*fields)) == expected
+    assert bag(ingest.read_array_files(spark, dump).select(*fields)) == expected
+
+
+def test_a_scan_of_array_files_shows_the_corrupt_ones(spark, tmp_path):
+    files = write_files(tmp_path, good='[{"id":1}]', cut='[{"id":2},', empty="")
+    rows = ingest.read_array_files(spark, files).select("id", "corrupt_record")
+    assert bag(rows) == bag([(1, None), (None, '[{"id":2},'), (None, "")])
+
+
+def test_mending_takes_only_bare_keys_and_exactly_whole_numbers(spark):
+    cases = {
+        ',{id:"7",volume:12.10,x_1:{2:3},authors:[{id:1.2e1}]}': (7, "12.10", [12]),
+        '{"id":9223372036854775807.0,"volume":"{a:1, b:2.50}"}': (2**63 - 1, "{a:1, b:2.50}", None),
+        '{"id":"-1500E-2","authors":[{"id":0.0e99},{"id":"0.07e+2"}]}': (-15, None, [0, 7]),
+    }
+    numbers = ["7.5", "1e19", "7." + "0" * 40 + "1", '"07"', '" 7"', '"+7"', '""', "true", "07"]
+    unmendable = [*(f'{{"id":{number}}}' for number in numbers), '{"year":3e9}', "{'id':7}"]
+    unmendable += [' ,{"id":7}', "{a-b:1}", "{é:1}", "{$id:1}", "{id:7,}", "{title:x}", "[{id:7}]"]
+    cases |= dict.fromkeys(unmendable, (None, None, None))
+    mended = mend_lines(spark.range(1).select(F.explode(F.lit(list(cases))).alias("line_text")))
+    found = mended.select("line_text", "record.id", "record.volume", "record.authors.id")
+    assert bag(found) == bag((line, *rest) for line, rest in cases.items())
+    assert mended.where(F.isnull("record")).count() == len(unmendable)
+
+
+def test_a_stopped_or_repeated_replay_adds_each_line_once(spark, dirty_dump, outputs, fail_once):
+    store, quarantine = outputs
+    ingest.dump_to_jsonl(spark, dirty_dump, store, quarantine)
+    before = {part: part.read_bytes() for part in Path(store).glob("part-*")}
+    fail_once(2)
+    with pytest.raises(Exception, match="stopped"):
+        replay.replay_quarantine(spark, quarantine, store)
+    cli.main(["replay", quarantine, store])
+    mended = replay.replay_quarantine(spark, quarantine, store).where("id = 7")
+    assert bag(mended.select("year", "title")) == bag([(0, None)])
+    assert all(part.read_bytes() == content for part, content in before.items())
+    ingest.dump_to_jsonl(spark, dirty_dump, store, quarantine)
+    assert replay.replay_quarantine(spark, quarantine, store).count() == 12
+    remaining = replay.remaining_lines(spark, quarantine).select("line_text")
+    assert bag(remaining) == bag((line,) for line in 2 * BAD_LINES if line != ',{"id":"7"}')
+    assert quarantined(spark, quarantine) == sorted(2 * BAD_LINES)
+
+
+def test_a_repaired_load_accounts_for_every_line(spark, odd_dir):
+    lines = [row["line_text"] for row in load_rows(odd_dir, "dump_lines")]
+    result = loading.load_repaired_lines(spark, odd_dir).collect()
+    assert len(result) == sum(line not in "[]" and line.strip(", ") != "" for line in lines)
+    n_rejected = loading.parse_json_records(spark, odd_dir).dropna(subset="corrupt_record").count()
+    assert sum(row.bad_line is not None for row in result) == n_rejected - 3
+
+
+def test_splitting_a_json_store_sets_its_corrupt_lines_aside(spark, tmp_path):
+    lines = ['{"id":0,"authors":[{"id":0,"name":""},{"id":0},null]}', '{"id":"1"}', ""]
+    store, folder = write_files(tmp_path / "store", lines="\n".join(lines)), tmp_path / "tables"
+    cli.main(["split", store, str(folder), "--format", "json"])
+    counts = exports.split_store(spark, store, "json", str(folder))
+    assert bag(counts) == bag([("article_authors", 3, 2, 1, 1), ("author_info", 3, 3, 1, 1)])
+    written = {table.name: SnapshotTable(spark, str(table)).read() for table in folder.iterdir()}
+    assert bag(written["article_authors"]) == bag([(0, 0), (0, 0), (0, None)])
+    assert bag(written["quarantine"].select("line_text")) == bag([(lines[1],)])
+
+
+def test_consolidation_keeps_the_catalog_and_undoes_placeholders(spark, outputs):
+    lines = [
+        '{"id":1,"doi":"old"}',
+        '{"id":1,"doi":"new","year":1999}',
+        '{"id":3,"year":0,"n_citation":0,"authors":[{"id":0,"name":"Al","org":"Lab"},null]}',
+        *['{"id":0,"doi":"x"}', "{}", "cut", " "],
+    ]
+    store = spark.createDataFrame(list(enumerate(lines)), "line_id long, line_text string")
+    articles = catalog(spark, article(1, year=0), article(1), article(2), article(None))
+    merged = maintenance.consolidate(articles, store, *outputs)
+    assert bag(merged.select("id", "year", "n_citation", "authors", "doi")) == bag(
+        [
+            (1, 0, None, None, "new"),
+            (1, None, None, None, "new"),
+            (2, None, None, None, None),
+            (None, None, None, None, None),
+            (3, None, 0, [(None, "Lab", "Al"), None], None),
+        ]
+    )
+    rejected = SnapshotTable(spark, outputs[1]).read().select("line_text")
+    assert bag(rejected) == bag((line,) for line in lines[3:6])
+
+
+def test_dump_to_report_notices_a_changed_dump(spark, clean_dump, tmp_path):
+    def n_rows() -> set[int]:
+        report = reports.dump_to_report(spark, clean_dump, str(tmp_path / "stores"))
+        return {row.n_rows for row in report.collect()}
+
+    assert n_rows() == {5}
+    write_files(Path(clean_dump), second=DUMP)
+    assert n_rows() == {10}
+
+
 def test_dump_to_report_redoes_only_unfinished_loads(spark, dirty_dump, tmp_path):
     folder = tmp_path / "stores"
     expected = bag(
@@ -185,7 +326,7 @@ def test_dump_to_report_redoes_only_unfinished_loads(spark, dirty_dump, tmp_path
 
 def report_fields(spark, tmp_path, lines):
     store = write_files(tmp_path / "store", lines="\n".join(lines))
-    return bag(inference.field_report(inference.read_inferred(spark, store)))
+    return bag(inference.field_report(spark, store))
 
 
 def test_inferred_types_and_counts(spark, tmp_path):
@@ -209,6 +350,29 @@ def test_inferred_types_and_counts(spark, tmp_path):
     )
 
 
+def test_types_come_from_the_values_and_each_path_has_one_row(spark, tmp_path):
+    lines = [
+        '{"a":{"b":1},"a.b":"x","":true,"text":"{\\"k\\":1}","deep":{"mix":{"gone":1}}}',
+        f'{{"huge":{10**40},"real":[{10**40},2.0,1e999],"text":"7","deep":{{"mix":2}}}}',
+    ]
+    assert report_fields(spark, tmp_path, lines) == bag(
+        [
+            ("a.b", "string", 2),
+            ("", "boolean", 1),
+            ("text", "string", 2),
+            ("deep.mix", "string", 2),
+            ("huge", "string", 1),
+            ("real[]", "double", 3),
+        ]
+    )
+
+
+def test_rows_are_offered_under_the_inferred_schema(spark, tmp_path):
+    store = write_files(tmp_path, lines='{"n":1,"s":""}\n{"n":2.5,"s":3}\ncut')
+    inference.register_inferred(spark, store, "offered")
+    assert bag(spark.table("offered")) == bag([(1.0, ""), (2.5, "3")])
+
+
 @pytest.mark.parametrize("lines", [[], ["null"], ["{}"]])
 def test_a_store_without_fields_has_an_empty_report(spark, tmp_path, lines):
     assert not report_fields(spark, tmp_path, lines)
