@@ -18,6 +18,9 @@ def spark():
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs never repay the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # The same plans run on several tables, so their generated code is worth keeping.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
         }
     )
     session.sparkContext.setLogLevel("OFF")
