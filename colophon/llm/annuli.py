@@ -51,7 +51,7 @@ class Annuli:
         by_gap = (norms**2 + self.longest**2 - gap**2) / 2
         by_radius = queries @ self.pivots.T + norms * self.outer
         scale = norms + self.longest + self.outer
-        return np.minimum(by_gap, by_radius) + _TOLERANCE * scale**2
+        return np.maximum(np.minimum(by_gap, by_radius) + _TOLERANCE * scale**2, NO_SCORE)
 
 
 class Leaders:
@@ -88,9 +88,10 @@ def search_shard(shard: pa.Table, probes: pa.Table, pivot: np.ndarray, k: int) -
     starts = np.arange(0, len(ids), ANNULUS_ROWS)
     outer, longest = np.maximum.reduceat(radii, starts), np.maximum.reduceat(norms, starts)
     ceilings = Annuli(pivot[None], radii[starts], outer, longest).ceilings(queries)
-    # Floating point is much faster, and exact as long as no partial sum can pass 2 ** 53.
-    if norms.max() * np.linalg.norm(queries.astype(float), axis=1).max() < 2**52:
-        vectors, queries = vectors.astype(float), queries.astype(float)
+    # Multiply in the fastest type that holds every partial sum exactly.
+    largest = norms.max() * np.linalg.norm(queries.astype(float), axis=1).max()
+    exact_type = float if largest < 2**52 else np.int64 if largest < 2**62 else object
+    vectors, queries = vectors.astype(exact_type), queries.astype(exact_type)
 
     leaders = Leaders(probes["floor"].to_numpy(), k)
     active = np.arange(len(queries))
@@ -99,7 +100,8 @@ def search_shard(shard: pa.Table, probes: pa.Table, pivot: np.ndarray, k: int) -
         for annulus in np.unique(upcoming[active]):
             visitors = active[upcoming[active] == annulus]
             rows = slice(starts[annulus], starts[annulus] + ANNULUS_ROWS)
-            scores = (queries[visitors] @ vectors[rows].T).astype(np.int64)
+            products = queries[visitors] @ vectors[rows].T
+            scores = products.clip(NO_SCORE + 1, ~NO_SCORE).astype(np.int64)
             scores[query_ids[visitors, None] == ids[rows]] = NO_SCORE
             leaders.offer(visitors, scores, ids[rows])
 

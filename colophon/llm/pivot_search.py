@@ -3,7 +3,7 @@
 Every vector is keyed by its nearest pivot and its distance from it. A query first searches one
 shard near itself, which gives a floor for its k-th score. It then travels only to the pivots whose
 cells can still reach that floor, and inside them only to the annuli that can. Shards and blocks of
-queries have bounded size, so neither side is broadcast and a crowded cell is spread over many tasks.
+queries have bounded size, so neither side is broadcast and a crowded cell takes many tasks.
 
 How much is pruned depends on how clustered the vectors are. The result never does.
 """
@@ -34,12 +34,12 @@ def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """(vec_id, vector): floor(scale * x) for each component x of ``embedding``.
 
     A row takes no part if its id or embedding is null, or if a component is null or not finite.
-    Nor does one whose squared length is beyond 64 bits, as its scores could be too. Of the rows
-    under one id, the one with the smallest vector counts. Other columns are ignored.
+    Values beyond 64 bits become the nearest that fits. Of the rows under one id, the one with the
+    smallest vector counts. Other columns are ignored.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**63))
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
     vectors = usable.select(
         F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
     )
@@ -88,6 +88,7 @@ class PivotIndex:
 
         ``queries`` has one row of (query_id, vector) per id. The vector with a query's own id is no
         candidate. Ties go to the smaller ``vec_id``. With fewer candidates, all are returned.
+        A score beyond 64 bits becomes the nearest that fits.
         """
         queries = store(queries.select("query_id", "vector"), "queries")
         n_blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK_ROWS))

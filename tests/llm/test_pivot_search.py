@@ -52,14 +52,19 @@ def test_clusters_of_unequal_length_and_a_third_of_copies(spark, any_crowd):
 
 def test_odd_vectors_and_fewer_candidates_than_k(spark):
     usable = [(1, [1.0, -0.0004]), (2, [0.0, 0.0]), (3, []), (-4, [0.5, 1.0, 2.0])]
-    usable += [(5, [2e6 + 0.001, 3.0]), (6, [2e6 + 0.003, -1e6])]
-    unusable = [(7, None), (8, [1.0, None]), (9, [math.nan]), (10, [-math.inf]), (11, [1e300])]
+    usable += [(5, [2e6 + 0.001, 3.0]), (6, [2e6 + 0.003, -1e6]), (11, [0.0, 0.0, -1e12])]
+    unusable = [(7, None), (8, [1.0, None]), (9, [math.nan]), (10, [-math.inf])]
     repeats = [(None, [9.0, 9.0]), usable[0], (2, [5.0, 5.0])]
     vectors = {vec_id: integers(embedding) for vec_id, embedding in usable}
     expected = best_matches(vectors, vectors, 10)
     assert search_all(spark, usable + unusable + repeats, 10) == bag(expected)
 
 
+def test_scores_beyond_64_bits_are_the_nearest_that_fit(spark):
+    rows = [(0, [1e300]), (1, [-1e30]), (2, [1.0])]
+    assert search_all(spark, rows, 3, 100) == bag([(0, 1, 2, 2**63 - 1), (0, 2, 1, 1 - 2**63)])
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     assert search_all(spark, rows, 3) == bag([])
