@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.llm.expressions import let, with_fields
+from colophon.llm.groups import look_up
 from colophon.llm.labels import probability, verdicts
 from colophon.llm.text_statistics import text_statistics
 
@@ -87,7 +88,8 @@ class QualityModel:
         """
         if not 0 < shrinkage <= 1:
             raise ValueError("shrinkage must be above 0 and at most 1.")
-        moments = _class_moments(rows.select("doc_id", "features").join(verdicts(labels), "doc_id"))
+        known = look_up(verdicts(labels))
+        moments = _class_moments(known.join_onto(rows.select("doc_id", "features"), "doc_id"))
         overall = moments.sum(axis=0)
         target = np.diag(np.maximum(np.diag(_mean_and_covariance(overall)[1]), _MIN_VARIANCE))
 
