@@ -71,7 +71,10 @@ def _may_repeat(words: Column) -> Column:
     """Whether two windows have the same hash. Most texts are spared the exact count by this."""
 
     def widened(runs: Column, width: int) -> Column:
-        return let(runs, lambda r: F.transform(r, lambda run, i: F.xxhash64(run, F.get(r, i + width))))
+        def paired(narrow: Column) -> Column:
+            return F.transform(narrow, lambda run, i: F.xxhash64(run, F.get(narrow, i + width)))
+
+        return let(runs, paired)
 
     windows = widened(widened(widened(words, 1), 2), 4)
     return (F.size(words) > REPEAT_WINDOW) & (F.size(F.array_distinct(windows)) < F.size(words))

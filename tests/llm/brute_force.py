@@ -99,7 +99,7 @@ def repeated_spans(rows: list[tuple], n_words: int) -> list[list[tuple[int, int]
         if earliest[run] < rank(rows[row][0]):
             spans[row].append((start, end))
     paragraphs.sort(key=lambda paragraph: paragraph[:3])
-    roots = smallest_relatives(paragraphs, lambda a, b: 5 * len(a[3] & b[3]) >= 4 * len(a[3] | b[3]))
+    roots = smallest_relatives(paragraphs, lambda a, b: len(a[3] & b[3]) / len(a[3] | b[3]) >= 0.8)
     for (own_rank, row, span, _), root in zip(paragraphs, roots, strict=True):
         if paragraphs[root][0] < own_rank:
             spans[row].append(span)

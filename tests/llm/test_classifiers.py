@@ -43,7 +43,8 @@ def test_held_out_documents_are_classified_well(spark, large_sample_dir, task):
     for doc_id, row in scored.items():
         assert row.held_out == (remainder(doc_id, n_folds) == fold)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= cut)
-    held_out = [row for row in load_rows(large_sample_dir, "labels") if scored[row["doc_id"]].held_out]
+    labelled = load_rows(large_sample_dir, "labels")
+    held_out = [row for row in labelled if scored[row["doc_id"]].held_out]
     assert np.mean([scored[row["doc_id"]].predicted == row[task] for row in held_out]) >= 0.98
     # Garbled documents have lost the words that their toxicity label was given for.
     legible = [row for row in held_out if task == "quality" or row["quality"]]
@@ -92,7 +93,8 @@ class TestQuality:
 
     @pytest.mark.parametrize("pairs", [ODD_LABELS, [(6, 1)], []])
     def test_odd_rows_and_scant_labels(self, spark, pairs):
-        rows = with_features(with_extras(documents(spark, odd_rows()), "features", "score", "label"))
+        table = with_extras(documents(spark, odd_rows()), "features", "score", "label")
+        rows = with_features(table)
         scored = QualityModel.fit(rows, labels(spark, pairs)).score(rows).collect()
         assert len(scored) == len(odd_rows()) and extras_survive(scored)
         assert all(0 <= row.score <= 1 if pairs else row.score == 0.5 for row in scored)

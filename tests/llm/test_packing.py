@@ -43,7 +43,8 @@ def assert_every_token_is_placed_once(pieces, rows, path: str) -> None:
     )
     ids, texts = zip(*rows, strict=True)
     tokenised = zip(ids, token_lists(path, texts), strict=True)
-    assert placed == Counter((i, len(own), *each) for i, own in tokenised for each in enumerate(own))
+    expected = ((doc_id, len(own), *each) for doc_id, own in tokenised for each in enumerate(own))
+    assert placed == Counter(expected)
 
 
 @settings(deadline=None, database=None)

@@ -26,7 +26,8 @@ def test_every_pattern_of_up_to_four_differing_bits_shares_a_key():
     rng = np.random.default_rng(0)
     for part in np.array_split(np.array(flips, np.uint64).view(np.int64), 10):
         originals = rng.integers(-(2**63), 2**63, len(part))
-        keys = [row << 32 | key for row, key in map(golay.fuzzy_keys, (originals, originals ^ part))]
+        both_sides = map(golay.fuzzy_keys, (originals, originals ^ part))
+        keys = [row << 32 | key for row, key in both_sides]
         shared = np.intersect1d(*keys, assume_unique=True) >> 32
         assert np.bincount(shared, minlength=len(part)).all()
 
