@@ -78,7 +78,11 @@ def _random_article(rng: random.Random) -> dict:
 
 
 def _as_json(rng: random.Random, row: dict) -> dict:
-    extras = rng.choice([{}, {"doi": "10.0/x"}, {"volume": 12}, {"venue": {"rank": None}}])
+    undeclared = {
+        "venue": {"rank": None, "id": row["n_citation"], "raw": row["publisher"]},
+        "subjects": [{"name": row["doc_type"]}, {"name": row["year"]}, {"name": "Journal"}, None],
+    }
+    extras = rng.choice([{}, {"doi": "10.0/x"}, {"volume": 12}, undeclared])
     return {key: value for key, value in row.items() if value or rng.random() < 0.5} | extras
 
 
