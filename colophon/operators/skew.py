@@ -57,28 +57,24 @@ class HotKeys:
     def among(cls, rows: DataFrame, key_hashes: Column) -> "HotKeys":
         """Estimate hot keys where each row stands for a whole array of ``xxhash64`` key hashes."""
         fraction = min(1.0, _SAMPLES_PER_SLICE / ROWS_PER_SLICE)
-        hottest = (
+        return cls._hottest(
             rows.select(F.explode(key_hashes).alias("_key_hash"))
             .sample(fraction, seed=0)
             .groupBy("_key_hash")
             .agg(F.ceil(F.count("*") / (fraction * ROWS_PER_SLICE)).alias("_n_slices"))
             .where(F.col("_n_slices") > 1)
-            .orderBy(F.desc("_n_slices"))
-            .limit(MAX_HOT_KEYS)
-            .toArrow()
         )
-        return cls(rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None)
 
     @classmethod
     def counted(cls, groups: DataFrame, on: Keys, size: str) -> "HotKeys":
         """The hot keys of a stored table that has one row per key, with its number of rows."""
         n_slices = F.ceil(F.col(size) / ROWS_PER_SLICE).alias("_n_slices")
-        hottest, n_hot = checkpoint_counted(
-            groups.where(F.col(size) > ROWS_PER_SLICE)
-            .select(F.xxhash64(*as_list(on)).alias("_key_hash"), n_slices)
-            .orderBy(F.desc("_n_slices"))
-            .limit(MAX_HOT_KEYS)
-        )
+        large = groups.where(F.col(size) > ROWS_PER_SLICE)
+        return cls._hottest(large.select(F.xxhash64(*as_list(on)).alias("_key_hash"), n_slices))
+
+    @classmethod
+    def _hottest(cls, slices: DataFrame) -> "HotKeys":
+        hottest, n_hot = checkpoint_counted(slices.orderBy(F.desc("_n_slices")).limit(MAX_HOT_KEYS))
         return cls(hottest if n_hot else None)
 
     def keys(self, on: Keys) -> list[str]:
