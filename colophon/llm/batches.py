@@ -1,6 +1,7 @@
 """Arrow and NumPy helpers for the code that runs inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -102,8 +103,13 @@ class Words:
         words = np.flatnonzero(self._to - self._from >= length)
         return words, self._hasher(self._from[words], self._from[words] + length)
 
+    @cached_property
+    def run_hasher(self) -> RangeHasher:
+        """Hashes ranges of words."""
+        return RangeHasher(self.hashes())
+
     def runs(self, n_words: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of ``n_words`` words within one text."""
         first = np.arange(len(self.owner))
         first = first[first + n_words <= self.bounds[self.owner + 1]]
-        return first, RangeHasher(self.hashes())(first, first + n_words)
+        return first, self.run_hasher(first, first + n_words)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.operators.skew import HotKeys, Keys, as_list
+from colophon.operators.skew import HotKeys, Keys, Lookup, as_list
 from colophon.session import temporary_settings
 from colophon.workspace import write_scratch
 
@@ -35,6 +35,12 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return write_scratch(rows, purpose)
 
 
+def look_up(rows: DataFrame) -> Lookup:
+    """Like ``store``, for the side of a join that is broadcast if it turns out to be small."""
+    with temporary_settings(rows.sparkSession, _STORE_SETTINGS):
+        return Lookup.of(rows)
+
+
 def with_group(
     rows: DataFrame, on: Keys, having: Column | None = None, **aggregates: Column
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from colophon.llm.batches import Words, mixed, sliced_batches, sliced_texts
 from colophon.llm.components import bucket_components, merged, spanning_links
-from colophon.llm.groups import DOCUMENT_KEY, store, with_group
+from colophon.llm.groups import DOCUMENT_KEY, look_up, store, with_group
 from colophon.operators.skew import HotKeys
 
 TILE_SIDE = 512
@@ -124,19 +124,17 @@ def _similar(distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     """(id, component) for the paragraphs that collide in a band and prove to be similar."""
     banded = distinct.select(F.explode("bands").alias("bucket"), "id", "n_copies")
     # Near copies collide in most bands. Of the buckets with the same members, one is enough.
-    buckets = store(
+    buckets = look_up(
         banded.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.bit_xor("id").alias("roster"))
         .where(F.col("size") > 1)
         .groupBy("size", "roster")
-        .agg(F.min("bucket").alias("bucket")),
-        "buckets",
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket")
     )
-    colliding = HotKeys.counted(buckets, "bucket", "size").join(banded, buckets, "bucket")
-    members = store(colliding.select(*banded.columns), "candidates")
-    hot = HotKeys.counted(distinct, "id", "n_copies")
-    wanted = hot.join(texts, members.select("id"), "id", "left_semi")
-    candidates = store(store(wanted, "candidate-copies").dropDuplicates(["id"]), "candidate-texts")
+    members = store(buckets.join_onto(banded, "bucket"), "candidates")
+    wanted = look_up(members.select("id").distinct()).join_onto(texts, "id")
+    candidates = store(wanted.dropDuplicates(["id"]), "candidate-texts")
 
     def link(tiles: DataFrame) -> DataFrame:
         return spanning_links(tiles.join(candidates, "id"), lambda rows: _labels(rows, similarity))

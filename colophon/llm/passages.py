@@ -2,8 +2,9 @@
 
 Shuffling a hash for every word of the corpus would cost more than the corpus itself. So each run of
 words is represented by an *anchor*, the smallest hash among its shorter runs (winnowing: Schleimer,
-Wilkerson and Aiken, 2003). Equal runs have equal anchors, and neighbouring runs mostly share theirs.
-Only the runs whose anchor occurs in a second document are then compared, which misses none.
+Wilkerson and Aiken, 2003). Equal runs have equal anchors, and neighbouring runs mostly share one
+and form a *stretch*. A stretch that an earlier document has in full goes as a whole. Single runs
+are compared only where different stretches have the same anchor, which misses none.
 """
 
 from collections.abc import Iterator
@@ -15,14 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.llm.batches import Words, sliced_batches
-from colophon.llm.groups import DOCUMENT_KEY, in_mixed_groups, store
+from colophon.llm.groups import DOCUMENT_KEY, in_mixed_groups, look_up, store, with_group
 
-_KEY = "precedence long, text_hash long"
+_SPAN = "precedence long, text_hash long, start long, end long, digest long"
 
 
 def repeated_runs(texts: DataFrame, n_words: int) -> DataFrame:
-    """(precedence, text_hash, start, end, source) for each run of ``n_words`` words in keyed texts
-    that an earlier document has too. ``source`` is the earliest such document.
+    """Spans (precedence, text_hash, start, end, source) of keyed texts, which may overlap.
+
+    They cover exactly the runs of ``n_words`` words that an earlier document, ``source``, has too.
     """
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,18 +33,20 @@ def repeated_runs(texts: DataFrame, n_words: int) -> DataFrame:
     def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_runs(batch, n_words) for batch in sliced_batches(batches))
 
-    anchors = texts.mapInArrow(anchored, f"{_KEY}, anchor long, first long, n_runs long")
-    shared = in_mixed_groups(store(anchors, "anchors"), "anchor", "precedence")
-    stretches = F.collect_set(F.struct("first", "n_runs")).alias("stretches")
-    suspects = store(shared.groupBy(*DOCUMENT_KEY).agg(stretches), "shared-anchors")
-    runs = texts.join(suspects, DOCUMENT_KEY).mapInArrow(
-        expanded, f"{_KEY}, run long, start long, end long"
-    )
-    return (
-        in_mixed_groups(store(runs, "runs"), "run", "precedence")
-        .where(F.col("precedence") > F.col("least"))
-        .select(*DOCUMENT_KEY, "start", "end", F.col("least").alias("source"))
+    stretches = texts.mapInArrow(anchored, f"{_SPAN}, anchor long, first long, n_runs long")
+    shared = in_mixed_groups(store(stretches, "stretches"), "anchor", "precedence")
+    shared = store(shared.select(*stretches.columns), "shared-anchors")
+    sourced = with_group(shared, "digest", F.lit(True), source=F.min("precedence"))
+    sourced, is_later = store(sourced, "sourced-stretches"), F.col("precedence") > F.col("source")
+    suspects = look_up(
+        in_mixed_groups(sourced.where(~is_later).drop("group_size"), "anchor", "precedence")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_set(F.struct("first", "n_runs")).alias("stretches"))
     )
+    runs = store(suspects.join_onto(texts, DOCUMENT_KEY).mapInArrow(expanded, _SPAN), "runs")
+    runs = with_group(runs, "digest", source=F.min("precedence"))
+    span = [*DOCUMENT_KEY, "start", "end", "source"]
+    return sourced.select(*span).union(runs.select(*span)).where(is_later)
 
 
 def _anchors(batch: pa.RecordBatch, n_words: int) -> pa.RecordBatch:
@@ -55,12 +59,14 @@ def _anchors(batch: pa.RecordBatch, n_words: int) -> pa.RecordBatch:
     owner = words.owner[first_words]
     is_new = np.ones(len(minima), bool)
     is_new[1:] = (minima[1:] != minima[:-1]) | (owner[1:] != owner[:-1])
-    return _of_documents(
-        batch,
-        owner[is_new],
-        anchor=minima[is_new].view(np.int64),
-        first=first_words[is_new] - words.bounds[owner[is_new]],
-        n_runs=np.diff(np.flatnonzero(is_new), append=len(minima)),
+    first, n_runs = first_words[is_new], np.diff(np.flatnonzero(is_new), append=len(minima))
+    return pa.record_batch(
+        {
+            **_spans(batch, words, first, first + n_runs + n_words - 1),
+            "anchor": minima[is_new].view(np.int64),
+            "first": first - words.bounds[owner[is_new]],
+            "n_runs": n_runs,
+        }
     )
 
 
@@ -81,17 +87,15 @@ def _runs(batch: pa.RecordBatch, n_words: int) -> pa.RecordBatch:
     depth = np.zeros(len(words.owner) + 1, np.int64)
     depth[first] += 1
     depth[first + n_runs] -= 1
-    first_words, hashes = words.runs(n_words)
-    wanted = np.cumsum(depth)[first_words] > 0
-    first_words = first_words[wanted]
-    return _of_documents(
-        batch,
-        words.owner[first_words],
-        run=hashes[wanted].view(np.int64),
-        start=words.start[first_words],
-        end=words.end[first_words + n_words - 1],
-    )
-
-
-def _of_documents(batch: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: batch[name].take(rows) for name in DOCUMENT_KEY} | columns)
+    wanted = np.flatnonzero(np.cumsum(depth))
+    return pa.record_batch(_spans(batch, words, wanted, wanted + n_words))
+
+
+def _spans(batch: pa.RecordBatch, words: Words, first: np.ndarray, stop: np.ndarray) -> dict:
+    """The document, the code points and the hash of the words from each ``first`` to ``stop``."""
+    return {
+        **{name: batch[name].take(words.owner[first]) for name in DOCUMENT_KEY},
+        "start": words.start[first],
+        "end": words.end[stop - 1],
+        "digest": words.run_hasher(first, stop).view(np.int64),
+    }

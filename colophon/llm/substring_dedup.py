@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.llm.expressions import replace_spans, unpacked
-from colophon.llm.groups import DOCUMENT_KEY, keyed, store
+from colophon.llm.groups import DOCUMENT_KEY, keyed, look_up
 from colophon.llm.paragraphs import Similarity, duplicate_paragraphs
 from colophon.llm.passages import repeated_runs
 
@@ -27,7 +27,7 @@ def dedup_substrings(
     Two things go: a paragraph of ``min_words`` or more whose component of similar paragraphs has a
     member in an earlier document, and any ``min_words`` consecutive words that an earlier document
     has too. Words are split at ASCII white space and compared as written. The spans are disjoint
-    and in code points of the original text, with ``end`` exclusive; ``source`` is the earliest
+    and in code points of the original text, with ``end`` exclusive; ``source`` is an earlier
     document behind a span. Repeats within one document stay.
 
     Documents are ordered by ``doc_id``, null last. Rows with the same id tie and take nothing from
@@ -39,11 +39,11 @@ def dedup_substrings(
     spans = duplicate_paragraphs(texts, min_words, similarity).unionByName(
         repeated_runs(texts, min_words)
     )
-    removals = store(_merged(spans), "removed-spans")
+    joined = look_up(_merged(spans)).join_onto(rows, DOCUMENT_KEY, "left")
     removed = F.coalesce("removed", F.array().cast(_SPANS))
     remainder = replace_spans(F.col("row.text"), removed, "")
     added = F.struct(remainder.alias("text"), removed.alias("removed")).alias("added")
-    return unpacked(rows.join(removals, DOCUMENT_KEY, "left").select("row", added))
+    return unpacked(joined.select("row", added))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -52,7 +52,8 @@ def _merged(spans: DataFrame) -> DataFrame:
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("start") <= reach, None).otherwise(F.col("start"))
     return (
-        spans.withColumn("opens", opens)
+        spans.distinct()
+        .withColumn("opens", opens)
         .withColumn("opened", F.max("opens").over(in_order))
         .groupBy(*DOCUMENT_KEY, F.col("opened").alias("start"))
         .agg(F.max("end").alias("end"), F.min("source").alias("source"))
