@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.llm.expressions import WORD, let, unpacked
-from colophon.llm.groups import DOCUMENT_KEY, in_mixed_groups, keyed, store, with_group
-from colophon.operators.skew import Lookup
+from colophon.llm.groups import DOCUMENT_KEY, in_mixed_groups, keyed, look_up, store, with_group
 
 
 def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -41,8 +40,8 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     if max_edits:
         removed = removed.union(_near_copies(_shared_halves(rows, occurrences)))
     by_document = removed.select("place.*").groupBy(*DOCUMENT_KEY)
-    removals = store(by_document.agg(F.collect_set("line_no").alias("removed")), "removed-lines")
-    return _rewritten(rows.join(removals, DOCUMENT_KEY, "left"))
+    removals = look_up(by_document.agg(F.collect_set("line_no").alias("removed")))
+    return _rewritten(removals.join_onto(rows, DOCUMENT_KEY, "left"))
 
 
 def _occurrences(rows: DataFrame) -> DataFrame:
@@ -99,7 +98,7 @@ def _shared_halves(rows: DataFrame, occurrences: DataFrame) -> DataFrame:
     Only the first occurrence of each line goes on, so copies add no work from here on.
     """
     halves = occurrences.select("place", "digest", F.explode("half_keys").alias("key"))
-    wanted = Lookup.of(
+    wanted = look_up(
         in_mixed_groups(halves, "key", "digest")
         .groupBy("digest", "key")
         .agg(F.min("place").alias("place"))
