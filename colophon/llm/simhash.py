@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from colophon.llm.batches import sliced_texts
 from colophon.llm.components import bucket_components, merged, spanning_links
 from colophon.llm.golay import MAX_DISTANCE, fuzzy_keys
-from colophon.llm.groups import DOCUMENT_KEY, keyed, store, with_group
+from colophon.llm.groups import DOCUMENT_KEY, keyed, look_up, store, with_group
 from colophon.operators.skew import HotKeys
 
 SHINGLE_WORDS = 4
@@ -80,8 +80,12 @@ def drop_near_duplicates(
     rows = keyed(documents)
     grouped = _grouped(rows, shingle_words, max_distance)
     is_first = F.struct(*DOCUMENT_KEY, "doc_id") == F.col("first")
-    later = store(grouped.where(~is_first).select(*DOCUMENT_KEY).distinct(), "near-duplicates")
-    return rows.dropDuplicates(DOCUMENT_KEY).join(later, DOCUMENT_KEY, "left_anti").select("row.*")
+    tallies = grouped.groupBy(*DOCUMENT_KEY).agg(F.count_if(is_first).alias("n_first"))
+    special = store(tallies.where(F.col("n_first") != 1), "near-duplicates")
+    # Only rows that tie for first place have to be brought together to choose one.
+    alone = look_up(special).join_onto(rows, DOCUMENT_KEY, "left_anti")
+    tied = look_up(special.where(F.col("n_first") > 1)).join_onto(rows, DOCUMENT_KEY, "left_semi")
+    return alone.union(tied.dropDuplicates(DOCUMENT_KEY)).select("row.*")
 
 
 def _grouped(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
