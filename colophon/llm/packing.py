@@ -5,8 +5,6 @@ shuffled. The tails of the whole corpus are counted by length, ``bin_slack`` tur
 into a plan, and each tail looks up its place by its length and its number among that length.
 """
 
-import json
-import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -14,12 +12,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from colophon.llm.batches import sliced_batches
 from colophon.llm.bin_slack import Placement, plan_windows
 from colophon.llm.groups import store
-from colophon.llm.word_cache import WordCache
+from colophon.llm.token_ids import cached_tokenizer
 from colophon.operators.skew import Lookup
 from colophon.session import shuffle_partitions
 
@@ -62,7 +59,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
-    """(sequence_id, n_tokens, offsets, ids): the output of ``pack_documents``, joined and padded."""
+    """(sequence_id, n_tokens, offsets, ids): the packed pieces, joined and padded."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate(ordered["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more))
     return pieces.groupBy("sequence_id").agg(
@@ -72,34 +69,9 @@ def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int
     )
 
 
-def _splits_at_spaces(definition: str) -> bool:
-    """Whether the tokenizer is a plain byte-level one, which never looks past the end of a word."""
-    settings = json.loads(definition)
-    splitter = settings.get("pre_tokenizer") or {}
-    return (
-        settings.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(" " in added["content"] or added["rstrip"] for added in settings["added_tokens"])
-    )
-
-
 def _pieces(documents: DataFrame, definition: str, capacity: int, end_id: int) -> DataFrame:
-    by_word = _splits_at_spaces(definition)
-
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(words: list[str]) -> Iterator[list[int]]:
-            encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return (encoding.ids for encoding in encodings)
-
-        cache = WordCache(encode, by_word)
+        cache = cached_tokenizer(definition)
         for batch in sliced_batches(batches):
             ids, bounds = cache.encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id).astype("<u4")

@@ -28,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 
 from colophon.llm.batches import sliced_texts
 from colophon.llm.expressions import with_fields
-from colophon.llm.word_cache import WordCache
+from colophon.llm.word_cache import BLANKS, MARKS, WordCache
 
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
@@ -105,8 +105,10 @@ class PieceCodec:
         self._prefix = " " if reader.normalize("a").startswith(_SPACE_MARK) else ""
         scores = {piece: reader.get_score(i) for piece, i in self._ids.items()}
         self._segmenter = Segmenter(scores, _is_bpe(reader))
-        by_word = not any(" " in piece.lstrip(" ") for piece in scores)
-        self._cache = WordCache(lambda words: map(self._encode_word, words), by_word)
+        inner = {pair for piece in scores for pair in pairwise(piece)}
+        blanks = "".join(set(BLANKS) - {b for a, b in inner if not a.isspace()})
+        marks = "".join(set(MARKS) - {b for a, b in inner if a.isalpha()})
+        self._cache = WordCache(lambda words: map(self._encode_word, words), blanks, marks)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalised = [

@@ -1,5 +1,6 @@
 """Tokenise each distinct word once, and assemble the ids of whole texts from the results."""
 
+import string
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 
@@ -7,35 +8,52 @@ import numpy as np
 import pyarrow as pa
 
 MAX_CACHE_BYTES = 96 * 1024 * 1024
+# The characters before which it pays to cut, if the tokenizer allows it.
+BLANKS = " \n"
+MARKS = string.punctuation
 
 _ENTRY_BYTES = 120
 
+Encoder = Callable[[list[str]], Iterable[Sequence[int]]]
+
 
 class WordCache:
-    """Speeds up a tokenizer whose tokens never reach from a word into the space after it.
+    """Speeds up a tokenizer by cutting texts where none of its tokens can reach across.
 
-    ``encode`` maps strings to their ids. With ``by_word`` off it is given whole texts, which is
-    right for any tokenizer. The cache starts afresh whenever it has reached ``MAX_CACHE_BYTES``.
+    ``encode`` maps strings to their ids. A text is cut where one of the ASCII characters ``blanks``
+    follows a word, and where one of ``marks`` follows a letter. With neither, texts stay whole,
+    which is right for any tokenizer. The cache starts afresh whenever it is full.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], by_word: bool):
+    def __init__(self, encode: Encoder, blanks: str = "", marks: str = ""):
         self._encode = encode
-        self._by_word = by_word
+        self._blanks, self._marks = (_byte_set(each) for each in (blanks, marks))
         self._known: dict[str, bytes] = {}
         self._n_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the bounds of each text's ids. A null text has none."""
         data, text_bounds = _buffers(texts.fill_null("").cast(pa.large_binary()))
-        is_cut = _spaces_after_words(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = self._cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_pylist()), pa.large_binary())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = pa.array(self._packed_ids(distinct), pa.large_binary())
         id_bytes, word_bounds = _buffers(packed.take(words.indices))
         return id_bytes.view(np.int32), word_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
+    def _cuts(self, utf8: np.ndarray) -> np.ndarray:
+        """Only printable ASCII and U+00C0 to U+07FF count as a word's end; fewer cuts are safe."""
+        previous, following = utf8[:-1], utf8[1:]
+        in_word = (previous > 0x20) & (previous < 0x7F)
+        in_word[1:] |= (utf8[:-2] >= 0xC3) & (utf8[:-2] <= 0xDF)
+        is_cut = np.zeros(len(utf8) + 1, bool)
+        is_cut[1:-1] = in_word & self._blanks[following]
+        is_cut[1:-1] |= _byte_set(string.ascii_letters)[previous] & self._marks[following]
+        return is_cut
+
     def _packed_ids(self, words: list[str]) -> list[bytes]:
         if self._n_bytes > MAX_CACHE_BYTES:
             self._known, self._n_bytes = {}, 0
@@ -55,12 +73,5 @@ def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _spaces_after_words(utf8: np.ndarray) -> np.ndarray:
-    """Mark the spaces that follow a character which is certainly not white space.
-
-    Those are printable ASCII and U+00C0 to U+07FF. Elsewhere no cut is made, which is always safe.
-    """
-    follows_word = np.zeros(len(utf8) + 1, bool)
-    follows_word[1:] = (utf8 > 0x20) & (utf8 < 0x7F)
-    follows_word[2:] |= (utf8[:-1] >= 0xC3) & (utf8[:-1] <= 0xDF)
-    return follows_word & np.append(utf8 == 0x20, False)
+def _byte_set(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode("ascii")))

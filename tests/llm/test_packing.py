@@ -1,8 +1,10 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,7 @@ from tokenizers import Tokenizer
 from colophon.llm import queries
 from colophon.llm.bin_slack import fullest_subset, plan_windows
 from colophon.llm.packing import assemble_sequences, pack_documents
+from colophon.llm.token_ids import cached_tokenizer
 from tests.llm.corpora import documents, odd_rows, prose, sample_texts, with_extras
 from tests.support import bag
 
@@ -93,6 +96,15 @@ def test_odd_rows_white_space_and_a_crowd_of_copies(spark, tokenizer_path, any_c
     assert set(sequence_lengths(pieces)[1:]) == {32}
 
 
+def test_caching_by_word_changes_no_id(tokenizer_path):
+    rng = random.Random(1)
+    bits = [*"aZé×中ª😀1.,!%|'\x00 \n\r\t\xa0\x85\xad\x1c\u2003\u0301", "'s", "  ", "<|endoftext|>"]
+    texts = ["".join(rng.choices(bits, k=n % 25)) for n in range(5000)]
+    ids, bounds = cached_tokenizer(Path(tokenizer_path).read_text("utf-8")).encode(pa.array(texts))
+    found = [[*own.tolist(), 0] for own in np.split(ids, bounds[1:-1])]
+    assert found == token_lists(tokenizer_path, texts)
+
+
 def test_documents_stay_whole_on_request_under_any_tokenizer(spark):
     path = queries.tokenizer_file("word_bpe_49k.json")
     rows = [(n, prose(n % 20, n)) for n in range(60)]
