@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.operators.questions import headline_report
 from colophon.operators.skew import Lookup
 from colophon.operators.versions import effective_updates, versions
 from colophon.schemas import RECORD_SCHEMA
@@ -45,3 +46,12 @@ def articles_as_of(spark: SparkSession, history_path: str, time: datetime) -> Da
     stored = read_store(spark, f"{current_path(spark, history_path)}/versions")
     has_ended = F.coalesce(F.col("valid_to") <= time, F.lit(False))
     return stored.where((F.col("valid_from") <= time) & ~has_ended).select(*RECORD_SCHEMA.names)
+
+
+def headlines_as_of(spark: SparkSession, history_path: str, time: datetime) -> DataFrame:
+    """(top_author_id, top_count, n_articles, n_authors) as they were at ``time``.
+
+    Each author tied for the most mentions has a row. With no author at all, one row has the counts.
+    """
+    report = headline_report(articles_as_of(spark, history_path, time))
+    return report.drop("n_rows").withColumnRenamed("n_ids", "n_articles")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
-from colophon.functions.rows import commonest
+from colophon.functions.rows import commonest, or_zero
 from colophon.functions.strict_json import (
     parse_strict,
     variant_as_id,
@@ -18,6 +18,7 @@ from colophon.functions.strict_json import (
 )
 from colophon.functions.text import strip_leading_commas
 from colophon.operators.evaluation import with_column_once
+from colophon.operators.relations import links
 from colophon.operators.skew import Lookup
 from colophon.schemas import ALL_IDS_SCHEMA, TABLE_SCHEMA
 from colophon.workspace import checkpoint, write_scratch
@@ -68,6 +69,34 @@ def venue_output(lines: DataFrame) -> DataFrame:
     )
 
 
+def venue_impact(lines: DataFrame, articles: DataFrame) -> DataFrame:
+    """(venue_id, year, n_articles, n_cited, n_citations, citations_per_article).
+
+    An article is the last record of an id, and counts in one row: a missing venue id or year is a
+    group like any other. Its citations are the links to it in the catalog ``articles``, and
+    ``n_cited`` counts the articles that have one. Both sides have one row per id when they meet.
+    """
+    venue_id = variant_as_id(variant_field(F.col("venue"), "id")).alias("venue_id")
+    published = (
+        _records_with(lines, "venue")
+        .dropna(subset="id")
+        .select("id", "line_id", F.struct(venue_id, "year").alias("place"))
+        .groupBy("id")
+        .agg(F.max_by("place", "line_id").alias("place"))
+    )
+    cited = links(articles).groupBy(F.col("cited_id").alias("id")).count()
+    return (
+        published.join(cited, "id", "left")
+        .groupBy("place.venue_id", "place.year")
+        .agg(
+            F.count("*").alias("n_articles"),
+            F.count("count").alias("n_cited"),
+            F.sum(or_zero("count")).alias("n_citations"),
+        )
+        .withColumn("citations_per_article", F.col("n_citations") / F.col("n_articles"))
+    )
+
+
 def subject_trends(lines: DataFrame) -> DataFrame:
     """(subject, year, n_articles, share, growth), from the last record of each id if it has a year.
 

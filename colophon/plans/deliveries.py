@@ -1,6 +1,9 @@
 """Applying the feed as one delivery to stored copies of the catalog and its derived tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from colophon.jobs import deliveries, history
 from colophon.plans import shared_sql as sql
@@ -107,3 +110,29 @@ SELECT id, (row_number() OVER changes)::INT AS version_no, update_id, changed_at
        [name FOR name IN fields IF name IS NOT NULL AND NOT is_first] AS changed_fields
 FROM compared WHERE is_first OR list_count(fields) > 0
 WINDOW changes AS (PARTITION BY id ORDER BY changed_at)"""
+
+
+def author_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered articles, authors and top authors as they were halfway through the feed.
+
+    This reproduces a past report from the stored history, without the corrections made since.
+    """
+    feed, stored = read_table(spark, data_dir, "article_feed"), scratch_path(spark, "history")
+    history.record_delivery(feed, stored)
+    second = F.unix_seconds(F.col("changed_at").cast("timestamp"))
+    (halfway,) = feed.agg(F.shiftright(F.min(second) + F.max(second), 1)).first()
+    return history.headlines_as_of(spark, stored, datetime.fromtimestamp(halfway or 0, UTC))
+
+
+HALFWAY_HEADLINES_SQL = """
+WITH timed AS (SELECT *, floor(epoch(changed_at))::BIGINT AS at_second FROM article_feed),
+state AS (
+    SELECT * FROM timed WHERE id IS NOT NULL
+    AND epoch(changed_at) <= (SELECT (min(at_second) + max(at_second)) >> 1 FROM timed)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, update_id DESC) = 1),
+counts AS (
+    SELECT author.id AS top_author_id, count(*) AS top_count
+    FROM (SELECT unnest(authors) AS author FROM state) WHERE author.id IS NOT NULL GROUP BY ALL)
+SELECT counts.*, (SELECT count(*) FROM state) AS n_articles, n_authors
+FROM (SELECT count(*) AS n_authors, max(top_count) AS most FROM counts)
+LEFT JOIN counts ON top_count = most"""

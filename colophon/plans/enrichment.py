@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from colophon.operators import dump_extras
 from colophon.plans import shared_sql as sql
-from colophon.sources.tables import read_table
+from colophon.sources.tables import read_articles, read_table
 
 
 def venue_output(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +25,22 @@ SELECT venue_id, first(name ORDER BY n_alike DESC, name) AS venue_name, count(*)
 FROM spelt GROUP BY venue_id, name_key"""
 
 
+def venue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the catalog cites the articles that each venue published in each year."""
+    lines = read_table(spark, data_dir, "dump_lines")
+    return dump_extras.venue_impact(lines, read_articles(spark, data_dir))
+
+
+VENUE_IMPACT_SQL = f"""
+WITH {sql.DUMP}, {sql.LINKS}, published AS (
+    SELECT id, year, {sql.as_integer("doc->'$.venue.id'")} AS venue_id
+    FROM lines JOIN records USING (line_id) WHERE id IS NOT NULL
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY id))
+SELECT venue_id, year, count(DISTINCT id) AS n_articles, count(DISTINCT cited_id) AS n_cited,
+       count(cited_id) AS n_citations, n_citations / n_articles AS citations_per_article
+FROM published LEFT JOIN links ON cited_id = id GROUP BY venue_id, year"""
+
+
 def subject_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each research subject's share of each year's articles, and its growth in a year."""
     return dump_extras.subject_trends(read_table(spark, data_dir, "dump_lines"))

@@ -4,7 +4,7 @@ import json
 
 from colophon.operators import dump_extras
 from colophon.plans import enrichment
-from tests.support import bag, load_rows
+from tests.support import article, bag, catalog, load_rows
 
 
 def dump(spark, *records):
@@ -29,6 +29,18 @@ def test_venues_go_by_id_then_by_name(spark):
     )
 
 
+def test_a_venue_is_credited_once_for_each_link_to_its_articles(spark):
+    def record(article_id, venue_id, year=2000):
+        return {"id": article_id, "year": year, "venue": {"id": venue_id}}
+
+    lines = dump(spark, record(1, 9), record(1, 5), record(2, 5), record(None, 5), {"id": 3})
+    citing = [(1, [1]), (7, [1, 1, 3, 99]), (7, [1]), (8, [1, None]), (None, [2])]
+    articles = catalog(spark, *(article(n, references=cited) for n, cited in citing))
+    assert bag(dump_extras.venue_impact(lines, articles)) == bag(
+        [(5, 2000, 2, 1, 2, 1.0), (None, None, 1, 1, 1, 1.0)]
+    )
+
+
 def test_subject_shares_use_the_last_record_of_each_article(spark):
     def record(article_id, year, *names):
         return {"id": article_id, "year": year, "subjects": [*({"name": n} for n in names), "x"]}

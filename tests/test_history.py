@@ -39,6 +39,15 @@ def test_the_division_into_deliveries_does_not_matter(spark, tmp_path, odd_dir,
     assert bag(in_parts) == bag(whole)
 
 
+def test_a_past_report_ignores_later_corrections(spark, tmp_path):
+    table = str(tmp_path / "history")
+    updates = [update(1, 7, [1, 2]), update(2, 8, [1], minute=5), update(3, 7, [3], minute=9)]
+    history.record_delivery(feed(spark, *updates), table)
+    expected = {-1: [(None, None, 0, 0)], 8: [(1, 2, 2, 2)], 9: [(1, 1, 2, 2), (3, 1, 2, 2)]}
+    for minute, rows in expected.items():
+        assert bag(history.headlines_as_of(spark, table, at(minute))) == bag(rows)
+
+
 def test_a_past_state_from_the_command_line(spark, tmp_path):
     delivery = feed(spark, update(1, 7, year=1), update(2, 7, minute=90, year=2))
     delivery.write.save(f"{tmp_path}/feed")
