@@ -126,6 +126,19 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search(queries, k=10)
 
 
+HIGHEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+           coalesce(list_sum([x[1] * x[2] FOR x IN list_zip(q.vector, c.vector)]), 0) AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 100 = 0)
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score::BIGINT AS score
+FROM scored WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 10"""
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the paragraphs and long passages that an earlier one has."""
     deduplicated = dedup_substrings(read(spark, data_dir, "documents").select("doc_id", "text"))

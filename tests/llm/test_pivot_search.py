@@ -1,12 +1,13 @@
 import math
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from colophon.llm import annuli, queries
 from colophon.llm.pivot_search import PivotIndex, quantise
-from tests.llm.corpora import with_extras
+from tests.llm.corpora import data_folder, with_extras
 from tests.support import bag, load_rows
 
 
@@ -40,6 +41,17 @@ def test_the_sample_matches_brute_force(spark, large_sample_dir):
     assert bag(queries.exact_top_k(spark, large_sample_dir)) == bag(expected)
 
 
+def test_the_sample_with_odd_vectors_matches_the_statement(spark, sample_dir, tmp_path):
+    odd = [None, [], [1.0, None], [math.nan], [math.inf], [0.5, -0.0004]]
+    rows = [{"vec_id": -100 * n, "embedding": vector} for n, vector in enumerate(odd, 1)]
+    table = pa.Table.from_pylist(rows + load_rows(sample_dir, "embeddings"))
+    with duckdb.connect() as database:
+        database.register("embeddings", table)
+        expected = database.execute(queries.HIGHEST_INNER_PRODUCTS_SQL).fetchall()
+    found = queries.exact_top_k(spark, data_folder(tmp_path, embeddings=table))
+    assert expected and bag(found) == bag(expected)
+
+
 def test_clusters_of_unequal_length_and_a_third_of_copies(spark, any_crowd):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(6, 3)) * rng.uniform(0.1, 4, (6, 1))
