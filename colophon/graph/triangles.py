@@ -11,6 +11,7 @@ Counts arrive as *credits* (src, dst, n) in halves of a triangle. Without ``dst`
 every member of ``src``. With it, a member of ``src`` gets it for each of its ties into ``dst``.
 """
 
+import math
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,13 @@ from colophon.graph.edges import both_ways
 from colophon.graph.network import Network
 from colophon.operators.evaluation import with_column_once
 from colophon.operators.skew import HotKeys, Lookup, salted_join
-from colophon.workspace import checkpoint, checkpoint_counted
+from colophon.session import shuffle_partitions, temporary_settings
+from colophon.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
+# About this many neighbours are in the lists that one task holds while it closes triangles.
+ARCS_PER_BLOCK = 2_000_000
+
+_JOIN_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 _BRIDGE, _BUNDLE, _FAN = range(3)
 _NODE = "struct<key: bigint, size: bigint, home: bigint>"
 
@@ -141,14 +147,45 @@ def _across_households(arcs: DataFrame, hot: HotKeys) -> DataFrame:
 def _among_ties(arcs: DataFrame) -> DataFrame:
     """(id, n) in halves, finding each triangle once from its corner with the fewest ties."""
     hot = HotKeys.of(arcs, "src")
-    above = checkpoint(_upward(arcs, hot).groupBy("src").agg(F.collect_list("dst").alias("above")))
-    bases = above.where(F.size("above") > 1).withColumn("dst", F.explode("above"))
-    closed = with_column_once(
-        hot.join(bases, above.toDF("dst", "above_dst"), "dst"),
-        "apexes",
-        F.array_intersect("above", "above_dst"),
-    ).where(F.size("apexes") > 0)
-    corners = closed.select(
-        F.size("apexes").alias("n"), F.concat(F.array("src", "dst"), "apexes").alias("corners")
-    ).select("n", F.posexplode("corners"))
-    return corners.select("col", 2 * F.when(F.col("pos") < 2, F.col("n")).otherwise(1))
+    apexes = F.array_intersect("above", "above_dst")
+    closed = with_column_once(_with_both_lists(_upward(arcs, hot), hot), "apexes", apexes)
+    corners = closed.where(F.size("apexes") > 0).select(
+        F.size("apexes").alias("n"), F.posexplode(F.concat(F.array("src", "dst"), "apexes"))
+    )
+    halves = 2 * F.when(F.col("pos") < 2, F.col("n")).otherwise(1)
+    with temporary_settings(arcs.sparkSession, _JOIN_WITHIN_BLOCKS):
+        return checkpoint(corners.groupBy("col").agg(F.sum(halves)))
+
+
+def _with_both_lists(upward: DataFrame, hot: HotKeys) -> DataFrame:
+    """The upward arcs that may lie on a triangle, with the nodes ``above`` and ``above_dst``.
+
+    Arcs are dealt into blocks by their target, those into a hot target over several. A source's
+    list is shuffled once to each block that needs it, and is copied to its arcs only there.
+    """
+    spark, target = upward.sparkSession, hot.keys("dst")
+    by_source = hot.scatter(upward, "dst").groupBy("src")
+    lists, n_arcs = checkpoint_measured(
+        by_source.agg(F.collect_list(F.struct(*target)).alias("arcs")), F.sum(F.size("arcs"))
+    )
+    n_blocks = max(shuffle_partitions(spark), math.ceil(n_arcs / ARCS_PER_BLOCK))
+
+    def block(arc: Column) -> Column:
+        return F.pmod(F.hash(*(arc[name].cast("bigint") for name in target)), F.lit(n_blocks))
+
+    blocks = F.explode(F.array_distinct(F.transform("arcs", block)))
+    in_block = F.filter("arcs", lambda arc: block(arc) == F.col("block"))
+    visitors = (
+        lists.where(F.size("arcs") > 1)
+        .withColumn("block", blocks)
+        .select("block", "src", F.col("arcs.dst").alias("above"), in_block.alias("in_block"))
+        .repartitionById(n_blocks, "block")
+        .select("block", "src", "above", F.inline("in_block"))
+    )
+    hosts = (
+        hot.replicate(lists.select("src", "arcs.dst").toDF("dst", "above_dst"), "dst")
+        .withColumn("block", block(F.struct(*target)))
+        .repartitionById(n_blocks, "block")
+    )
+    # A merge join would sort, and so spill, all the copies.
+    return visitors.join(hosts.hint("shuffle_hash"), ["block", *target])

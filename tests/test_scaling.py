@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from colophon import cli, workspace
-from colophon.graph import coauthors, duplicates
+from colophon.graph import coauthors, duplicates, triangles
 from colophon.graph.communities import communities
 from colophon.learning.recommendation import recommend_coauthors
 from colophon.operators import related, skew
@@ -158,6 +158,14 @@ class TestGroupsFarTooLargeToPairUp:
         assert related.related_by_references(articles).isEmpty()
 
 
+def test_triangles_of_small_teams_are_closed_across_blocks(spark, monkeypatch, any_size):
+    monkeypatch.setattr(triangles, "ARCS_PER_BLOCK", 60)
+    pairs = spark.range(40 * 40).where("id DIV 40 < id % 40")
+    couples = pairs.selectExpr("id", "array(struct(id DIV 40 AS id), struct(id % 40 AS id))")
+    result = coauthors.clustering(couples.toDF("id", "authors")).drop("id")
+    assert bag(result) == {(39, comb(39, 2), 1.0): 40}
+
+
 def test_counting_authors_reads_only_their_ids(spark, sample_dir, capsys):
     plan = physical_plan(author_tables.articles_per_author(spark, sample_dir), capsys)
     assert "ReadSchema: struct<id:bigint,authors:array<struct<id:bigint>>>" in plan
