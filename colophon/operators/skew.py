@@ -89,27 +89,35 @@ class HotKeys:
         """
         spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
         chosen = F.when(F.col("_n_slices").isNotNull(), F.pmod(spread, "_n_slices")).otherwise(0)
-        return self._with_slice(facts, on, chosen)
+        return self._with_slice(facts, as_list(on), chosen)
 
     def replicate(self, lookup: DataFrame, on: Keys) -> DataFrame:
         """Copy each row to every slice of its key."""
-        every = F.sequence(F.lit(0), F.coalesce("_n_slices", F.lit(1)) - 1)
-        return self._with_slice(lookup, on, F.explode(every))
+        return self._in_every_slice(lookup, as_list(on))
 
     def join(self, facts: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
         """``facts.join(lookup, on, how)``, where the hot keys are those of ``facts``."""
         if how not in _SLICEABLE_JOINS:
             raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side.")
-        joined = self.scatter(facts, on).join(self.replicate(lookup, on), self.keys(on), how)
+        if self.slices is None:
+            return facts.join(lookup, as_list(on), how)
+        # Equal numbers of different widths join, but hash alike only once they have one type.
+        fields = facts.select(*as_list(on)).schema.toNullable()
+        key = [F.col(field.name).try_cast(field.dataType) for field in fields]
+        joined = self.scatter(facts, on).join(self._in_every_slice(lookup, key), self.keys(on), how)
         return joined.drop(SLICE)
 
-    def _with_slice(self, rows: DataFrame, on: Keys, slice_number: Column) -> DataFrame:
+    def _in_every_slice(self, rows: DataFrame, key: list[Column | str]) -> DataFrame:
+        every = F.sequence(F.lit(0), F.coalesce("_n_slices", F.lit(1)) - 1)
+        return self._with_slice(rows, key, F.explode(every))
+
+    def _with_slice(self, rows: DataFrame, key: list[Column | str], number: Column) -> DataFrame:
         if self.slices is None:
             return rows
         return (
-            rows.withColumn("_key_hash", F.xxhash64(*as_list(on)))
+            rows.withColumn("_key_hash", F.xxhash64(*key))
             .join(F.broadcast(self.slices), "_key_hash", "left")
-            .select(*rows.columns, slice_number.alias(SLICE))
+            .select(*rows.columns, number.alias(SLICE))
         )
 
 
