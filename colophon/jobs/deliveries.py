@@ -52,7 +52,7 @@ def upsert_articles(feed: DataFrame, catalog_path: str, quarantine_path: str) ->
     quarantine.publish(rejected.dropDuplicates(["update_id"]))
     merged, actions = updates.merge_articles(catalog.read(), feed)
     stored = catalog.publish(merged, "merged")
-    return actions.join_onto(stored, "id", "left").fillna("kept", "action")
+    return actions.join_onto_wide(stored, "id", "left").fillna("kept", "action")
 
 
 def store_author_counts(articles: DataFrame, counts_path: str) -> DataFrame:

@@ -35,8 +35,8 @@ def record_delivery(feed: DataFrame, history_path: str) -> DataFrame:
             updates = write_store(merged, f"{path}/updates")
             delivered = Lookup.of(feed.select("id").dropna().distinct())
             stored = read_store(spark, f"{before.path}/versions")
-            revised = versions(delivered.join_onto(updates, "id", "left_semi")).unionByName(
-                delivered.join_onto(stored, "id", "left_anti")
+            revised = versions(delivered.join_onto_wide(updates, "id", "left_semi")).unionByName(
+                delivered.join_onto_wide(stored, "id", "left_anti")
             )
         return write_store(revised, f"{path}/versions")
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colophon.operators.bloom import BloomFilter
 from colophon.workspace import checkpoint_counted, checkpoint_measured
 
 ROWS_PER_SLICE = 50_000
@@ -23,6 +24,8 @@ MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 SLICE = "_slice"
 
 _SAMPLES_PER_SLICE = 100
+# A filter that lets more of the unmatched rows through does not repay reading them again.
+_MAX_FILTER_ERROR_RATE = 0.5
 _SLICEABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 Keys = str | Sequence[str]
@@ -152,3 +155,20 @@ class Lookup:
         if self.n_bytes <= MAX_BROADCAST_BYTES:
             return facts.join(F.broadcast(self.rows), as_list(on), how)
         return salted_join(facts, self.rows, on, how)
+
+    def join_onto_wide(self, facts: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+        """``join_onto`` for a stored table of wide rows, of which many have no match.
+
+        If the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead,
+        and only the rows that pass it are shuffled. That reads ``facts`` up to three times.
+        """
+        if self.n_bytes <= MAX_BROADCAST_BYTES:
+            return self.join_onto(facts, on, how)
+        keys = BloomFilter.of(self.rows, as_list(on))
+        if keys.error_rate > _MAX_FILTER_ERROR_RATE:
+            return self.join_onto(facts, on, how)
+        maybe, unmatched = keys.split(facts)
+        joined = self.join_onto(maybe, on, how)
+        if how in ("left", "left_anti"):
+            return joined.unionByName(unmatched, allowMissingColumns=True)
+        return joined

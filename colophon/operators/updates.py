@@ -35,12 +35,12 @@ def merge_articles(articles: DataFrame, feed: DataFrame) -> tuple[DataFrame, Loo
     """The catalog with each id's rows replaced by its latest version in the feed, if it has one.
 
     With it comes (id, action), which says of each delivered id whether it was updated or inserted.
-    The other rows, the bulk of a catalog, are not shuffled as long as that can be broadcast.
+    The other rows, the bulk of a catalog, skip the shuffle even if millions of ids are delivered.
     """
     latest = checkpoint(conform(latest_versions(feed), TABLE_SCHEMA))
     known = articles.select("id", F.lit("updated").alias("action")).distinct()
     actions = Lookup.of(latest.select("id").join(known, "id", "left").fillna("inserted", "action"))
-    kept = actions.join_onto(articles.select(*TABLE_SCHEMA.names), "id", "left_anti")
+    kept = actions.join_onto_wide(articles.select(*TABLE_SCHEMA.names), "id", "left_anti")
     return kept.unionByName(latest), actions
 
 
@@ -50,7 +50,7 @@ def refresh_counts(counts: DataFrame, articles: DataFrame, feed: DataFrame) -> D
     Only the mentions on replaced and delivered rows are counted. Authors who drop to 0 stay.
     """
     latest = checkpoint(latest_bylines(feed))
-    replaced = Lookup.of(latest.select("id")).join_onto(
+    replaced = Lookup.of(latest.select("id")).join_onto_wide(
         articles.select("id", F.col("authors.id").alias("author_ids")), "id", "left_semi"
     )
     removed = replaced.select(F.explode("author_ids").alias("id")).dropna()

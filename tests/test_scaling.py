@@ -11,7 +11,7 @@ from colophon import cli, workspace
 from colophon.graph import coauthors, duplicates, triangles
 from colophon.graph.communities import communities
 from colophon.learning.recommendation import recommend_coauthors
-from colophon.operators import related, skew
+from colophon.operators import bloom, related, skew
 from colophon.operators.pairs import pairs_within
 from colophon.operators.ranking import top_ranks
 from colophon.operators.records import conform
@@ -65,6 +65,26 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, capsys, as_if_huge):
             assert ("Broadcast" in physical_plan(joined, capsys)) == is_broadcast
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("n_words", [1, 8], ids=["full_filter", "leaky_filter"])
+def test_a_filtered_join_equals_a_plain_one(spark, as_if_huge, monkeypatch, n_words, how):
+    monkeypatch.setattr(bloom, "N_WORDS", n_words)
+    facts = spark.range(900).selectExpr("id % 7 AS n", "int(array(1, 2, NULL, id)[id % 4]) AS key")
+    lookup = spark.range(300).selectExpr("array(1, NULL, id + 1)[id % 3] AS key", "id AS detail")
+    joined = skew.Lookup.of(lookup).join_onto_wide(facts, "key", how)
+    expected = facts.join(lookup, "key", how)
+    assert joined.dtypes == expected.dtypes and bag(joined) == bag(expected)
+
+
+def test_a_bloom_filter_misses_no_key_and_knows_its_error_rate(spark, capsys, monkeypatch):
+    monkeypatch.setattr(bloom, "N_WORDS", 1024)
+    keys = bloom.BloomFilter.of(spark.range(10_000), ["id"])
+    maybe, others = keys.split(spark.range(110_000))
+    assert keys.words.count() <= 1024 and others.where("id < 10000").isEmpty()
+    assert (maybe.count() - 10_000) / 100_000 == pytest.approx(keys.error_rate, rel=0.1)
+    assert keys.error_rate < 0.07 and "hashpartitioning" not in physical_plan(others, capsys)
+
+
 def test_tiled_pairs_leave_out_exactly_the_cliques(spark, any_size):
     members = spark.range(60).selectExpr(
         "least(id DIV 7, 3) AS team", "id", "if(id < 7, 1, array(1, 1, 2, NULL)[id % 4]) AS side"
