@@ -41,7 +41,7 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
         removed = removed.union(_near_copies(_shared_halves(rows, occurrences)))
     by_document = removed.select("place.*").groupBy(*DOCUMENT_KEY)
     removals = look_up(by_document.agg(F.collect_set("line_no").alias("removed")))
-    return _rewritten(removals.join_onto(rows, DOCUMENT_KEY, "left"))
+    return _rewritten(removals.join_onto_wide(rows, DOCUMENT_KEY, "left"))
 
 
 def _occurrences(rows: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def _shared_halves(rows: DataFrame, occurrences: DataFrame) -> DataFrame:
 
         return F.transform("halves", with_text)
 
-    return wanted.join_onto(rows, DOCUMENT_KEY).select(F.inline(let(_lines(), fetched)))
+    return wanted.join_onto_wide(rows, DOCUMENT_KEY).select(F.inline(let(_lines(), fetched)))
 
 
 def _near_copies(halves: DataFrame) -> DataFrame:
