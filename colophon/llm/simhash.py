@@ -83,8 +83,9 @@ def drop_near_duplicates(
     tallies = grouped.groupBy(*DOCUMENT_KEY).agg(F.count_if(is_first).alias("n_first"))
     special = store(tallies.where(F.col("n_first") != 1), "near-duplicates")
     # Only rows that tie for first place have to be brought together to choose one.
-    alone = look_up(special).join_onto(rows, DOCUMENT_KEY, "left_anti")
-    tied = look_up(special.where(F.col("n_first") > 1)).join_onto(rows, DOCUMENT_KEY, "left_semi")
+    alone = look_up(special).join_onto_wide(rows, DOCUMENT_KEY, "left_anti")
+    ties = look_up(special.where(F.col("n_first") > 1))
+    tied = ties.join_onto_wide(rows, DOCUMENT_KEY, "left_semi")
     return alone.union(tied.dropDuplicates(DOCUMENT_KEY)).select("row.*")
 
 
