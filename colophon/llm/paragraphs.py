@@ -133,7 +133,7 @@ def _similar(distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         .select("bucket")
     )
     members = store(buckets.join_onto(banded, "bucket"), "candidates")
-    wanted = look_up(members.select("id").distinct()).join_onto(texts, "id")
+    wanted = look_up(members.select("id").distinct()).join_onto_wide(texts, "id")
     candidates = store(wanted.dropDuplicates(["id"]), "candidate-texts")
 
     def link(tiles: DataFrame) -> DataFrame:

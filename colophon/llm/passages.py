@@ -43,7 +43,7 @@ def repeated_runs(texts: DataFrame, n_words: int) -> DataFrame:
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_set(F.struct("first", "n_runs")).alias("stretches"))
     )
-    runs = store(suspects.join_onto(texts, DOCUMENT_KEY).mapInArrow(expanded, _SPAN), "runs")
+    runs = store(suspects.join_onto_wide(texts, DOCUMENT_KEY).mapInArrow(expanded, _SPAN), "runs")
     runs = with_group(runs, "digest", source=F.min("precedence"))
     span = [*DOCUMENT_KEY, "start", "end", "source"]
     return sourced.select(*span).union(runs.select(*span)).where(is_later)

@@ -39,7 +39,7 @@ def dedup_substrings(
     spans = duplicate_paragraphs(texts, min_words, similarity).unionByName(
         repeated_runs(texts, min_words)
     )
-    joined = look_up(_merged(spans)).join_onto(rows, DOCUMENT_KEY, "left")
+    joined = look_up(_merged(spans)).join_onto_wide(rows, DOCUMENT_KEY, "left")
     removed = F.coalesce("removed", F.array().cast(_SPANS))
     remainder = replace_spans(F.col("row.text"), removed, "")
     added = F.struct(remainder.alias("text"), removed.alias("removed")).alias("added")
