@@ -35,13 +35,17 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     """Cut batches that are sorted by an integer ``key`` anew, so that none splits a group."""
     pending = []
     for batch in filter(len, batches):
+        if pending and pending[0][key][0] == batch[key][-1]:
+            pending.append(batch)
+            continue
         rows = pa.concat_batches([*pending, batch])
         keys = rows[key].to_numpy()
         last_group = int(np.searchsorted(keys, keys[-1]))
         pending = [rows[last_group:]]
         if last_group:
             yield rows[:last_group]
-    yield from pending
+    if pending:
+        yield pa.concat_batches(pending)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

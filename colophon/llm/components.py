@@ -25,7 +25,8 @@ def bucket_components(
 ) -> DataFrame:
     """(id, component) for the ids that are linked to another; ``component`` is the smallest id.
 
-    ``members`` has the columns (bucket, id, n_copies) and is evaluated several times. ``link``
+    ``members`` has the columns (bucket, id, n_copies, weight) and is evaluated several times. A
+    member takes ``weight`` places in a tile, so that bulky ones meet in smaller numbers. ``link``
     takes rows of (tile, id) and returns links that connect all similar ids of each tile.
 
     The result is exact: no link within a bucket is lost. A bucket larger than ``tile_side`` is cut
@@ -36,7 +37,7 @@ def bucket_components(
     crowded = Lookup.of(
         members.groupBy("bucket")
         .agg(
-            F.ceil(F.count("*") / tile_side).alias("n_blocks"),
+            F.ceil(F.sum("weight") / tile_side).alias("n_blocks"),
             F.max_by("id", "n_copies").alias("leader"),
         )
         .where(F.col("n_blocks") > 1)
@@ -53,11 +54,11 @@ def bucket_components(
     crowds = store(crowds.withColumn("component", F.coalesce("component", "id")), "crowds")
     divided = Lookup.of(
         crowds.groupBy("bucket", "component")
-        .count()
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")
         .agg(
-            F.max_by("component", "count").alias("largest"),
-            F.ceil((F.sum("count") - F.max("count")) / tile_side).alias("n_rows"),
+            F.max_by("component", "weight").alias("largest"),
+            F.ceil((F.sum("weight") - F.max("weight")) / tile_side).alias("n_rows"),
         )
         .where(F.col("n_rows") > 0)
     )

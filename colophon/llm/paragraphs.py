@@ -17,6 +17,8 @@ from colophon.llm.groups import DOCUMENT_KEY, look_up, store, with_group
 from colophon.operators.skew import HotKeys
 
 TILE_SIDE = 512
+# A longer paragraph takes several places in a tile, which bounds the text that a task holds.
+CHARS_PER_PLACE = 16_384
 
 _COLUMNS_PER_STEP = 2048
 _OCCURRENCES = (
@@ -57,15 +59,17 @@ def duplicate_paragraphs(texts: DataFrame, min_words: int, similarity: Similarit
             yield _paragraphs(batch, min_words, similarity.shingle_words, banding)
 
     occurrences = store(texts.mapInArrow(signed, _OCCURRENCES), "paragraphs")
+    n_places = F.ceil((F.col("end") - F.col("start")) / CHARS_PER_PLACE)
     copies = occurrences.groupBy("id").agg(
         F.count("*").alias("n_copies"),
         F.min("precedence").alias("first_copy"),
         F.first("bands").alias("bands"),
+        F.max(F.least(n_places, F.lit(TILE_SIDE))).alias("weight"),
     )
     distinct = store(copies, "distinct-paragraphs")
     components = _similar(distinct, occurrences.select("id", "text"), similarity)
     related = store(
-        distinct.drop("bands")
+        distinct.drop("bands", "weight")
         .join(components, "id", "left")
         .where(F.col("component").isNotNull() | (F.col("n_copies") > 1))
         .withColumn("component", F.coalesce("component", "id")),
@@ -122,7 +126,7 @@ def _band_keys(shingles: np.ndarray, starts: np.ndarray, n_bands: int, size: int
 
 def _similar(distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """(id, component) for the paragraphs that collide in a band and prove to be similar."""
-    banded = distinct.select(F.explode("bands").alias("bucket"), "id", "n_copies")
+    banded = distinct.select(F.explode("bands").alias("bucket"), "id", "n_copies", "weight")
     # Near copies collide in most bands. Of the buckets with the same members, one is enough.
     buckets = look_up(
         banded.groupBy("bucket")

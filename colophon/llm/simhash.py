@@ -124,7 +124,8 @@ def fingerprint_components(distinct: DataFrame, max_distance: int = MAX_DISTANCE
         return spanning_links(tiles, lambda rows: _close_rows(rows, max_distance))
 
     ids = distinct.select(F.col("fingerprint").alias("id"), "n_copies")
-    members = ids.mapInArrow(under_keys, "id long, n_copies long, bucket long")
+    bucketed = ids.mapInArrow(under_keys, "id long, n_copies long, bucket long")
+    members = bucketed.withColumn("weight", F.lit(1))
     return bucket_components(members, link, TILE_SIDE).toDF("fingerprint", "component")
 
 

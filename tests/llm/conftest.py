@@ -17,6 +17,7 @@ def as_if_crowded(as_if_huge, monkeypatch, spark):
     monkeypatch.setattr(word_cache, "MAX_CACHE_BYTES", 20_000)
     monkeypatch.setattr(simhash, "TILE_SIDE", 4)
     monkeypatch.setattr(paragraphs, "TILE_SIDE", 3)
+    monkeypatch.setattr(paragraphs, "CHARS_PER_PLACE", 600)
     monkeypatch.setattr(pivot_search, "SHARD_ROWS", 20)
     monkeypatch.setattr(pivot_search, "QUERY_BLOCK_ROWS", 10)
     monkeypatch.setattr(annuli, "ANNULUS_ROWS", 4)

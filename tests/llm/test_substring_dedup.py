@@ -1,9 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from colophon.llm import queries
+from colophon.llm import paragraphs, queries
+from colophon.llm.batches import whole_groups
+from colophon.llm.components import spanning_links
 from colophon.llm.paragraphs import Similarity, jaccard_matrix
 from colophon.llm.substring_dedup import dedup_substrings
 from tests.llm import brute_force
@@ -65,6 +69,29 @@ def test_matches_brute_force_on_crowds_of_near_copies(spark, any_crowd):
     assert_matches_brute_force(dedup_substrings(documents(spark, rows)).collect(), rows)
 
 
+def test_long_near_copies_meet_a_few_at_a_time(spark, monkeypatch):
+    fullest = []
+
+    def watched(tiles, label):
+        fullest.append(tiles.groupBy("tile").count().agg(F.max("count")).first()[0])
+        return spanning_links(tiles, label)
+
+    original = prose(2000, 1)
+    monkeypatch.setattr(paragraphs, "spanning_links", watched)
+    monkeypatch.setattr(paragraphs, "CHARS_PER_PLACE", 4 * len(original) // paragraphs.TILE_SIDE)
+    rows = [(doc_id, edited(original, 9 * doc_id)) for doc_id in range(200)]
+    remaining = dedup_substrings(documents(spark, rows)).where("text <> ''")
+    assert bag(remaining.select("doc_id", "text")) == bag(rows[:1])
+    assert max(fullest) <= 20
+
+
+def test_a_tile_that_spans_many_batches_arrives_whole():
+    pieces = [[1, 2], [2], [], [2, 2], [2, 3, 4], [4], [4]]
+    batches = (pa.record_batch({"tile": pa.array(tiles, pa.int64())}) for tiles in pieces)
+    found = [batch["tile"].to_pylist() for batch in whole_groups(batches, "tile")]
+    assert found == [[1], [2, 2, 2, 2, 2, 3], [4, 4, 4]]
+
+
 def test_odd_rows_and_extra_columns(spark):
     rows = [*odd_rows(), (9, edited(dict(odd_rows())[8], *range(0, 40_000, 49)))]
     found = dedup_substrings(with_extras(documents(spark, rows), "removed", "start")).collect()
