@@ -4,6 +4,7 @@ Every vector is keyed by its nearest pivot and its distance from it. A query fir
 shard near itself, which gives a floor for its k-th score. It then travels only to the pivots whose
 cells can still reach that floor, and inside them only to the annuli that can. Shards and blocks of
 queries have bounded size, so neither side is broadcast and a crowded cell takes many tasks.
+Copies of one vector cost no more than the few among them that can win a tie.
 
 How much is pruned depends on how clustered the vectors are. The result never does.
 """
@@ -48,11 +49,10 @@ def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """Stored ``rows`` of (vec_id, vector, pivot, distance, norm), and a summary of each cell."""
+    """Stored ``rows`` of (vec_id, vector, pivot, distance, norm), and the ``pivots``."""
 
     rows: DataFrame
-    cells: Annuli
-    n_shards: np.ndarray
+    pivots: np.ndarray
 
     @classmethod
     def build(cls, vectors: DataFrame, sample_rows: int = PIVOT_SAMPLE_ROWS) -> "PivotIndex":
@@ -75,13 +75,7 @@ class PivotIndex:
                 yield pa.record_batch([*batch.columns, nearest, *lengths], names)
 
         schema = "vec_id long, vector array<long>, pivot long, distance double, norm double"
-        rows = store(vectors.mapInArrow(keyed, schema), "pivot-index")
-        summary = np.zeros((len(pivots), 4))
-        extremes = [F.count("*"), F.min("distance"), F.max("distance"), F.max("norm")]
-        for pivot, *values in rows.groupBy("pivot").agg(*extremes).collect():
-            summary[pivot] = values
-        sizes, *limits = summary.T
-        return cls(rows, Annuli(pivots, *limits), np.ceil(sizes / SHARD_ROWS).astype(np.int64))
+        return cls(store(vectors.mapInArrow(keyed, schema), "pivot-index"), pivots)
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """(query_id, rank, vec_id, score): the ``k`` highest inner products of each query.
@@ -93,14 +87,42 @@ class PivotIndex:
         queries = store(queries.select("query_id", "vector"), "queries")
         n_blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK_ROWS))
         no_floor = F.lit(int(NO_SCORE))
-        nearby = self._top(queries.withColumn("floor", no_floor), k, n_blocks, everywhere=False)
+        shards = _Shards.of(store(self.contenders(k), "contenders"), self.pivots)
+        nearby = shards.top(queries.withColumn("floor", no_floor), k, n_blocks, everywhere=False)
         floors = nearby.where(F.col("rank") == k).select("query_id", "score")
         floored = queries.join(floors, "query_id", "left").select(
             "query_id", "vector", F.coalesce("score", no_floor).alias("floor")
         )
-        return self._top(floored, k, n_blocks, everywhere=True)
+        return shards.top(floored, k, n_blocks, everywhere=True)
+
+    def contenders(self, k: int) -> DataFrame:
+        """The rows without those that lose a tie to ``k`` others under every query.
+
+        Equal vectors score alike, and at most one of them is the query itself. So only their
+        ``k + 1`` smallest ids can rank, and Spark picks those in each task before it shuffles.
+        """
+        copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+        return self.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+
+
+@dataclass(frozen=True)
+class _Shards:
+    """Indexed ``rows``, with the extent of each pivot's cell and the number of shards it needs."""
+
+    rows: DataFrame
+    cells: Annuli
+    n_shards: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, pivots: np.ndarray) -> "_Shards":
+        summary = np.zeros((len(pivots), 4))
+        extremes = [F.count("*"), F.min("distance"), F.max("distance"), F.max("norm")]
+        for pivot, *values in rows.groupBy("pivot").agg(*extremes).collect():
+            summary[pivot] = values
+        sizes, *limits = summary.T
+        return cls(rows, Annuli(pivots, *limits), np.ceil(sizes / SHARD_ROWS).astype(np.int64))
 
-    def _top(self, queries: DataFrame, k: int, n_blocks: int, everywhere: bool) -> DataFrame:
+    def top(self, queries: DataFrame, k: int, n_blocks: int, everywhere: bool) -> DataFrame:
         """Search all shards that can reach each query's floor, or one shard of its nearest cell."""
         pivots = self.cells.pivots
         per_cell = F.from_json(F.lit(str(self.n_shards.tolist())), "array<long>")

@@ -8,7 +8,7 @@ import pytest
 from colophon.llm import annuli, queries
 from colophon.llm.pivot_search import PivotIndex, quantise
 from tests.llm.corpora import data_folder, with_extras
-from tests.support import bag, load_rows
+from tests.support import bag, load_rows, physical_plan
 
 
 def best_matches(vectors: dict[int, list[int]], query_ids, k: int) -> list[tuple]:
@@ -62,6 +62,16 @@ def test_clusters_of_unequal_length_and_a_third_of_copies(spark, any_crowd):
     assert search_all(spark, rows, 5, 10) == bag(best_matches(vectors, range(0, 300, 10), 5))
 
 
+def test_copies_that_cannot_win_a_tie_are_not_searched(spark, capsys):
+    vectors = spark.range(30_000).selectExpr("id AS vec_id", "array(id % 3, 1) AS vector")
+    index = PivotIndex.build(vectors)
+    assert bag(index.contenders(2).select("vec_id")) == bag((i,) for i in range(9))
+    assert "row_number(), 3, Partial" in physical_plan(index.contenders(2), capsys)
+    asked = vectors.where("vec_id IN (2, 29999)").withColumnRenamed("vec_id", "query_id")
+    expected = [(2, 1, 5, 5), (2, 2, 8, 5), (29_999, 1, 2, 5), (29_999, 2, 5, 5)]
+    assert bag(index.search(asked, 2)) == bag(expected)
+
+
 def test_odd_vectors_and_fewer_candidates_than_k(spark):
     usable = [(1, [1.0, -0.0004]), (2, [0.0, 0.0]), (3, []), (-4, [0.5, 1.0, 2.0])]
     usable += [(5, [2e6 + 0.001, 3.0]), (6, [2e6 + 0.003, -1e6]), (11, [0.0, 0.0, -1e12])]
