@@ -71,7 +71,9 @@ def apply_rules(
     return with_fields(documents, let(text_statistics("text", stop_words), judged))
 
 
-def drop_rejected(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def drop_rejected(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
+) -> DataFrame:
     """The rows that ``apply_rules`` keeps, with exactly the columns that they came with."""
-    judged = apply_rules(documents.select("text", F.struct("*").alias("document")), rules)
-    return judged.where("kept").select("document.*")
+    wrapped = documents.select("text", F.struct("*").alias("document"))
+    return apply_rules(wrapped, rules, stop_words).where("kept").select("document.*")

@@ -77,3 +77,10 @@ def test_filtering_is_one_pass_without_python_or_shuffle(spark, sample_dir, caps
     plan = physical_plan(drop_rejected(queries.read(spark, sample_dir, "documents")), capsys)
     assert "Exchange" not in plan and "Python" not in plan
     assert plan.count(r"\p{Lu}") == 1
+
+
+def test_another_language_is_kept_under_its_own_stop_words(spark):
+    # The language is made up for the test.
+    rows = documents(spark, [(1, " ".join(f"zo word{n}" for n in range(40)))])
+    assert drop_rejected(rows).isEmpty()
+    assert drop_rejected(rows, stop_words={"zo"}).count() == 1
