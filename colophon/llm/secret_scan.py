@@ -46,7 +46,7 @@ _ALPHABET = "".join(_CLASSES)
 # The share of each transition that depends on character classes alone. It keeps letter pairs that
 # the samples lack from looking random.
 _CLASS_WEIGHT = 0.5
-_SPAN_TYPE = "array<struct<start: int, end: int, value: string>>"
+_SPAN_TYPE = "array<struct<match_start: int, start: int, end: int, value: string>>"
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,10 @@ def corpus_samples(documents: DataFrame) -> DataFrame:
 
 
 def scan_secrets(
-    documents: DataFrame, model: RandomnessModel, threshold: float = MIN_NATS_PER_CHARACTER
+    documents: DataFrame,
+    model: RandomnessModel,
+    threshold: float = MIN_NATS_PER_CHARACTER,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: an array of (kind, start, end) in code points, with ``end`` exclusive.
 
@@ -144,10 +147,14 @@ def scan_secrets(
     kind ``random``, the other long tokens that score ``threshold`` or more. Spans of different
     kinds may overlap. They are ordered by start, and ties by kind in the order just given.
 
+    An ``assign`` span is the assigned value. With ``whole_matches`` it starts at the keyword, such
+    as ``password``, instead; the same secrets are found either way.
+
     Every row is scanned alone over its whole text; null and empty texts have no secrets. Other
     columns stay, except one named ``secrets``.
     """
-    return with_fields(documents, F.struct(_secrets(model, threshold).alias("secrets")))
+    spans = _secrets(model, threshold, whole_matches)
+    return with_fields(documents, F.struct(spans.alias("secrets")))
 
 
 def redact_secrets(
@@ -164,11 +171,12 @@ def redact_secrets(
     return documents.withColumn("text", replace_spans(F.col("text"), spans, placeholder))
 
 
-def _secrets(model: RandomnessModel, threshold: float) -> Column:
+def _secrets(model: RandomnessModel, threshold: float, whole_matches: bool = False) -> Column:
     kinds = F.array(*(F.lit(pattern.kind) for pattern in (*PATTERNS, LONG_TOKEN)))
+    shown = "match_start" if whole_matches else "start"
 
     def sortable(spans: Column, order: int) -> Column:
-        return F.transform(spans, lambda span: F.array(span["start"], F.lit(order), span["end"]))
+        return F.transform(spans, lambda s: F.array(s["start"], F.lit(order), s["end"], s[shown]))
 
     def named(ordered: Column) -> Column:
         def is_news(span: Column, i: Column) -> Column:
@@ -176,8 +184,10 @@ def _secrets(model: RandomnessModel, threshold: float) -> Column:
             known = before[0].eqNullSafe(span[0]) & (before[2] >= span[2])
             return (span[1] < len(PATTERNS)) | ~known
 
+        # A token is known by where a value starts, so the start to show is put in only afterwards.
+        news = F.transform(F.filter(ordered, is_news), lambda s: F.array(s[3], s[1], s[2]))
         return F.transform(
-            F.filter(ordered, is_news),
+            F.sort_array(news),
             lambda s: F.struct(kinds[s[1]].alias("kind"), s[0].alias("start"), s[2].alias("end")),
         )
 
@@ -190,18 +200,29 @@ def _secrets(model: RandomnessModel, threshold: float) -> Column:
 
 
 def _matches(pattern: Pattern) -> Column:
-    """(start, end, value) for each match. The lengths of matches and gaps add up to positions."""
+    """(match_start, start, end, value) for each match, where ``start`` is that of the value.
+
+    The lengths of matches and gaps add up to positions.
+    """
     text, regex = or_empty("text"), F.lit(pattern.regex)
 
-    def span(end: Column, value: Column) -> Column:
-        start = end - F.length(value)
-        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+    def paired(match: Column, value: Column) -> Column:
+        return F.struct(match.alias("match"), value.alias("value"))
+
+    def span(end: Column, pair: Column) -> Column:
+        return F.struct(
+            (end - F.length(pair["match"])).alias("match_start"),
+            (end - F.length(pair["value"])).alias("start"),
+            end.alias("end"),
+            pair["value"].alias("value"),
+        )
 
     def located(found: Column) -> Column:
         gaps = F.slice(F.split(text, regex), 1, F.size(found))
         strides = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
         values = F.regexp_extract_all(text, regex, pattern.group) if pattern.group else found
-        spans = F.zip_with(running(strides, lambda a, b: a + b), values, span)
+        ends = running(strides, lambda a, b: a + b)
+        spans = F.zip_with(ends, F.zip_with(found, values, paired), span)
         long_enough = F.filter(spans, lambda s: s["end"] - s["start"] >= pattern.min_length)
         return F.when(F.size(found) > 0, long_enough).otherwise(F.array().cast(_SPAN_TYPE))
 

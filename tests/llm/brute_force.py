@@ -58,14 +58,14 @@ def without_repeated_lines(texts: dict[int, str], is_close=within_one_edit) -> d
     return result
 
 
-def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def pattern_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assignment = (
         r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
         r"([A-Za-z0-9+/_.=-]+)"
     )
     kinds = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, regex, group, least in [*kinds, ("hex", "[0-9a-f]+", 0, 32)]
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least

@@ -9,7 +9,15 @@ import pytest
 from colophon.llm import queries
 from colophon.llm.secret_scan import RandomnessModel, corpus_samples, redact_secrets, scan_secrets
 from tests.llm import brute_force
-from tests.llm.corpora import documents, extras_survive, odd_rows, sample_texts, with_extras
+from tests.llm.corpora import (
+    data_folder,
+    document_table,
+    documents,
+    extras_survive,
+    odd_rows,
+    sample_texts,
+    with_extras,
+)
 from tests.support import bag, physical_plan
 
 HEX = "0123456789abcdef" * 2
@@ -29,12 +37,37 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
     rows = queries.secret_scan(spark, sample_dir).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        spans = brute_force.pattern_secrets(texts[row.doc_id])
+        spans = brute_force.pattern_secrets(texts[row.doc_id], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert row[1:4] == tuple(listed.count(kind) for kind in ("assign", "access", "hex"))
 
 
+def test_the_query_reports_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = {
+        f'😀 Token = "{HEX}"': "assign:2:43,hex:11:43",
+        "secret=AKIA" + "X" * 12: "assign:0:23,access:7:23",
+        "{'my_api_key': 'abcd.123', 'PASSWD':12345678}": "assign:5:24,assign:28:44",
+        "password=1234567": "",
+        "token=secret: 12345678": "",
+        None: "",
+    }
+    folder = data_folder(tmp_path, documents=document_table(enumerate(texts)))
+    rows = queries.secret_scan(spark, folder).orderBy("doc_id").collect()
+    for row, listed in zip(rows, texts.values(), strict=True):
+        assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert row[1:4] == tuple(listed.count(kind) for kind in ("assign", "access", "hex"))
+
+
+def test_the_model_does_not_report_an_assigned_key_again(spark, model):
+    key = "Zq8Xk2Lm9Pv4Rt7Wb1Nc5Yd3"
+    rows = documents(spark, [(1, f"token={key} {key}")])
+    [values] = scan_secrets(rows, model).collect()
+    [matches] = scan_secrets(rows, model, whole_matches=True).collect()
+    assert values.secrets == [("assign", 6, 30), ("random", 31, 55)]
+    assert matches.secrets == [("assign", 0, 30), ("random", 31, 55)]
+
+
 def test_patterns_match_brute_force_on_tangled_fragments(spark, model):
     rng = random.Random(0)
     fragments = [
