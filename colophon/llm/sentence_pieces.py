@@ -28,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 
 from colophon.llm.batches import sliced_texts
 from colophon.llm.expressions import with_fields
-from colophon.llm.word_cache import BLANKS, MARKS, WordCache
+from colophon.llm.word_cache import BLANKS, ID_LISTS, MARKS, WordCache
 
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
@@ -108,7 +108,7 @@ class PieceCodec:
         inner = {pair for piece in scores for pair in pairwise(piece)}
         blanks = "".join(set(BLANKS) - {b for a, b in inner if not a.isspace()})
         marks = "".join(set(MARKS) - {b for a, b in inner if a.isalpha()})
-        self._cache = WordCache(lambda words: map(self._encode_word, words), blanks, marks)
+        self._cache = WordCache(self._encode_words, blanks, marks)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalised = [
@@ -129,6 +129,9 @@ class PieceCodec:
         ]
         return pa.array(texts, pa.string())
 
+    def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        return pa.array(list(map(self._encode_word, words.to_pylist())), ID_LISTS)
+
     def _encode_word(self, word: str) -> list[int]:
         if self._alphabet.issuperset(word):
             return [self._ids[piece] for piece in self._segmenter.split(word)]

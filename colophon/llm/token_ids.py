@@ -1,18 +1,29 @@
 """The ids that a ``tokenizers`` definition gives, at a fraction of the cost for a large corpus."""
 
 import os
-from collections.abc import Iterator
+import re
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from colophon.llm.word_cache import BLANKS, MARKS, WordCache
+from colophon.llm.word_cache import BLANKS, ID_LISTS, MARKS, WordCache, byte_set, flat_bytes
 
 # A byte-level vocabulary writes the bytes that Latin-1 cannot print as U+0100 and onwards.
 _UNPRINTABLE = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
-_STAND_INS = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
-# Up to here, every version of Unicode agrees on what a letter is.
-_LAST_SETTLED = "\u04ff"
+_STAND_INS = np.arange(256, dtype="<u2")
+_STAND_INS[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
+# Up to U+04FF, every version of Unicode agrees on what a letter is.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+_BESIDE_LETTERS = byte_set("\n" + MARKS)
+# This byte occurs in no UTF-8 text, and a vocabulary writes it as itself.
+_SEPARATOR = "\xff"
+# Longer runs save calls, but slow down the queue of pending merges.
+_PARTS_PER_RUN = 64
 
 
 def cached_tokenizer(definition: str) -> WordCache:
@@ -22,27 +33,59 @@ def cached_tokenizer(definition: str) -> WordCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    merge = tokenizer.model.tokenize
-
-    def encode_texts(texts: list[str]) -> Iterator[list[int]]:
-        return (each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    reserved = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    marks = "".join(set(MARKS) - set(reserved))
+    plain_word = f"^[{BLANKS}]?[{_LETTERS}]+(?:{'|'.join(map(re.escape, marks))})*$"
 
-    def encode_plain(word: str) -> list[int] | None:
-        """A word of letters is not split any further, so it can go straight to the merges."""
-        if word.removeprefix(" ").isalpha() and (word.isascii() or max(word) <= _LAST_SETTLED):
-            written = word.encode().decode("latin-1").translate(_STAND_INS)
-            return [token.id for token in merge(written)]
-        return None
+    def encode_texts(texts: pa.LargeStringArray) -> pa.LargeListArray:
+        return _encoded(tokenizer, texts.to_pylist())
 
-    def encode_words(words: list[str]) -> Iterator[list[int]]:
-        plain = list(map(encode_plain, words))
-        others = encode_texts([word for word, ids in zip(words, plain, strict=True) if ids is None])
-        return (next(others) if ids is None else ids for ids in plain)
+    def encode_words(words: pa.LargeStringArray) -> pa.LargeListArray:
+        """Letters between a blank and marks are easy to split, and go straight to the merges."""
+        plain = pc.match_substring_regex(words, plain_word).to_numpy(zero_copy_only=False)
+        lists = [_merged(tokenizer.model, words.filter(plain)), encode_texts(words.filter(~plain))]
+        places = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
+        return pa.concat_arrays(lists).take(places)
 
     if not _is_plain_byte_level(tokenizer):
         return WordCache(encode_texts)
-    reserved = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    return WordCache(encode_words, BLANKS, "".join(set(MARKS) - set(reserved)))
+    encode = encode_words if _merges_words_apart(tokenizer) else encode_texts
+    return WordCache(encode, BLANKS, marks)
+
+
+def _encoded(tokenizer: Tokenizer, texts: list[str]) -> pa.LargeListArray:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return pa.array([each.ids for each in encodings], ID_LISTS)
+
+
+def _merged(model: BPE, words: pa.LargeStringArray) -> pa.LargeListArray:
+    """Apply the merges to each part of each word: its line break, its letters and its marks.
+
+    The model takes many parts at once, kept apart by a separator that merges with nothing.
+    """
+    utf8, bounds = flat_bytes(words)
+    is_cut = np.diff(_BESIDE_LETTERS.take(utf8), prepend=False, append=False)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    ended = np.insert(utf8, cuts[1:], ord(_SEPARATOR))
+    written = _STAND_INS.take(ended).tobytes().decode("utf-16-le")
+    n_separators_before = np.arange(len(cuts) - 1)
+    starts = (cuts[:-1] + n_separators_before)[::_PARTS_PER_RUN].tolist()
+    runs = [written[start:end] for start, end in pairwise([*starts, len(written)])]
+    ids = _encoded(Tokenizer(model), runs).flatten().to_numpy()
+    is_separator = ids == model.token_to_id(_SEPARATOR)
+    id_cuts = np.append(0, np.flatnonzero(is_separator) - n_separators_before)
+    return pa.LargeListArray.from_arrays(id_cuts[np.searchsorted(cuts, bounds)], ids[~is_separator])
+
+
+def _merges_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether the model gives a word between separators the ids that it gives the word alone."""
+    model, vocabulary = tokenizer.model, tokenizer.get_vocab(with_added_tokens=False)
+    return (
+        isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.ignore_merges)
+        and [token for token in vocabulary if _SEPARATOR in token] == [_SEPARATOR]
+    )
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:

@@ -1,47 +1,51 @@
 """Tokenise each distinct word once, and assemble the ids of whole texts from the results."""
 
 import string
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-MAX_CACHE_BYTES = 96 * 1024 * 1024
+from colophon.llm.batches import RangeHasher
+
+# Room for about 750,000 words and their ids.
+MAX_CACHE_BYTES = 32 * 1024 * 1024
 # The characters before which it pays to cut, if the tokenizer allows it.
 BLANKS = " \n"
 MARKS = string.punctuation
+ID_LISTS = pa.large_list(pa.int32())
 
-_ENTRY_BYTES = 120
+_N_SLOTS = 2**22
 
-Encoder = Callable[[list[str]], Iterable[Sequence[int]]]
+Encoder = Callable[[pa.LargeStringArray], pa.LargeListArray]
 
 
 class WordCache:
     """Speeds up a tokenizer by cutting texts where none of its tokens can reach across.
 
-    ``encode`` maps strings to their ids. A text is cut where one of the ASCII characters ``blanks``
-    follows a word, and where one of ``marks`` follows a letter. With neither, texts stay whole,
-    which is right for any tokenizer. The cache starts afresh whenever it is full.
+    ``encode`` maps an array of strings to their ``ID_LISTS``. A text is cut where one of the ASCII
+    characters ``blanks`` follows a word, and where one of ``marks`` follows a letter. With neither,
+    texts stay whole, which is right for any tokenizer. The cache starts afresh whenever it is full.
+
+    Most distinct words of a corpus are rare, and a Python object for each would cost more than
+    tokenising it. So words and ids stay in Arrow arrays throughout.
     """
 
     def __init__(self, encode: Encoder, blanks: str = "", marks: str = ""):
         self._encode = encode
-        self._blanks, self._marks = (_byte_set(each) for each in (blanks, marks))
-        self._known: dict[str, bytes] = {}
-        self._n_bytes = 0
+        self._blanks, self._marks = (byte_set(each) for each in (blanks, marks))
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the bounds of each text's ids. A null text has none."""
-        data, text_bounds = _buffers(texts.fill_null("").cast(pa.large_binary()))
+        data, text_bounds = flat_bytes(texts.fill_null("").cast(pa.large_binary()))
         is_cut = self._cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._packed_ids(distinct), pa.large_binary())
-        id_bytes, word_bounds = _buffers(packed.take(words.indices))
+        id_bytes, word_bounds = flat_bytes(self._packed_ids(words.dictionary).take(words.indices))
         return id_bytes.view(np.int32), word_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
     def _cuts(self, utf8: np.ndarray) -> np.ndarray:
@@ -49,29 +53,54 @@ class WordCache:
         previous, following = utf8[:-1], utf8[1:]
         in_word = (previous > 0x20) & (previous < 0x7F)
         in_word[1:] |= (utf8[:-2] >= 0xC3) & (utf8[:-2] <= 0xDF)
+        lowered = previous | 0x20
+        is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
         is_cut = np.zeros(len(utf8) + 1, bool)
-        is_cut[1:-1] = in_word & self._blanks[following]
-        is_cut[1:-1] |= _byte_set(string.ascii_letters)[previous] & self._marks[following]
+        is_cut[1:-1] = in_word & self._blanks.take(following)
+        is_cut[1:-1] |= is_letter & self._marks.take(following)
         return is_cut
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        if self._n_bytes > MAX_CACHE_BYTES:
-            self._known, self._n_bytes = {}, 0
-        packed = list(map(self._known.get, words))
-        missing = [i for i, ids in enumerate(packed) if ids is None]
-        new_words = [words[i] for i in missing]
-        for i, ids in zip(missing, self._encode(new_words), strict=True):
-            packed[i] = self._known[words[i]] = array("i", ids).tobytes()
-        self._n_bytes += _ENTRY_BYTES * len(new_words) + 3 * sum(map(len, new_words))
-        return packed
-
-
-def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    def _forget(self) -> None:
+        """Only the empty word stays, and every slot points to it."""
+        self._words = pa.array([""], pa.large_string())
+        self._packed = pa.array([b""], pa.large_binary())
+        self._places = np.zeros(_N_SLOTS, np.int32)
+
+    def _packed_ids(self, distinct: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """A word's hash picks a slot. If another word is there, it is encoded and takes over."""
+        if self._words.nbytes + self._packed.nbytes > MAX_CACHE_BYTES:
+            self._forget()
+        utf8, bounds = flat_bytes(distinct)
+        slots = RangeHasher(utf8)(bounds[:-1], bounds[1:]) % len(self._places)
+        places = self._places[slots]
+        missing = pc.indices_nonzero(pc.not_equal(self._words.take(places), distinct)).to_numpy()
+        if len(missing):
+            new_words = distinct.take(missing)
+            self._packed = _extended(self._packed, _packed(self._encode(new_words)))
+            places[missing] = len(self._words) + np.arange(len(missing))
+            self._words = _extended(self._words, new_words)
+            self._places[slots[missing]] = places[missing]
+        return self._packed.take(places)
+
+
+def _extended(values: pa.Array, more: pa.Array) -> pa.Array:
+    """Arrow's default pool would hold on to the memory of the outgrown arrays."""
+    return pa.concat_arrays([values, more], pa.system_memory_pool())
+
+
+def _packed(lists: pa.LargeListArray) -> pa.LargeBinaryArray:
+    """Each list as the bytes of its ids, which Arrow gathers faster than lists."""
+    bounds, ids = lists.offsets.to_numpy(), lists.flatten().to_numpy()
+    buffers = [None, pa.py_buffer(4 * (bounds - bounds[0])), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers)
+
+
+def flat_bytes(values: pa.LargeBinaryArray | pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in a row, and the bounds of each value."""
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _byte_set(characters: str) -> np.ndarray:
+def byte_set(characters: str) -> np.ndarray:
     return np.isin(np.arange(256), list(characters.encode("ascii")))

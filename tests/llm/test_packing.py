@@ -1,4 +1,8 @@
+import cProfile
+import json
+import pstats
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -10,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from colophon.llm import queries
+from colophon.llm import queries, word_cache
 from colophon.llm.bin_slack import fullest_subset, plan_windows
 from colophon.llm.packing import assemble_sequences, pack_documents
 from colophon.llm.token_ids import cached_tokenizer
@@ -29,6 +33,22 @@ def token_lists(path: str, texts) -> list[list[int]]:
     return [[*encoding.ids, 0] for encoding in encodings]
 
 
+def cached_token_lists(cache, texts) -> list[list[int]]:
+    ids, bounds = cache.encode(pa.array(texts, pa.string()))
+    return [[*own.tolist(), 0] for own in np.split(ids, bounds[1:-1])]
+
+
+def rare_words(n_words: int, seed: int) -> str:
+    """Random letters and marks, made up for the test so that few words occur twice."""
+    rng = random.Random(seed)
+    return "".join(
+        rng.choice("   \n")
+        + "".join(rng.choices(string.ascii_lowercase + "Zéßÿж", k=rng.randint(1, 12)))
+        + rng.choice(["", "", "", ",", "?!", "'"])
+        for _ in range(n_words)
+    )
+
+
 def sequence_lengths(pieces) -> list[int]:
     """The sorted lengths of the sequences, after checking that none has a gap or an overlap."""
     ends = defaultdict(int)
@@ -105,6 +125,49 @@ def test_caching_by_word_changes_no_id(tokenizer_path):
     assert found == token_lists(tokenizer_path, texts)
 
 
+def test_rare_words_cost_no_python_call_each(tokenizer_path):
+    texts = [rare_words(2000, seed) for seed in range(11)]
+    cache = cached_tokenizer(Path(tokenizer_path).read_text("utf-8"))
+    # The first batch pays for lazy imports.
+    cached_token_lists(cache, [texts.pop()])
+    with cProfile.Profile() as profile:
+        found = cached_token_lists(cache, texts)
+    assert found == token_lists(tokenizer_path, texts)
+    assert pstats.Stats(profile).total_calls < 2000
+
+
+@pytest.mark.parametrize("limit", [("_N_SLOTS", 1), ("_N_SLOTS", 64), ("MAX_CACHE_BYTES", 9000)])
+def test_a_crowded_cache_changes_no_id(tokenizer_path, monkeypatch, limit):
+    monkeypatch.setattr(word_cache, *limit)
+    batches = [[rare_words(100, seed % 3), None, rare_words(100, seed)] for seed in range(8)]
+    batches += [[None, ""], ["12 34"], ["plain"], ["plain"], ["ab" * 5000]]
+    cache = cached_tokenizer(Path(tokenizer_path).read_text("utf-8"))
+    found = [ids for texts in batches for ids in cached_token_lists(cache, texts)]
+    assert found == token_lists(tokenizer_path, [text for texts in batches for text in texts])
+
+
+@pytest.mark.parametrize(
+    ("tokens", "merges", "options"),
+    [
+        (["Ċa", "©,"], [["Ċ", "a"], ["©", ","]], {}),
+        (["aÿ"], [["a", "ÿ"]], {}),
+        (["Ġab"], [], {"ignore_merges": True}),
+        (["a</w>"], [], {"end_of_word_suffix": "</w>"}),
+        (["##a"], [], {"continuing_subword_prefix": "##"}),
+    ],
+)
+def test_words_stay_apart_under_any_merges(tokenizer_path, tmp_path, tokens, merges, options):
+    definition = json.loads(Path(tokenizer_path).read_text("utf-8"))
+    alphabet = [token for token in definition["model"]["vocab"] if len(token) == 1]
+    vocabulary = {token: i for i, token in enumerate(alphabet + tokens)}
+    definition["model"] |= {"vocab": vocabulary, "merges": merges, **options}
+    path = tmp_path / "tokenizer.json"
+    path.write_text(json.dumps(definition))
+    texts = ["a ab\na é, ba aÿ", rare_words(500, 0)]
+    found = cached_token_lists(cached_tokenizer(path.read_text()), texts)
+    assert found == token_lists(str(path), texts)
+
+
 def test_documents_stay_whole_on_request_under_any_tokenizer(spark):
     path = queries.tokenizer_file("word_bpe_49k.json")
     rows = [(n, prose(n % 20, n)) for n in range(60)]
