Order co-author pairs as they are made in coauthor_clustering

Symptom: coauthor_clustering wrote 292 MB and read 324 MB of shuffle for 32 MB of articles.
Evidence: Ordering the pairs by degree and listing them per author wrote 99 MB, as each pair went through two joins in both directions; sending whole lists to their targets wrote 58 MB more.
Fix: Rank authors by their number of articles before pairing, so one shuffle drops repeated pairs and builds the ordered lists, and a target gets only the part of a list above it; cohort arcs also travel one way only, and networks that count no triangles skip the ranking.
Effect: at 1 GB of input CPU 935 -> 1081 s, shuffle 3.40 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 210 MB; at 6 GB of input CPU 4195 -> 3349 s, shuffle 21.83 -> 15.01 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 1174 -> 906 MB; with hot keys, at 1 GB of input CPU 968 -> 1071 s, shuffle 3.40 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 210 MB.

@@ -75,7 +75,7 @@ def core(articles: DataFrame, k: int = 5) -> DataFrame:
     Authors with too few are peeled off until none is left. A team of more than ``k`` keeps all its
     members in, so the pairs of large teams are never needed.
     """
-    network = Network.of(authorship(articles), spell_out=k)
+    network = Network.of(authorship(articles), spell_out=k, ranked=False)
     is_short = F.col("n_core_coauthors") < k
     standing = network.degrees().select(
         "id", F.col("degree").alias("n_core_coauthors"), F.col("degree").alias("n_coauthors")

@@ -54,7 +54,7 @@ def _repeated_matches(in_several: DataFrame, hot: HotKeys) -> DataFrame:
         .groupBy("id")
         .agg(F.sum("n_others").alias("n_meetings"))
     )
-    distinct = Network.of(in_several.select("signature", "id")).degrees()
+    distinct = Network.of(in_several.select("signature", "id"), ranked=False).degrees()
     return meetings.join(distinct, "id").select(
         "id", (F.col("n_meetings") - F.col("degree")).alias("n_repeats")
     )

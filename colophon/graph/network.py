@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.graph.edges import both_ways
+from colophon.graph.edges import MIN_PARTITION_EDGES, both_ways
 from colophon.operators.pairs import large_groups, pairs_in_small_groups, pairs_within
-from colophon.operators.skew import Lookup
-from colophon.workspace import checkpoint
+from colophon.operators.skew import HotKeys, Lookup
+from colophon.session import fixed_partitioning, partitions_for
+from colophon.workspace import checkpoint, checkpoint_measured
 
 LARGE_TEAM = 32
 
@@ -30,6 +31,8 @@ class Network:
     """``members`` has (id, cohort), ``bridges`` (src, dst) both ways, ``ties`` two members a and b.
 
     A cohort is a struct of ``key``, ``size`` and ``home``, or null for members of no large team.
+    In a *ranked* network a member's ``rank`` is its number of teams. A tie then leads from the
+    smaller (rank, id) to the greater, and has the latter's rank as ``rank_b``.
     """
 
     members: DataFrame
@@ -37,10 +40,11 @@ class Network:
     ties: DataFrame
 
     @classmethod
-    def of(cls, memberships: DataFrame, spell_out: int = 0) -> "Network":
+    def of(cls, memberships: DataFrame, spell_out: int = 0, ranked: bool = True) -> "Network":
         """Build the network from distinct rows of two columns: the team, then the member.
 
-        Teams of up to ``spell_out`` members count as small, even if they are large.
+        Teams of up to ``spell_out`` members count as small, even if they are large. Ranking takes
+        a shuffle of the memberships, and only ``triangles`` needs it.
         """
         seats = checkpoint(memberships.toDF("team", "id").withColumn("team", F.xxhash64("team")))
         large = large_groups(seats, "team", max(spell_out, LARGE_TEAM))
@@ -50,13 +54,20 @@ class Network:
         neighbours = pairs_within(checkpoint(in_teams.distinct()), "team", "cohort", clique="home")
         bridges = Lookup.of(both_ways(neighbours, "cohort_a", "cohort_b").distinct())
 
-        small_seats = cohorts.join_onto(large.join_onto(seats, "team", "left_anti"), "id", "left")
-        same_home = F.col("cohort_a.home") == F.col("cohort_b.home")
-        pairs = pairs_in_small_groups(small_seats, "team", "id").where(~same_home.eqNullSafe(True))
-        ends = ["cohort_a", "cohort_b"]
-        ties = bridges.renamed(*ends).join_onto(pairs.drop("team").distinct(), ends, "left_anti")
-        members = seats.select("id").distinct().join(cohorts.rows, "id", "left")
-        return cls(members, bridges, checkpoint(ties))
+        small_seats = large.join_onto(seats, "team", "left_anti")
+        ranks = seats.groupBy("id").agg(F.count("*").alias("rank"))
+        members = ranks.join(cohorts.rows, "id", "left")
+        if not ranked:
+            pairs = _pairs_across_homes(cohorts.join_onto(small_seats, "id", "left"))
+            return cls(members.drop("rank"), bridges, _ties(pairs.distinct(), bridges))
+
+        spark = seats.sparkSession
+        members, n_seats = checkpoint_measured(members, F.sum("rank"))
+        hot = HotKeys.counted(members, "id", "rank")
+        pairs = _pairs_across_homes(hot.join(small_seats, members, "id"))
+        # The stored ties remember their partitioning, so grouping them by a takes no shuffle.
+        with fixed_partitioning(spark, partitions_for(spark, n_seats, MIN_PARTITION_EDGES)):
+            return cls(members, bridges, _ties(_distinct_rising(pairs), bridges))
 
     def arcs(self) -> DataFrame:
         """The ties in both directions, as (src, dst)."""
@@ -75,6 +86,36 @@ class Network:
         return mates.groupBy("id").agg(F.sum("n").alias("degree"))
 
 
+def _pairs_across_homes(small_seats: DataFrame) -> DataFrame:
+    """Two members a and b for each small team that they share, unless they have the same home."""
+    pairs = pairs_in_small_groups(small_seats, "team", "id").drop("team")
+    same_home = F.col("cohort_a.home") == F.col("cohort_b.home")
+    return pairs.where(~same_home.eqNullSafe(True))
+
+
+def _distinct_rising(pairs: DataFrame) -> DataFrame:
+    """Each pair once, with the smaller (rank, id) as a, and partitioned by ``id_a``.
+
+    Of S memberships, a member with c has fewer than c * LARGE_TEAM ties and at most S / c members
+    above it. So it is the a of at most sqrt(S * LARGE_TEAM) pairs, however prolific it is.
+    """
+    is_rising = F.col("rank_a") <= F.col("rank_b")
+    turned = {
+        f"{name}_{end}": F.when(is_rising, F.col(f"{name}_{end}")).otherwise(F.col(f"{name}_{far}"))
+        for name in ("id", "cohort", "rank")
+        for end, far in ("ab", "ba")
+    }
+    # Unlike a repartition, a set drops a task's repeats of a pair before the shuffle.
+    mates = F.collect_set(F.struct("cohort_a", "id_b", "cohort_b", "rank_b")).alias("mates")
+    return pairs.withColumns(turned).groupBy("id_a").agg(mates).select("id_a", F.inline("mates"))
+
+
+def _ties(pairs: DataFrame, bridges: Lookup) -> DataFrame:
+    """Store the pairs that no bridge stands for."""
+    ends = ["cohort_a", "cohort_b"]
+    return checkpoint(bridges.renamed(*ends).join_onto(pairs, ends, "left_anti"))
+
+
 def _cohorts(large_seats: DataFrame) -> Lookup:
     """(id, cohort) for the members of large teams. A cohort's key is a hash of its set of teams."""
     placed = checkpoint(

@@ -1,4 +1,4 @@
-"""Triangles in a ``Network``. Only those made of three ties are listed member by member.
+"""Triangles in a ranked ``Network``. Only those made of three ties are listed member by member.
 
 All others have two corners on one large team, and are counted on a small graph of cohorts. An arc
 of that graph is one of three kinds, and its ``n`` is the number of pairs of members it stands for:
@@ -38,7 +38,7 @@ def triangles(network: Network) -> DataFrame:
     ties = both_ways(network.ties.selectExpr(*ends), "a", "b").where(F.isnotnull("src.cohort"))
     arcs, n_arcs = checkpoint_counted(_cohort_arcs(network.bridges.rows, ties))
     hot = HotKeys.of(arcs, "src", n_arcs)
-    members = checkpoint(network.members)
+    members = network.members
     credits = Lookup.of(
         _within_households(members)
         .union(_with_two_housemates(arcs))
@@ -54,7 +54,7 @@ def triangles(network: Network) -> DataFrame:
         ties.select("src.id", F.explode(by_tie).alias("address")).where(F.isnotnull("address.dst"))
     )
     halves = credits.join_onto(claims, "address", "left").select("id", "n").fillna(0, "n")
-    total = halves.union(_among_ties(network.arcs())).groupBy("id")
+    total = halves.union(_among_ties(network.ties)).groupBy("id")
     return total.agg(F.shiftright(F.sum("n"), 1).alias("n_triangles"))
 
 
@@ -111,12 +111,12 @@ def _with_two_housemates(arcs: DataFrame) -> DataFrame:
 def _upward(arcs: DataFrame, hot: HotKeys) -> DataFrame:
     """The arcs that point to the end with more arcs. Of E, at most sqrt(2E) leave any node."""
     n_arcs = arcs.groupBy("src").count()
-    ranked = hot.join(arcs, n_arcs.toDF("dst", "dst_arcs"), "dst")
+    src, dst = F.col("src"), F.col("dst")
+    ranked = hot.join(arcs.where(src < dst), n_arcs.toDF("dst", "dst_arcs"), "dst")
     ranked = hot.join(ranked, n_arcs.toDF("src", "src_arcs"), "src")
-    is_upward = (F.col("src_arcs") < F.col("dst_arcs")) | (
-        (F.col("src_arcs") == F.col("dst_arcs")) & (F.col("src") < F.col("dst"))
-    )
-    return ranked.where(is_upward).select(*arcs.columns)
+    is_upward = F.col("src_arcs") <= F.col("dst_arcs")
+    lower, upper = F.when(is_upward, src).otherwise(dst), F.when(is_upward, dst).otherwise(src)
+    return ranked.withColumns({"src": lower, "dst": upper}).select(*arcs.columns)
 
 
 def _across_households(arcs: DataFrame, hot: HotKeys) -> DataFrame:
@@ -124,7 +124,8 @@ def _across_households(arcs: DataFrame, hot: HotKeys) -> DataFrame:
     upward = checkpoint(_upward(arcs, hot).select("src", "dst", F.struct("kind", "n")))
     wedges = upward.toDF("x", "y", "xy").join(upward.toDF("x", "z", "xz"), "x")
     sides = arcs.select("src", "dst", F.struct("kind", "n")).toDF("y", "z", "yz")
-    closed = wedges.where(F.col("y") < F.col("z")).join(sides, ["y", "z"])
+    in_order = F.col("y") < F.col("z")
+    closed = wedges.where(in_order).join(sides.where(in_order), ["y", "z"])
 
     def corner(x: str, y: str, z: str) -> Column:
         xy, xz, yz = (F.col("".join(sorted(ends))) for ends in (x + y, x + z, y + z))
@@ -144,16 +145,21 @@ def _across_households(arcs: DataFrame, hot: HotKeys) -> DataFrame:
     return closed.select(F.inline(credits)).dropna(subset="n")
 
 
-def _among_ties(arcs: DataFrame) -> DataFrame:
-    """(id, n) in halves, finding each triangle once from its corner with the fewest ties."""
-    hot = HotKeys.of(arcs, "src")
+def _among_ties(ties: DataFrame) -> DataFrame:
+    """(id, n) in halves, finding each triangle once from its corner with the fewest teams.
+
+    Of S memberships, a member with c has under c * LARGE_TEAM ties and at most S / c members above
+    it, so no list is longer than sqrt(S * LARGE_TEAM).
+    """
+    upward = ties.select("id_a", "id_b", "rank_b").toDF("src", "dst", "rank")
+    hot = HotKeys.of(upward, "dst")
     apexes = F.array_intersect("above", "above_dst")
-    closed = with_column_once(_with_both_lists(_upward(arcs, hot), hot), "apexes", apexes)
+    closed = with_column_once(_with_both_lists(upward, hot), "apexes", apexes)
     corners = closed.where(F.size("apexes") > 0).select(
         F.size("apexes").alias("n"), F.posexplode(F.concat(F.array("src", "dst"), "apexes"))
     )
     halves = 2 * F.when(F.col("pos") < 2, F.col("n")).otherwise(1)
-    with temporary_settings(arcs.sparkSession, _JOIN_WITHIN_BLOCKS):
+    with temporary_settings(ties.sparkSession, _JOIN_WITHIN_BLOCKS):
         return checkpoint(corners.groupBy("col").agg(F.sum(halves)))
 
 
@@ -161,24 +167,28 @@ def _with_both_lists(upward: DataFrame, hot: HotKeys) -> DataFrame:
     """The upward arcs that may lie on a triangle, with the nodes ``above`` and ``above_dst``.
 
     Arcs are dealt into blocks by their target, those into a hot target over several. A source's
-    list is shuffled once to each block that needs it, and is copied to its arcs only there.
+    list is shuffled once to each block that needs it, and is copied to its arcs only there. An
+    apex ranks above the target, so a block gets only what follows its first target in the list.
     """
     spark, target = upward.sparkSession, hot.keys("dst")
     by_source = hot.scatter(upward, "dst").groupBy("src")
-    lists, n_arcs = checkpoint_measured(
-        by_source.agg(F.collect_list(F.struct(*target)).alias("arcs")), F.sum(F.size("arcs"))
-    )
+    by_rank = F.sort_array(F.collect_list(F.struct("rank", *target)))
+    arcs = F.transform(by_rank, lambda arc: arc.dropFields("rank")).alias("arcs")
+    lists, n_arcs = checkpoint_measured(by_source.agg(arcs), F.sum(F.size("arcs")))
     n_blocks = max(shuffle_partitions(spark), math.ceil(n_arcs / ARCS_PER_BLOCK))
 
     def block(arc: Column) -> Column:
         return F.pmod(F.hash(*(arc[name].cast("bigint") for name in target)), F.lit(n_blocks))
 
-    blocks = F.explode(F.array_distinct(F.transform("arcs", block)))
+    first = F.array_position("blocks", F.col("block"))
+    above = F.slice("arcs.dst", first + 1, F.size("arcs"))
     in_block = F.filter("arcs", lambda arc: block(arc) == F.col("block"))
     visitors = (
         lists.where(F.size("arcs") > 1)
-        .withColumn("block", blocks)
-        .select("block", "src", F.col("arcs.dst").alias("above"), in_block.alias("in_block"))
+        .withColumn("blocks", F.transform("arcs", block))
+        .withColumn("block", F.explode(F.array_distinct("blocks")))
+        .where(first < F.size("arcs"))
+        .select("block", "src", above.alias("above"), in_block.alias("in_block"))
         .repartitionById(n_blocks, "block")
         .select("block", "src", "above", F.inline("in_block"))
     )

@@ -133,7 +133,7 @@ def recommend_coauthors(articles: DataFrame, last_year: int, k: int = 5) -> Data
     """
     hot_authors = hot_ids(articles, "authors.id")
     seats = checkpoint(_past_seats(articles, last_year, hot_authors))
-    network = Network.of(seats.select("article_id", "author_id"))
+    network = Network.of(seats.select("article_id", "author_id"), ranked=False)
     acquainted = network.arcs().toDF("author_id", "candidate")
     memberships, n_readers = checkpoint_counted(_memberships(seats, network, hot_authors))
     # One article's worth of extra weight keeps a circle of two from looking like a certainty.

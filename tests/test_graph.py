@@ -1,6 +1,7 @@
 """The iterative algorithms against brute force."""
 
 from collections import Counter, defaultdict
+from math import comb
 
 import pytest
 
@@ -82,6 +83,23 @@ def test_rows_without_id_make_leaders_but_no_coauthors(spark):
     assert bag(coauthors.distance_from_leaders(articles)) == bag([(1, 0), (2, None), (3, None)])
 
 
+def test_clustering_ignores_nulls_and_repeats_and_keeps_lone_authors(spark, any_size):
+    rows = [
+        *2 * [article(1, [9, 2, 2, None, {"id": None}])],
+        article(1, [3]),
+        article(2, [9, 4]),
+        article(3, [4, 3]),
+        article(4, [9, 4, 5, 6]),
+        article(None, [2, 4, 8]),
+        article(5, [7]),
+        article(6, []),
+        article(7),
+    ]
+    counts = [(2, 2, 1), (3, 3, 2), (4, 4, 4), (5, 3, 3), (6, 3, 3), (9, 5, 5)]
+    expected = [(7, 0, 0, 0.0)] + [(one, d, n, n / comb(d, 2)) for one, d, n in counts]
+    assert bag(coauthors.clustering(catalog(spark, *rows))) == bag(expected)
+
+
 def test_core(spark, data_dir, network):
     assert bag(collaboration.coauthor_core(spark, data_dir)) == bag(brute_force.core(network, 5))
 

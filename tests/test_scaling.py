@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from colophon import cli, workspace
-from colophon.graph import coauthors, duplicates, triangles
+from colophon.graph import coauthors, duplicates, network, triangles
 from colophon.graph.communities import communities
 from colophon.learning.recommendation import recommend_coauthors
 from colophon.operators import bloom, related, skew
@@ -186,6 +186,29 @@ def test_triangles_of_small_teams_are_closed_across_blocks(spark, monkeypatch, a
     assert bag(result) == {(39, comb(39, 2), 1.0): 40}
 
 
+def test_ties_lead_to_the_busier_member_and_are_listed_without_a_shuffle(
+    spark, monkeypatch, capsys
+):
+    monkeypatch.setattr(network, "MIN_PARTITION_EDGES", 20)
+    # Member 0 shares two teams with each of the members 1 to 30.
+    seats = spark.range(120).selectExpr("id DIV 2", "id % 2 * (id DIV 4 + 1)")
+    lists = network.Network.of(seats).ties.groupBy("id_a").agg(F.collect_list("id_b"))
+    assert "Exchange" not in physical_plan(lists, capsys)
+    assert bag(lists) == bag((member, [0]) for member in range(1, 31))
+
+
+def test_a_list_is_not_sent_to_its_top_member(spark, monkeypatch):
+    monkeypatch.setattr(triangles, "ARCS_PER_BLOCK", 20)
+    # Each source has a target of its own, and above that the hub -1.
+    upward = spark.range(400).selectExpr(
+        "id DIV 2 AS src", "if(id % 2 = 0, 1000 + id, -1) AS dst", "id % 2 AS rank"
+    )
+    beyond_hub = spark.sql("SELECT -1L, -2L, 2L")
+    visits = triangles._with_both_lists(upward.union(beyond_hub), skew.HotKeys())
+    # Only the lists whose other target is in the hub's block still meet the hub.
+    assert visits.where("dst = -1").count() < 50
+
+
 def test_counting_authors_reads_only_their_ids(spark, sample_dir, capsys):
     plan = physical_plan(author_tables.articles_per_author(spark, sample_dir), capsys)
     assert "ReadSchema: struct<id:bigint,authors:array<struct<id:bigint>>>" in plan
