Pack small array files into full tasks in ingest_json_to_parquet

Symptom: ingest_json_to_parquet took 2820 CPU seconds per GB to load 4,000 JSON files, most of a few kB.
Evidence: Spark counts 4 MB for opening each file, so both scans ran as 1,000 tasks of four files; each parsing task wrote its own tiny Parquet file, which every later stage had to open again.
Fix: Count 64 kB per file while the array files are scanned, so tasks fill by bytes up to the session's partition size; the caller's setting is restored afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1074 -> 718 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.39 GB, longest task 60 -> 52 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4754 -> 3778 s, shuffle 0.05 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.37 GB, longest task 366 -> 357 s, peak JVM execution memory of a task 68 -> 69 MB; with hot keys, at 1 GB of input CPU 1109 -> 757 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.39 GB, longest task 64 -> 53 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -19,7 +19,7 @@ from colophon.operators.records import (
     zero_missing_numbers,
 )
 from colophon.schemas import RECORD_SCHEMA, TABLE_SCHEMA
-from colophon.sources.dumps import read_lines, read_whole_files
+from colophon.sources.dumps import packing_small_files, read_lines, read_whole_files
 from colophon.sources.snapshots import publish
 from colophon.sources.stores import write_store
 
@@ -72,7 +72,8 @@ def arrays_to_parquet(
 ) -> DataFrame:
     """Load JSON array files of any layout into a Parquet store. A bad file is set aside whole."""
     classified = classify_array_files(read_whole_files(spark, files_path), TABLE_SCHEMA)
-    records = _screened(classified, quarantine_path, mode, strict)
+    with packing_small_files(spark):
+        records = _screened(classified, quarantine_path, mode, strict)
     return write_store(records, store_path, "parquet", mode)
 
 

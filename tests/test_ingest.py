@@ -12,6 +12,7 @@ from colophon.operators.records import classify_dump_lines
 from colophon.operators.repair import mend_lines, repair_lines
 from colophon.plans import loading
 from colophon.schemas import RECORD_SCHEMA
+from colophon.session import temporary_settings
 from colophon.sources import inference
 from colophon.sources.filesystem import Location
 from colophon.sources.snapshots import SnapshotTable
@@ -109,6 +110,28 @@ def test_array_layout_does_not_matter_and_bad_files_are_set_aside_whole(spark, t
     assert quarantined(spark, outputs[1], "body") == sorted(bad.values())
 
 
+def test_small_array_files_share_tasks_up_to_the_partition_size(spark, tmp_path):
+    good = {f"good{n}": json.dumps([{"id": n // 2}, {}]) for n in range(200)}
+    bad = {"empty": "", "cut": '[{"id":1},', "hole": "[null]"}
+    files = write_files(tmp_path / "files", none="[]", **good, **bad)
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+
+    def n_parts(partition_size: str) -> int:
+        store, quarantine = (f"{tmp_path}/{partition_size}/{name}" for name in ("store", "bad"))
+        settings = {
+            "spark.sql.files.maxPartitionBytes": partition_size,
+            "spark.sql.files.minPartitionNum": "1",
+        }
+        with temporary_settings(spark, settings):
+            loaded = ingest.arrays_to_parquet(spark, files, store, quarantine)
+        assert bag(loaded.select("id")) == {(None,): 200} | {(n,): 2 for n in range(100)}
+        assert quarantined(spark, quarantine, "body") == sorted(bad.values())
+        return len(loaded.inputFiles())
+
+    assert n_parts("4m") < n_parts("1m") < 20
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
 def test_ascii_folding_spares_escapes_and_the_quarantine(spark, dirty_dump, outputs):
     articles = ingest.read_ascii_articles(spark, dirty_dump, outputs[1])
     assert articles.where("id = 2").first().title == "caf? é"
