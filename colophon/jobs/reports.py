Read each store once in query_mode_matrix

Symptom: query_mode_matrix read 5,278,500 rows to answer its questions about 310,500 articles.
Evidence: Each store was scanned eight times, so the JSON copy was also parsed eight times, and both modes shuffled the same mention counts to find the leaders.
Fix: Keep one store's ids, authors and mention counts on the executors' disks while its six answers are worked out, then release them; a JSON store with corrupt lines is still read per answer, because what Spark salvages depends on the fields read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 572 -> 488 s, shuffle 0.37 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 13.82 -> 8.85 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 1992 -> 1436 s, shuffle 2.42 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 84.05 -> 53.20 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 168 -> 134 MB; with hot keys, at 1 GB of input CPU 549 -> 463 s, shuffle 0.38 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 13.81 -> 8.85 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -4,10 +4,13 @@ from collections.abc import Callable, Mapping
 from functools import cache, reduce
 from itertools import product
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from colophon.operators import questions
+from colophon.operators.authors import mention_counts
 from colophon.operators.records import (
     bad_rows,
     classify_dump_lines,
@@ -28,6 +31,7 @@ from colophon.schemas import (
 from colophon.sources.dumps import delivery_digest, read_lines
 from colophon.sources.snapshots import SnapshotTable
 from colophon.sources.stores import FORMATS, read_store, write_store
+from colophon.workspace import checkpoint
 
 MODES = ("api", "sql")
 
@@ -49,21 +53,41 @@ def ask(
     question: str = "most_articles",
     store_format: str = "parquet",
     mode: str = "api",
+    articles: DataFrame | None = None,
 ) -> DataFrame:
-    """Answer one question from a store, reading only the fields that it needs."""
+    """Answer one question from a store, reading only the fields that it needs.
+
+    A caller with several questions can read the store once and pass its rows as ``articles``.
+    """
     if question not in QUESTIONS:
         raise ValueError(f"Unknown question {question!r}; choose from {', '.join(QUESTIONS)}.")
     if mode not in MODES:
         raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(MODES)}.")
     schema, *forms = QUESTIONS[question]
-    return forms[MODES.index(mode)](read_store(spark, store_path, store_format, schema))
+    if articles is None:
+        articles = read_store(spark, store_path, store_format, schema)
+    return forms[MODES.index(mode)](articles)
 
 
 def answer_matrix(spark: SparkSession, store_paths: Mapping[str, str]) -> DataFrame:
     """Every question in both modes on each store, given by format, in one table for comparison."""
+    answers = (_all_answers(spark, path, name) for name, path in store_paths.items())
+    return reduce(DataFrame.union, answers)
+
+
+def _all_answers(spark: SparkSession, store_path: str, store_format: str) -> DataFrame:
+    """Every question in both modes, from one scan of a store.
+
+    Its ids and authors stay on the executors' disks until the answers have been worked out. Only
+    a JSON Lines store with corrupt lines is read again for each answer.
+    """
+    corrupt = spark.conf.get("spark.sql.columnNameOfCorruptRecord")
+    schema = StructType([*ID_SCHEMA, *AUTHORS_SCHEMA]).add(corrupt, "string")
+    articles = read_store(spark, store_path, store_format, schema)
+    counts = mention_counts(articles)
 
-    def answer(question: str, store_format: str, mode: str) -> DataFrame:
-        result = ask(spark, store_paths[store_format], question, store_format, mode)
+    def answer(question: str, mode: str, rows: DataFrame | None) -> DataFrame:
+        result = ask(spark, store_path, question, store_format, mode, rows)
         author_id = F.col("id") if "id" in result.columns else F.lit(None).cast("bigint")
         return result.select(
             F.lit(question).alias("question"),
@@ -73,7 +97,18 @@ def answer_matrix(spark: SparkSession, store_paths: Mapping[str, str]) -> DataFr
             F.col(result.columns[-1]).alias("answer"),
         )
 
-    return reduce(DataFrame.union, (answer(*c) for c in product(QUESTIONS, store_paths, MODES)))
+    try:
+        articles.persist(StorageLevel.DISK_ONLY)
+        # Both modes look for the leaders in these counts, which Spark recognises by their plan.
+        counts.persist(StorageLevel.DISK_ONLY)
+        # What Spark salvages from a corrupt line depends on the fields that it is asked for.
+        is_damaged = store_format == "json" and articles.dropna(subset=corrupt).count() > 0
+        rows = None if is_damaged else articles
+        answers = (answer(*choice, rows) for choice in product(QUESTIONS, MODES))
+        return checkpoint(reduce(DataFrame.union, answers))
+    finally:
+        counts.unpersist()
+        articles.unpersist()
 
 
 def report_on_damaged_store(spark: SparkSession, store_path: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """The headline questions, and the command line in front of them."""
 
 import re
+from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from colophon import cli
 from colophon.jobs import reports
-from colophon.operators import questions
-from colophon.sources.stores import FORMATS, write_store
-from tests.support import article, author, bag, catalog, feed, update, write_files
+from colophon.operators import authors, questions
+from colophon.sources.stores import FORMATS, read_store, write_store
+from tests.support import article, author, bag, catalog, feed, physical_plan, update, write_files
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +53,55 @@ def test_unknown_choices_are_rejected(spark, stores, argument):
         reports.ask(spark, stores["parquet"], **{argument: "other"})
 
 
+def asked_one_by_one(spark, paths):
+    return bag(
+        (*choice, row.asDict().get("id"), row[-1])
+        for choice in product(reports.QUESTIONS, paths, reports.MODES)
+        for row in reports.ask(spark, paths[choice[1]], *choice).collect()
+    )
+
+
+def test_the_matrix_reads_each_row_of_a_store_once(spark, stores, monkeypatch):
+    expected, n_read = asked_one_by_one(spark, stores), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: n_read.add(1) or True, "boolean")
+    monkeypatch.setattr(reports, "read_store", lambda *a: read_store(*a).where(counted(F.lit(0))))
+    assert bag(reports.answer_matrix(spark, stores)) == expected
+    assert n_read.value == 5 * len(stores)
+
+
+def test_both_modes_of_the_matrix_share_the_mention_counts(spark, stores, monkeypatch, capsys):
+    plans = []
+    for find in (authors.leaders, questions.leaders_sql):
+
+        def explained(articles, find=find):
+            plans.append(physical_plan(find(articles), capsys))
+            return find(articles)
+
+        monkeypatch.setattr(questions, find.__name__, explained)
+    reports.answer_matrix(spark, stores)
+    first_steps = [re.search("InMemoryRelation|HashAggregate", plan)[0] for plan in plans]
+    assert first_steps == 4 * ["InMemoryRelation"]
+
+
+def test_the_matrix_follows_a_store_from_empty_to_damaged(spark, tmp_path):
+    # These lines, and the damage in them, are made up for the test.
+    lines = [
+        *2 * ['{"id":1,"authors":[{"id":7},{"id":7},{},null]}'],
+        '{"id":"2","authors":[{"id":8}]}',
+        '{"authors":"nobody","id":3}',
+        '{"authors":[{"id":"9"},{"id":10,"name":{}}],"id":4}',
+        '{"id":5,"authors":[{"id":11,"name":"cu',
+        '{"id":6,"authors":[{"id":12,"name":"Al","org"',
+        "null",
+        "",
+    ]
+    for text in ("", "\n".join(lines[:2]), "\n".join(lines)):
+        paths = {"json": write_files(tmp_path, part=text)}
+        expected = asked_one_by_one(spark, paths)
+        assert bag(reports.answer_matrix(spark, paths)) == expected
+    assert ("most_articles", "json", "sql", 7, 4) in expected
+
+
 def test_a_later_sql_call_does_not_change_an_earlier_answer(spark):
     earlier = questions.count_articles_sql(catalog(spark, article(1)))
     later = questions.count_articles_sql(catalog(spark, article(1), article(2)))
